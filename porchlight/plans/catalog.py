@@ -14,13 +14,16 @@ from porchlight.plans import (
     loads,
     monitoring,
     scores,
+    steps,
     streams,
     synthetic,
 )
 
+_AREAS = (audience, campaigns, deliveries, loads, monitoring, scores, steps, streams, synthetic)
+
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (audience, campaigns, deliveries, loads, monitoring, scores, streams, synthetic)
+    for module in _AREAS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -1,7 +1,8 @@
 """The run that the ready-made plans describe unless told otherwise."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 CAMPAIGN_ID = "winback"
 RUN_TS = datetime(2026, 4, 29, 5, tzinfo=UTC)
 LAST_SNAPSHOT_DATE = date(2026, 4, 28)
+SCORE_CHECK_TIME = time(7, 30)

@@ -9,7 +9,7 @@ from porchlight.jobs import models
 from porchlight.jobs.snapshots import snapshot_scored_audience
 from porchlight.operators import conversions, score_quality, scores
 from porchlight.operators.audience import select_audience
-from porchlight.plans.defaults import RUN_TS
+from porchlight.plans.defaults import RUN_TS, SCORE_CHECK_TIME
 from porchlight.scratch import new_folder
 from porchlight.sources.tables import Tables
 
@@ -45,7 +45,7 @@ def score_coverage_check(
     spark: SparkSession,
     data_dir: str,
     *,
-    check_time: time = time(7, 30),
+    check_time: time = SCORE_CHECK_TIME,
     min_coverage: float = scores.MIN_COVERAGE,
 ) -> DataFrame:
     """Check for each day what share of the audience had a fresh score."""

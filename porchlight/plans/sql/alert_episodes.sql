@@ -3,6 +3,6 @@ SELECT dag_id, rule, min(window_end) AS fired_at, max(window_end) + INTERVAL 1 M
 FROM (
     SELECT *, window_end - to_minutes(row_number() OVER (PARTITION BY dag_id, rule ORDER BY window_end))
               AS episode
-    FROM {{stream_windowed_alerts}}
+    FROM {{windowed_alerts}}
 )
 GROUP BY dag_id, rule, episode
