@@ -1,25 +1,39 @@
 """The Spark job that deals batches out to sending tasks and gathers their outcomes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from datetime import timedelta
+from itertools import batched, chain, groupby
+from operator import itemgetter
+from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
-from porchlight.delivery.settings import Sender
-from porchlight.delivery.worker import Worker
+from porchlight.delivery.client import RecipientBatch
+from porchlight.delivery.worker import Assignment, TaskReport, Worker
 from porchlight.functions.responses import (
     CIRCUIT_OPEN,
+    accepted_reply,
     batch_outcome,
     is_accepted,
-    reported_skips,
+    response_field,
 )
-from porchlight.operators.batching import PAYLOAD_FORMAT, Batches, recipient_payloads
-from porchlight.schemas import AUDIENCE, BOOLEAN, DOUBLE, INT, STRING, columns
+from porchlight.functions.times import EPOCH
+from porchlight.operators.batching import Batches
+from porchlight.schemas import AUDIENCE, BIGINT, DATE, DOUBLE, INT, STRING, columns
 from porchlight.session import ship_code_with_tasks
 
-_ATTEMPT = columns(
+_RECORD = (*AUDIENCE.names, "idempotency_key")
+
+_ATTEMPTS = columns(
+    lane=BIGINT,
+    batch_no=BIGINT,
+    renter_ids=ArrayType(STRING),
+    run_dates=ArrayType(DATE),
     started=DOUBLE,
     finished=DOUBLE,
     calls=INT,
@@ -29,8 +43,8 @@ _ATTEMPT = columns(
     error=STRING,
     base_wait_seconds=DOUBLE,
     waited_seconds=DOUBLE,
-    stopped=BOOLEAN,
 )
+_ATTEMPTS_PER_CHUNK = 100
 
 
 def idempotency_key(campaign_id: str) -> Column:
@@ -38,71 +52,89 @@ def idempotency_key(campaign_id: str) -> Column:
     return F.sha2(F.concat_ws("\n", F.lit(campaign_id), "run_date", "renter_id"), 256)
 
 
-def deliver_batches(batches: Batches, campaign_id: str, sender: Sender) -> DataFrame:
+def deliver_batches(
+    batches: Batches, assignment: Assignment, on_done: Callable[[int, TaskReport], None]
+) -> DataFrame:
     """One outcome row per batch, with its recipients as ``renter_ids`` and ``run_dates``.
 
     Every evaluation of the result sends. Use :func:`porchlight.delivery.sending.send_once`,
-    which evaluates it once, into the ledger.
+    which evaluates it once, into the ledger. Each task that had batches ends by calling
+    ``on_done`` with its number and its report.
     """
-    context = batches.rows.sparkSession.sparkContext
-    speculates = context.getConf().get("spark.speculation", "false").lower() == "true"
-    if speculates and not sender.allow_speculation:
-        raise ValueError("Turn spark.speculation off: a speculative task would send again.")
     ship_code_with_tasks()
-    tasks = sender.concurrency or context.defaultParallelism
-    batch_count, attempt_schema = batches.count, to_arrow_schema(_ATTEMPT)
+    arrow_schema = to_arrow_schema(_ATTEMPTS)
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = None
-        for chunk in chunks:
-            if worker is None:
-                worker = Worker(campaign_id, sender, chunk["task"][0].as_py(), tasks, batch_count)
-            work = chunk.select(["lane", "batch_no", "payload"]).to_pylist()
-            results = [vars(worker.handle(**batch)) for batch in work]
-            attempts = pa.RecordBatch.from_pylist(results, attempt_schema)
-            kept = chunk.drop_columns("payload")
-            yield pa.record_batch(
-                kept.columns + attempts.columns, names=kept.schema.names + attempt_schema.names
-            )
-
-    payloads = _deal(batches, campaign_id, sender.lane_length, tasks)
-    attempts = payloads.mapInArrow(send, columns(payloads.drop("payload").schema, _ATTEMPT))
-    return attempts.withColumns(
-        {
-            "size": F.size("renter_ids"),
-            "outcome": F.when(F.col("calls") == 0, CIRCUIT_OPEN).otherwise(batch_outcome()),
-            "skipped": reported_skips(),
-            "error_body": F.when(~is_accepted(), F.col("body")),
-            "started_at": F.timestamp_seconds("started"),
-            "finished_at": F.timestamp_seconds("finished"),
-        }
+        first = next(chunks, None)
+        if first is None:
+            return
+        task = TaskContext.get().partitionId()
+        worker = Worker(assignment, task)
+        for rows in batched(_attempts(worker, chain([first], chunks)), _ATTEMPTS_PER_CHUNK):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        on_done(task, worker.report())
+
+    return (
+        _deal(batches, assignment)
+        .mapInArrow(send, _ATTEMPTS)
+        .withColumn("reply", accepted_reply())
+        .withColumns(
+            {
+                "size": F.size("renter_ids"),
+                "outcome": F.when(F.col("calls") == 0, CIRCUIT_OPEN).otherwise(batch_outcome()),
+                "skipped": response_field(F.col("reply")),
+                "error_body": F.when(~is_accepted(), F.col("body")),
+                "started_at": F.timestamp_seconds("started"),
+                "finished_at": F.timestamp_seconds("finished"),
+            }
+        )
     )
 
 
-def _deal(batches: Batches, campaign_id: str, lane_length: int | None, tasks: int) -> DataFrame:
-    """One row per batch, in the task that will send it and in sending order, in one shuffle."""
-    # Where each day is numbered from 0, the date keeps short days from crowding the first tasks.
-    stagger = F.unix_date("run_date") if "run_date" in batches.key else F.lit(0)
+def _deal(batches: Batches, assignment: Assignment) -> DataFrame:
+    """Move the recipients to the tasks that will send them, in sending order, in one shuffle."""
+    tasks, lane_length = assignment.tasks, assignment.sender.lane_length
+    day = F.unix_date("run_date")
+    # Where each day is numbered from 0, the day tells batches of one number apart, and keeps
+    # short days from crowding the first tasks.
+    series = day if "run_date" in batches.key else F.lit(0)
     if lane_length:
-        lane = F.call_function("div", F.col("batch_no"), F.lit(lane_length))
+        lane = F.call_function("div", F.col("batch_no"), F.lit(lane_length)) + series
     else:
-        lane = F.pmod(F.col("batch_no") + stagger, F.lit(tasks))
-    dealt = (
-        batches.rows.withColumns({"lane": lane, "task": F.pmod(lane, F.lit(tasks)).cast("int")})
-        .repartitionById(tasks, "task")
-        .withColumn("idempotency_key", idempotency_key(campaign_id))
-    )
-    order = ["lane", *batches.key]
-    records = F.transform("recipients", lambda record: record.dropFields("run_date"))
+        lane = F.pmod(F.col("batch_no") + series, F.lit(tasks))
     return (
-        recipient_payloads(dealt, ["task", *order], [*AUDIENCE.names, "idempotency_key", "run_date"])
-        .sortWithinPartitions(*order)
-        .select(
-            "task",
-            "lane",
-            "batch_no",
-            F.col("recipients.renter_id").alias("renter_ids"),
-            F.col("recipients.run_date").alias("run_dates"),
-            F.to_json(records, PAYLOAD_FORMAT).alias("payload"),
-        )
+        batches.rows.withColumns({"lane": lane, "series": series})
+        .repartitionById(tasks, F.pmod("lane", F.lit(tasks)).cast("int"))
+        .sortWithinPartitions("lane", "series", "row_no")
+        .withColumn("idempotency_key", idempotency_key(assignment.campaign_id))
+        .select("lane", "series", "batch_no", day.alias("day"), *_RECORD)
     )
+
+
+def _attempts(worker: Worker, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """Gather dealt rows into their batches, and give an ``_ATTEMPTS`` row for each one handled."""
+    rows = chain.from_iterable(map(_dealt_rows, chunks))
+    for (lane, _, batch_no), members in groupby(rows, itemgetter(0)):
+        _, days, records = zip(*members, strict=True)
+        ids = [record["renter_id"] for record in records]
+        attempt = worker.handle(lane, RecipientBatch(batch_no, records))
+        if attempt:
+            batch = {"lane": lane, "batch_no": batch_no, "renter_ids": ids, "run_dates": days}
+            yield batch | vars(attempt)
+
+
+def _dealt_rows(chunk: pa.RecordBatch) -> Iterator[tuple[tuple, int, dict[str, Any]]]:
+    """For each row, what identifies its batch, its day and its record."""
+    lanes, series, batch_nos, days, *fields = map(_values, chunk.columns)
+    records = (dict(zip(_RECORD, values)) for values in zip(*fields))
+    return zip(zip(lanes, series, batch_nos), days, records)
+
+
+def _values(column: pa.Array) -> list:
+    """Like ``to_pylist``, which is many times slower where it builds a scalar for each value."""
+    if pa.types.is_timestamp(column.type):
+        offsets = _values(column.cast(pa.int64()))
+        return [None if n is None else EPOCH + timedelta(microseconds=n) for n in offsets]
+    if column.null_count and not pa.types.is_string(column.type):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()

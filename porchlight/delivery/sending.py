@@ -18,7 +18,7 @@ from porchlight.frames import empty_table
 from porchlight.functions.aggregates import total
 from porchlight.functions.responses import SENT
 from porchlight.operators.batch_log import delivery_totals, elapsed_seconds
-from porchlight.operators.batching import RECIPIENT, assign_batches, exclude_already_sent
+from porchlight.operators.batching import RECIPIENT, Batches, assign_batches, exclude_already_sent
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.ledger import LEDGER, append_delivery_ledger, ledger_batches
 
@@ -82,7 +82,15 @@ def send_once(
         reached = reached.union(sent_elsewhere.select(*RECIPIENT))
     pending = exclude_already_sent(recipients, reached)
     batches = assign_batches(pending, sender.batch_size, order_by, per_day=per_day)
+    send_id = send_and_record(batches, campaign, sender, run_id)
+    return Delivery(
+        ledger=campaign.read_ledger(days).where(F.col("send_id") == send_id),
+        already_sent=recipients.select(*RECIPIENT).join(reached.distinct(), RECIPIENT, "left_semi"),
+    )
+
 
+def send_and_record(batches: Batches, campaign: Campaign, sender: Sender, run_id: str) -> str:
+    """Send all ``batches``, whatever the ledger says. Returns the ``send_id`` of the new rows."""
     send_id = uuid.uuid4().hex
     labels = {"campaign_id": campaign.campaign_id, "run_id": run_id, "send_id": send_id}
     send_in_waves(
@@ -91,7 +99,4 @@ def send_once(
         sender,
         record=lambda outcomes: append_delivery_ledger(outcomes, campaign.ledger_path, **labels),
     )
-    return Delivery(
-        ledger=campaign.read_ledger(days).where(F.col("send_id") == send_id),
-        already_sent=recipients.select(*RECIPIENT).join(reached.distinct(), RECIPIENT, "left_semi"),
-    )
+    return send_id

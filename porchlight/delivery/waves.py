@@ -1,15 +1,20 @@
-"""Sending in waves, each committed to the ledger before the next begins."""
+"""Sending in waves, each committed to the ledger before the next begins.
+
+All that passes from one wave to the next is one small report per task.
+"""
 
 import copy
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark import AccumulatorParam
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.delivery.breaker import Breaker
 from porchlight.delivery.dispatch import deliver_batches
 from porchlight.delivery.settings import BreakerPolicy, Sender
-from porchlight.functions.responses import is_down
+from porchlight.delivery.worker import Assignment, TaskReport
 from porchlight.operators.batching import Batches
 from porchlight.scratch import stage
 
@@ -18,52 +23,54 @@ class SendStopped(RuntimeError):
     """A send ended early. What it did is in the ledger, so it can simply be started again."""
 
 
-@dataclass(frozen=True)
-class WaveReport:
-    """What the lanes of one wave met. ``failure_times`` is no longer than the wave."""
-
-    ended: float
-    stopped: bool
-    last_healthy: float | None
-    failure_times: list[float]
-
-
-class SharedBreaker:
+class SharedBreaker(Breaker):
     """Counts failures in a row across all lanes, in the order of time."""
 
     def __init__(self, policy: BreakerPolicy):
-        self._policy = policy
-        self._failures = 0
+        super().__init__(policy)
         self._probes = 0
-        self._last_failure = 0.0
-
-    @property
-    def is_open(self) -> bool:
-        """Tell whether only probes may be sent."""
-        return self._failures >= self._policy.threshold
 
-    def absorb(self, report: WaveReport) -> None:
+    def absorb(self, reports: Sequence[TaskReport]) -> None:
         """Take in the results of a wave."""
-        failures = report.failure_times
-        if report.last_healthy is not None:
-            self._failures = self._probes = 0
-            failures = [moment for moment in failures if moment > report.last_healthy]
-        self._failures += len(failures)
-        self._last_failure = max(failures, default=self._last_failure)
+        failures = sorted(moment for report in reports for moment in report["failures"])
+        healthy = {report["last_healthy"] for report in reports} - {None}
+        if healthy:
+            self._probes = 0
+            self.failures.clear()
+            recovered = max(healthy)
+            failures = [moment for moment in failures if moment > recovered]
+        self.failures.extend(failures)
 
     def next_probe(self) -> float:
         """Return when the next probe is due, or raise :class:`SendStopped` if none is left."""
         if self._probes >= self._policy.max_probes:
             raise SendStopped(f"The provider is still down after {self._probes} probes.")
         self._probes += 1
-        return self._last_failure + self._policy.recovery_seconds
+        return self.open_until
+
+
+class _ByTask(AccumulatorParam):
+    """Gathers one value per task, so that a task which is run again does not count twice."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, gathered: dict, more: dict) -> dict:
+        gathered.update(more)
+        return gathered
 
 
 def send_in_waves(
     batches: Batches, campaign_id: str, sender: Sender, record: Callable[[DataFrame], None]
 ) -> None:
     """Send all batches. ``record`` must store the outcomes of a wave with exactly one action."""
-    sender = replace(sender, clock=copy.copy(sender.clock))
+    context = batches.rows.sparkSession.sparkContext
+    speculates = context.getConf().get("spark.speculation", "false").lower() == "true"
+    if speculates and not sender.allow_speculation:
+        raise ValueError("Turn spark.speculation off: a speculative task would send again.")
+    clock = copy.copy(sender.clock)
+    tasks = sender.concurrency or context.defaultParallelism
+    assignment = Assignment(campaign_id, replace(sender, clock=clock), tasks, batches.count)
     shared = SharedBreaker(sender.breaker) if sender.breaker and sender.breaker.shared else None
     size, batch_no = sender.wave_size, F.col("batch_no")
     rows = batches.rows.withColumn("wave", F.call_function("div", batch_no, F.lit(size)))
@@ -75,29 +82,25 @@ def send_in_waves(
         wave = first // size
         last = min((wave + 1) * size, batches.count) - 1
         if shared and shared.is_open:
-            sender.clock.sleep_until(shared.next_probe())
+            clock.sleep_until(shared.next_probe())
             last = first
+            # The probe answers for all lanes, so its own lane's breaker must not hold it back.
+            assignment = replace(assignment, lane_failures={})
         due = rows.where((F.col("wave") == wave) & batch_no.between(first, last))
-        report = _send_wave(replace(batches, rows=due), campaign_id, sender, record)
-        if report.stopped:
+        reports = _send_wave(replace(batches, rows=due), assignment, record)
+        if any(report["stopped"] for report in reports):
             raise SendStopped(f"The send was told to stop within batches {first} to {last}.")
-        sender.clock.sleep_until(report.ended)
+        clock.sleep_until(max(report["ended"] for report in reports))
+        lanes = {report["lane"]: report["lane_failures"] for report in reports}
+        assignment = replace(assignment, lane_failures={**assignment.lane_failures, **lanes})
         if shared:
-            shared.absorb(report)
+            shared.absorb(reports)
         first = last + 1
 
 
 def _send_wave(
-    wave: Batches, campaign_id: str, sender: Sender, record: Callable[[DataFrame], None]
-) -> WaveReport:
-    tried, finished = F.col("calls") > 0, F.col("finished")
-    seen = Observation()
-    outcomes = deliver_batches(wave, campaign_id, sender).observe(
-        seen,
-        F.max(finished).alias("ended"),
-        F.max("stopped").alias("stopped"),
-        F.max(F.when(tried & ~is_down(), finished)).alias("last_healthy"),
-        F.collect_list(F.when(tried & is_down(), finished)).alias("failure_times"),
-    )
-    record(outcomes.where(~F.col("stopped")))
-    return WaveReport(**seen.get)
+    wave: Batches, assignment: Assignment, record: Callable[[DataFrame], None]
+) -> list[TaskReport]:
+    reports = wave.rows.sparkSession.sparkContext.accumulator({}, _ByTask())
+    record(deliver_batches(wave, assignment, lambda task, report: reports.add({task: report})))
+    return list(reports.value.values())

@@ -1,19 +1,31 @@
 """The part of a send that runs inside a task: calling, waiting and tripping the breaker."""
 
-import json
 import math
 import random
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import TypedDict
 
+from porchlight.delivery.breaker import Breaker
 from porchlight.delivery.client import RecipientBatch, body_text
-from porchlight.delivery.settings import Sender
+from porchlight.delivery.settings import BreakerPolicy, Sender
 from porchlight.functions.responses import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
 
 
+@dataclass(frozen=True)
+class Assignment:
+    """What all tasks of a wave are told. ``lane_failures`` is where the last wave left off."""
+
+    campaign_id: str
+    sender: Sender
+    tasks: int
+    batch_count: int
+    lane_failures: Mapping[int, list[float]] = field(default_factory=dict)
+
+
 @dataclass
 class Attempt:
-    """What became of one batch. Without calls it was blocked, or else ``stopped``."""
+    """What became of one batch. Without calls it was blocked."""
 
     started: float
     finished: float
@@ -24,50 +36,69 @@ class Attempt:
     error: str | None = None
     base_wait_seconds: float = 0.0
     waited_seconds: float = 0.0
-    stopped: bool = False
+
+
+class TaskReport(TypedDict):
+    """How a task ended. ``failures`` are its latest in a row, whichever lanes met them."""
+
+    ended: float
+    stopped: bool
+    lane: int
+    lane_failures: list[float]
+    last_healthy: float | None
+    failures: list[float]
 
 
 class Worker:
-    """Sends the batches of task number ``task`` of ``tasks``, which must come lane by lane."""
-
-    def __init__(self, campaign_id: str, sender: Sender, task: int, tasks: int, batch_count: int):
-        self._campaign_id = campaign_id
-        self._sender = sender
-        self._clock = sender.clock
-        self._client = sender.client_factory()
-        self._task, self._tasks, self._batch_count = task, tasks, batch_count
+    """Sends the batches of one task, which must come lane by lane."""
+
+    def __init__(self, assignment: Assignment, task: int):
+        self._assignment, self._task = assignment, task
+        self._sender = assignment.sender
+        self._clock = self._sender.clock
+        self._client = self._sender.client_factory()
+        self._policy = self._sender.breaker or BreakerPolicy()
         self._stopped = False
-        self._lane = None
-        self._failures = 0
-        self._last_failure = 0.0
+        self._lane, self._lane_breaker = None, Breaker(self._policy)
+        self._last_healthy, self._all_lanes = None, Breaker(self._policy)
 
-    def handle(self, lane: int, batch_no: int, payload: str) -> Attempt:
-        """Send one batch, given as JSON, unless the send was stopped or the breaker is open."""
-        if lane != self._lane:
-            self._lane, self._failures = lane, 0
-        self._clock.begin_batch(batch_no)
-        now = self._clock.now()
+    def handle(self, lane: int, recipients: RecipientBatch) -> Attempt | None:
+        """Send one batch unless its lane's breaker is open. Gives None once the send is stopped."""
         should_stop = self._sender.should_stop
         if should_stop and not self._stopped:
-            self._stopped = bool(should_stop(batch_no, self._batch_count))
-        attempt = Attempt(started=now, finished=now, stopped=self._stopped)
-        if self._stopped or self._is_blocked(now):
-            return attempt
-
-        self._call_until_final(RecipientBatch(batch_no, _decode(payload)), attempt)
-        attempt.finished = self._clock.now()
-        if attempt.status_code is None or attempt.status_code >= FIRST_SERVER_ERROR:
-            self._failures += 1
-            self._last_failure = attempt.finished
-        else:
-            self._failures = 0
+            self._stopped = bool(should_stop(recipients.batch_no, self._assignment.batch_count))
+        if self._stopped:
+            return None
+        if lane != self._lane:
+            earlier = self._assignment.lane_failures.get(lane, ())
+            self._lane, self._lane_breaker = lane, Breaker(self._policy, earlier)
+
+        self._clock.begin_batch(recipients.batch_no)
+        now = self._clock.now()
+        attempt = Attempt(started=now, finished=now)
+        if not (self._sender.breaker and self._lane_breaker.blocks(now)):
+            self._call_until_final(recipients, attempt)
+            attempt.finished = self._clock.now()
+            self._note_health(attempt)
         return attempt
 
-    def _is_blocked(self, now: float) -> bool:
-        breaker = self._sender.breaker
-        if breaker is None or self._failures < breaker.threshold:
-            return False
-        return now - self._last_failure <= breaker.recovery_seconds
+    def report(self) -> TaskReport:
+        """Return what the next wave needs to know of this task."""
+        return TaskReport(
+            ended=self._clock.now(),
+            stopped=self._stopped,
+            lane=self._lane,
+            lane_failures=list(self._lane_breaker.failures),
+            last_healthy=self._last_healthy,
+            failures=list(self._all_lanes.failures),
+        )
+
+    def _note_health(self, attempt: Attempt) -> None:
+        is_down = attempt.status_code is None or attempt.status_code >= FIRST_SERVER_ERROR
+        self._lane_breaker.record(is_down, attempt.finished)
+        self._all_lanes.record(is_down, attempt.finished)
+        if not is_down:
+            self._last_healthy = attempt.finished
 
     def _call_until_final(self, recipients: RecipientBatch, attempt: Attempt) -> None:
         retry = self._sender.retry
@@ -87,7 +118,7 @@ class Worker:
         self._wait_for_turn()
         attempt.calls += 1
         try:
-            response = self._client.send_batch(self._campaign_id, recipients)
+            response = self._client.send_batch(self._assignment.campaign_id, recipients)
         except Exception as error:
             attempt.error = repr(error)
             return False
@@ -100,18 +131,10 @@ class Worker:
 
         Time is cut into one tick per allowed call, and the ticks belong to the tasks in turn.
         """
-        rate = self._sender.calls_per_second
+        rate, tasks = self._sender.calls_per_second, self._assignment.tasks
         if rate is None:
             return
         # Half a tick ahead, so that rounding cannot hand out the tick that was just used.
         tick = self._clock.now() * rate + 0.5
-        own_tick = self._task + self._tasks * math.ceil((tick - self._task) / self._tasks)
+        own_tick = self._task + tasks * math.ceil((tick - self._task) / tasks)
         self._clock.sleep_until(own_tick / rate)
-
-
-def _decode(payload: str) -> list[dict]:
-    recipients = json.loads(payload)
-    for recipient in recipients:
-        if recipient["last_login"] is not None:
-            recipient["last_login"] = datetime.fromisoformat(recipient["last_login"])
-    return recipients

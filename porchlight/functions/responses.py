@@ -15,6 +15,8 @@ FAILED = "FAILED"
 CIRCUIT_OPEN = "CIRCUIT_OPEN"
 SUPPRESSED = "SUPPRESSED"
 
+_END_MARKER = "end of body"
+
 
 def is_accepted(status_code: str = "status_code") -> Column:
     """The provider took the batch. Never null."""
@@ -40,23 +42,30 @@ def batch_outcome(status_code: str = "status_code") -> Column:
     )
 
 
-def response_field(body: Column, name: str = "total_skipped", default: int | None = 0) -> Column:
-    """The top-level integer ``name`` of a JSON body, else ``default``.
+def parse_body(body: Column) -> Column:
+    """A response body in the form that :func:`response_field` reads.
 
-    The whole body must be valid JSON, and ``"3"`` and ``3.5`` are not integers.
+    Give the result a column of its own, so that the body is parsed once for all its fields.
     """
     # Spark's JSON readers stop after the first value. With a marker behind it in an array, a
     # body that has trailing text no longer parses.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == "end"
-    value = F.try_variant_get(wrapped, f"$[0].{name}", "variant")
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARKER}"]')))
+
+
+def response_field(reply: Column, name: str = "total_skipped", default: int | None = 0) -> Column:
+    """The top-level integer ``name`` of a parsed body, else ``default``.
+
+    The whole body must be valid JSON, and ``"3"`` and ``3.5`` are not integers.
+    """
+    is_whole = F.try_variant_get(reply, "$[1]", "string") == _END_MARKER
+    value = F.try_variant_get(reply, f"$[0].{name}", "variant")
     is_integer = F.schema_of_variant(value) == "BIGINT"
     return F.when(is_whole & is_integer, value.try_cast("long")).otherwise(default)
 
 
-def reported_skips() -> Column:
-    """Recipients that the provider says it skipped. Only an accepted batch can have any."""
-    return F.when(is_accepted(), response_field(F.col("body"))).otherwise(0)
+def accepted_reply() -> Column:
+    """The parsed body of an accepted batch. The figures in other answers do not count."""
+    return parse_body(F.when(is_accepted(), F.col("body")))
 
 
 def summary_json(*names: str) -> Column:

@@ -16,8 +16,9 @@ from porchlight.operators.audience import (
     select_past_audiences,
 )
 from porchlight.operators.scores import attach_scores, latest_scores
+from porchlight.sources import files
 from porchlight.sources.snapshots import read_snapshot, replace_days, write_snapshot
-from porchlight.sources.tables import Tables
+from porchlight.sources.tables import Tables, day_folder
 
 RUN_TIME = time(5)
 
@@ -63,9 +64,13 @@ def backfill_snapshots(
 
 
 def purge_suppressed(path: str, run_date: date, suppressions: DataFrame) -> None:
-    """Rewrite one stored day without the renters who have opted out since it was built."""
-    stored = read_snapshot(suppressions.sparkSession, path, run_date, schemas.SCORED_AUDIENCE)
-    write_snapshot(exclude_suppressed(stored, suppressions), path, run_date)
+    """Rewrite one stored day without the renters who have opted out since it was built.
+
+    The day keeps the columns that it was stored with, scored or not.
+    """
+    spark, folder = suppressions.sparkSession, day_folder(path, run_date)
+    if files.exists(spark, folder):
+        write_snapshot(exclude_suppressed(spark.read.parquet(folder), suppressions), path, run_date)
 
 
 def withdraw_snapshot(spark: SparkSession, path: str, run_date: date) -> None:

@@ -12,10 +12,11 @@ from porchlight.functions.aggregates import total
 from porchlight.functions.anomalies import safe_ratio
 from porchlight.functions.responses import (
     FAILED,
+    accepted_reply,
     batch_outcome,
     is_accepted,
     is_rate_limited,
-    reported_skips,
+    response_field,
 )
 from porchlight.functions.times import seconds_between
 from porchlight.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, columns
@@ -42,15 +43,22 @@ def of_campaign(rows: DataFrame, campaign_id: str) -> DataFrame:
     return rows.where(F.col("campaign_id") == campaign_id)
 
 
-def sized_batches(send_batches: DataFrame, **measures: Column) -> DataFrame:
-    """Each batch once, with ``size``, ``skipped`` and any ``measures`` for its list and body.
+def sized_batches(send_batches: DataFrame, **figures: str) -> DataFrame:
+    """Each batch once, with its ``size`` and the number that the provider says it ``skipped``.
 
-    Lists and bodies, the bulk of the log, are not shuffled. Works on streams too.
+    ``figures`` maps further columns to the fields of the reply that fill them, or leave them
+    null. Lists and bodies, the bulk of the log, are not shuffled. Works on streams too.
     """
-    measures = {"size": F.size("recipients"), "skipped": reported_skips(), **measures}
+    reply = F.col("reply")
+    measures = {name: response_field(reply, field, None) for name, field in figures.items()}
+    slim = (
+        send_batches.withColumn("reply", accepted_reply())
+        .withColumns({"size": F.size("recipients"), "skipped": response_field(reply), **measures})
+        .drop("recipients", "body", "reply")
+    )
     # With the text columns in the key, Spark can remove copies by hashing instead of sorting.
-    slim = send_batches.withColumns(measures).drop("recipients", "body")
-    return slim.dropDuplicates(["batch_id", *RUN])
+    # With the time in it, a stream that has a watermark can forget old batches.
+    return slim.dropDuplicates(["batch_id", *RUN, "finished_at"])
 
 
 def distinct_calls(provider_calls: DataFrame) -> DataFrame:
@@ -79,9 +87,25 @@ def listed_recipients(send_batches: DataFrame) -> DataFrame:
 
 
 def accepted_sends(send_batches: DataFrame) -> DataFrame:
-    """One row per message sent, timed ``sent_at``. An id twice in a batch is two messages."""
-    accepted = send_batches.where(is_accepted()).dropDuplicates(["batch_id"])
-    return listed_recipients(accepted).withColumnRenamed("finished_at", "sent_at")
+    """One row per message sent, timed ``sent_at``.
+
+    An id twice in a batch is two messages, of which only one is ``first_in_batch``.
+    """
+    is_first = F.array_position("recipients", F.col("renter_id")) == F.col("index") + 1
+    return (
+        send_batches.where(is_accepted())
+        .dropDuplicates(["batch_id"])
+        .withColumn("no_repeats", F.size(F.array_distinct("recipients")) == F.size("recipients"))
+        .select("*", F.posexplode("recipients").alias("index", "renter_id"))
+        .where(F.isnotnull("renter_id"))
+        .select(
+            *RUN,
+            "run_date",
+            "renter_id",
+            F.col("finished_at").alias("sent_at"),
+            (F.col("no_repeats") | is_first).alias("first_in_batch"),
+        )
+    )
 
 
 def delivery_totals(batches: DataFrame, by: Sequence[str], **extra: Column) -> DataFrame:

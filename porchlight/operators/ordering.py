@@ -96,8 +96,10 @@ def running_aggregates(
     so_far = Window.partitionBy(*piece).orderBy(*order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = {name: fold(source).over(so_far) for name, (fold, source) in measures.items()}
+    # Left to itself, the window would hash the ranges and give some tasks several of them.
     return (
-        placed.withColumns(local)
+        placed.repartitionById(max(1, placed.rdd.getNumPartitions()), "_range")
+        .withColumns(local)
         .join(F.broadcast(carried), piece, "left")
         .select(
             *df.columns,

@@ -12,7 +12,7 @@ from porchlight.schemas import DATE, STRING, columns
 
 REACH_SKETCHES = columns(campaign_id=STRING, run_date=DATE, sketch=BinaryType())
 
-# 2^14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error of 0.8%.
+# 2^14 HyperLogLog registers: at most 16 KiB and a 40-byte header, with a standard error of 0.8%.
 _PRECISION = 14
 
 

@@ -1,4 +1,4 @@
-"""How good and how stable each model version's scores are.
+"""How good each model version's scores are.
 
 There are few versions and each is huge, so the exact rank statistics first combine equal
 probabilities and then accumulate across ranges instead of within one window.
@@ -16,7 +16,6 @@ from porchlight.functions.anomalies import safe_ratio
 from porchlight.functions.scores import HIGH_FROM, PROBABILITY, is_probability
 from porchlight.functions.times import WEEK, as_utc, instant, utc_date
 from porchlight.operators.conversions import mark_conversions
-from porchlight.operators.joins import join_lookup
 from porchlight.operators.ordering import running_aggregates
 
 
@@ -76,40 +75,6 @@ def ranking_quality(cases: DataFrame, high: float = HIGH_FROM) -> DataFrame:
     )
 
 
-def score_drift(scores: DataFrame, baseline_days: int = 7, high: float = HIGH_FROM) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each version's day from its preceding days."""
-    group = ["model_version", "score_date"]
-    age, probability = F.col("age"), F.col(PROBABILITY)
-    levels = (
-        usable_scores(scores)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-        .withColumn("score_date", F.date_add(utc_date("scored_at"), age))
-        .groupBy(*group, probability)
-        .agg(F.count_if(age == 0).alias("own"), F.count_if(age > 0).alias("earlier"))
-    )
-    curves = running_aggregates(
-        levels, group, [PROBABILITY], sums={"own_so_far": "own", "earlier_so_far": "earlier"}
-    )
-    size = F.sum("own")
-    days = (
-        curves.groupBy(*group)
-        .agg(
-            size.alias("scores"),
-            safe_ratio(F.sum(probability * F.col("own")), size).alias("mean_score"),
-            safe_ratio(total("own", probability >= high), size).alias("high_share"),
-            F.sum("earlier").alias("baseline_scores"),
-        )
-        .where(F.col("scores") > 0)
-    )
-    own_share = safe_ratio(F.col("own_so_far"), F.col("scores"))
-    baseline_share = safe_ratio(F.col("earlier_so_far"), F.col("baseline_scores"))
-    return (
-        join_lookup(curves, days, group)
-        .groupBy(*days.columns)
-        .agg(F.max(F.abs(own_share - baseline_share)).alias("distance"))
-    )
-
-
 def score_quantiles(scores: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Estimated percentiles of each version's probabilities per UTC day, as ``p10`` and so on."""
     return (

@@ -25,7 +25,7 @@ from porchlight.jobs.campaign import (
     totals_by_bucket,
 )
 from porchlight.operators.batching import assign_batches, distinct_recipients, recipient_payloads
-from porchlight.plans.defaults import CAMPAIGN_ID, LAST_SNAPSHOT_DATE, RUN_TS
+from porchlight.plans.defaults import CAMPAIGN_ID, LANE_LENGTH, LAST_SNAPSHOT_DATE, RUN_TS
 from porchlight.scratch import new_folder
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.payloads import read_payloads, write_payloads
@@ -153,7 +153,7 @@ def gate_and_deliver_days(
 ) -> DataFrame:
     """Send those stored days that pass the size check, so that an anomalous day reaches nobody."""
     tables = Tables(spark, data_dir)
-    campaign, sender = _campaign(spark, out_dir), _sandbox(tables, RUN_TS)
+    campaign, sender = _campaign(spark, out_dir), _sandbox(tables, RUN_TS, lane_length=LANE_LENGTH)
     return backlog.deliver_checked_days(tables["audience_stage"], campaign, sender, new_run_id())
 
 
@@ -162,7 +162,8 @@ def deliver_with_retry(
 ) -> DataFrame:
     """Send all stored days with exponential backoff, and give each batch's calls and waits."""
     tables = Tables(spark, data_dir)
-    return _send_backlog(tables, _sandbox(tables, run_ts), run_ts, out_dir).select(
+    sender = _sandbox(tables, run_ts, lane_length=LANE_LENGTH)
+    return _send_backlog(tables, sender, run_ts, out_dir).select(
         "batch_no",
         "recipients",
         "calls",

@@ -6,3 +6,6 @@ CAMPAIGN_ID = "winback"
 RUN_TS = datetime(2026, 4, 29, 5, tzinfo=UTC)
 LAST_SNAPSHOT_DATE = date(2026, 4, 28)
 SCORE_CHECK_TIME = time(7, 30)
+
+# Sends of many days give a task this many batches in a row, so that it writes to few days' folders.
+LANE_LENGTH = 50

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from porchlight.functions.times import days_before
 from porchlight.jobs import models
 from porchlight.jobs.snapshots import snapshot_scored_audience
-from porchlight.operators import conversions, score_quality, scores
+from porchlight.operators import conversions, drift, score_quality, scores
 from porchlight.operators.audience import select_audience
 from porchlight.plans.defaults import RUN_TS, SCORE_CHECK_TIME
 from porchlight.scratch import new_folder
@@ -84,7 +84,7 @@ def score_ranking_quality(
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each version's daily scores moved from those of the week before."""
-    return score_quality.score_drift(Tables(spark, data_dir)["renter_send_scores"])
+    return drift.score_drift(Tables(spark, data_dir)["renter_send_scores"])
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight import schemas
-from porchlight.functions.responses import batch_outcome, is_accepted, response_field
+from porchlight.functions.responses import batch_outcome, is_accepted, parse_body, response_field
 from porchlight.functions.times import day_of, days_since, instant, time_text
 from porchlight.operators import activity, alerts, audience, batch_log, batching, scores, validation
 from porchlight.plans.defaults import CAMPAIGN_ID, LAST_SNAPSHOT_DATE, RUN_TS, SCORE_CHECK_TIME
@@ -125,11 +125,12 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each row of the batch log: its outcome, its end as text and the skips in its body."""
-    return Tables(spark, data_dir)["send_batches"].select(
+    batches = Tables(spark, data_dir)["send_batches"]
+    return batches.withColumn("reply", parse_body(F.col("body"))).select(
         "batch_id",
         batch_outcome().alias("outcome"),
         time_text(F.col("finished_at")).alias("finished_at"),
-        response_field(F.col("body")).alias("total_skipped"),
+        response_field(F.col("reply")).alias("total_skipped"),
     )
 
 

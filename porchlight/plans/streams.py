@@ -1,29 +1,33 @@
-"""The streaming jobs, fed with a stored table.
+"""The streaming jobs, fed with a stored table in several micro-batches.
 
-The table arrives in portions. The job is started for each portion and ends after it, so every
-portion but the first is a restart from the checkpoint. Each plan returns the job's final table.
+Each plan returns its job's final table. Called again with the same ``out_dir``, as after a stop,
+it goes on from its checkpoint.
 """
 
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from porchlight import schemas
 from porchlight.delivery.sandbox import dry_run_sender
 from porchlight.functions.responses import SENT
 from porchlight.functions.times import DAY
 from porchlight.operators.alerts import windowed_alerts
-from porchlight.plans.defaults import CAMPAIGN_ID, RUN_TS
+from porchlight.plans.defaults import CAMPAIGN_ID, LANE_LENGTH, RUN_TS
 from porchlight.scratch import new_folder
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.tables import Tables
 from porchlight.streaming import audience, delivery, gauges, ingest, watchdog
-from porchlight.streaming.runner import arrivals
+from porchlight.streaming.runner import replay_table
 
 
-def _portions(spark: SparkSession, data_dir: str, table: str, folder: str) -> Iterator[DataFrame]:
-    return arrivals(Tables(spark, data_dir)[table], f"{folder}/inbox")
+def _replay(tables: Tables, name: str, folder: str, *columns: str) -> DataFrame:
+    """An input table as a stream, with the given columns or else with all."""
+    declared = schemas.TABLES[name]
+    schema = StructType([declared[column] for column in columns or declared.names])
+    return replay_table(tables.spark, tables.path(name), schema, folder)
 
 
 def stream_activity_ingest(
@@ -31,9 +35,9 @@ def stream_activity_ingest(
 ) -> DataFrame:
     """Land the events in a dated table or the quarantine, and count both by day and verdict."""
     folder = out_dir or new_folder(spark, "stream")
-    for events in _portions(spark, data_dir, "renter_activity", folder):
-        for query in ingest.ingest_events(events, folder):
-            query.awaitTermination()
+    events = _replay(Tables(spark, data_dir), "renter_activity", folder)
+    for query in ingest.ingest_events(events, folder):
+        query.awaitTermination()
     return (
         ingest.landed_events(spark, folder)
         .withColumn("verdict", F.lit(ingest.STORED))
@@ -47,10 +51,11 @@ def stream_audience(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the audience current, adding a lapsed renter as soon as a third search arrives."""
-    folder = out_dir or new_folder(spark, "stream")
-    profiles, _, suppressions = Tables(spark, data_dir).audience_inputs()
-    for events in _portions(spark, data_dir, "renter_activity", folder):
-        audience.track_audience(events, profiles, suppressions, run_ts, folder).awaitTermination()
+    tables, folder = Tables(spark, data_dir), out_dir or new_folder(spark, "stream")
+    profiles, _, suppressions = tables.audience_inputs()
+    needed = ("renter_id", "event_type", "event_timestamp")
+    events = _replay(tables, "renter_activity", folder, *needed)
+    audience.track_audience(events, profiles, suppressions, run_ts, folder).awaitTermination()
     return audience.live_audience(spark, folder)
 
 
@@ -59,8 +64,8 @@ def stream_latest_scores(
 ) -> DataFrame:
     """Keep a table of each renter's newest score, never letting a late, older score win."""
     folder = out_dir or new_folder(spark, "stream")
-    for scores in _portions(spark, data_dir, "renter_send_scores", folder):
-        gauges.track_scores(scores, folder).awaitTermination()
+    scores = _replay(Tables(spark, data_dir), "renter_send_scores", folder)
+    gauges.track_scores(scores, folder).awaitTermination()
     return gauges.score_table(spark, folder).read()
 
 
@@ -69,8 +74,8 @@ def stream_delivery_totals(
 ) -> DataFrame:
     """Keep delivery gauges per campaign day, counting a batch once even if it arrives twice."""
     folder = out_dir or new_folder(spark, "stream")
-    for batches in _portions(spark, data_dir, "send_batches", folder):
-        gauges.track_deliveries(batches, folder).awaitTermination()
+    batches = _replay(Tables(spark, data_dir), "send_batches", folder)
+    gauges.track_deliveries(batches, folder).awaitTermination()
     return gauges.gauge_table(spark, folder).read()
 
 
@@ -79,8 +84,8 @@ def stream_windowed_alerts(
 ) -> DataFrame:
     """Raise latency and audience alerts on trailing five-minute means."""
     folder = out_dir or new_folder(spark, "stream")
-    for points in _portions(spark, data_dir, "metric_points", folder):
-        gauges.track_alerts(points, folder).awaitTermination()
+    points = _replay(Tables(spark, data_dir), "metric_points", folder)
+    gauges.track_alerts(points, folder).awaitTermination()
     return windowed_alerts(gauges.alert_table(spark, folder).read())
 
 
@@ -88,17 +93,20 @@ def stream_deliver_once(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Dry-run the delivery of audience rows as they arrive, honouring opt-outs at send time."""
-    tables, sender = Tables(spark, data_dir), dry_run_sender(RUN_TS)
+    tables = Tables(spark, data_dir)
     campaign = Campaign(spark, CAMPAIGN_ID, out_dir or new_folder(spark, "campaign"))
-    for rows in _portions(spark, data_dir, "audience_stage", campaign.root):
-        query = delivery.deliver_arrivals(rows, lambda: tables["suppression_list"], campaign, sender)
-        query.awaitTermination()
+    delivery.deliver_arrivals(
+        _replay(tables, "audience_stage", campaign.root),
+        lambda: tables["suppression_list"],
+        campaign,
+        dry_run_sender(RUN_TS, lane_length=LANE_LENGTH),
+    ).awaitTermination()
     was_sent = F.col("outcome") == SENT
-    batch_key = F.when(was_sent, F.concat_ws("/", "run_id", "run_date", "batch_no"))
+    batch_key = F.when(was_sent, F.xxhash64("send_id", "run_date", "batch_no"))
     return (
         campaign.read_ledger()
         .groupBy("run_date", "renter_id", "outcome")
-        .agg(F.count_if(was_sent).alias("times_sent"), F.min(batch_key).alias("batch_key"))
+        .agg(F.count_if(was_sent).alias("times_sent"), F.hex(F.min(batch_key)).alias("batch_key"))
     )
 
 
@@ -111,10 +119,8 @@ def stream_dead_run_alerts(
     point to go by, only the clock.
     """
     folder = out_dir or new_folder(spark, "stream")
-    points = None
-    for points in _portions(spark, data_dir, "metric_points", folder):
-        watchdog.watch_for_dead_runs(points, folder, clock=lambda: run_ts - DAY).awaitTermination()
-    if points is not None:
-        watchdog.watch_for_dead_runs(points, folder, clock=lambda: run_ts).awaitTermination()
+    points = _replay(Tables(spark, data_dir), "metric_points", folder, "metric", "ts", "tags")
+    for clock in (lambda: run_ts - DAY, lambda: run_ts):
+        watchdog.watch_for_dead_runs(points, folder, clock=clock).awaitTermination()
     still_open = watchdog.dead_run_table(spark, folder).read().where(F.isnull("closed_at"))
     return still_open.select("dag_id", "silent_since", "ever_completed", "raised_at")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.sources.ledger import LEDGER
-from porchlight.sources.tables import scan_or_empty
+from porchlight.sources.tables import scan_days, scan_or_empty
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,8 @@ class Campaign:
 
     def read_ledger(self, days: Sequence[date] | None = None) -> DataFrame:
         """Return the ledger as it stands now, for the given days or else for all."""
-        ledger = scan_or_empty(self.spark, self.ledger_path, LEDGER)
-        own = ledger.where(F.col("campaign_id") == self.campaign_id)
-        return own if days is None else own.where(F.col("run_date").isin(list(days)))
+        if days is None:
+            ledger = scan_or_empty(self.spark, self.ledger_path, LEDGER)
+        else:
+            ledger = scan_days(self.spark, self.ledger_path, LEDGER, days)
+        return ledger.where(F.col("campaign_id") == self.campaign_id)

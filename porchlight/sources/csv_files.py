@@ -17,7 +17,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
-    "timestampFormat": TIME_STYLES["iso"],
 }
 
 
@@ -28,7 +27,8 @@ def write_csv(table: DataFrame, path: str, rows_per_file: int = 250_000) -> None
     """
     flags = [field.name for field in table.schema if isinstance(field.dataType, BooleanType)]
     spelled = table.withColumns({name: F.initcap(F.col(name).cast("string")) for name in flags})
-    spelled.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
+    writer = spelled.write.options(**_DIALECT, emptyValue="", timestampFormat=TIME_STYLES["iso"])
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -20,13 +20,3 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a path that is not taken yet."""
-    file_system, destination = _resolve(spark, target)
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_resolve(spark, source)[1], destination):
-        raise OSError(f"Could not move {source} to {target}.")

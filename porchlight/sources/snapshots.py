@@ -14,7 +14,7 @@ from porchlight import schemas
 from porchlight.frames import empty_table
 from porchlight.functions.times import date_minus
 from porchlight.sources import files
-from porchlight.sources.tables import dated_writer, scan_or_empty
+from porchlight.sources.tables import dated_writer, day_folder, scan_or_empty
 
 
 def replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> None:
@@ -24,7 +24,7 @@ def replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> None:
     A day without rows is cleared: otherwise a stale audience would be sent.
     """
     spark = rows.sparkSession
-    folders = [f"{path}/run_date={day.isoformat()}" for day in days]
+    folders = [day_folder(path, day) for day in days]
     before = {folder: files.list_names(spark, folder) for folder in folders}
     (
         dated_writer(rows.where(F.col("run_date").isin(*days)), "run_date")
@@ -54,7 +54,7 @@ def read_snapshot(
     spark: SparkSession, path: str, run_date: date, schema: StructType = schemas.AUDIENCE
 ) -> DataFrame:
     """The audience of one day, without the date."""
-    return read_snapshots(spark, path, schema).where(F.col("run_date") == run_date).drop("run_date")
+    return scan_or_empty(spark, day_folder(path, run_date), schema)
 
 
 def read_snapshot_range(

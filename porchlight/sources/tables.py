@@ -1,8 +1,8 @@
 """Typed scans of the input tables, and plain appends to stored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -31,6 +31,22 @@ def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return empty_table(spark, schema)
 
 
+def day_folder(path: str, run_date: date) -> str:
+    """Return where a table that is laid out by ``run_date`` keeps one day."""
+    return f"{path}/run_date={run_date.isoformat()}"
+
+
+def scan_days(
+    spark: SparkSession, path: str, schema: StructType, days: Iterable[date]
+) -> DataFrame:
+    """Read some days of a table laid out by ``run_date``, without listing the others' files."""
+    wanted = (day_folder(path, day) for day in days)
+    folders = [folder for folder in wanted if files.exists(spark, folder)]
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
     """Raise :class:`SchemaMismatch` unless the table has every declared column and type.
 

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from porchlight import schemas
 from porchlight.frames import empty_table
 from porchlight.sources import files
-from porchlight.sources.tables import scan_table
 
 _WHOLE = "whole"
 _CHANGES = "changes"
@@ -24,6 +23,8 @@ class VersionedTable:
     previous state in force. An upsert writes only its own rows; after ``max_changes`` of them
     the whole table is written again. Nothing is deleted: folders older than the last complete
     ``*-whole`` one are no longer read and can be expired. There must be one writer at a time.
+
+    ``origin`` names a plain Parquet table that, if it exists, holds the rows before any write.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class VersionedTable:
     schema: StructType
     key: tuple[str, ...] = ()
     max_changes: int = 20
+    origin: str | None = None
 
     def read(self) -> DataFrame:
         """Return the current rows. Later writes do not alter the returned DataFrame."""
@@ -38,22 +40,24 @@ class VersionedTable:
         if whole is None:
             rows = empty_table(self.spark, self.schema)
         else:
-            rows = scan_table(self.spark, whole, self.schema)
+            rows = self.spark.read.schema(self.schema).parquet(whole)
         if not changes:
             return rows
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        latest = (
-            self.spark.read.schema(schemas.columns(self.schema, _version=schemas.BIGINT))
-            .parquet(*changes)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-        )
+        versioned = schemas.columns(self.schema, _version=schemas.BIGINT)
+        latest = self.spark.read.schema(versioned).parquet(*changes)
+        if len(changes) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+            latest = latest.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         untouched = rows.join(latest, list(self.key), "left_anti")
         return untouched.select(*self.schema.names).union(latest.select(*self.schema.names))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, _WHOLE)
+    def whole_folder(self) -> str | None:
+        """Return the last whole version. Without upserts, it is the table as plain Parquet."""
+        return self._current_folders()[0]
+
+    def replace(self, rows: DataFrame, rows_per_file: int = 0) -> None:
+        """Make ``rows`` the whole table, by default without a limit on the length of a file."""
+        self._write(rows, _WHOLE, rows_per_file)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, whose keys must be distinct and not null."""
@@ -74,16 +78,18 @@ class VersionedTable:
             if name.endswith(_WHOLE):
                 return folder, changes
             changes.append(folder)
-        return None, changes
+        has_origin = self.origin is not None and files.exists(self.spark, self.origin)
+        return self.origin if has_origin else None, changes
 
     def _versions(self) -> list[str]:
         names = files.list_names(self.spark, self.path)
         return [name for name in names if name.endswith((_WHOLE, _CHANGES))]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, rows_per_file: int = 0) -> None:
         number = 1 + max((int(name.split("-")[0]) for name in self._versions()), default=0)
         (
             rows.select(*self.schema.names, F.lit(number).cast("long").alias("_version"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .option("maxRecordsPerFile", rows_per_file)
             .parquet(f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}-{kind}")
         )

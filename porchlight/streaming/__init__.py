@@ -2,5 +2,6 @@
 
 Each takes a stream and a folder for its tables and checkpoint, and resumes from that folder when
 it is started again. With an ``interval`` such as ``"1 minute"`` it keeps running; without one it
-works off what has arrived and ends. None sets a watermark: every row counts, however late.
+works off what has arrived and ends. By default every row counts, however late; the jobs whose
+state grows with time take a ``max_lateness`` that bounds it.
 """

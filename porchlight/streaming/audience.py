@@ -17,7 +17,7 @@ from porchlight.operators.audience import (
     renter_ids,
 )
 from porchlight.schemas import BIGINT, STRING, TIMESTAMP, columns
-from porchlight.scratch import materialize
+from porchlight.scratch import materialize, stage
 from porchlight.sources.versioned import VersionedTable
 from porchlight.streaming.runner import for_each_batch
 
@@ -54,9 +54,8 @@ def track_audience(
 ) -> StreamingQuery:
     """Keep the :func:`live_audience` of one run current; profiles and suppressions stand still."""
     table = _progress_table(events.sparkSession, folder)
-    candidates = exclude_suppressed(
-        renter_ids(candidate_profiles(profiles, run_ts, rules)), suppressions
-    )
+    contactable = renter_ids(candidate_profiles(profiles, run_ts, rules))
+    candidates = stage(exclude_suppressed(contactable, suppressions))
     searches = select_events(
         events,
         SEARCH,

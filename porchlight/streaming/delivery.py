@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from porchlight.delivery.sending import send_once
+from porchlight.delivery.sending import send_and_record
 from porchlight.delivery.settings import Sender
 from porchlight.frames import conform, distinct_days
 from porchlight.functions.responses import SENT, SUPPRESSED
 from porchlight.operators.audience import renter_ids
-from porchlight.operators.batching import distinct_recipients, exclude_already_sent
+from porchlight.operators.batching import assign_batches, distinct_recipients, exclude_already_sent
 from porchlight.operators.joins import join_lookup
 from porchlight.scratch import materialize
 from porchlight.sources.campaign import Campaign
@@ -44,6 +44,7 @@ def deliver_arrivals(
         rows = conform(withheld, LEDGER, campaign_id=campaign.campaign_id, run_id=run_id)
         dated_writer(rows, "run_date").mode("append").parquet(campaign.ledger_path)
         allowed = due.where(F.isnull("outcome")).drop("outcome")
-        send_once(allowed, campaign, sender, run_id, days=days, per_day=True)
+        batches = assign_batches(allowed, sender.batch_size, per_day=True)
+        send_and_record(batches, campaign, sender, run_id)
 
     return for_each_batch(snapshot_rows, deliver, f"{campaign.root}/stream", interval)

@@ -60,10 +60,19 @@ def gauge_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def track_deliveries(
-    send_batches: DataFrame, folder: str, interval: str | None = None
+    send_batches: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    *,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep the :func:`gauge_table` current, counting a batch once however often it arrives."""
+    """Keep the :func:`gauge_table` current, counting a batch once however often it arrives.
+
+    With ``max_lateness``, such as ``"7 days"``, older batches are neither remembered nor counted.
+    """
     table = gauge_table(send_batches.sparkSession, folder)
+    if max_lateness:
+        send_batches = send_batches.withWatermark("finished_at", max_lateness)
     totals = delivery_totals(
         sized_batches(send_batches),
         table.key,
@@ -82,8 +91,15 @@ def track_alerts(
     points: DataFrame,
     folder: str,
     interval: str | None = None,
+    *,
     rules: Sequence[AlertRule] = DEFAULT_ALERTS,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep the :func:`alert_table` current."""
+    """Keep the :func:`alert_table` current.
+
+    With ``max_lateness``, such as ``"10 minutes"``, older windows are final and leave the state.
+    """
     table = alert_table(points.sparkSession, folder)
+    if max_lateness:
+        points = points.withWatermark("ts", max_lateness)
     return keep_current(evaluate_rules(points, rules), table, interval)

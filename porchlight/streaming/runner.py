@@ -1,21 +1,45 @@
 """Starting streams, and feeding them stored tables."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from porchlight.scratch import new_folder
-from porchlight.sources import files
+from porchlight.sources.tables import scan_table
 from porchlight.sources.versioned import VersionedTable
 
+_MAX_ROWS_PER_FILE = 250_000
 
-def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in a folder or below it, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).select(*schema.names)
+
+
+def replay_table(
+    spark: SparkSession, path: str, schema: StructType, folder: str, portions: int = 3
+) -> DataFrame:
+    """A stored table as a stream of about ``portions`` micro-batches.
+
+    A stream takes whole files, so a table is read in place only if it has enough of them. Any
+    other is cut into smaller files below ``folder``, where a restarted replay finds them again.
+    """
+    table = scan_table(spark, path, schema)
+    if len(table.inputFiles()) < portions:
+        pieces = VersionedTable(spark, f"{folder}/replayed", schema)
+        if not pieces.whole_folder():
+            portion_rows = math.ceil(table.count() / portions)
+            pieces.replace(table, rows_per_file=min(portion_rows, _MAX_ROWS_PER_FILE))
+        path = pieces.whole_folder()
+        table = pieces.read()
+    return read_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / portions))
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -35,25 +59,3 @@ def for_each_batch(
 def keep_current(totals: DataFrame, table: VersionedTable, interval: str | None) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate. Repeating a batch changes nothing."""
     return for_each_batch(totals, lambda rows, _: table.upsert(rows), table.path, interval)
-
-
-def arrivals(table: DataFrame, inbox: str, portions: int = 3) -> Iterator[DataFrame]:
-    """Let a Parquet scan arrive in a new ``inbox`` portion by portion, in the order of its rows.
-
-    Yields the inbox as a stream after each portion, to rebuild a job's tables from history.
-    """
-    spark = table.sparkSession
-    place = F.col("_metadata.row_index")
-    longest_file = 1 + (table.select(place.alias("place")).agg(F.max("place")).first()[0] or 0)
-    portion_rows = math.ceil(longest_file / portions)
-    waiting = new_folder(spark, "portions")
-    (
-        table.withColumn("portion", F.floor(place / portion_rows))
-        .write.partitionBy("portion")
-        .option("maxRecordsPerFile", max(portion_rows // 8 + 1, 10_000))
-        .parquet(waiting)
-    )
-    for portion in range(portions):
-        if files.exists(spark, f"{waiting}/portion={portion}"):
-            files.move(spark, f"{waiting}/portion={portion}", f"{inbox}/portion-{portion}")
-            yield read_stream(spark, inbox, table.schema)

@@ -32,7 +32,7 @@ def test_backfill_then_run_then_check(command, make_tables, tmp_path):
     assert (code, output.out) == (0, "OK: total_today=3\n")
 
     code, output = command(f"{run} --data {make_tables().root} --run-ts 2026-04-30T05:00")
-    assert (code, output.err) == (cli.BLOCKED, "Blocked. EMPTY: total_today=0\n")
+    assert (code, output.err) == (cli.BLOCKED, "Blocked. EMPTY: total_today=0, avg=3.00\n")
 
 
 def test_plans_are_listed_and_saved(spark, command, sample, tmp_path):

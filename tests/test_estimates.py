@@ -47,7 +47,8 @@ def test_sketches_stay_small_and_answer_any_range(spark):
         F.expr("CAST(sequence(id * 100, id * 100 + 99) AS ARRAY<STRING>)").alias("recipients"),
     )
     sketches = reach_sketches(batches.union(batches))
-    assert all(len(row["sketch"]) <= 16 * 1024 for row in records(sketches))
+    registers, header = 16 * 1024, 40
+    assert {len(row["sketch"]) for row in records(sketches)} == {registers + header}
     [(reach,)] = values(reach_between(sketches, ago(1).date(), TODAY), "reach")
     assert reach == pytest.approx(200_000, rel=0.03)
 

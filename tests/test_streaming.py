@@ -98,7 +98,8 @@ def test_delivery_resends_nothing_and_sees_new_opt_outs(spark, campaign, tmp_pat
         )
 
     opt_outs.append({"renter_id": "gone"})
-    crash_after(monkeypatch, delivery, "send_once", lambda: start(listing("a"), listing("gone")))
+    first_rows = listing("a"), listing("gone")
+    crash_after(monkeypatch, delivery, "send_and_record", lambda: start(*first_rows))
     opt_outs.append({"renter_id": "b"})
     start(listing("a"), listing("b"), listing("c")).awaitTermination()
 
