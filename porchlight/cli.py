@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from pkgutil import resolve_name
 
+from porchlight import schemas
 from porchlight.delivery.settings import BreakerPolicy, Sender
 from porchlight.delivery.waves import SendStopped
+from porchlight.jobs.backlog import queue_failed_recipients
 from porchlight.jobs.campaign import DailyRun, new_run_id, run_campaign, run_scored_campaign
+from porchlight.jobs.loads import load_feeds
 from porchlight.jobs.snapshots import backfill_snapshots
 from porchlight.operators.scores import MIN_COVERAGE
 from porchlight.operators.validation import AudienceRejected, require_passing_day
@@ -18,11 +21,23 @@ from porchlight.session import build_session
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.snapshots import read_snapshots
 from porchlight.sources.tables import Tables
+from porchlight.sources.text_files import read_export_files
+from porchlight.streaming import gauges, ingest, watchdog
+from porchlight.streaming.runner import await_all, read_stream
 
 # Exit codes. A blocked day needs a person; a stopped send only needs to be started again.
 BLOCKED = 3
 STOPPED = 4
 
+# The streaming jobs that need nothing but their input, with that input's schema.
+_STREAMS = {
+    "events": (ingest.ingest_events, schemas.ACTIVITY),
+    "scores": (gauges.track_scores, schemas.SCORES),
+    "deliveries": (gauges.track_deliveries, schemas.SEND_BATCHES),
+    "alerts": (gauges.track_alerts, schemas.METRIC_POINTS),
+    "watchdog": (watchdog.watch_for_dead_runs, schemas.METRIC_POINTS),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -52,11 +67,16 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     hook = {"type": _import_object, "metavar": "MODULE:NAME"}
 
-    run = add("run", _run)
-    run.add_argument("--campaign", required=True)
-    run.add_argument("--run-ts", required=True, **moment)
-    run.add_argument("--data", **data)
-    run.add_argument("--store", required=True, metavar="DIR", help="the campaign's own folder")
+    load = add("load", _load)
+    load.add_argument("--exports", required=True, metavar="DIR", help="holds a folder per feed")
+    load.add_argument("--data", **data)
+
+    run, requeue = add("run", _run), add("requeue", _requeue)
+    for sub in (run, requeue):
+        sub.add_argument("--campaign", required=True)
+        sub.add_argument("--run-ts", required=True, **moment)
+        sub.add_argument("--data", **data)
+        sub.add_argument("--store", required=True, metavar="DIR", help="the campaign's own folder")
     run.add_argument("--client", required=True, help="makes a provider client", **hook)
     run.add_argument("--notify", default=print, help="is handed the summary as JSON", **hook)
     run.add_argument("--run-id", help="the scheduler's name for this run")
@@ -77,6 +97,13 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--snapshots", required=True, metavar="DIR")
     check.add_argument("--run-date", required=True, **day)
 
+    stream = add("stream", _stream)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True, metavar="DIR", help="where Parquet files arrive")
+    stream.add_argument("--store", required=True, metavar="DIR", help="the job's own folder")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
+    stream.add_argument("--files-per-batch", type=int)
+
     add("plans", _plans)
 
     plan = add("plan", _plan)
@@ -96,6 +123,12 @@ def _import_object(name: str) -> object:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Load CSV exports of profiles, activity and suppressions into the input tables."""
+    spark = build_session()
+    load_feeds(read_export_files(spark, args.exports), Tables(spark, args.data))
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one campaign day: select, store, check, deliver and log."""
     spark = build_session()
@@ -119,6 +152,14 @@ def _run(args: argparse.Namespace) -> None:
         raise AudienceRejected(result.reason)
 
 
+def _requeue(args: argparse.Namespace) -> None:
+    """Queue the renters whose last delivery failed, for the next run to serve first."""
+    spark = build_session()
+    tables, campaign = Tables(spark, args.data), Campaign(spark, args.campaign, args.store)
+    queue = queue_failed_recipients(tables, campaign, campaign.read_batch_log(), args.run_ts)
+    print(f"{queue.count()} queued")
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Rebuild the snapshots of a range of days."""
     backfill_snapshots(Tables(build_session(), args.data), args.snapshots, args.first, args.last)
@@ -130,6 +171,14 @@ def _check(args: argparse.Namespace) -> None:
     print(f"{verdict.status}: total_today={verdict.total_today}")
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job, by default until it has worked off what has arrived."""
+    job, schema = _STREAMS[args.name]
+    arriving = read_stream(build_session(), args.inbox, schema, args.files_per_batch)
+    started = job(arriving, args.store, args.every)
+    await_all(started if isinstance(started, list) else [started])
+
+
 def _plans(args: argparse.Namespace) -> None:
     """List the ready-made plans."""
     for name, plan in sorted(PLANS.items()):

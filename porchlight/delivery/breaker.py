@@ -7,7 +7,7 @@ from porchlight.delivery.settings import BreakerPolicy
 
 
 class Breaker:
-    """Holds the times of the latest ``failures`` in a row, no more of them than it takes to open."""
+    """Holds the times of the latest ``failures`` in a row, no more than it takes to open."""
 
     def __init__(self, policy: BreakerPolicy, failures: Iterable[float] = ()):
         self._policy = policy

@@ -53,6 +53,7 @@ class Delivery:
             self.batches.unionByName(left_out, allowMissingColumns=True),
             ["run_date"] if per_day else [],
             calls=total("calls"),
+            rate_limit_hits=total("rate_limit_hits"),
             already_sent=F.count("left_out"),
             elapsed_seconds=elapsed_seconds(),
         )

@@ -12,18 +12,12 @@ from porchlight.operators.audience import DEFAULT_RULES, AudienceRules, select_a
 from porchlight.operators.batch_log import listed_recipients, of_campaign
 from porchlight.operators.batching import RECIPIENT, distinct_recipients
 from porchlight.operators.joins import join_lookup
-from porchlight.operators.retries import RETRY_QUEUE, replay_failed
+from porchlight.operators.retries import replay_failed
 from porchlight.operators.validation import DEFAULT_GATE, GateRules, daily_totals, judge_days
-from porchlight.schemas import BIGINT, DATE, INT, STRING, columns
 from porchlight.scratch import materialize
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.run_log import append_run_log
 from porchlight.sources.tables import Tables, append_new
-from porchlight.sources.versioned import VersionedTable
-
-UNDELIVERED = columns(
-    batch_no=BIGINT, run_date=DATE, renter_id=STRING, outcome=STRING, status_code=INT
-)
 
 
 def deliver_day(
@@ -93,7 +87,7 @@ def deliver_backlog(
     Its failed and blocked batches are stored for :func:`undelivered_rows`.
     """
     delivery = send_once(distinct_recipients(snapshots), campaign, sender, run_id)
-    _undelivered(campaign).replace(delivery.ledger.where(F.col("outcome") != SENT))
+    campaign.undelivered.replace(delivery.ledger.where(F.col("outcome") != SENT))
     append_run_log(
         delivery.totals(),
         campaign.run_log_path,
@@ -106,27 +100,26 @@ def deliver_backlog(
 
 def undelivered_rows(snapshots: DataFrame, campaign: Campaign) -> DataFrame:
     """The snapshot rows that the last :func:`deliver_backlog` left over: the next one's input."""
-    return join_lookup(snapshots, _undelivered(campaign).read(), RECIPIENT, "left_semi")
+    return join_lookup(snapshots, campaign.undelivered.read(), RECIPIENT, "left_semi")
 
 
 def queue_failed_recipients(
-    tables: Tables, campaign: Campaign, run_ts: datetime, rules: AudienceRules = DEFAULT_RULES
+    tables: Tables,
+    campaign: Campaign,
+    batch_log: DataFrame,
+    run_ts: datetime,
+    rules: AudienceRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Replace the retry queue with the renters whose last batch failed and who still qualify."""
+    """Replace the retry queue with the renters whose last batch failed and who still qualify.
+
+    ``batch_log`` is the campaign's own, another sender's or the union of both.
+    """
     audience = select_audience(*tables.audience_inputs(), run_ts, rules)
-    queue = _retry_queue(campaign)
-    queue.replace(replay_failed(of_campaign(tables["send_batches"], campaign.campaign_id), audience))
-    return queue.read()
+    own_batches = of_campaign(batch_log, campaign.campaign_id)
+    campaign.retry_queue.replace(replay_failed(own_batches, audience))
+    return campaign.retry_queue.read()
 
 
 def queued_rows(snapshots: DataFrame, campaign: Campaign) -> DataFrame:
     """The snapshot rows of the renters in the retry queue, to pass to :func:`deliver_day`."""
-    return join_lookup(snapshots, _retry_queue(campaign).read(), "renter_id", "left_semi")
-
-
-def _undelivered(campaign: Campaign) -> VersionedTable:
-    return VersionedTable(campaign.spark, campaign.undelivered_path, UNDELIVERED)
-
-
-def _retry_queue(campaign: Campaign) -> VersionedTable:
-    return VersionedTable(campaign.spark, campaign.retry_queue_path, RETRY_QUEUE)
+    return join_lookup(snapshots, campaign.retry_queue.read(), "renter_id", "left_semi")

@@ -5,30 +5,33 @@ to those whom the ledger does not show as reached.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.delivery.sending import Delivery, send_once
 from porchlight.delivery.settings import Sender
-from porchlight.frames import one_row
-from porchlight.functions.anomalies import OK
+from porchlight.frames import conform, one_row
 from porchlight.functions.responses import SENT, summary_json
 from porchlight.functions.scores import BUCKETS
 from porchlight.functions.times import as_utc, day_of, within_lookback
 from porchlight.jobs.snapshots import snapshot_audience, snapshot_scored_audience
 from porchlight.operators.audience import DEFAULT_RULES, AudienceRules
 from porchlight.operators.batching import distinct_recipients
+from porchlight.operators.metrics import RUN_COMPLETED, RUN_DURATION, tagged_measures
 from porchlight.operators.scores import MIN_COVERAGE, fresh_scores, score_coverage
-from porchlight.operators.validation import DEFAULT_GATE, GateRules, day_verdict
+from porchlight.operators.validation import DEFAULT_GATE, GateRules, Verdict, day_verdict
+from porchlight.schemas import METRIC_POINTS
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.run_log import append_run_log
 from porchlight.sources.snapshots import read_snapshots
 from porchlight.sources.tables import AUDIENCE_INPUTS, Tables
 
+LOW_COVERAGE = "LOW_COVERAGE"
+
 
 def new_run_id() -> str:
     """Return an id for a run that no scheduler has named."""
@@ -75,9 +78,15 @@ class RunResult:
 
 def run_campaign(run: DailyRun) -> RunResult:
     """Run the day. Nothing is sent unless the audience passes the size check."""
+    started = run.sender.clock.now()
     run.tables.check(*AUDIENCE_INPUTS)
     stored = snapshot_audience(run.tables, run.campaign.snapshots_path, run.run_ts, run.rules)
-    return _check_and_send(run, stored.withColumn("run_date", F.lit(run.run_date)), ["renter_id"])
+    snapshot = stored.withColumn("run_date", F.lit(run.run_date))
+
+    verdict = _check_size(run, snapshot)
+    delivery = _deliver(run, snapshot, verdict)
+    summary = _report(run, verdict, delivery, started)
+    return RunResult(snapshot, verdict.status, verdict.message, delivery, summary)
 
 
 def run_scored_campaign(run: DailyRun, min_coverage: float = MIN_COVERAGE) -> RunResult:
@@ -85,59 +94,75 @@ def run_scored_campaign(run: DailyRun, min_coverage: float = MIN_COVERAGE) -> Ru
 
     Besides passing the size check, at least ``min_coverage`` of the renters need a fresh score.
     """
-    tables = run.tables
+    started, tables = run.sender.clock.now(), run.tables
     tables.check(*AUDIENCE_INPUTS, "renter_send_scores")
     stored = snapshot_scored_audience(tables, run.campaign.snapshots_path, run.run_ts, run.rules)
     snapshot = stored.withColumn("run_date", F.lit(run.run_date))
 
-    recent = tables["renter_send_scores"].where(within_lookback(F.col("scored_at"), run.run_ts, 1))
-    measured = score_coverage(snapshot, fresh_scores(recent, as_utc(run.run_ts).time())).first()
-    coverage = measured.coverage if measured else None
-    objection = None
-    if coverage is not None and coverage < min_coverage:
-        objection = ("LOW_COVERAGE", f"LOW_COVERAGE: coverage={coverage:.2f}")
-
-    best_first = [F.array_position(F.lit(list(BUCKETS)), F.col("score_bucket")), "renter_id"]
-    return replace(_check_and_send(run, snapshot, best_first, objection), coverage=coverage)
-
-
-def _check_and_send(
-    run: DailyRun,
-    snapshot: DataFrame,
-    order_by: Sequence[Column | str],
-    objection: tuple[str, str] | None = None,
-) -> RunResult:
-    """``objection`` is a status and a reason that block the day even if its size is fine."""
-    campaign, run_date = run.campaign, run.run_date
+    verdict, coverage = _check_size(run, snapshot), _coverage(run, snapshot)
+    if verdict.passed and coverage < min_coverage:
+        reason = f"{LOW_COVERAGE}: coverage={coverage:.2f}"
+        verdict = replace(verdict, status=LOW_COVERAGE, message=reason)
+    bucket_rank = F.array_position(F.lit(list(BUCKETS)), F.col("score_bucket"))
+    delivery = _deliver(run, snapshot, verdict, bucket_rank)
+    summary = _report(run, verdict, delivery, started)
+    return RunResult(snapshot, verdict.status, verdict.message, delivery, summary, coverage)
+
+
+def _check_size(run: DailyRun, snapshot: DataFrame) -> Verdict:
     history = run.history
     if history is None:
-        history = read_snapshots(campaign.spark, campaign.snapshots_path)
-    earlier = history.select("run_date").where(F.col("run_date") < run_date)
-    verdict = day_verdict(earlier.union(snapshot.select("run_date")), run_date, run.gate)
-    status, reason = verdict.status, verdict.message
-    if verdict.passed and objection:
-        status, reason = objection
-
-    if status == OK:
-        recipients = distinct_recipients(snapshot)
-        delivery = send_once(
-            recipients, campaign, run.sender, run.run_id, days=[run_date], order_by=order_by
-        )
-    else:
-        delivery = Delivery.none(campaign.spark)
+        history = read_snapshots(run.campaign.spark, run.campaign.snapshots_path)
+    earlier = history.select("run_date").where(F.col("run_date") < run.run_date)
+    return day_verdict(earlier.union(snapshot.select("run_date")), run.run_date, run.gate)
+
+
+def _coverage(run: DailyRun, snapshot: DataFrame) -> float | None:
+    """The share of the snapshot's renters who have a fresh score; None without renters."""
+    scores = run.tables["renter_send_scores"]
+    recent = scores.where(within_lookback(F.col("scored_at"), run.run_ts, 1))
+    measured = score_coverage(snapshot, fresh_scores(recent, as_utc(run.run_ts).time())).first()
+    return measured.coverage if measured else None
+
+
+def _deliver(run: DailyRun, snapshot: DataFrame, verdict: Verdict, *priority: Column) -> Delivery:
+    """Send a day that passed. Within a ``priority``, those in the retry queue go first.
+
+    Otherwise a provider that often fails late in the send would always miss the same renters.
+    """
+    campaign = run.campaign
+    if not verdict.passed:
+        return Delivery.none(campaign.spark)
+    queued = campaign.retry_queue.read().select("renter_id", "failures")
+    recipients = distinct_recipients(snapshot).join(queued, "renter_id", "left")
+    order = [*priority, F.desc_nulls_last("failures"), "renter_id"]
+    return send_once(
+        recipients, campaign, run.sender, run.run_id, days=[run.run_date], order_by=order
+    )
+
 
+def _report(run: DailyRun, verdict: Verdict, delivery: Delivery, started: float) -> DataFrame:
+    """Log the run, emit its metrics and announce it. Returns its run log row."""
     summary = append_run_log(
         delivery.totals(),
-        campaign.run_log_path,
-        campaign_id=campaign.campaign_id,
+        run.campaign.run_log_path,
+        campaign_id=run.campaign.campaign_id,
         run_id=run.run_id,
-        run_date=run_date,
+        run_date=run.run_date,
         audience_size=verdict.total_today,
-        gate_status=status,
+        gate_status=verdict.status,
+        ratio=verdict.ratio,
+        z_score=verdict.z_score,
     )
+    now = run.sender.clock.now()
+    # A blocked day gives no heartbeat, so a campaign that stays blocked also shows up as dead.
+    heartbeat = {RUN_COMPLETED: F.lit(1)} if verdict.passed else {}
+    measures = tagged_measures(summary, {RUN_DURATION: F.lit(now - started), **heartbeat})
+    points = conform(measures, METRIC_POINTS, ts=datetime.fromtimestamp(now, UTC))
+    points.write.mode("append").parquet(run.campaign.metrics_path)
     if run.notify:
         run.notify(summary.select(summary_json(*summary.columns)).first()[0])
-    return RunResult(snapshot, status, reason, delivery, summary)
+    return summary
 
 
 def totals_by_bucket(result: RunResult) -> DataFrame:

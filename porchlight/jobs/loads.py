@@ -1,5 +1,7 @@
 """Jobs that load exports and logs into stored tables, and quarantine what does not fit."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,13 @@ from porchlight.schemas import BIGINT, BOOLEAN, DATE, STRING, columns
 from porchlight.scratch import materialize
 from porchlight.sources import files
 from porchlight.sources.exports import LOADED, parse_exports
-from porchlight.sources.send_log import damaged_lines, parse_send_log, recovered_recipients
-from porchlight.sources.tables import append_new, dated_writer, scan_or_empty
+from porchlight.sources.send_log import (
+    ENTRY_STARTS,
+    damaged_lines,
+    parse_send_log,
+    recovered_recipients,
+)
+from porchlight.sources.tables import Tables, append_new, dated_writer, scan_days, scan_or_empty
 from porchlight.sources.versioned import VersionedTable
 
 LINE = ["file_name", "line_no"]
@@ -122,9 +129,32 @@ def load_activity_feed(
     note(finished=True)
 
 
-def load_send_log(send_log: DataFrame, path: str, quarantine_path: str) -> DataFrame:
-    """Add the recipients of new log entries to a table, and return that table."""
-    parsed = materialize(parse_send_log(send_log))
+def load_feeds(export_lines: DataFrame, tables: Tables) -> None:
+    """Bring the three audience inputs up to date, making those that do not exist yet.
+
+    Opt-outs go first, so that a load which breaks off errs on the side of not messaging.
+    Rejected lines are kept by feed in the folder ``quarantine``. Offering files again is harmless,
+    except that an old profile export must not be offered without the later ones.
+    """
+    events, aside = tables.path("renter_activity"), f"{tables.root}/quarantine"
+    names = files.list_names(tables.spark, events)
+    if not all(name.startswith(("event_date=", "_SUCCESS", "_temporary", ".")) for name in names):
+        raise ValueError(f"{events} is not a table of append_events; copy it through that first.")
+    merge_suppression_feed(
+        export_lines, tables.versions("suppression_list"), f"{aside}/suppressions"
+    )
+    merge_profile_feed(export_lines, tables.versions("renter_profiles"), f"{aside}/profiles")
+    load_activity_feed(export_lines, events, f"{aside}/activity", f"{tables.root}/loaded_files")
+
+
+def load_send_log(
+    send_log: DataFrame, path: str, quarantine_path: str, starts: Mapping[str, str] = ENTRY_STARTS
+) -> DataFrame:
+    """Add the recipients of new log entries to a table, and return that table.
+
+    ``starts`` says how the log's entry for each outcome begins.
+    """
+    parsed = materialize(parse_send_log(send_log, starts))
     quarantine(damaged_lines(parsed), quarantine_path)
     return append_new(recovered_recipients(parsed), path, [*LINE, "position"])
 
@@ -133,8 +163,7 @@ def load_batch_log(send_batches: DataFrame, provider_calls: DataFrame, path: str
     """Add the batches that are not stored yet to a table of hand-overs, and return that table."""
     spark = send_batches.sparkSession
     if files.exists(spark, path):
-        days = distinct_days(send_batches)
-        stored = scan_or_empty(spark, path, HANDOVERS).where(F.col("run_date").isin(days))
+        stored = scan_days(spark, path, HANDOVERS, distinct_days(send_batches))
         known = stored.where(F.col("position") == 1).select("batch_id")
         send_batches = join_lookup(send_batches, known, "batch_id", "left_anti")
     rows = handovers(send_batches, provider_calls)

@@ -34,7 +34,8 @@ def fit_conversion_model(
     Labels come from the last horizon before the cutoff, and features from before that.
     """
     origin = days_before(cutoff, horizon_days)
-    labelled = with_outcome(with_features(renters, activity, origin), activity, origin, horizon_days)
+    described = with_features(renters, activity, origin)
+    labelled = with_outcome(described, activity, origin, horizon_days)
     # One inactive renter of each outcome acts as a prior, so a history without leases still fits.
     prior = one_row(renters.sparkSession).select(blank_features(), F.explode(F.lit([0.0, 1.0])))
     examples = labelled.select("features", F.col("converted").cast("double").alias("label"))

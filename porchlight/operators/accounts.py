@@ -34,7 +34,8 @@ def account_links(profiles: DataFrame, max_holders: int = 10) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("renter_id").alias("neighbour"))
         .where(F.col("holders").between(2, max_holders))
     )
-    return join_lookup(held, shared, "contact").select(F.col("renter_id").alias("node"), "neighbour")
+    linked = join_lookup(held, shared, "contact")
+    return linked.select(F.col("renter_id").alias("node"), "neighbour")
 
 
 def linked_account_groups(

@@ -104,14 +104,14 @@ def activity_funnel(activity: DataFrame, run_ts: datetime, days: int = 90) -> Da
     started = materialize(advance(searched, APPLICATION_START))
     completed = advance(started, APPLICATION_COMPLETE)
     signed = F.col("last_lease_at") >= F.col("reached_at")
-    stage = F.col("stage")
+    stage, stages = F.col("stage"), ("searched", "started", "completed")
     return (
         searched.withColumn("stage", F.lit("searched"))
         .unionByName(started.withColumn("stage", F.lit("started")))
         .unionByName(completed.withColumn("stage", F.lit("completed")))
         .groupBy("channel", "utm_source")
         .agg(
-            *(F.count_if(stage == name).alias(name) for name in ("searched", "started", "completed")),
+            *(F.count_if(stage == name).alias(name) for name in stages),
             F.count_if((stage == "completed") & signed).alias("signed"),
         )
     )

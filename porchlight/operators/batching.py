@@ -72,4 +72,5 @@ def recipient_payloads(
 ) -> DataFrame:
     """Gather batched rows into one row per batch, with its ``recipients`` as ordered records."""
     placed = F.struct("row_no", F.struct(*fields).alias("record"))
-    return rows.groupBy(*key).agg(F.sort_array(F.collect_list(placed))["record"].alias("recipients"))
+    in_order = F.sort_array(F.collect_list(placed))
+    return rows.groupBy(*key).agg(in_order["record"].alias("recipients"))

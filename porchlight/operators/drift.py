@@ -65,7 +65,7 @@ def _lead(own: Column, earlier: Column) -> Column:
 
 
 def _histogram(placed: DataFrame, ages: Column, high: float) -> DataFrame:
-    """Per day and cell, its ``own`` and its baseline's ``earlier`` scores, and the gap at its top."""
+    """Per day and cell, its ``own`` scores, the baseline's ``earlier`` ones and its top's gap."""
     is_own, own, earlier = F.col("age") == 0, F.col("own"), F.col("earlier")
     day = Window.partitionBy(*_DAY)
     so_far = day.orderBy("cell")

@@ -21,5 +21,5 @@ def join_lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    left, right = rows.select("*", key_hash), lookup.select("*", key_hash)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -1,6 +1,8 @@
 """Emitting and condensing the measures that runs report."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.tags import run_tags, tag_value
@@ -19,6 +21,8 @@ RATE_LIMIT_HITS = "esp.rate_limit_hits"
 RUN_DURATION = "dagrun.duration"
 RUN_COMPLETED = "dagrun.completed"
 
+_RUN_DAY = (*RUN, "run_date")
+
 
 def with_tags(points: DataFrame, *names: str) -> DataFrame:
     """The points that carry all the named tags, each tag as a column."""
@@ -34,11 +38,16 @@ def finite_points(points: DataFrame, *metrics: str) -> DataFrame:
 def run_metrics(
     send_batches: DataFrame, provider_calls: DataFrame, snapshots: DataFrame
 ) -> DataFrame:
-    """Eight tagged rows per run of the campaign that ``snapshots`` belongs to."""
-    run = [*RUN, "run_date"]
-    totals = totals_with_calls(send_batches, provider_calls, run)
+    """The :func:`tagged_measures` of each logged run of the campaign that has ``snapshots``."""
+    totals = totals_with_calls(send_batches, provider_calls, _RUN_DAY)
+    judged = judge_days(totals, daily_totals(snapshots))
+    return tagged_measures(judged.withColumnRenamed("total_today", "audience_size"))
+
+
+def tagged_measures(runs: DataFrame, more: Mapping[str, Column] | None = None) -> DataFrame:
+    """Eight rows of audience and delivery measures for each run, and one for each of ``more``."""
     measures = {
-        AUDIENCE_SIZE: F.col("total_today"),
+        AUDIENCE_SIZE: F.col("audience_size"),
         AUDIENCE_RATIO: F.col("ratio"),
         AUDIENCE_Z_SCORE: F.col("z_score"),
         SEND_SUCCESS: F.col("total_sent"),
@@ -46,12 +55,13 @@ def run_metrics(
         SEND_SKIPPED: F.col("total_skipped"),
         ERROR_RATE: error_rate(),
         RATE_LIMIT_HITS: F.col("rate_limit_hits"),
+        **(more or {}),
     }
     values = F.array(*(value.cast("double") for value in measures.values()))
-    return judge_days(totals, daily_totals(snapshots)).select(
-        *run,
+    return runs.select(
+        *_RUN_DAY,
         F.explode(F.map_from_arrays(F.lit(list(measures)), values)).alias("metric", "value"),
-        run_tags(*map(F.col, run)).alias("tags"),
+        run_tags(*map(F.col, _RUN_DAY)).alias("tags"),
     )
 
 

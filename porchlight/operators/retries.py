@@ -7,13 +7,8 @@ from porchlight.functions.responses import is_accepted
 from porchlight.operators.audience import renter_ids
 from porchlight.operators.batch_log import listed_recipients
 from porchlight.operators.joins import join_lookup
-from porchlight.schemas import BIGINT, INT, STRING, TIMESTAMP, columns
 from porchlight.scratch import materialize
 
-RETRY_QUEUE = columns(
-    renter_id=STRING, batch_id=BIGINT, status_code=INT, failed_at=TIMESTAMP, failures=BIGINT
-)
-
 
 def replay_failed(send_batches: DataFrame, audience: DataFrame) -> DataFrame:
     """The members of ``audience`` whose last batch failed, with their failures in a row."""

@@ -7,7 +7,7 @@ on one row per day.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.frames import one_row
@@ -27,6 +27,23 @@ class GateRules:
 DEFAULT_GATE = GateRules()
 
 
+@dataclass(frozen=True)
+class Verdict:
+    """What the size check found for one day. ``message`` says why a day may not be sent."""
+
+    total_today: int
+    avg: float | None
+    ratio: float | None
+    z_score: float | None
+    status: str
+    message: str | None
+
+    @property
+    def passed(self) -> bool:
+        """Tell whether the day may be sent."""
+        return self.status == OK
+
+
 class AudienceRejected(RuntimeError):
     """A day's audience failed the size check."""
 
@@ -119,15 +136,16 @@ def quality_gate(snapshots: DataFrame, rules: GateRules = DEFAULT_GATE) -> DataF
     return judge_days(span.select(F.explode("days").alias("run_date")), daily, rules)
 
 
-def day_verdict(snapshots: DataFrame, run_date: date, rules: GateRules = DEFAULT_GATE) -> Row:
-    """The :func:`quality_gate` row of one day, whether or not it has a snapshot."""
+def day_verdict(snapshots: DataFrame, run_date: date, rules: GateRules = DEFAULT_GATE) -> Verdict:
+    """The verdict on one day, whether or not it has a snapshot."""
     day = one_row(snapshots.sparkSession).select(F.lit(run_date).alias("run_date"))
-    return judge_days(day, _totals_up_to(snapshots, run_date, rules), rules).first()
+    judged = judge_days(day, _totals_up_to(snapshots, run_date, rules), rules)
+    return Verdict(**judged.drop("run_date", "passed").first().asDict())
 
 
 def require_passing_day(
     snapshots: DataFrame, run_date: date, rules: GateRules = DEFAULT_GATE
-) -> Row:
+) -> Verdict:
     """Return the day's verdict if it passed; else raise :class:`AudienceRejected` with why."""
     verdict = day_verdict(snapshots, run_date, rules)
     if not verdict.passed:

@@ -87,7 +87,9 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.quality_gate(Tables(spark, data_dir)["audience_stage"])
 
 
-def exclusion_reasons(spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS) -> DataFrame:
+def exclusion_reasons(
+    spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS
+) -> DataFrame:
     """Explain for every profile which rules keep it out of the audience."""
     return eligibility.exclusion_reasons(*Tables(spark, data_dir).audience_inputs(), run_ts)
 

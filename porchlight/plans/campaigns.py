@@ -214,11 +214,13 @@ def retry_failed_recipients(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS, out_dir: str | None = None
 ) -> DataFrame:
     """Queue for the next run the renters whose last delivery failed and who still qualify."""
-    campaign = _campaign(spark, out_dir)
-    return backlog.queue_failed_recipients(Tables(spark, data_dir), campaign, run_ts)
+    tables, campaign = Tables(spark, data_dir), _campaign(spark, out_dir)
+    return backlog.queue_failed_recipients(tables, campaign, tables["send_batches"], run_ts)
 
 
-def recipient_batches(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def recipient_batches(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Write every stored day as provider-sized JSON payloads, and describe what was written."""
     path = out_dir or new_folder(spark, "payloads")
     recipients = distinct_recipients(Tables(spark, data_dir)["audience_stage"])

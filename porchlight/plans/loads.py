@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 from porchlight import schemas
 from porchlight.jobs import loads
 from porchlight.operators.activity import SEARCH
+from porchlight.operators.audience import select_audience
 from porchlight.operators.input_quality import TIME_COLUMNS, column_profile, input_quality
 from porchlight.plans.defaults import RUN_TS
 from porchlight.scratch import new_folder
+from porchlight.sources import files
 from porchlight.sources.csv_files import csv_round_trip
 from porchlight.sources.exports import LOADED
 from porchlight.sources.tables import AUDIENCE_INPUTS, Tables
-from porchlight.sources.versioned import VersionedTable
 
 
-def _stored_copy(tables: Tables, name: str, folder: str) -> VersionedTable:
-    copy = VersionedTable(tables.spark, f"{folder}/{name}", schemas.TABLES[name])
-    copy.replace(tables[name])
+def _stored_copy(tables: Tables, out_dir: str | None, *names: str) -> Tables:
+    """Copies of the named tables for a load to change. Those that ``out_dir`` has are kept."""
+    copy = Tables(tables.spark, out_dir or new_folder(tables.spark, "tables"))
+    for name in names:
+        if files.exists(copy.spark, f"{copy.path(name)}/_SUCCESS"):
+            continue
+        if name == "renter_activity":
+            loads.append_events(tables[name], copy.path(name))
+        else:
+            copy.versions(name).replace(tables[name])
     return copy
 
 
@@ -43,12 +51,12 @@ def load_activity_exports(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Offer the exported events twice to a dated copy of the activity, and total each day."""
-    tables, folder = Tables(spark, data_dir), out_dir or new_folder(spark, "load")
-    path = f"{folder}/renter_activity"
-    loads.append_events(tables["renter_activity"], path)
+    tables = Tables(spark, data_dir)
+    copy = _stored_copy(tables, out_dir, "renter_activity")
+    path = copy.path("renter_activity")
     for _ in range(2):
         loads.load_activity_feed(
-            tables["export_lines"], path, f"{folder}/quarantine", f"{folder}/manifest"
+            tables["export_lines"], path, f"{copy.root}/quarantine", f"{copy.root}/loaded_files"
         )
     return (
         loads.read_events(spark, path)
@@ -67,18 +75,32 @@ def merge_suppression_exports(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Merge exported opt-outs into a copy of the suppression list, keeping the earliest of each."""
-    tables, folder = Tables(spark, data_dir), out_dir or new_folder(spark, "merge")
-    table = _stored_copy(tables, "suppression_list", folder)
-    return loads.merge_suppression_feed(tables["export_lines"], table, f"{folder}/quarantine")
+    tables = Tables(spark, data_dir)
+    copy = _stored_copy(tables, out_dir, "suppression_list")
+    return loads.merge_suppression_feed(
+        tables["export_lines"], copy.versions("suppression_list"), f"{copy.root}/quarantine"
+    )
 
 
 def merge_profile_exports(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert exported profiles into a copy of the profile table."""
-    tables, folder = Tables(spark, data_dir), out_dir or new_folder(spark, "merge")
-    table = _stored_copy(tables, "renter_profiles", folder)
-    return loads.merge_profile_feed(tables["export_lines"], table, f"{folder}/quarantine")
+    tables = Tables(spark, data_dir)
+    copy = _stored_copy(tables, out_dir, "renter_profiles")
+    return loads.merge_profile_feed(
+        tables["export_lines"], copy.versions("renter_profiles"), f"{copy.root}/quarantine"
+    )
+
+
+def audience_after_exports(
+    spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS, out_dir: str | None = None
+) -> DataFrame:
+    """Load all waiting exports into a copy of the tables, and select the audience from that."""
+    tables = Tables(spark, data_dir)
+    copy = _stored_copy(tables, out_dir, *AUDIENCE_INPUTS)
+    loads.load_feeds(tables["export_lines"], copy)
+    return select_audience(*copy.audience_inputs(), run_ts)
 
 
 def import_send_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -87,7 +109,9 @@ def import_send_log(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return loads.load_send_log(log, f"{folder}/recipients", f"{folder}/quarantine")
 
 
-def export_tables_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def export_tables_csv(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Export profiles, activity and suppressions as CSV, and describe each column as read back."""
     tables, folder = Tables(spark, data_dir), out_dir or new_folder(spark, "export")
 

@@ -70,7 +70,9 @@ def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversions.attribute_leases(tables["renter_activity"], tables["send_batches"])
 
 
-def score_calibration(spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS) -> DataFrame:
+def score_calibration(
+    spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS
+) -> DataFrame:
     """Compare each model version's probabilities with the leases that followed, in ten bands."""
     return score_quality.calibration_bands(_cases(Tables(spark, data_dir), run_ts))
 

@@ -2,10 +2,5 @@ SELECT event_timestamp::DATE AS event_date, count(*) FILTER (NOT loaded) AS rows
        count(*) FILTER (loaded) AS rows_loaded, count(*) AS rows_after,
        count(*) FILTER (event_type = 'search') AS searches_after,
        count(DISTINCT renter_id) AS renters_after
-FROM (
-    SELECT renter_id, event_type, event_timestamp, false AS loaded FROM renter_activity
-    UNION ALL
-    SELECT fields[1], fields[2], times[3], true FROM {{export_records}}
-    WHERE feed = 'activity' AND len(fields) = 6 AND (fields[3] IS NULL OR times[3] IS NOT NULL)
-)
+FROM {{activity_with_exports}}
 GROUP BY ALL

@@ -20,7 +20,7 @@ from porchlight.scratch import new_folder
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.tables import Tables
 from porchlight.streaming import audience, delivery, gauges, ingest, watchdog
-from porchlight.streaming.runner import replay_table
+from porchlight.streaming.runner import await_all, replay_table
 
 
 def _replay(tables: Tables, name: str, folder: str, *columns: str) -> DataFrame:
@@ -36,8 +36,7 @@ def stream_activity_ingest(
     """Land the events in a dated table or the quarantine, and count both by day and verdict."""
     folder = out_dir or new_folder(spark, "stream")
     events = _replay(Tables(spark, data_dir), "renter_activity", folder)
-    for query in ingest.ingest_events(events, folder):
-        query.awaitTermination()
+    await_all(ingest.ingest_events(events, folder))
     return (
         ingest.landed_events(spark, folder)
         .withColumn("verdict", F.lit(ingest.STORED))

@@ -7,8 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.sources.ledger import LEDGER
+from porchlight.schemas import BIGINT, DATE, INT, METRIC_POINTS, STRING, TIMESTAMP, columns
+from porchlight.sources.ledger import LEDGER, as_batch_log
 from porchlight.sources.tables import scan_days, scan_or_empty
+from porchlight.sources.versioned import VersionedTable
+
+RETRY_QUEUE = columns(
+    renter_id=STRING, batch_id=BIGINT, status_code=INT, failed_at=TIMESTAMP, failures=BIGINT
+)
+
+UNDELIVERED = columns(
+    batch_no=BIGINT, run_date=DATE, renter_id=STRING, outcome=STRING, status_code=INT
+)
 
 
 @dataclass(frozen=True)
@@ -43,14 +53,27 @@ class Campaign:
         return f"{self.root}/blocked_days"
 
     @property
-    def retry_queue_path(self) -> str:
-        """The renters whose last delivery failed."""
-        return f"{self.root}/retry_queue"
+    def metrics_path(self) -> str:
+        """The metric points that the runs reported."""
+        return f"{self.root}/metric_points"
+
+    @property
+    def retry_queue(self) -> VersionedTable:
+        """The renters whose last delivery failed. The daily run sends to them first."""
+        return VersionedTable(self.spark, f"{self.root}/retry_queue", RETRY_QUEUE)
 
     @property
-    def undelivered_path(self) -> str:
+    def undelivered(self) -> VersionedTable:
         """The failed and blocked batches of the last backlog send."""
-        return f"{self.root}/undelivered"
+        return VersionedTable(self.spark, f"{self.root}/undelivered", UNDELIVERED)
+
+    def read_metrics(self) -> DataFrame:
+        """Return what the runs reported, in the form of ``metric_points``."""
+        return scan_or_empty(self.spark, self.metrics_path, METRIC_POINTS)
+
+    def read_batch_log(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Return :meth:`read_ledger` in the form of ``send_batches``."""
+        return as_batch_log(self.read_ledger(days))
 
     def read_ledger(self, days: Sequence[date] | None = None) -> DataFrame:
         """Return the ledger as it stands now, for the given days or else for all."""

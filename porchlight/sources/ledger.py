@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.frames import conform
+from porchlight.functions.aggregates import total
+from porchlight.functions.responses import is_accepted
 from porchlight.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
 
 # A run that is started several times makes several sends. The columns from ``batch_no`` to
@@ -52,3 +54,21 @@ def append_delivery_ledger(outcomes: DataFrame, path: str, **labels: str) -> Non
 def ledger_batches(ledger: DataFrame) -> DataFrame:
     """One row per batch: that of its first recipient."""
     return ledger.where(F.col("position") == 1)
+
+
+def as_batch_log(ledger: DataFrame) -> DataFrame:
+    """The ledger in the form of ``send_batches``, so that every report and audit runs on it.
+
+    A batch that spans days gets a row for each. One that a breaker blocked has no status, like
+    one that got no answer. Of an accepted batch's body, only ``total_skipped`` was kept.
+    """
+    skipped = total("skipped", F.col("position") == 1).alias("total_skipped")
+    body = F.when(is_accepted(), F.to_json(F.struct(skipped))).otherwise(F.first("error_body"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "renter_id")))
+    batch_id = F.xxhash64("send_id", "run_date", "batch_no").alias("batch_id")
+    facts = ["campaign_id", "run_id", "run_date", "started_at", "finished_at", "status_code"]
+    return (
+        ledger.where(F.isnotnull("batch_no"))
+        .groupBy(batch_id, *facts)
+        .agg(body.alias("body"), in_order["renter_id"].alias("recipients"))
+    )

@@ -16,9 +16,12 @@ RUN_LOG = columns(
     run_id=STRING,
     run_date=DATE,
     audience_size=BIGINT,
+    ratio=DOUBLE,
+    z_score=DOUBLE,
     gate_status=STRING,
     batches=BIGINT,
     calls=BIGINT,
+    rate_limit_hits=BIGINT,
     total_sent=BIGINT,
     total_failed=BIGINT,
     total_skipped=BIGINT,

@@ -4,13 +4,15 @@ An entry is a line with a printed list of recipients. A failed entry may be foll
 that gives the error.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.responses import ACCEPTED, FAILED, RATE_LIMITED, SENT, TOO_MANY_REQUESTS
 
 # How the entry for each outcome begins.
-_ENTRY_STARTS = {
+ENTRY_STARTS = {
     SENT: "Batch sent: [",
     RATE_LIMITED: "Batch rate-limited: [",
     FAILED: "Batch failed: [",
@@ -19,13 +21,13 @@ _RENTER_ID = r"\{'renter_id': '([^']*+)'"
 _ERROR_LINE = r"\A Error ([0-9]{3}):"
 
 
-def parse_send_log(send_log: DataFrame) -> DataFrame:
+def parse_send_log(send_log: DataFrame, starts: Mapping[str, str] = ENTRY_STARTS) -> DataFrame:
     """The non-empty lines: entries with ``outcome`` and ``renter_ids``, others with their text.
 
     A line that looks like an error line also has its ``error_code``.
     """
     line = F.col("line")
-    begun = F.coalesce(*(F.when(line.startswith(s), name) for name, s in _ENTRY_STARTS.items()))
+    begun = F.coalesce(*(F.when(line.startswith(s), name) for name, s in starts.items()))
     is_entry = F.isnotnull("outcome")
     return (
         send_log.where(line != "")

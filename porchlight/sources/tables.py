@@ -11,8 +11,10 @@ from porchlight import schemas
 from porchlight.frames import empty_table
 from porchlight.functions.times import as_utc, day_of
 from porchlight.sources import files
+from porchlight.sources.versioned import VersionedTable
 
 AUDIENCE_INPUTS = ("renter_profiles", "renter_activity", "suppression_list")
+_MERGED_INPUTS = ("renter_profiles", "suppression_list")
 
 
 class SchemaMismatch(ValueError):
@@ -88,7 +90,11 @@ def query_as_of(spark: SparkSession, sql: str, run_ts: datetime, **tables: DataF
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables in one folder, each a Parquet file or folder named ``<table>.parquet``."""
+    """The input tables in one folder, each a Parquet file or folder named ``<table>.parquet``.
+
+    Exports are merged into profiles and suppressions as new versions in ``<table>.versions``.
+    Once there is one, the newest is read instead.
+    """
 
     spark: SparkSession
     root: str
@@ -97,8 +103,15 @@ class Tables:
         return scan_table(self.spark, self.path(name), schemas.TABLES[name])
 
     def path(self, name: str) -> str:
-        """Return where a table lies."""
-        return f"{self.root}/{name}.parquet"
+        """Return where a table's current rows lie."""
+        table = self.versions(name)
+        newest = table.whole_folder() if name in _MERGED_INPUTS else None
+        return newest or table.origin
+
+    def versions(self, name: str) -> VersionedTable:
+        """Return a table in the form in which a merge can replace it."""
+        stem, schema = f"{self.root}/{name}", schemas.TABLES[name]
+        return VersionedTable(self.spark, f"{stem}.versions", schema, origin=f"{stem}.parquet")
 
     def check(self, *names: str) -> None:
         """Raise :class:`SchemaMismatch` unless the named tables are stored as declared."""

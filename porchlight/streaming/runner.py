@@ -1,7 +1,7 @@
 """Starting streams, and feeding them stored tables."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,7 +16,7 @@ _MAX_ROWS_PER_FILE = 250_000
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder or below it, as a stream."""
+    """The Parquet files that arrive in a folder, or in its partitions, as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -48,6 +48,12 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended, and raise as soon as one of them fails."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:

@@ -84,10 +84,11 @@ class _Draw(random.Random):
 
     def profile(self):
         number = self.randrange(500)
+        odd_phones = (None, "", " ", "(555) 0", "0000000")
         return profile(
             self.mostly(self.choice(RENTERS), None, BUSY_RENTER),
             email=self.mostly(f"É{number}@x.test", None, "", f" É{number}@X.test ", "no@x.test"),
-            phone=self.mostly(f"+1555{self.randrange(700):04d}", None, "", " ", "(555) 0", "0000000"),
+            phone=self.mostly(f"+1555{self.randrange(700):04d}", *odd_phones),
             last_login=self.near(14, 30, 31, 45, 60, 61, 200, 300),
             subscription_status=self.mostly("churned", None, "Churned", "active"),
             sms_consent=self.mostly(True, None, False),
@@ -150,7 +151,7 @@ class _Draw(random.Random):
                             "run_date": ago(days).date(),
                             "started_at": finished - timedelta(seconds=self.pick(0, 0, 20, 40)),
                             "finished_at": finished,
-                            "status_code": self.pick(None, 500) if outage else self.choice(STATUSES),
+                            "status_code": self.choice((None, 500) if outage else STATUSES),
                             "body": self.choice(BODIES),
                             "recipients": [self.renter() for _ in range(self.pick(0, 2, 3, 12))],
                         }
@@ -163,7 +164,9 @@ class _Draw(random.Random):
             {
                 "batch_id": batch_id,
                 "call_no": call_no,
-                "called_at": ago(hours=batch_id % 3, seconds=-(2**call_no)) + self.pick(0, -1) * TICK,
+                "called_at": ago(
+                    hours=batch_id % 3, seconds=-(2**call_no), microseconds=self.pick(0, 1)
+                ),
                 "latency_ms": self.pick(None, 0, 1000, self.randrange(3000)),
                 "status_code": self.pick(None, 429, 429, 200, 500),
             }

@@ -8,12 +8,27 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from porchlight import schemas
+from porchlight.delivery.clocks import VirtualClock
 from porchlight.delivery.waves import SendStopped
 from porchlight.jobs import backlog
 from porchlight.jobs.campaign import DailyRun, run_campaign, run_scored_campaign
+from porchlight.operators.alerts import alert_episodes, missing_heartbeats
+from porchlight.operators.batch_log import run_summaries
+from porchlight.operators.metrics import collapse_metrics
 from porchlight.sources.tables import SchemaMismatch
 from tests.clients import Provider
-from tests.rows import NOW, TODAY, ago, eligible_renters, frame, ids, listings, score, values
+from tests.rows import (
+    NOW,
+    TODAY,
+    ago,
+    eligible_renters,
+    frame,
+    ids,
+    listings,
+    records,
+    score,
+    values,
+)
 
 
 def run_log(campaign):
@@ -42,7 +57,8 @@ def test_a_stopped_day_is_finished_by_the_next_start(make_tables, campaign, tmp_
 def test_an_anomaly_against_the_campaigns_own_days_reaches_nobody(make_tables, campaign, tmp_path):
     yesterday, today = Provider(tmp_path), Provider(tmp_path)
     run_campaign(DailyRun(make_tables(**eligible_renters(4)), campaign, ago(1), yesterday.sender()))
-    result = run_campaign(DailyRun(make_tables(**eligible_renters(9)), campaign, NOW, today.sender()))
+    grown = make_tables(**eligible_renters(9))
+    result = run_campaign(DailyRun(grown, campaign, NOW, today.sender()))
 
     assert result.reason == "ANOMALY_RATIO: total_today=9, avg=4.00, ratio=2.25"
     assert (yesterday.renter_ids(), today.calls()) == (ids(4), [])
@@ -120,9 +136,47 @@ def test_the_retry_queue_is_replaced_and_feeds_the_next_send(spark, make_tables,
         times = {"run_date": TODAY, "started_at": NOW, "finished_at": NOW}
         batch = {"batch_id": 1, "campaign_id": "winback", "recipients": failed, **times}
         tables = make_tables(**eligible_renters(3), send_batches=[batch])
-        backlog.queue_failed_recipients(tables, campaign, NOW)
+        backlog.queue_failed_recipients(tables, campaign, tables["send_batches"], NOW)
 
     queue(["r00000"])
     queue(["r00001", "no longer eligible"])
     due = backlog.queued_rows(frame(spark, schemas.SNAPSHOTS, listings(3)), campaign)
     assert values(due, "renter_id") == [("r00001",)]
+
+
+def test_own_failures_are_audited_queued_and_served_first(make_tables, campaign, tmp_path):
+    tables = make_tables(**eligible_renters(5))
+    failing = Provider(tmp_path, {1: [503]}).sender(batch_size=3)
+    first = run_campaign(DailyRun(tables, campaign, ago(1), failing))
+
+    batch_log = campaign.read_batch_log()
+    assert batch_log.dtypes == tables["send_batches"].dtypes
+    assert [row["recipients"] for row in records(batch_log, "status_code")] == [ids(3), ids(5)[3:]]
+    figures = ("run_id", "batches", "total_sent", "total_failed", "total_skipped")
+    assert values(run_summaries(batch_log), *figures) == values(first.summary, *figures)
+
+    backlog.queue_failed_recipients(tables, campaign, batch_log, NOW)
+    provider = Provider(tmp_path)
+    run_campaign(DailyRun(tables, campaign, NOW, provider.sender()))
+    assert [row["renter_id"] for row in provider.recipients()] == ids(5)[3:] + ids(3)
+
+
+def test_runs_report_the_metrics_that_the_monitors_read(make_tables, campaign, tmp_path):
+    for run_ts, size in ((ago(1), 4), (NOW, 9)):
+        sender = Provider(tmp_path, {0: [429, 200]}).sender(clock=VirtualClock(run_ts))
+        run_campaign(DailyRun(make_tables(**eligible_renters(size)), campaign, run_ts, sender))
+
+    points = campaign.read_metrics()
+    first_day = collapse_metrics(points).where("execution_date = '2026-04-28'")
+    assert dict(values(first_day, "metric", "gauge_value")) == {
+        "audience.size": 4,
+        "dagrun.completed": 1,
+        "dagrun.duration": 0,
+        "esp.error_rate": 0,
+        "esp.rate_limit_hits": 1,
+        "esp.send.failed": 0,
+        "esp.send.skipped": 1,
+        "esp.send.success": 4,
+    }
+    assert values(alert_episodes(points), "dag_id", "rule") == [("winback", "ratio_high")]
+    assert values(missing_heartbeats(points, NOW), "gap_start", "still_open") == [(ago(1), True)]

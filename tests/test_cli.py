@@ -2,9 +2,10 @@ import json
 
 import pytest
 
-from porchlight import cli
+from porchlight import cli, schemas
 from porchlight.plans.catalog import PLANS
-from tests.rows import eligible_renters
+from porchlight.streaming.ingest import landed_events
+from tests.rows import eligible_renters, event, frame
 
 CLIENT = "porchlight.delivery.sandbox:AcceptingClient"
 
@@ -35,9 +36,33 @@ def test_backfill_then_run_then_check(command, make_tables, tmp_path):
     assert (code, output.err) == (cli.BLOCKED, "Blocked. EMPTY: total_today=0, avg=3.00\n")
 
 
+def test_exports_are_loaded_from_files_and_seen_by_the_next_run(command, tmp_path):
+    # The exported people are made up for the test.
+    exports = {
+        "profiles": [f"{name},,+15550100,2026-01-01T00:00:00,churned,True,,," for name in "abc"],
+        "activity": [f"{name},search,2026-04-01T00:00:00,,," for name in "abc" * 3] + ["damaged"],
+        "suppressions": ["c,unsubscribed,"],
+    }
+    for feed, lines in exports.items():
+        (tmp_path / "exports" / feed).mkdir(parents=True)
+        (tmp_path / "exports" / feed / "1.csv").write_text("\n".join(["header", *lines]))
+    command(f"load --exports {tmp_path}/exports --data {tmp_path}/data")
+
+    day = f"--campaign winback --store {tmp_path}/store --data {tmp_path}/data --run-ts 2026-04-29"
+    assert json.loads(command(f"run {day} --client {CLIENT}")[1].out)["total_sent"] == 2
+    assert command(f"requeue {day}")[1].out == "0 queued\n"
+
+
+def test_a_stream_works_off_its_inbox_and_ends(spark, command, tmp_path):
+    frame(spark, schemas.ACTIVITY, [event(), event(None)]).write.parquet(f"{tmp_path}/inbox")
+    assert command(f"stream events --inbox {tmp_path}/inbox --store {tmp_path}/job")[0] == 0
+    assert landed_events(spark, f"{tmp_path}/job").count() == 1
+
+
 def test_plans_are_listed_and_saved(spark, command, sample, tmp_path):
     assert len(command("plans")[1].out.splitlines()) == len(PLANS)
-    command(f"plan validate_audience --data {sample.root} --run-date 2026-04-17 --save {tmp_path}/r")
+    plan = f"plan validate_audience --data {sample.root} --run-date 2026-04-17"
+    command(f"{plan} --save {tmp_path}/r")
     assert spark.read.parquet(f"{tmp_path}/r").count() == 1
 
 

@@ -112,7 +112,8 @@ def test_a_refusal_resets_the_breaker_and_lanes_have_their_own(campaign, tmp_pat
     provider = Provider(tmp_path, {5: [400]}, default=500)
     policy = BreakerPolicy(threshold=2)
     sender = provider.sender(batch_size=1, concurrency=1, lane_length=4, breaker=policy)
-    assert outcomes(send(campaign, sender, 8)) == ["FAILED"] * 2 + ["CIRCUIT_OPEN"] * 2 + ["FAILED"] * 4
+    first_lane, second_lane = ["FAILED"] * 2 + ["CIRCUIT_OPEN"] * 2, ["FAILED"] * 4
+    assert outcomes(send(campaign, sender, 8)) == first_lane + second_lane
 
 
 @pytest.mark.parametrize("lane_length", [None, 6])
@@ -164,6 +165,19 @@ def test_the_shared_breaker_gives_up_after_its_probes(campaign, tmp_path):
     assert len(provider.calls()) == campaign.read_ledger().count() == 4 + 2
 
 
+def test_a_shared_probe_is_not_held_back_by_its_own_lane(campaign, tmp_path):
+    provider = Provider(tmp_path, {number: [503] for number in range(4)})
+    sender = replace(shared_breaker_sender(provider), concurrency=1)
+    assert outcomes(send(campaign, sender, 6)) == ["FAILED"] * 4 + ["SENT"] * 2
+
+
+def test_a_batch_stays_whole_across_arrow_chunks(campaign, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    provider = Provider(tmp_path)
+    send(campaign, provider.sender(batch_size=10, concurrency=1), 25)
+    assert [len(call["recipients"]) for call in provider.calls()] == [10, 10, 5]
+
+
 def test_settings_must_be_positive(tmp_path):
     with pytest.raises(ValueError, match="concurrency"):
         Provider(tmp_path).sender(concurrency=0)

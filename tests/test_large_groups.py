@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.breaker_replay import replay_breaker
 from porchlight.operators.components import connected_components
+from porchlight.operators.drift import score_drift
 from porchlight.operators.joins import join_lookup
 from porchlight.operators.ordering import number_rows, running_aggregates
 from porchlight.operators.send_audit import contact_frequency
@@ -94,3 +95,9 @@ def test_components_of_long_chains_stars_and_loops(spark):
 
     expected = [(node, min(part)) for part in (chain, star, loop) for node in sorted(part)[1:]]
     assert values(roots, "node", "root") == sorted(expected)
+
+
+@pytest.mark.parametrize("cells", [1, 7])
+def test_drift_does_not_depend_on_the_width_of_its_cells(sample, cells):
+    expected = run_duckdb(duckdb_sql("score_drift"), sample.root)
+    assert_same_rows(score_drift(sample["renter_send_scores"], cells=cells).toArrow(), expected)

@@ -12,9 +12,11 @@ from porchlight import schemas
 from porchlight.functions.records import is_record, record_fields
 from porchlight.jobs import loads
 from porchlight.sources.exports import parse_exports
+from porchlight.sources.tables import Tables
+from porchlight.sources.text_files import read_lines
 from porchlight.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows
-from tests.rows import frame, records, values
+from tests.rows import event, frame, records, values
 
 
 def lines_of(spark, lines, feed=None, file_name="a"):
@@ -131,3 +133,30 @@ def test_loading_overlapping_batch_logs_stores_each_batch_once(awkward, tmp_path
     loads.load_batch_log(batches.where("batch_id < 900"), calls, f"{tmp_path}/in_steps")
     in_steps = loads.load_batch_log(batches, calls, f"{tmp_path}/in_steps")
     assert_same_rows(in_steps.toArrow(), at_once.toArrow())
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+    content = {"long.csv": ["é" * (n % 17) for n in range(300)], "short.csv": ["only", "", "three"]}
+    for name, lines in content.items():
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+
+    read = values(read_lines(spark, str(tmp_path)), "file_name", "line_no", "line")
+
+    assert read == [(name, *line) for name, text in content.items() for line in enumerate(text, 1)]
+
+
+def test_merged_exports_reach_readers_and_leave_the_plain_table(spark, make_tables, tmp_path):
+    tables = make_tables(suppression_list=[{"renter_id": "old"}])
+    exported = lines_of(spark, ["new,bounced,"], "suppressions")
+    loads.merge_suppression_feed(exported, tables.versions("suppression_list"), f"{tmp_path}/q")
+
+    assert values(tables["suppression_list"], "renter_id") == [("new",), ("old",)]
+    assert spark.read.parquet(f"{tables.root}/suppression_list.parquet").count() == 1
+
+
+def test_events_are_not_mixed_into_an_undated_table(spark, tmp_path):
+    tables = Tables(spark, str(tmp_path))
+    frame(spark, schemas.ACTIVITY, [event()]).write.parquet(tables.path("renter_activity"))
+    with pytest.raises(ValueError, match="append_events"):
+        loads.load_feeds(lines_of(spark, ["r1,search,,,,"], "activity"), tables)

@@ -40,11 +40,13 @@ def test_the_model_beats_counting_events_on_days_it_has_not_seen(spark, larger_s
 def test_later_and_undated_events_do_not_reach_the_scores(awkward, tmp_path):
     profiles, activity, _ = awkward.audience_inputs()
     earlier = activity.where(F.col("event_timestamp") < CUTOFF)
-    with_all, with_earlier = (
-        dict(values(models.train_and_score(profiles, events, CUTOFF, path), "renter_id", PROBABILITY))
-        for events, path in ((activity, f"{tmp_path}/all"), (earlier, f"{tmp_path}/earlier"))
-    )
-    assert with_all == with_earlier
+
+    def predicted(events, name):
+        scored = models.train_and_score(profiles, events, CUTOFF, f"{tmp_path}/{name}")
+        return dict(values(scored, "renter_id", PROBABILITY))
+
+    with_all = predicted(activity, "all")
+    assert with_all == predicted(earlier, "earlier")
     assert with_all.keys() == {row["renter_id"] for row in records(profiles)} - {None}
 
 

@@ -86,8 +86,8 @@ def test_unfinished_versions_are_invisible(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["renter_profiles", "renter_activity", "suppression_list"])
 def test_csv_keeps_everything_but_empty_strings(awkward, tmp_path, name):
-    schema = schemas.TABLES[name]
-    blanked = [{k: None if v == "" else v for k, v in row.items()} for row in records(awkward[name])]
+    schema, rows = schemas.TABLES[name], records(awkward[name])
+    blanked = [{k: None if v == "" else v for k, v in row.items()} for row in rows]
     read_back = csv_round_trip(awkward[name], f"{tmp_path}/csv", schema)
     assert_same_rows(read_back.toArrow(), arrow(schema, blanked))
 
@@ -96,7 +96,8 @@ def test_csv_keeps_text_that_looks_like_syntax(spark, tmp_path):
     texts = ['"', '""', '"""', ",", "\n", "\r", "\r\n", "\t", " ", "#", "\\", '\\"', "\\N", "null"]
     texts += [first + second for first in texts for second in texts] + ["﻿x", "\x00", None]
     rows = [{"renter_id": text, "utm_source": text} for text in texts]
-    read_back = csv_round_trip(frame(spark, schemas.ACTIVITY, rows), f"{tmp_path}/csv", schemas.ACTIVITY)
+    table = frame(spark, schemas.ACTIVITY, rows)
+    read_back = csv_round_trip(table, f"{tmp_path}/csv", schemas.ACTIVITY)
     assert_same_rows(read_back.toArrow(), arrow(schemas.ACTIVITY, rows))
 
 
@@ -130,7 +131,10 @@ def test_the_run_log_keeps_earlier_rows_and_returns_only_the_new(spark, awkward,
 
 @pytest.mark.parametrize(
     "refresh",
-    [reports.refresh_run_status, lambda tables, path: reports.emit_run_metrics(tables, "winback", path)],
+    [
+        reports.refresh_run_status,
+        lambda tables, path: reports.emit_run_metrics(tables, "winback", path),
+    ],
     ids=["status", "metrics"],
 )
 def test_refreshing_a_report_replaces_its_rows(awkward, tmp_path, refresh):

@@ -7,11 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from porchlight import schemas
+from porchlight.jobs.loads import append_events
 from porchlight.operators.alerts import windowed_alerts
+from porchlight.plans import streams
+from porchlight.plans.catalog import duckdb_sql
 from porchlight.sources.versioned import VersionedTable
 from porchlight.streaming import audience, delivery, gauges, ingest, watchdog
-from porchlight.streaming.runner import read_stream
+from porchlight.streaming.runner import await_all, for_each_batch, read_stream, replay_table
 from tests.clients import Provider
+from tests.comparing import assert_same_rows, run_duckdb
 from tests.rows import NOW, ago, event, frame, listing, point, profile, score, values
 
 
@@ -48,7 +52,8 @@ def test_scores_survive_a_crash_and_a_late_older_score(spark, tmp_path, monkeypa
 
 def test_a_renter_joins_with_the_third_search_even_across_a_crash(spark, tmp_path, monkeypatch):
     inbox, folder = Inbox(spark, tmp_path, schemas.ACTIVITY), f"{tmp_path}/job"
-    standing = frame(spark, schemas.PROFILES, [profile()] * 2), frame(spark, schemas.SUPPRESSIONS, [])
+    profiles = frame(spark, schemas.PROFILES, [profile()] * 2)
+    standing = profiles, frame(spark, schemas.SUPPRESSIONS, [])
 
     def start(*rows):
         return audience.track_audience(inbox.add(*rows), *standing, NOW, folder)
@@ -75,6 +80,46 @@ def test_a_late_point_can_undo_an_alert(spark, tmp_path):
     assert firing == [5, 0]
 
 
+def test_a_limit_on_lateness_lets_old_state_go(spark, tmp_path):
+    def batch(number, at):
+        times = {"run_date": at.date(), "started_at": at, "finished_at": at}
+        return {"batch_id": number, "campaign_id": "c", "run_id": "r", "recipients": ["a"], **times}
+
+    jobs = {
+        gauges.track_alerts: (schemas.METRIC_POINTS, lambda _, at: point("dagrun.duration", at), 5),
+        gauges.track_deliveries: (schemas.SEND_BATCHES, batch, 1),
+    }
+    for job, (schema, row, old_rows) in jobs.items():
+        folder = tmp_path / job.__name__
+        stream = Inbox(spark, folder, schema).add(row(1, ago(9)), row(2, NOW))
+        query = job(stream, f"{folder}/job", max_lateness="1 day")
+        query.awaitTermination()
+        operators = [state for step in query.recentProgress for state in step.stateOperators]
+        assert sum(state.numRowsRemoved for state in operators) == old_rows
+
+
+def test_a_stopped_replay_goes_on_from_its_checkpoint(spark, sample, tmp_path, monkeypatch):
+    def replay():
+        return streams.stream_latest_scores(spark, sample.root, out_dir=str(tmp_path))
+
+    expected = run_duckdb(duckdb_sql("stream_latest_scores"), sample.root)
+    crash_after(monkeypatch, VersionedTable, "upsert", replay)
+    assert 0 < gauges.score_table(spark, str(tmp_path)).read().count() < expected.num_rows
+    assert_same_rows(replay().toArrow(), expected)
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
+    events = frame(spark, schemas.ACTIVITY, [event(at=ago(days)) for days in range(6)])
+    append_events(events, f"{tmp_path}/table")
+    folder, sizes = f"{tmp_path}/job", []
+
+    stream = replay_table(spark, f"{tmp_path}/table", schemas.ACTIVITY, folder)
+    await_all([for_each_batch(stream, lambda rows, _: sizes.append(rows.count()), folder, None)])
+
+    assert sizes == [2, 2, 2]
+    assert [path.name for path in (tmp_path / "job").iterdir()] == ["checkpoint"]
+
+
 def test_ingest_lands_events_once_under_their_own_date(spark, tmp_path):
     inbox, folder = Inbox(spark, tmp_path, schemas.ACTIVITY), f"{tmp_path}/job"
     for rows in ([event(at=NOW), event(None)], [], [event(at=NOW), event(at=ago(300))]):

@@ -44,7 +44,10 @@ def test_an_empty_day_has_no_validation_row(spark):
 @pytest.mark.parametrize(
     ("sizes", "message"),
     [
-        (STEADY | {0: 131}, "ANOMALY_ZSCORE: total_today=131, avg=100.00, ratio=1.31, z_score=3.10"),
+        (
+            STEADY | {0: 131},
+            "ANOMALY_ZSCORE: total_today=131, avg=100.00, ratio=1.31, z_score=3.10",
+        ),
         ({1: 3, 0: 10}, "ANOMALY_RATIO: total_today=10, avg=3.00, ratio=3.33"),
         ({}, "EMPTY: total_today=0"),
     ],
