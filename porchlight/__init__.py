@@ -1,3 +1,32 @@
-"""Audience selection, message delivery and campaign analytics on Spark."""
+"""Audience selection, message delivery and campaign analytics on Spark.
+
+The names here are all that a daily run needs. Reports are in :mod:`porchlight.plans`.
+"""
+
+from porchlight.delivery.settings import BreakerPolicy, RetryPolicy, Sender
+from porchlight.delivery.waves import SendStopped
+from porchlight.jobs.campaign import DailyRun, RunResult, run_campaign, run_scored_campaign
+from porchlight.operators.audience import AudienceRules, select_audience
+from porchlight.operators.validation import GateRules
+from porchlight.session import build_session
+from porchlight.sources.campaign import Campaign
+from porchlight.sources.tables import Tables
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "AudienceRules",
+    "BreakerPolicy",
+    "Campaign",
+    "DailyRun",
+    "GateRules",
+    "RetryPolicy",
+    "RunResult",
+    "SendStopped",
+    "Sender",
+    "Tables",
+    "build_session",
+    "run_campaign",
+    "run_scored_campaign",
+    "select_audience",
+]
