@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--min-coverage", type=float, default=MIN_COVERAGE, help="with --scored")
     run.add_argument("--concurrency", type=int, help="most batches under way at once")
     run.add_argument("--calls-per-second", type=float, help="limit for all tasks together")
-    run.add_argument("--wave-size", type=int, default=Sender.wave_size, help="batches per commit")
+    run.add_argument("--wave-size", type=int, help="batches per commit")
     run.add_argument("--breaker", choices=["lane", "shared"], help="use a circuit breaker")
 
     backfill = add("backfill", _backfill)

@@ -1,5 +1,6 @@
 """How to send: retries, circuit breaker, concurrency and rate limit."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -7,6 +8,8 @@ from porchlight.delivery.client import Client
 from porchlight.delivery.clocks import Clock
 from porchlight.operators.batching import BATCH_SIZE
 
+_LONGEST_WAVE = 50_000
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -38,6 +41,10 @@ class BreakerPolicy:
     shared: bool = False
     max_probes: int = 10
 
+    def __post_init__(self):
+        if self.threshold < 1:
+            raise ValueError("threshold must be at least 1.")
+
 
 @dataclass(frozen=True)
 class Sender:
@@ -50,7 +57,7 @@ class Sender:
         lane_length: Makes each run of this many consecutive batches a lane, sent in order with
             its own breaker. By default there is one lane per task, and batches are dealt in turn.
         wave_size: Batches per wave. Outcomes are committed wave by wave, so this bounds what a
-            crash can cause to be handed over again.
+            crash can cause to be handed over again. See :attr:`batches_per_wave` for the default.
         should_stop: Asked before each batch, with its number and the number of batches. A yes
             stops the lane; the send records what was done and raises ``SendStopped``.
         allow_speculation: Send even though Spark may run a task twice at once. Only safe with a
@@ -62,7 +69,7 @@ class Sender:
     concurrency: int | None = None
     calls_per_second: float | None = None
     lane_length: int | None = None
-    wave_size: int = 50_000
+    wave_size: int | None = None
     retry: RetryPolicy = RetryPolicy()
     breaker: BreakerPolicy | None = None
     clock: Clock = field(default_factory=Clock)
@@ -74,3 +81,21 @@ class Sender:
             value = getattr(self, name)
             if value is not None and value <= 0:
                 raise ValueError(f"{name} must be positive.")
+
+    @property
+    def shares_breaker(self) -> bool:
+        """Tell whether all lanes feed one breaker."""
+        return self.breaker is not None and self.breaker.shared
+
+    @property
+    def batches_per_wave(self) -> int:
+        """The ``wave_size``, by default 50,000.
+
+        Under a rate limit and a shared breaker it is at most a minute's calls, so that is how soon
+        all lanes learn of an outage.
+        """
+        if self.wave_size:
+            return self.wave_size
+        if self.shares_breaker and self.calls_per_second:
+            return min(math.ceil(60 * self.calls_per_second), _LONGEST_WAVE)
+        return _LONGEST_WAVE

@@ -71,8 +71,8 @@ def send_in_waves(
     clock = copy.copy(sender.clock)
     tasks = sender.concurrency or context.defaultParallelism
     assignment = Assignment(campaign_id, replace(sender, clock=clock), tasks, batches.count)
-    shared = SharedBreaker(sender.breaker) if sender.breaker and sender.breaker.shared else None
-    size, batch_no = sender.wave_size, F.col("batch_no")
+    shared = SharedBreaker(sender.breaker) if sender.shares_breaker else None
+    size, batch_no = sender.batches_per_wave, F.col("batch_no")
     rows = batches.rows.withColumn("wave", F.call_function("div", batch_no, F.lit(size)))
     if batches.count > size:
         rows = stage(rows, "wave")

@@ -62,9 +62,8 @@ def attach_score_as_of(
         updates.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
     others = [name for name in rows.columns if name not in ("renter_id", at)]
-    carried = running_aggregates(
-        timeline, ["renter_id"], [at, "_is_row", *others], maxima={"_newest": "_score"}
-    )
+    order = [at, "_is_row", "_score", *others]
+    carried = running_aggregates(timeline, ["renter_id"], order, maxima={"_newest": "_score"})
     age = F.unix_micros(at) - F.unix_micros("_newest.scored_at")
     probability = F.when(age <= micros(max_age), F.col(f"_newest.{PROBABILITY}"))
     return carried.where("_is_row").select(*rows.columns, probability.alias(PROBABILITY))

@@ -1,7 +1,6 @@
 """Dry runs of the jobs that send: whole campaign days, restarts and backlogs."""
 
 import logging
-import math
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
@@ -196,15 +195,10 @@ def deliver_within_rate_limit(
 ) -> DataFrame:
     """Send all stored days from every core under one rate limit and one breaker.
 
-    A wave is a minute's calls, so that is how soon all lanes learn of an outage. Gives each
-    batch with the time of its last call.
+    Gives each batch with its lane and the time of its last call.
     """
-    sender = dry_run_sender(
-        run_ts,
-        calls_per_second=calls_per_second,
-        wave_size=math.ceil(60 * calls_per_second),
-        breaker=BreakerPolicy(shared=True),
-    )
+    breaker = BreakerPolicy(shared=True)
+    sender = dry_run_sender(run_ts, calls_per_second=calls_per_second, breaker=breaker)
     return _send_backlog(Tables(spark, data_dir), sender, run_ts, out_dir).select(
         "batch_no", "lane", "recipients", "calls", "status_code", "outcome", "finished_at"
     )

@@ -73,6 +73,20 @@ def eligible_renters(count):
     }
 
 
+def batch(batch_id, recipients, at=NOW, status_code=200, **changes):
+    """A row of the batch log."""
+    return {
+        "batch_id": batch_id,
+        "campaign_id": "winback",
+        "run_id": "daily",
+        "run_date": at.date(),
+        "started_at": at,
+        "finished_at": at,
+        "status_code": status_code,
+        "recipients": list(recipients),
+    } | changes
+
+
 def point(metric, at, value=1.0, dag_id="winback"):
     return {"metric": metric, "ts": at, "value": value, "tags": [f"dag_id={dag_id}"]}
 

@@ -21,6 +21,7 @@ from tests.rows import (
     NOW,
     TODAY,
     ago,
+    batch,
     eligible_renters,
     frame,
     ids,
@@ -133,9 +134,8 @@ def test_the_next_backlog_run_takes_the_failed_and_blocked_batches(spark, campai
 
 def test_the_retry_queue_is_replaced_and_feeds_the_next_send(spark, make_tables, campaign):
     def queue(failed):
-        times = {"run_date": TODAY, "started_at": NOW, "finished_at": NOW}
-        batch = {"batch_id": 1, "campaign_id": "winback", "recipients": failed, **times}
-        tables = make_tables(**eligible_renters(3), send_batches=[batch])
+        logged = [batch(1, failed, status_code=None)]
+        tables = make_tables(**eligible_renters(3), send_batches=logged)
         backlog.queue_failed_recipients(tables, campaign, tables["send_batches"], NOW)
 
     queue(["r00000"])

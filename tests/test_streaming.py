@@ -16,7 +16,7 @@ from porchlight.streaming import audience, delivery, gauges, ingest, watchdog
 from porchlight.streaming.runner import await_all, for_each_batch, read_stream, replay_table
 from tests.clients import Provider
 from tests.comparing import assert_same_rows, run_duckdb
-from tests.rows import NOW, ago, event, frame, listing, point, profile, score, values
+from tests.rows import NOW, ago, batch, event, frame, listing, point, profile, score, values
 
 
 class Inbox:
@@ -81,13 +81,9 @@ def test_a_late_point_can_undo_an_alert(spark, tmp_path):
 
 
 def test_a_limit_on_lateness_lets_old_state_go(spark, tmp_path):
-    def batch(number, at):
-        times = {"run_date": at.date(), "started_at": at, "finished_at": at}
-        return {"batch_id": number, "campaign_id": "c", "run_id": "r", "recipients": ["a"], **times}
-
     jobs = {
         gauges.track_alerts: (schemas.METRIC_POINTS, lambda _, at: point("dagrun.duration", at), 5),
-        gauges.track_deliveries: (schemas.SEND_BATCHES, batch, 1),
+        gauges.track_deliveries: (schemas.SEND_BATCHES, lambda n, at: batch(n, ["a"], at), 1),
     }
     for job, (schema, row, old_rows) in jobs.items():
         folder = tmp_path / job.__name__
