@@ -57,6 +57,7 @@ def fit_calibration(levels: DataFrame, ranges: int | None = None) -> DataFrame:
         levels.withColumnRenamed(PROBABILITY, "from_probability")
         .repartitionByRange(pieces, "model_version", "from_probability")
         .withColumn("piece", F.spark_partition_id())
+        .repartitionById(pieces, "piece")
     )
     while pieces > 1:
         pools = pool(pools.withColumn("piece", (F.col("piece") / _MERGE_WIDTH).cast("int")))

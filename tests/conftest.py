@@ -8,6 +8,8 @@ from porchlight.sources.tables import Tables
 from tests.awkward import awkward_rows
 from tests.rows import write_tables
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +20,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            # On tiny inputs, compiling code costs more than running it.
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
             # Even tiny inputs must cross partition boundaries, as large ones do.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
