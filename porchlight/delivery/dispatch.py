@@ -1,7 +1,6 @@
 """The Spark job that deals batches out to sending tasks and gathers their outcomes."""
 
 from collections.abc import Callable, Iterable, Iterator
-from datetime import timedelta
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Any
@@ -133,8 +132,8 @@ def _dealt_rows(chunk: pa.RecordBatch) -> Iterator[tuple[tuple, int, dict[str, A
 def _values(column: pa.Array) -> list:
     """Like ``to_pylist``, which is many times slower where it builds a scalar for each value."""
     if pa.types.is_timestamp(column.type):
-        offsets = _values(column.cast(pa.int64()))
-        return [None if n is None else EPOCH + timedelta(microseconds=n) for n in offsets]
+        spans = _values(column.view(pa.duration(column.type.unit)))
+        return [None if span is None else EPOCH + span for span in spans]
     if column.null_count and not pa.types.is_string(column.type):
         return column.to_pylist()
     return column.to_numpy(zero_copy_only=False).tolist()

@@ -1,12 +1,12 @@
 """Jobs that keep small derived tables current, so that readers need not touch the raw logs."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.frames import conform, one_row
-from porchlight.functions.times import as_utc
+from porchlight.functions.times import EPOCH, as_utc
 from porchlight.operators.batch_log import RUN, of_campaign
 from porchlight.operators.metrics import run_metrics
 from porchlight.operators.reach import reach_sketches
@@ -50,7 +50,7 @@ def refresh_search_counts(
     as_of = as_utc(as_of)
     stored = table.read()
     stamp = stored.select(F.unix_micros("as_of")).first()
-    stands_for = stamp and datetime.fromtimestamp(0, UTC) + timedelta(microseconds=stamp[0])
+    stands_for = stamp and EPOCH + timedelta(microseconds=stamp[0])
     if stands_for and as_of < stands_for:
         raise ValueError(f"The counts stand for {stands_for} and cannot go back to {as_of}.")
     if stands_for != as_of:

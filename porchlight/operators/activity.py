@@ -17,6 +17,9 @@ LEASE_SIGNED = "lease_signed"
 
 _TICK = timedelta(microseconds=1)
 
+# A month's sketches are merged in two steps, so that no one task has to take them all.
+_SKETCH_MERGERS = 256
+
 
 def select_events(
     activity: DataFrame,
@@ -120,16 +123,32 @@ def activity_funnel(activity: DataFrame, run_ts: datetime, days: int = 90) -> Da
 def heavy_searchers(activity: DataFrame, one_in: int = 1000) -> DataFrame:
     """Renters who make more than one in ``one_in`` of a UTC month's searches, such as crawlers.
 
-    Counts are combined on the map side, so a crawler costs one row per task, and they are exact.
+    Each task hands on one frequent-items sketch per month, however many renters it has seen. An
+    estimate is never too low, and too high by under half of the limit. So nobody above the limit
+    is missed, and nobody below half of it is reported.
     """
-    counts = (
-        select_events(activity, SEARCH)
-        .groupBy(F.trunc(utc_date("event_timestamp"), "month").alias("month_start"), "renter_id")
-        .agg(F.count("*").alias("estimated_searches"))
-    )
-    months = counts.groupBy("month_start").agg(F.sum("estimated_searches").alias("month_searches"))
+    tracked, candidates = F.lit(10 * one_in), F.lit(2 * one_in)
+    month = F.trunc(utc_date("event_timestamp"), "month")
+    sketch = F.col("sketch")
     return (
-        counts.join(F.broadcast(months), "month_start")
+        select_events(activity, SEARCH)
+        .withColumns({"month_start": month, "merger": F.spark_partition_id() % _SKETCH_MERGERS})
+        .groupBy("month_start", "merger")
+        .agg(
+            F.count("*").alias("searches"),
+            F.call_function("approx_top_k_accumulate", F.col("renter_id"), tracked).alias("sketch"),
+        )
+        .groupBy("month_start")
+        .agg(
+            F.sum("searches").alias("month_searches"),
+            F.call_function("approx_top_k_combine", sketch, tracked).alias("sketch"),
+        )
+        .withColumn("top", F.explode(F.call_function("approx_top_k_estimate", sketch, candidates)))
+        .select(
+            "month_start",
+            F.col("top.item").alias("renter_id"),
+            "month_searches",
+            F.col("top.count").alias("estimated_searches"),
+        )
         .where(F.col("estimated_searches") * one_in > F.col("month_searches"))
-        .select("month_start", "renter_id", "month_searches", "estimated_searches")
     )

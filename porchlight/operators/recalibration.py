@@ -45,7 +45,7 @@ def _pool_violators(levels: pd.DataFrame) -> pd.DataFrame:
 def fit_calibration(levels: DataFrame, ranges: int | None = None) -> DataFrame:
     """Fit ``CALIBRATION_STEPS`` to the cases and conversions per version and probability.
 
-    The levels are cut into ``ranges`` pieces, by default one per shuffle partition.
+    The levels are cut into ``ranges`` pieces, by default as many as their size calls for.
     """
     ship_code_with_tasks()
     pieces = ranges or int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -53,12 +53,10 @@ def fit_calibration(levels: DataFrame, ranges: int | None = None) -> DataFrame:
     def pool(df: DataFrame) -> DataFrame:
         return df.groupBy("model_version", "piece").applyInPandas(_pool_violators, _POOLS)
 
-    pools = pool(
-        levels.withColumnRenamed(PROBABILITY, "from_probability")
-        .repartitionByRange(pieces, "model_version", "from_probability")
-        .withColumn("piece", F.spark_partition_id())
-        .repartitionById(pieces, "piece")
-    )
+    order = ["model_version", "from_probability"]
+    steps = levels.withColumnRenamed(PROBABILITY, "from_probability")
+    cut = steps.repartitionByRange(ranges, *order) if ranges else steps.repartitionByRange(*order)
+    pools = pool(cut.withColumn("piece", F.spark_partition_id()).repartitionById(pieces, "piece"))
     while pieces > 1:
         pools = pool(pools.withColumn("piece", (F.col("piece") / _MERGE_WIDTH).cast("int")))
         pieces = math.ceil(pieces / _MERGE_WIDTH)

@@ -69,14 +69,16 @@ def score_coverage(
 ) -> DataFrame:
     """For each snapshot day, the share of its renters who have one of the ``fresh`` scores."""
     pair = ["run_date", "renter_id"]
-    scored = fresh.select(*pair).distinct().withColumn("fresh", F.lit(True))
+    sightings = snapshots.select(*pair, F.lit(False).alias("is_score")).union(
+        fresh.select(*pair, F.lit(True))
+    )
     coverage = F.col("fresh_renters") / F.col("renters")
     return (
-        snapshots.select(*pair)
-        .distinct()
-        .join(scored, pair, "left")
+        sightings.groupBy(*pair)
+        .agg(F.bool_or(~F.col("is_score")).alias("listed"), F.bool_or("is_score").alias("fresh"))
+        .where("listed")
         .groupBy("run_date")
-        .agg(F.count("*").alias("renters"), F.count("fresh").alias("fresh_renters"))
+        .agg(F.count("*").alias("renters"), F.count_if("fresh").alias("fresh_renters"))
         .withColumns({"coverage": coverage, "low_coverage": coverage < min_coverage})
     )
 

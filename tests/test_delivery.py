@@ -2,10 +2,11 @@ from dataclasses import replace
 from itertools import pairwise
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from porchlight import schemas
+from porchlight.delivery import sending
 from porchlight.delivery.clocks import Clock, TimetableClock
 from porchlight.delivery.settings import BreakerPolicy, RetryPolicy
 from porchlight.delivery.waves import SendStopped
@@ -86,6 +87,22 @@ def test_a_lost_task_repeats_only_its_wave_under_the_same_keys(campaign, tmp_pat
     assert values(delivery.ledger, "renter_id", "outcome") == [(name, "SENT") for name in ids(5)]
 
 
+def test_losing_all_shuffle_output_between_waves_repeats_nothing(campaign, tmp_path, monkeypatch):
+    environment = campaign.spark._jvm.org.apache.spark.SparkEnv.get()
+    append = sending.append_delivery_ledger
+
+    def append_and_lose_the_executor(*args, **labels):
+        append(*args, **labels)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    monkeypatch.setattr(sending, "append_delivery_ledger", append_and_lose_the_executor)
+    provider = Provider(tmp_path)
+    delivery = send(campaign, provider.sender(batch_size=2, wave_size=2), 9)
+
+    assert values(delivery.ledger, "renter_id") == [(renter_id,) for renter_id in ids(9)]
+    assert provider.renter_ids() == ids(9)
+
+
 def test_committed_waves_survive_a_crash(campaign, tmp_path):
     crashing = Provider(tmp_path, {2: [DIE]}).sender(batch_size=1, concurrency=1, wave_size=2)
     with pytest.raises((Py4JJavaError, PySparkException)):

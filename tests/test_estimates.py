@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from porchlight.functions.scores import PROBABILITY
+from porchlight.operators.activity import heavy_searchers
 from porchlight.operators.reach import reach_between, reach_sketches
 from porchlight.plans import audience, deliveries, scores
 from porchlight.plans.catalog import duckdb_sql
@@ -88,3 +89,19 @@ def test_heavy_searchers(spark, tables):
         assert row["month_searches"] == month_searches
         assert searches >= month_searches / 2000
         assert abs(row["estimated_searches"] - searches) <= month_searches / 2000
+
+
+def test_a_searcher_just_over_the_limit_is_found_among_more_renters_than_a_sketch_holds(spark):
+    number = F.col("id")
+    renter_id = (
+        F.when((number % 1000 == 0) | (number == 1), "just over")
+        .when(number % 2100 == 2, "under half")
+        .when(number % 3 == 0, "crawler")
+        .otherwise(number.cast("string"))
+    )
+    searches = spark.range(0, 300_000, 1, 3).withColumns(
+        {"renter_id": renter_id, "event_type": F.lit("search"), "event_timestamp": F.lit(ago(1))}
+    )
+    reported = dict(values(heavy_searchers(searches), "renter_id", "estimated_searches"))
+    assert reported.keys() == {"crawler", "just over"}
+    assert 301 <= reported["just over"] <= 301 + 150

@@ -28,3 +28,23 @@ def test_plan_matches_its_sql(spark, request, name, tables):
 
     assert_same_rows(actual.select(expected.column_names), expected)
     assert expected.num_rows or tables == "sample", "the hostile rows should reach every plan"
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("audience_threshold_sweep", 48),
+        ("eligibility_funnel", 7),
+        ("export_tables_csv", 18),
+        ("input_quality_report", 4),
+        ("scored_campaign_run", 3),
+        ("deliver_audience", 0),
+        ("score_drift", 0),
+        ("stream_latest_scores", 0),
+    ],
+)
+def test_empty_tables_give_only_the_fixed_rows(spark, make_tables, name, rows):
+    data_dir = make_tables().root
+    actual = PLANS[name](spark, data_dir).toArrow()
+    assert actual.num_rows == rows
+    assert_same_rows(actual, run_duckdb(duckdb_sql(name), data_dir))
