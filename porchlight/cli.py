@@ -150,6 +150,8 @@ def _run(args: argparse.Namespace) -> None:
     result = run_scored_campaign(run, args.min_coverage) if args.scored else run_campaign(run)
     if result.reason:
         raise AudienceRejected(result.reason)
+    if held_back := result.delivery.held_back():
+        raise SendStopped(f"The circuit breaker held back {held_back} recipients.")
 
 
 def _requeue(args: argparse.Namespace) -> None:

@@ -16,7 +16,7 @@ from porchlight.delivery.settings import Sender
 from porchlight.delivery.waves import send_in_waves
 from porchlight.frames import empty_table
 from porchlight.functions.aggregates import total
-from porchlight.functions.responses import SENT
+from porchlight.functions.responses import CIRCUIT_OPEN, SENT
 from porchlight.operators.batch_log import delivery_totals, elapsed_seconds
 from porchlight.operators.batching import RECIPIENT, Batches, assign_batches, exclude_already_sent
 from porchlight.sources.campaign import Campaign
@@ -46,6 +46,10 @@ class Delivery:
         """One ledger row per batch."""
         return ledger_batches(self.ledger)
 
+    def held_back(self) -> int:
+        """Count the recipients whom an open circuit breaker kept from the provider."""
+        return self.ledger.where(F.col("outcome") == CIRCUIT_OPEN).count()
+
     def totals(self, *, per_day: bool = False) -> DataFrame:
         """The send's figures for the run log. Blocked recipients count as failed."""
         left_out = self.already_sent.select("run_date", F.lit(True).alias("left_out"))

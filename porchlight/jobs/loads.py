@@ -84,6 +84,10 @@ def merge_profile_feed(
 
 def append_events(events: DataFrame, path: str) -> None:
     """Append events to the activity table, each under its own UTC date."""
+    # Spark cannot read a folder that mixes dated and undated files, or a stream's and a batch's.
+    own_names = ("event_date=", "_SUCCESS", "_temporary", ".")
+    if not all(name.startswith(own_names) for name in files.list_names(events.sparkSession, path)):
+        raise ValueError(f"{path} was not made by append_events; copy it through that first.")
     dated = conform(events.withColumn("event_date", utc_date("event_timestamp")), DATED_ACTIVITY)
     dated_writer(dated, "event_date").mode("append").parquet(path)
 
@@ -130,21 +134,25 @@ def load_activity_feed(
 
 
 def load_feeds(export_lines: DataFrame, tables: Tables) -> None:
-    """Bring the three audience inputs up to date, making those that do not exist yet.
+    """Bring the audience inputs up to date. A table whose feed has no lines is left alone.
 
     Opt-outs go first, so that a load which breaks off errs on the side of not messaging.
     Rejected lines are kept by feed in the folder ``quarantine``. Offering files again is harmless,
     except that an old profile export must not be offered without the later ones.
     """
-    events, aside = tables.path("renter_activity"), f"{tables.root}/quarantine"
-    names = files.list_names(tables.spark, events)
-    if not all(name.startswith(("event_date=", "_SUCCESS", "_temporary", ".")) for name in names):
-        raise ValueError(f"{events} is not a table of append_events; copy it through that first.")
-    merge_suppression_feed(
-        export_lines, tables.versions("suppression_list"), f"{aside}/suppressions"
-    )
-    merge_profile_feed(export_lines, tables.versions("renter_profiles"), f"{aside}/profiles")
-    load_activity_feed(export_lines, events, f"{aside}/activity", f"{tables.root}/loaded_files")
+
+    def offered(feed: str) -> bool:
+        return not export_lines.where(F.col("feed") == feed).isEmpty()
+
+    aside = f"{tables.root}/quarantine"
+    if offered("suppressions"):
+        opt_outs = tables.versions("suppression_list")
+        merge_suppression_feed(export_lines, opt_outs, f"{aside}/suppressions")
+    if offered("profiles"):
+        merge_profile_feed(export_lines, tables.versions("renter_profiles"), f"{aside}/profiles")
+    if offered("activity"):
+        events = tables.path("renter_activity")
+        load_activity_feed(export_lines, events, f"{aside}/activity", f"{tables.root}/loaded_files")
 
 
 def load_send_log(

@@ -1,4 +1,4 @@
-"""Tables as folders of CSV files, in the form that the export loaders read.
+"""Tables as folders of CSV files, with times and booleans spelled as in the exports.
 
 Null is an empty field, so an empty string comes back as null. Everything else survives.
 """

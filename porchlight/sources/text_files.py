@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from porchlight import schemas
-from porchlight.frames import conform, empty_table
+from porchlight.frames import conform
 from porchlight.operators.joins import join_lookup
 from porchlight.scratch import stage
 from porchlight.sources import files
@@ -36,12 +36,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files in a folder's ``profiles``, ``activity`` and ``suppressions``."""
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    feeds = (
+    """The lines of the CSV files in a folder's ``profiles``, ``activity`` and ``suppressions``.
+
+    A record must be one line. That way an unclosed quote cannot swallow the records after it; in
+    return, a record with a line break in a value ends up in the quarantine.
+    """
+    feeds = [
         conform(read_lines(spark, f"{folder}/{feed}"), schemas.EXPORT_LINES, feed=feed)
         for feed in FEEDS
         if files.exists(spark, f"{folder}/{feed}")
-    )
-    return reduce(DataFrame.union, feeds, empty_table(spark, schemas.EXPORT_LINES))
+    ]
+    if not feeds:
+        raise FileNotFoundError(f"{folder} has none of the folders {', '.join(FEEDS)}.")
+    return reduce(DataFrame.union, feeds)

@@ -5,6 +5,7 @@ import pytest
 from porchlight import cli, schemas
 from porchlight.plans.catalog import PLANS
 from porchlight.streaming.ingest import landed_events
+from tests.clients import Provider
 from tests.rows import eligible_renters, event, frame
 
 CLIENT = "porchlight.delivery.sandbox:AcceptingClient"
@@ -53,6 +54,23 @@ def test_exports_are_loaded_from_files_and_seen_by_the_next_run(command, tmp_pat
     assert command(f"requeue {day}")[1].out == "0 queued\n"
 
 
+def test_a_folder_without_feeds_is_an_error(command, tmp_path):
+    with pytest.raises(FileNotFoundError, match="suppressions"):
+        command(f"load --exports {tmp_path} --data {tmp_path}/data")
+
+
+def test_a_run_whose_breaker_opened_asks_for_a_restart(command, make_tables, tmp_path, monkeypatch):
+    provider = Provider(tmp_path, default=503)
+    monkeypatch.setattr(cli, "resolve_name", lambda _: lambda: provider)
+    data = make_tables(**eligible_renters(501)).root
+    day = f"--campaign winback --store {tmp_path}/store --data {data} --run-ts 2026-04-29"
+
+    code, output = command(f"run {day} --client down:Client --concurrency 1 --breaker lane")
+
+    assert json.loads(output.out)["total_failed"] == 501
+    assert code == cli.STOPPED and "held back 1 " in output.err
+
+
 def test_a_stream_works_off_its_inbox_and_ends(spark, command, tmp_path):
     frame(spark, schemas.ACTIVITY, [event(), event(None)]).write.parquet(f"{tmp_path}/inbox")
     assert command(f"stream events --inbox {tmp_path}/inbox --store {tmp_path}/job")[0] == 0

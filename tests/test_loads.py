@@ -6,6 +6,7 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from porchlight import schemas
@@ -155,6 +156,14 @@ def test_merged_exports_reach_readers_and_leave_the_plain_table(spark, make_tabl
     assert spark.read.parquet(f"{tables.root}/suppression_list.parquet").count() == 1
 
 
+def test_a_missing_feed_does_not_pass_for_an_empty_table(spark, tmp_path):
+    tables = Tables(spark, str(tmp_path))
+    loads.load_feeds(lines_of(spark, ["r1,search,,,,"], "activity"), tables)
+    assert tables["renter_activity"].count() == 1
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        tables.check("suppression_list")
+
+
 def test_events_are_not_mixed_into_an_undated_table(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     frame(spark, schemas.ACTIVITY, [event()]).write.parquet(tables.path("renter_activity"))
