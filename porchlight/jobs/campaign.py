@@ -28,7 +28,7 @@ from porchlight.schemas import METRIC_POINTS
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.run_log import append_run_log
 from porchlight.sources.snapshots import read_snapshots
-from porchlight.sources.tables import AUDIENCE_INPUTS, Tables
+from porchlight.sources.tables import AUDIENCE_INPUTS, Tables, append_to
 
 LOW_COVERAGE = "LOW_COVERAGE"
 
@@ -159,7 +159,7 @@ def _report(run: DailyRun, verdict: Verdict, delivery: Delivery, started: float)
     heartbeat = {RUN_COMPLETED: F.lit(1)} if verdict.passed else {}
     measures = tagged_measures(summary, {RUN_DURATION: F.lit(now - started), **heartbeat})
     points = conform(measures, METRIC_POINTS, ts=datetime.fromtimestamp(now, UTC))
-    points.write.mode("append").parquet(run.campaign.metrics_path)
+    append_to(points.write, run.campaign.metrics_path)
     if run.notify:
         run.notify(summary.select(summary_json(*summary.columns)).first()[0])
     return summary

@@ -21,7 +21,14 @@ from porchlight.sources.send_log import (
     parse_send_log,
     recovered_recipients,
 )
-from porchlight.sources.tables import Tables, append_new, dated_writer, scan_days, scan_or_empty
+from porchlight.sources.tables import (
+    Tables,
+    append_new,
+    append_to,
+    dated_writer,
+    scan_days,
+    scan_or_empty,
+)
 from porchlight.sources.versioned import VersionedTable
 
 LINE = ["file_name", "line_no"]
@@ -89,7 +96,7 @@ def append_events(events: DataFrame, path: str) -> None:
     if not all(name.startswith(own_names) for name in files.list_names(events.sparkSession, path)):
         raise ValueError(f"{path} was not made by append_events; copy it through that first.")
     dated = conform(events.withColumn("event_date", utc_date("event_timestamp")), DATED_ACTIVITY)
-    dated_writer(dated, "event_date").mode("append").parquet(path)
+    append_to(dated_writer(dated, "event_date"), path)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -120,7 +127,7 @@ def load_activity_feed(
         return
 
     def note(finished: bool) -> None:
-        conform(due, _LOADED_FILES, finished=finished).write.mode("append").parquet(manifest_path)
+        append_to(conform(due, _LOADED_FILES, finished=finished).write, manifest_path)
 
     note(finished=False)
     lines = materialize(parse_exports(join_lookup(offered, due, "file_name", "semi"), "activity"))
@@ -174,6 +181,5 @@ def load_batch_log(send_batches: DataFrame, provider_calls: DataFrame, path: str
         stored = scan_days(spark, path, HANDOVERS, distinct_days(send_batches))
         known = stored.where(F.col("position") == 1).select("batch_id")
         send_batches = join_lookup(send_batches, known, "batch_id", "left_anti")
-    rows = handovers(send_batches, provider_calls)
-    rows.write.mode("append").partitionBy("run_date").parquet(path)
+    append_to(handovers(send_batches, provider_calls).write.partitionBy("run_date"), path)
     return scan_or_empty(spark, path, HANDOVERS)

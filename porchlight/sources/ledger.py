@@ -7,6 +7,7 @@ from porchlight.frames import conform
 from porchlight.functions.aggregates import total
 from porchlight.functions.responses import is_accepted
 from porchlight.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
+from porchlight.sources.tables import append_to
 
 # A run that is started several times makes several sends. The columns from ``batch_no`` to
 # ``finished_at`` describe the batch and repeat on each of its recipients.
@@ -48,7 +49,7 @@ def append_delivery_ledger(outcomes: DataFrame, path: str, **labels: str) -> Non
             "position": F.col("index") + 1,
         }
     )
-    conform(rows, LEDGER, **labels).write.mode("append").partitionBy("run_date").parquet(path)
+    append_to(conform(rows, LEDGER, **labels).write.partitionBy("run_date"), path)
 
 
 def ledger_batches(ledger: DataFrame) -> DataFrame:

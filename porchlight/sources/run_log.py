@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight.frames import conform
 from porchlight.schemas import BIGINT, DATE, DOUBLE, STRING, columns
-from porchlight.sources.tables import scan_table
+from porchlight.sources.tables import append_to, scan_table
 
 # ``total_skipped`` is the provider's figure and lies within ``total_sent``. ``already_sent``
 # counts recipients who were not handed over at all.
@@ -37,6 +37,6 @@ def append_run_log(summaries: DataFrame, path: str, **constants: object) -> Data
     ``constants`` fill columns that are the same on all rows; columns given nowhere stay null.
     """
     append_id = uuid.uuid4().hex
-    conform(summaries, RUN_LOG, append_id=append_id, **constants).write.mode("append").parquet(path)
+    append_to(conform(summaries, RUN_LOG, append_id=append_id, **constants).write, path)
     stored = scan_table(summaries.sparkSession, path, RUN_LOG)
     return stored.where(F.col("append_id") == append_id).drop("append_id")

@@ -1,5 +1,6 @@
 """Typed scans of the input tables, and plain appends to stored ones."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -70,12 +71,21 @@ def dated_writer(rows: DataFrame, day_column: str) -> DataFrameWriter:
     return rows.hint("rebalance", day_column).write.partitionBy(day_column)
 
 
+def append_to(writer: DataFrameWriter, path: str) -> None:
+    """Append to a Parquet table, without what a killed application left pending there.
+
+    Hadoop's committer publishes all finished tasks of an attempt number, by default always 0.
+    """
+    own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    writer.mode("append").options(**own_attempt).parquet(path)
+
+
 def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     """Append the rows whose ``key`` is not stored yet, and return the whole table."""
     spark = rows.sparkSession
     stored = scan_or_empty(spark, path, rows.schema)
     fresh = rows.join(stored, list(key), "left_anti").select(*rows.columns)
-    fresh.write.mode("append").parquet(path)
+    append_to(fresh.write, path)
     return scan_table(spark, path, rows.schema)
 
 

@@ -16,7 +16,7 @@ from porchlight.operators.joins import join_lookup
 from porchlight.scratch import materialize
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.ledger import LEDGER
-from porchlight.sources.tables import dated_writer
+from porchlight.sources.tables import append_to, dated_writer
 from porchlight.streaming.runner import for_each_batch
 
 
@@ -42,7 +42,7 @@ def deliver_arrivals(
 
         withheld = due.where(F.isnotnull("outcome"))
         rows = conform(withheld, LEDGER, campaign_id=campaign.campaign_id, run_id=run_id)
-        dated_writer(rows, "run_date").mode("append").parquet(campaign.ledger_path)
+        append_to(dated_writer(rows, "run_date"), campaign.ledger_path)
         allowed = due.where(F.isnull("outcome")).drop("outcome")
         batches = assign_batches(allowed, sender.batch_size, per_day=True)
         send_and_record(batches, campaign, sender, run_id)

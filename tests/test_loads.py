@@ -91,6 +91,15 @@ def test_an_activity_load_that_broke_off_is_completed(spark, tmp_path, monkeypat
     assert values(spark.read.parquet(paths[1]), *loads.LINE, "line") == [("a", 5, "damaged")]
 
 
+def test_what_a_killed_load_left_pending_is_not_published_by_the_next(spark, tmp_path):
+    events, path = frame(spark, schemas.ACTIVITY, [event()]), f"{tmp_path}/events"
+    loads.append_events(events, f"{path}/_temporary/0/task_202604290500_0001_m_000000")
+
+    loads.append_events(events, path)
+
+    assert loads.read_events(spark, path).count() == 1
+
+
 @pytest.mark.parametrize(
     ("name", "merge"),
     [
