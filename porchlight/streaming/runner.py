@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from porchlight.sources.tables import scan_table
 from porchlight.sources.versioned import VersionedTable
 
-_MAX_ROWS_PER_FILE = 250_000
+# Several files to a micro-batch, so that several tasks read it.
+_FILES_PER_PORTION = 8
 
 
 def read_stream(
@@ -35,8 +36,8 @@ def replay_table(
     if len(table.inputFiles()) < portions:
         pieces = VersionedTable(spark, f"{folder}/replayed", schema)
         if not pieces.whole_folder():
-            portion_rows = math.ceil(table.count() / portions)
-            pieces.replace(table, rows_per_file=min(portion_rows, _MAX_ROWS_PER_FILE))
+            file_count = portions * _FILES_PER_PORTION
+            pieces.replace(table, rows_per_file=math.ceil(table.count() / file_count))
         path = pieces.whole_folder()
         table = pieces.read()
     return read_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / portions))

@@ -1,5 +1,7 @@
 """Every plan that SQL can restate must agree with DuckDB, on realistic and on hostile rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from porchlight.plans.catalog import PLANS, duckdb_sql
@@ -18,13 +20,29 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The coming result of each selected case. Plans overlap, since alone they mostly wait."""
+
+    def run(name, data_dir):
+        return PLANS[name](spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables).root)
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - WITHOUT_SQL))
-def test_plan_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables).root
-    expected = run_duckdb(duckdb_sql(name), data_dir)
+def test_plan_matches_its_sql(results, request, name, tables):
+    expected = run_duckdb(duckdb_sql(name), request.getfixturevalue(tables).root)
 
-    actual = PLANS[name](spark, data_dir).toArrow()
+    actual = results[name, tables].result()
 
     assert_same_rows(actual.select(expected.column_names), expected)
     assert expected.num_rows or tables == "sample", "the hostile rows should reach every plan"
