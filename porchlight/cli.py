@@ -19,7 +19,7 @@ from porchlight.operators.validation import AudienceRejected, require_passing_da
 from porchlight.plans.catalog import PLANS
 from porchlight.session import build_session
 from porchlight.sources.campaign import Campaign
-from porchlight.sources.snapshots import read_snapshots
+from porchlight.sources.snapshots import read_snapshot_range
 from porchlight.sources.tables import Tables
 from porchlight.sources.text_files import read_export_files
 from porchlight.streaming import gauges, ingest, watchdog
@@ -169,7 +169,8 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _check(args: argparse.Namespace) -> None:
     """Fail unless a stored day passes the size check."""
-    verdict = require_passing_day(read_snapshots(build_session(), args.snapshots), args.run_date)
+    recent = read_snapshot_range(build_session(), args.snapshots, args.run_date)
+    verdict = require_passing_day(recent, args.run_date)
     print(f"{verdict.status}: total_today={verdict.total_today}")
 
 

@@ -29,6 +29,11 @@ def days_before(moment: datetime, days: int) -> datetime:
     return as_utc(moment) - days * DAY
 
 
+def calendar_days(first: date, last: date) -> list[date]:
+    """Return the days from ``first`` to ``last``, both included."""
+    return [first + offset * DAY for offset in range((last - first).days + 1)]
+
+
 def micros(span: timedelta) -> int:
     """Return the length of ``span`` in microseconds."""
     return span // timedelta(microseconds=1)

@@ -1,4 +1,8 @@
-"""Jobs that send stored snapshots: a day, many days, and what earlier sends left over."""
+"""Jobs that send stored snapshots: a day, many days, and what earlier sends left over.
+
+Snapshots are sent as they are given. To honour opt-outs that came after they were built, pass
+them through :func:`porchlight.operators.audience.exclude_suppressed` first.
+"""
 
 from datetime import date, datetime
 

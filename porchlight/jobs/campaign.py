@@ -27,7 +27,7 @@ from porchlight.operators.validation import DEFAULT_GATE, GateRules, Verdict, da
 from porchlight.schemas import METRIC_POINTS
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.run_log import append_run_log
-from porchlight.sources.snapshots import read_snapshots
+from porchlight.sources.snapshots import read_snapshot_range
 from porchlight.sources.tables import AUDIENCE_INPUTS, Tables, append_to
 
 LOW_COVERAGE = "LOW_COVERAGE"
@@ -110,9 +110,9 @@ def run_scored_campaign(run: DailyRun, min_coverage: float = MIN_COVERAGE) -> Ru
 
 
 def _check_size(run: DailyRun, snapshot: DataFrame) -> Verdict:
-    history = run.history
+    history, spark, path = run.history, run.campaign.spark, run.campaign.snapshots_path
     if history is None:
-        history = read_snapshots(run.campaign.spark, run.campaign.snapshots_path)
+        history = read_snapshot_range(spark, path, run.run_date, run.gate.history_days)
     earlier = history.select("run_date").where(F.col("run_date") < run.run_date)
     return day_verdict(earlier.union(snapshot.select("run_date")), run.run_date, run.gate)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from porchlight import schemas
 from porchlight.frames import empty_table
-from porchlight.functions.times import DAY, day_of
+from porchlight.functions.times import calendar_days, day_of
 from porchlight.operators.audience import (
     DEFAULT_RULES,
     AudienceRules,
@@ -16,9 +16,13 @@ from porchlight.operators.audience import (
     select_past_audiences,
 )
 from porchlight.operators.scores import attach_scores, latest_scores
-from porchlight.sources import files
-from porchlight.sources.snapshots import read_snapshot, replace_days, write_snapshot
-from porchlight.sources.tables import Tables, day_folder
+from porchlight.sources.snapshots import (
+    folders_in_force,
+    read_snapshot,
+    replace_days,
+    write_snapshot,
+)
+from porchlight.sources.tables import Tables
 
 RUN_TIME = time(5)
 
@@ -56,11 +60,10 @@ def backfill_snapshots(
     Activity is read once per ``days_per_pass`` days. Profiles and suppressions have no history
     and are taken as they stand.
     """
-    days = [first + offset * DAY for offset in range((last - first).days + 1)]
-    for some_days in batched(days, days_per_pass):
-        run_times = [datetime.combine(day, run_time, UTC) for day in some_days]
+    for days in batched(calendar_days(first, last), days_per_pass):
+        run_times = [datetime.combine(day, run_time, UTC) for day in days]
         audiences = select_past_audiences(*tables.audience_inputs(), run_times, rules)
-        replace_days(audiences, path, some_days)
+        replace_days(audiences, path, days[0], days[-1])
 
 
 def purge_suppressed(path: str, run_date: date, suppressions: DataFrame) -> None:
@@ -68,9 +71,10 @@ def purge_suppressed(path: str, run_date: date, suppressions: DataFrame) -> None
 
     The day keeps the columns that it was stored with, scored or not.
     """
-    spark, folder = suppressions.sparkSession, day_folder(path, run_date)
-    if files.exists(spark, folder):
-        write_snapshot(exclude_suppressed(spark.read.parquet(folder), suppressions), path, run_date)
+    spark = suppressions.sparkSession
+    if folders := folders_in_force(spark, path, run_date, run_date):
+        stored = spark.read.parquet(*folders)
+        write_snapshot(exclude_suppressed(stored, suppressions), path, run_date)
 
 
 def withdraw_snapshot(spark: SparkSession, path: str, run_date: date) -> None:

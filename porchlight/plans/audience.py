@@ -10,8 +10,8 @@ from porchlight.jobs import reports, snapshots
 from porchlight.operators import accounts, activity, eligibility, membership, validation
 from porchlight.plans.defaults import LAST_SNAPSHOT_DATE, RUN_TS
 from porchlight.scratch import new_folder
-from porchlight.sources.snapshots import read_snapshot_range, read_snapshots
-from porchlight.sources.tables import Tables, dated_writer
+from porchlight.sources.snapshots import import_snapshots, read_snapshot_range, read_snapshots
+from porchlight.sources.tables import Tables
 
 
 def build_audience(
@@ -49,7 +49,7 @@ def replace_snapshot_day(
 ) -> DataFrame:
     """On a copy of the snapshots, purge opt-outs from a day, twice, and withdraw the day before."""
     tables, path = Tables(spark, data_dir), out_dir or new_folder(spark, "snapshots")
-    dated_writer(tables["audience_stage"], "run_date").parquet(path)
+    import_snapshots(tables["audience_stage"], path)
     for _ in range(2):
         snapshots.purge_suppressed(path, run_date, tables["suppression_list"])
     snapshots.withdraw_snapshot(spark, path, run_date - DAY)

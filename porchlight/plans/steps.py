@@ -64,7 +64,7 @@ def exclude_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated_copy(spark: SparkSession, data_dir: str) -> str:
     path = new_folder(spark, "snapshots")
-    sources.dated_writer(Tables(spark, data_dir)["audience_stage"], "run_date").parquet(path)
+    snapshots.import_snapshots(Tables(spark, data_dir)["audience_stage"], path)
     return path
 
 

@@ -20,3 +20,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file at a path that is not taken yet."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.createNewFile(location):
+        raise FileExistsError(path)

@@ -1,66 +1,83 @@
 """The snapshot table: one stored audience per day, in folders named ``run_date=YYYY-MM-DD``.
 
-Plain Parquet has no locks, so a day must have one writer at a time.
+Replacing days deletes nothing. Their new rows go to ``version=`` folders of their own, and only
+then does a marker in ``_versions`` put these in force, for all of the days at once. So a stop
+leaves the old days whole, and a send that is reading one is not disturbed. Superseded folders
+are no longer read and can be expired. There must be one writer at a time.
 """
 
-from collections.abc import Sequence
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from porchlight import schemas
-from porchlight.frames import empty_table
-from porchlight.functions.times import date_minus
+from porchlight.functions.times import DAY, calendar_days
+from porchlight.schemas import AUDIENCE, DATE, STRING, columns
 from porchlight.sources import files
-from porchlight.sources.tables import dated_writer, day_folder, scan_or_empty
+from porchlight.sources.tables import append_to, day_folder, scan_partitions
 
 
-def replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> None:
-    """Make ``rows`` the content of ``days``, leaving the files of all other days alone.
+def replace_days(rows: DataFrame, path: str, first: date, last: date) -> None:
+    """Make ``rows`` the content of the days from ``first`` to ``last``, and touch no other day.
 
-    A day's old files stay until the new ones are complete, so ``rows`` may derive from them.
     A day without rows is cleared: otherwise a stale audience would be sent.
     """
-    spark = rows.sparkSession
-    folders = [day_folder(path, day) for day in days]
-    before = {folder: files.list_names(spark, folder) for folder in folders}
-    (
-        dated_writer(rows.where(F.col("run_date").isin(*days)), "run_date")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path)
-    )
-    # Dynamic overwrite passes over the days that got no rows; they still have their old files.
-    for folder, names in before.items():
-        if names and names == files.list_names(spark, folder):
-            empty_table(spark, rows.drop("run_date").schema).write.mode("overwrite").parquet(folder)
+    spark, markers = rows.sparkSession, f"{path}/_versions"
+    numbers = (int(name.split("-")[0]) for name in files.list_names(spark, markers))
+    version = f"{1 + max(numbers, default=0):010d}-{uuid.uuid4().hex[:8]}"
+    new = rows.where(F.col("run_date").between(first, last)).withColumn("version", F.lit(version))
+    append_to(new.hint("rebalance", "run_date").write.partitionBy("run_date", "version"), path)
+    files.touch(spark, f"{markers}/{version}_{first}_{last}")
 
 
 def write_snapshot(audience: DataFrame, path: str, run_date: date) -> None:
     """Store ``audience`` as the snapshot of one day, replacing that day only."""
-    replace_days(audience.withColumn("run_date", F.lit(run_date)), path, [run_date])
+    replace_days(audience.withColumn("run_date", F.lit(run_date)), path, run_date, run_date)
 
 
-def read_snapshots(
-    spark: SparkSession, path: str, schema: StructType = schemas.AUDIENCE
-) -> DataFrame:
+def import_snapshots(rows: DataFrame, path: str) -> None:
+    """Take over earlier audiences, such as ``audience_stage``, for the days that they span."""
+    first, last = rows.agg(F.min("run_date"), F.max("run_date")).first()
+    if first is not None:
+        replace_days(rows, path, first, last)
+
+
+def folders_in_force(
+    spark: SparkSession, path: str, first: date = date.min, last: date = date.max
+) -> list[str]:
+    """Return the plain Parquet folder of each day from ``first`` to ``last`` that has rows."""
+    newest = {}
+    for marker in files.list_names(spark, f"{path}/_versions"):
+        version, *span = marker.split("_")
+        start, end = map(date.fromisoformat, span)
+        newest |= dict.fromkeys(calendar_days(max(first, start), min(last, end)), version)
+    folders = (f"{day_folder(path, day)}/version={version}" for day, version in newest.items())
+    return [folder for folder in folders if files.exists(spark, folder)]
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType, folders: list[str]) -> DataFrame:
+    laid_out = columns(schema, run_date=DATE, version=STRING)
+    return scan_partitions(spark, path, laid_out, folders).drop("version")
+
+
+def read_snapshots(spark: SparkSession, path: str, schema: StructType = AUDIENCE) -> DataFrame:
     """All stored days: the columns of ``schema`` and ``run_date``."""
-    return scan_or_empty(spark, path, schemas.columns(schema, run_date=schemas.DATE))
+    return _scan(spark, path, schema, folders_in_force(spark, path))
 
 
 def read_snapshot(
-    spark: SparkSession, path: str, run_date: date, schema: StructType = schemas.AUDIENCE
+    spark: SparkSession, path: str, run_date: date, schema: StructType = AUDIENCE
 ) -> DataFrame:
     """The audience of one day, without the date."""
-    return scan_or_empty(spark, day_folder(path, run_date), schema)
+    folders = folders_in_force(spark, path, run_date, run_date)
+    return _scan(spark, path, schema, folders).drop("run_date")
 
 
 def read_snapshot_range(
     spark: SparkSession, path: str, run_date: date, days: int = 30
 ) -> DataFrame:
     """The snapshots of ``run_date`` and of the ``days`` days before it."""
-    last = F.lit(run_date)
-    in_range = F.col("run_date").between(date_minus(last, days), last)
-    return read_snapshots(spark, path).where(in_range)
+    folders = folders_in_force(spark, path, run_date - days * DAY, run_date)
+    return _scan(spark, path, AUDIENCE, folders)

@@ -45,6 +45,13 @@ def scan_days(
     """Read some days of a table laid out by ``run_date``, without listing the others' files."""
     wanted = (day_folder(path, day) for day in days)
     folders = [folder for folder in wanted if files.exists(spark, folder)]
+    return scan_partitions(spark, path, schema, folders)
+
+
+def scan_partitions(
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str]
+) -> DataFrame:
+    """Read the given folders of a partitioned table, with its partition columns."""
     if not folders:
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)

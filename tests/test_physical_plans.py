@@ -6,8 +6,8 @@ from porchlight import schemas
 from porchlight.jobs.loads import append_events, read_events
 from porchlight.operators.audience import count_searches, select_audience
 from porchlight.plans.catalog import PLANS
-from porchlight.sources.snapshots import read_snapshot_range, write_snapshot
-from tests.rows import NOW, TODAY, event, frame, listings
+from porchlight.sources.snapshots import import_snapshots, read_snapshot_range
+from tests.rows import NOW, TODAY, ago, event, frame, listing
 
 
 @pytest.fixture
@@ -33,16 +33,19 @@ def test_the_audience_rules_reach_the_scans(sample, explain):
     assert "ReadSchema: struct<renter_id:string>" in plan
 
 
-def test_dated_tables_are_pruned_by_folder(spark, tmp_path, explain):
-    write_snapshot(frame(spark, schemas.AUDIENCE, listings(1)), f"{tmp_path}/snapshots", TODAY)
-    append_events(frame(spark, schemas.ACTIVITY, [event()]), f"{tmp_path}/events")
-    reads = {
-        ">= 2026-03-30": read_snapshot_range(spark, f"{tmp_path}/snapshots", TODAY),
-        ">= 2026-01-29": count_searches(read_events(spark, f"{tmp_path}/events"), NOW),
-    }
-    for bound, read in reads.items():
-        [filters] = [line for line in explain(read).splitlines() if "PartitionFilters" in line]
-        assert bound in filters
+def test_dated_events_are_pruned_by_folder(spark, tmp_path, explain):
+    append_events(frame(spark, schemas.ACTIVITY, [event()]), str(tmp_path))
+    plan = explain(count_searches(read_events(spark, str(tmp_path)), NOW))
+    [filters] = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert ">= 2026-01-29" in filters
+
+
+def test_a_range_of_snapshots_lists_only_its_own_days(spark, tmp_path):
+    rows = [listing("r1", ago(age).date()) for age in (31, 30, 0, -1)]
+    import_snapshots(frame(spark, schemas.SNAPSHOTS, rows), str(tmp_path))
+    listed = read_snapshot_range(spark, str(tmp_path), TODAY).inputFiles()
+    days = {name.split("/")[-3] for name in listed}
+    assert days == {"run_date=2026-03-30", "run_date=2026-04-29"}
 
 
 @pytest.mark.parametrize(

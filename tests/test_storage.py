@@ -10,8 +10,14 @@ from porchlight.jobs import reports
 from porchlight.jobs.snapshots import purge_suppressed, withdraw_snapshot
 from porchlight.plans import campaigns, deliveries
 from porchlight.scratch import materialize, new_folder, shared_folder
+from porchlight.sources import files
 from porchlight.sources.csv_files import csv_round_trip
-from porchlight.sources.snapshots import read_snapshot, write_snapshot
+from porchlight.sources.snapshots import (
+    folders_in_force,
+    read_snapshot,
+    read_snapshots,
+    write_snapshot,
+)
 from porchlight.sources.tables import SchemaMismatch, check_schema
 from porchlight.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows
@@ -31,15 +37,30 @@ def failing(rows):
 def test_rewriting_a_day_leaves_the_files_of_other_days(spark, tmp_path):
     audience, path = frame(spark, schemas.AUDIENCE, listings(3)), str(tmp_path)
     write_snapshot(audience, path, ago(1).date())
-    untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/*")}
+    untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/*/*")}
     write_snapshot(audience, path, TODAY)
 
     purge_suppressed(path, TODAY, frame(spark, schemas.SUPPRESSIONS, [{"renter_id": "r00001"}]))
     assert values(read_snapshot(spark, path, TODAY), "renter_id") == [("r00000",), ("r00002",)]
-    assert spark.read.parquet(f"{path}/run_date={TODAY}").columns == schemas.AUDIENCE.names
+    [folder] = folders_in_force(spark, path, TODAY, TODAY)
+    assert spark.read.parquet(folder).columns == schemas.AUDIENCE.names
     withdraw_snapshot(spark, path, TODAY)
     assert read_snapshot(spark, path, TODAY).isEmpty()
-    assert {file: file.stat().st_mtime_ns for file in untouched} == untouched
+    assert untouched and {file: file.stat().st_mtime_ns for file in untouched} == untouched
+    assert values(read_snapshots(spark, path), "run_date") == [(ago(1).date(),)] * 3
+
+
+def test_a_replacement_counts_only_once_it_is_marked(spark, tmp_path, monkeypatch):
+    def write(size):
+        write_snapshot(frame(spark, schemas.AUDIENCE, listings(size)), str(tmp_path), TODAY)
+        return read_snapshot(spark, str(tmp_path), TODAY)
+
+    first = write(3)
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "touch", lambda *_: None)
+        assert write(5).count() == 3
+    assert write(2).count() == 2
+    assert first.count() == 3, "a reader of the old version must be able to finish"
 
 
 def test_a_purge_keeps_the_scores_of_a_scored_day(spark, tmp_path):
