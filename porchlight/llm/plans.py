@@ -1,13 +1,50 @@
-"""The corpus operators with their production settings, over a folder of stored tables."""
+"""The corpus operators with their production settings, over a folder of stored tables.
 
-from pyspark.sql import DataFrame, SparkSession
+The classifiers learn from all folds but one, and mark the documents of that one ``held_out``, so
+that their results show how well they generalise.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from porchlight.llm.decontamination import flag_contamination
 from porchlight.llm.fingerprints import as_hex
+from porchlight.llm.language import identify_language, train_language_id
 from porchlight.llm.line_dedup import remove_repeated_lines
 from porchlight.llm.near_dedup import near_duplicate_groups
+from porchlight.llm.piece_lattice import PieceVocabulary
+from porchlight.llm.pieces import sample_segmentations
+from porchlight.llm.quality import score_quality, train_quality
 from porchlight.llm.substring_dedup import remove_repeated_substrings
 from porchlight.llm.tables import read_table
+from porchlight.llm.toxicity import score_toxicity, train_toxicity
+
+# What substring_dedup computes, restated for DuckDB over a view ``documents``.
+REPEATED_WORDS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS gram
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, gram IS NOT NULL AND min(doc_id) OVER (PARTITION BY gram) < doc_id AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
+    FROM judged
+)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(word) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,5 +70,53 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether it overlaps the benchmark, with which items and for how long."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return flag_contamination(_texts(spark, sf_dir), benchmark).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its probability of being toxic, learned from four fifths of the labels."""
+    docs, held_out = _texts(spark, sf_dir), _in_fold(0, of=5)
+    model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out, *_verdict("toxicity"), "n_insults")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its probability of being good, learned from two thirds of the labels."""
+    docs, held_out = _texts(spark, sf_dir), _in_fold(1, of=3)
+    model = train_quality(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out, *_verdict("quality"), "good_share")
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its likeliest language, learned from two thirds of the documents."""
+    held_out = _in_fold(1, of=3)
+    model = train_language_id(read_table(spark, sf_dir, "documents").where(~held_out))
+    return identify_language(_texts(spark, sf_dir), model).select(
+        "doc_id",
+        held_out,
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        F.col("lang_rejected").alias("rejected"),
+    )
+
+
+def sampled_segmentations(
+    spark: SparkSession, sf_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Three different SentencePiece segmentations of every document, each decoded as a check."""
+    return sample_segmentations(_texts(spark, sf_dir), PieceVocabulary.load(model_path))
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")
+
+
+def _verdict(score: str) -> tuple[Column, Column]:
+    return F.col(score).alias("score"), (F.col(score) >= 0.5).cast("int").alias("predicted")
