@@ -141,9 +141,9 @@ def _shared_starts(texts: DataFrame, window: int) -> DataFrame:
         texts.select("doc_id", "text")
         .mapInArrow(partial(_pack_uses, window, buckets), "bucket long, uses binary")
         .groupBy("bucket")
-        .applyInArrow(_keep_shared, "doc_id long, starts array<int>")
+        .applyInArrow(_keep_shared, "doc_id long, start int")
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.collect_list("start").alias("starts"))
     )
 
 
@@ -180,10 +180,7 @@ def _keep_shared(bucket: pa.Table) -> pa.Table:
     uses = np.frombuffer(b"".join(bucket["uses"].to_pylist()), _USE)
     _, anchor, counts = np.unique(uses["key"], return_inverse=True, return_counts=True)
     shared = uses.compress((counts[anchor] > 1) | (uses["key"] == _KNOWN_SHARED))
-    shared = shared.take(np.argsort(shared["doc_id"]))
-    bounds = arrays.run_bounds(shared["doc_id"])
-    starts = arrays.as_lists(shared["start"].copy(), bounds)
-    return pa.table({"doc_id": shared["doc_id"][bounds[:-1]], "starts": starts})
+    return pa.table({name: shared[name].copy() for name in ("doc_id", "start")})
 
 
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
