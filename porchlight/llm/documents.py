@@ -43,6 +43,15 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Settle a table with a narrow row per document, and prepare it to be joined to the texts.
+
+    It grows with the corpus, so it is never broadcast. As the hashed side of the join, it spares
+    the texts a sort.
+    """
+    return settle(findings).hint("shuffle_hash")
+
+
 def per_text(
     compute: Callable[..., Sequence[np.ndarray | pa.Array]],
     fields: str,

@@ -12,7 +12,7 @@ that share a half with a different line can have a neighbour and need their vari
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.documents import IDENTITY, identified, packed, settle, unpacked
+from porchlight.llm.documents import IDENTITY, identified, packed, per_document, settle, unpacked
 from porchlight.operators.joins import join_lookup
 
 _PLACE = (*IDENTITY, "line_no")
@@ -31,7 +31,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     result; different texts under one id are ordered by their hash. A row without an id loses
     nothing and takes nothing from others.
     """
-    doomed = settle(
+    doomed = per_document(
         repeated_lines(docs, max_edits)
         .groupBy(*IDENTITY)
         .agg(F.collect_set("line_no").alias("doomed"))
@@ -92,7 +92,7 @@ def _lines_sharing_a_half(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """The ``place`` and wording of the distinct lines that could have a neighbour."""
     halves = firsts.select("place.*", F.explode(F.array(*_HALVES)).alias("half"))
     shared = settle(_met_twice(halves, "half"))
-    wanted = settle(
+    wanted = per_document(
         halves.join(shared, "half", "left_semi")
         .groupBy(*IDENTITY)
         .agg(F.collect_set("line_no").alias("wanted"))

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm import arrays
-from porchlight.llm.documents import IDENTITY, identified, packed, per_text, settle, unpacked
+from porchlight.llm.documents import (
+    IDENTITY,
+    identified,
+    packed,
+    per_document,
+    per_text,
+    settle,
+    unpacked,
+)
 from porchlight.llm.fm_index import FMIndex
 from porchlight.llm.texts import Words, distinct, from_bytes, slices
 from porchlight.session import ship_code_with_tasks
@@ -56,7 +64,7 @@ def remove_repeated_substrings(
     )
     rows = (
         packed(docs)
-        .join(settle(intervals), list(IDENTITY), "left")
+        .join(per_document(intervals), list(IDENTITY), "left")
         .select("row", per_text(_cut_out, fields, "row.text", "intervals").alias("cut"))
     )
     return unpacked(rows, **{name: F.col("cut")[name] for name in rows.select("cut.*").columns})
@@ -71,7 +79,7 @@ def repeated_intervals(
     ship_code_with_tasks()
     texts = identified(docs)
     passages = settle(
-        texts.join(settle(_shared_starts(texts, min_words)), "doc_id").mapInArrow(
+        texts.join(per_document(_shared_starts(texts, min_words)), "doc_id").mapInArrow(
             partial(_cut_passages, min_words),
             "doc_id long, text_hash int, start long, n_words long, anchor int, passage string",
         )
