@@ -47,10 +47,9 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
         F.col("profile").endswith("/server-not-modified") | (F.col("status") == 304)
     )
     # Filtering first would make Spark parse each record anew for every condition.
-    captures = settle(parsed)
-    responses = captures.where(is_full & is_placed).select(
-        F.xxhash64(*_CAPTURE).alias("source_key"), *_CAPTURE, "payload"
-    )
+    captures = settle(parsed.withColumn("source_key", F.monotonically_increasing_id()))
+    responses = captures.where(is_full & is_placed)
+    sources = responses.select("source_key", F.struct(*_CAPTURE, "payload").alias("source"))
     revisits = captures.where(is_revisit).select(*_CAPTURE, "refers_to")
     matched = settle(_as_of(revisits, responses))
 
@@ -62,7 +61,7 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     )
     resolved = F.col("outcome") == "RESOLVED"
     return (
-        matched.join(_once_each(responses), ["source_key", "canonical_url"], "left")
+        matched.join(sources, "source_key", "left")
         .withColumn("outcome", outcome)
         .select(
             "record_id",
@@ -80,6 +79,7 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
 
 def _as_of(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each revisit the ``source_key`` of its latest earlier response. No payload moves."""
+    tie_break = F.xxhash64("http_head", "payload_digest").alias("tie_break")
     timeline = revisits.select(
         F.ifnull("canonical_url", F.lit("")).alias("resource"),
         "captured_at",
@@ -92,7 +92,7 @@ def _as_of(revisits: DataFrame, responses: DataFrame) -> DataFrame:
             "captured_at",
             F.lit(True).alias("is_response"),
             "record_id",
-            F.struct("captured_at", "record_id", "source_key").alias("response"),
+            F.struct("captured_at", "record_id", tie_break, "source_key").alias("response"),
         ),
         allowMissingColumns=True,
     )
@@ -104,15 +104,6 @@ def _as_of(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _once_each(responses: DataFrame) -> DataFrame:
-    """One ``source`` per key. The join has a key more, so it shuffles anew and can split skew."""
-    return (
-        responses.groupBy("source_key")
-        .agg(F.max(F.struct(*_CAPTURE, "payload")).alias("source"))
-        .withColumn("canonical_url", F.col("source.canonical_url"))
-    )
-
-
 def _validators_agree() -> Column:
     """The revisit's entity tag decides, or else its date. What it names of its source must fit."""
     tag, stored_tag = (field(head, "ETag") for head in ("http_head", "source.http_head"))
