@@ -37,7 +37,8 @@ class ChainCRF:
             before, after = forward[following - 1], (scores + backward)[following]
             log_partition = np.logaddexp(0, forward[bounds[1:][np.diff(bounds) > 0] - 1]).sum()
             log_partition += np.logaddexp(transitions[0, 0], before + transitions[1, 0]).sum()
-            pairs = np.stack([np.zeros_like(after), after, before, before + after]) + point[-4:, None]
+            pairs = np.stack([np.zeros_like(after), after, before, before + after])
+            pairs += transitions.reshape(4, 1)
             pairs = np.exp(pairs - pairs.max(axis=0))
             expected = np.concatenate(
                 [sigmoid(forward + backward) @ features, (pairs / pairs.sum(axis=0)).sum(axis=1)]

@@ -92,7 +92,7 @@ def drop_contaminated(
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The ``[start, end)`` tokens of a document that overlap an item, for each alignment of the two.
+    """The ``[start, end)`` tokens of a document that overlap an item, once per alignment.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Tokens are words without case or punctuation.
     An item too short for an overlap counts if it occurs whole and unchanged, unless it is shorter
@@ -139,7 +139,7 @@ def find_overlaps(
 
 
 def _seeds(texts: DataFrame, seeds: SpacedSeeds, bloom: np.ndarray | None) -> DataFrame:
-    """A row per seed of each ``text`` that passes the filter, with the hashes of its ``context``."""
+    """A row per seed of each ``text`` that passes the filter, with its ``context`` of tokens."""
     ship_code_with_tasks()
     carried = texts.drop("text").schema.toDDL()
     return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(

@@ -73,8 +73,9 @@ class PieceVocabulary:
         surfaces = {model.unk_id(): _REPLACEMENT, **pieces}
         surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(byte_pieces)}
         has_prefix = model.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
+        by_id = [surfaces.get(piece, b"") for piece in ids]
         return cls(
-            pa.array([*(surfaces.get(piece, b"") for piece in ids), _REPLACEMENT], pa.large_binary()),
+            pa.array([*by_id, _REPLACEMENT], pa.large_binary()),
             scores,
             np.array(byte_pieces, np.int32),
             pd.Index(list(steps)),
@@ -92,7 +93,9 @@ class PieceVocabulary:
         bare = pc.binary_replace_slice(spelled, 0, len(self.prefix), b"")
         return pc.if_else(pc.starts_with(spelled, self.prefix), bare, spelled)
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    def matches(
+        self, data: np.ndarray, room: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray, int]]:
         """Where pieces begin, which they are and their length, longest first, within ``room``.
 
         A character that is no piece by itself is spelled in byte pieces.

@@ -34,7 +34,7 @@ class Samples(NamedTuple):
 
 
 class _Branches(NamedTuple):
-    """Prefixes: ``depth`` edges of the trail from ``origin``, then ``edge``, which lies in ``word``.
+    """Prefixes: ``depth`` edges of the trail from ``origin``, then an ``edge`` in ``word``.
 
     The empty prefix has the edge -1.
     """
@@ -128,6 +128,7 @@ class _Search:
 
         cost = popped.cost[path] + spent[step] - spent[begins[path]] + lattice.cost[edge]
         draws = seeds[path] - (arrays.places(arrays.run_bounds(path)) + 1).astype(np.uint64)
+        words_passed = np.searchsorted(by_word, step, "right") - 1 - word_bounds[path]
         passed = _Branches(
             text=popped.text[path],
             value=-np.logaddexp(-popped.value[path], cost * COST_UNIT - _gumbel(draws)),
@@ -135,7 +136,7 @@ class _Search:
             origin=origins[path],
             depth=head_sizes[path] + step - begins[path],
             edge=edge,
-            word=popped.word[path] + np.searchsorted(by_word, step, "right") - 1 - word_bounds[path],
+            word=popped.word[path] + words_passed,
         )
         piece_ids = arrays.as_lists(lattice.piece[paths], path_bounds)
         return piece_ids, popped.cost + spent[ends] - spent[begins], passed

@@ -80,14 +80,16 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its probability of being toxic, learned from four fifths of the labels."""
     docs, held_out = _texts(spark, sf_dir), _in_fold(0, of=5)
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
-    return score_toxicity(docs, model).select("doc_id", held_out, *_verdict("toxicity"), "n_insults")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out, *_verdict("toxicity"), "n_insults")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its probability of being good, learned from two thirds of the labels."""
     docs, held_out = _texts(spark, sf_dir), _in_fold(1, of=3)
     model = train_quality(docs, read_table(spark, sf_dir, "labels").where(~held_out))
-    return score_quality(docs, model).select("doc_id", held_out, *_verdict("quality"), "good_share")
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out, *_verdict("quality"), "good_share")
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -125,8 +125,9 @@ def _line_features(words: Words) -> np.ndarray:
     # Shares say more in a long line than in a short one.
     weight = np.minimum(np.log1p(counts) / 4, 1.5)
     ends_sentence = np.isin(words.data[line_bounds[1:] - 2], list(b".!?"))
-    columns = [np.ones(len(sizes)), weight, ends_sentence, np.sqrt(shares), shares * weight[:, None]]
-    return np.column_stack(columns).astype(np.float32)
+    return np.column_stack(
+        [np.ones(len(sizes)), weight, ends_sentence, np.sqrt(shares), shares * weight[:, None]]
+    ).astype(np.float32)
 
 
 def _with_neighbours(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:

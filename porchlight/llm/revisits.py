@@ -34,8 +34,8 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     Its source is the latest untruncated 200 response with the same canonical URL that was captured
     strictly before it; of several at one instant, that with the greatest record id. ``outcome`` is
     ``RESOLVED``, ``VALIDATOR_MISMATCH``, ``NO_EARLIER_RESPONSE``, or ``MALFORMED`` for a revisit
-    without a usable URL or date. Only resolved rows have a ``payload`` and ``headers``: the source's
-    header lines, with the ``permitted`` ones replaced by the revisit's.
+    without a usable URL or date. Only resolved rows have a ``payload`` and ``headers``: the
+    source's header lines, with the ``permitted`` ones replaced by the revisit's.
 
     Null and unreadable records are ignored. A repeated response counts once, and a repeated
     revisit is returned as often as it came. One URL may have any number of captures.

@@ -4,7 +4,7 @@ The machine is trained on labelled sentences. A sentence is as toxic as its wors
 toxic sentence must have one word beyond the margin and a clean one none: the multiple-instance
 machine of Andrews et al. (2002). Words are compared by their gapped subsequences, so a disguised
 insult still resembles the plain one. Nyström landmarks (Williams and Seeger, 2001) make the machine
-linear, and after training they fold into one vector that scores a word in time linear in its length.
+linear. After training they fold into one vector, so scoring costs the same however many there are.
 """
 
 import string
@@ -161,7 +161,7 @@ def _suspicion(
 
 
 def _worst_sentences(tokens: _Tokens, suspicion: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Mark the sentences to blame if their text is toxic: the most suspicious and its near rivals."""
+    """Mark the sentences to blame if their text is toxic: the most suspicious and its rivals."""
     worst = arrays.fold_groups(np.maximum, suspicion[tokens.codes], tokens.bounds, empty=-1)
     text = arrays.owners(text_bounds)
     rank = np.empty(len(worst), np.int64)

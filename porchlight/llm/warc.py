@@ -60,10 +60,11 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``payload`` is what follows them.
     """
     raw = F.col("record").cast("string")
+    both_heads = F.substring_index(raw, _EMPTY_LINE, 2)
     parts = records.select(
         "record",
         F.substring_index(raw, _EMPTY_LINE, 1).alias("warc_head"),
-        F.substring_index(F.substring_index(raw, _EMPTY_LINE, 2), _EMPTY_LINE, -1).alias("http_head"),
+        F.substring_index(both_heads, _EMPTY_LINE, -1).alias("http_head"),
     )
     warc_bytes, http_bytes = (F.octet_length(head) + 4 for head in ("warc_head", "http_head"))
     parts = parts.select(
@@ -72,7 +73,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         http_bytes.alias("http_bytes"),
         F.substr("record", warc_bytes + http_bytes + 1).alias("rest"),
     )
-    payload_bytes = field("warc", "Content-Length").try_cast("int") - F.col("http_bytes").cast("long")
+    block_bytes = field("warc", "Content-Length").try_cast("int")
+    payload_bytes = block_bytes.cast("long") - F.col("http_bytes")
     cut_off = F.coalesce(F.octet_length("rest") < payload_bytes, F.lit(True))
     return parts.select(
         field("warc", "WARC-Record-ID").alias("record_id"),

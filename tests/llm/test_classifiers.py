@@ -57,9 +57,10 @@ def test_disguised_insults_are_caught_after_training_on_plain_sentences(spark, d
         return " ".join(draw.sample(words, len(words))) + "."
 
     rows = [(n, sentence(*[draw.choice(insults)] * (n % 3 == 0))) for n in range(600)]
-    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    labels = spark.range(600).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic")
     model = train_toxicity(documents(rows), labels, landmarks=128)
-    disguised = ["BLOCKHEAD!", "blockxhead", "nincoompoop", "d.u.n.d.e.r.p.a.t.e", "b l o c k h e a d"]
+    disguised = ["BLOCKHEAD!", "blockxhead", "nincoompoop"]
+    disguised += ["d.u.n.d.e.r.p.a.t.e", "b l o c k h e a d"]
     texts = [*map(sentence, disguised), *(sentence() for _ in range(50))]
     scores, counts = model.score(pa.array(texts))
     assert list(scores >= 0.5) == list(counts > 0) == [True] * 5 + [False] * 50
@@ -158,13 +159,16 @@ def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, corpus_dir,
 def test_training_and_scoring_on_odd_rows(spark, marks):
     texts = [*odd_texts(), "one", "one"]
     ids = [*range(len(texts) - 1), None]
-    rows = [(n, t, m, m, m and "xx") for n, t, m in zip(ids, texts, itertools.cycle(marks))] * 2
-    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int, lang string")
+    marked = zip(ids, texts, itertools.cycle(marks))
+    rows = [(n, text, mark, mark, "xx" if mark else None) for n, text, mark in marked] * 2
+    schema = "doc_id long, text string, toxic int, quality int, lang string"
+    table = spark.createDataFrame(rows, schema)
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
     scored = score_toxicity(with_clashes(docs, "toxicity"), train_toxicity(table, table))
-    scored = score_quality(scored, train_quality(table, table))
+    quality_model = train_quality(table, table)
+    scored = score_quality(scored, quality_model)
     scored = identify_language(scored, train_language_id(table))
     found = scored.select("text", "toxicity", "quality", "lang_score").collect()
     assert len(found) == len(texts) and len(set(found)) == len(set(texts))
     assert all(0 <= score <= 1 for row in found for score in row[1:])
-    assert score_quality(docs.limit(0), train_quality(table, table)).collect() == []
+    assert score_quality(docs.limit(0), quality_model).collect() == []

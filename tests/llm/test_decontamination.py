@@ -36,10 +36,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 def test_two_substitutions_are_tolerated_anywhere_and_three_are_not(documents, benchmark_of):
     item = prose("item", 13).split()
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    rows = [
-        (n, " ".join(["before", *("x" if at in changed else w for at, w in enumerate(item)), "end"]))
-        for n, changed in enumerate(changes)
-    ]
+    edited = (["x" if at in changed else w for at, w in enumerate(item)] for changed in changes)
+    rows = enumerate(f"before {' '.join(words)} after" for words in edited)
     found = flag_contamination(documents(rows), benchmark_of([(7, " ".join(item))])).collect()
     assert {row.doc_id: row.item_ids for row in found} == {
         n: [7] if len(changed) == 2 else [] for n, changed in enumerate(changes)

@@ -4,6 +4,7 @@ import pytest
 
 from porchlight.llm import documents as shared
 from porchlight.llm import line_dedup
+from porchlight.llm.documents import settle
 from porchlight.llm.line_dedup import remove_repeated_lines
 from tests.llm.made_up import prose, with_clashes
 
@@ -94,10 +95,11 @@ def test_odd_rows(documents):
 def test_empty_table_and_no_python_in_any_step(documents, monkeypatch, capsys):
     def explained(df):
         df.explain()
-        return shared.settle(df)
+        return settle(df)
 
-    monkeypatch.setattr(line_dedup, "settle", explained)
-    assert explained(remove_repeated_lines(shared.settle(documents([])))).collect() == []
+    for module in (line_dedup, shared):
+        monkeypatch.setattr(module, "settle", explained)
+    assert explained(remove_repeated_lines(settle(documents([])))).collect() == []
     plans = capsys.readouterr().out
     assert "levenshtein" in plans
     assert not any(name in plans for name in ("Python", "Arrow", "Pandas", "Cartesian"))

@@ -100,7 +100,8 @@ def test_fingerprints_of_odd_texts_do_not_depend_on_their_neighbours(documents):
     docs = documents(enumerate(texts + texts[::-1])).orderBy("doc_id").coalesce(1)
     weighted, shingled = zip(*docs.select(simhash("text"), shingle_simhash("text")).collect())
     assert weighted == weighted[::-1] and weighted[:3] == (0, 0, 0) and all(weighted[3:-3])
-    assert [value & WORD for value in shingled[: len(texts)]] == [*map(plain_shingle_simhash, texts)]
+    expected = [plain_shingle_simhash(text) for text in texts]
+    assert [value & WORD for value in shingled] == expected + expected[::-1]
 
 
 def test_likeness_follows_the_shared_part_of_the_text(spark):

@@ -73,7 +73,8 @@ def test_matching_statistics_count_only_older_passages(passages):
     for passage, age in passages:
         older = b"\0".join(bytes(other) for other, its_age in passages if its_age < age)
         for end in range(1, len(passage) + 1):
-            expected.append(max(n for n in range(end + 1) if bytes(passage[end - n : end]) in older))
+            suffixes = (bytes(passage[start:end]) for start in range(end + 1))
+            expected.append(max(len(suffix) for suffix in suffixes if suffix in older))
     assert list(found) == expected
 
 
