@@ -1,5 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +31,59 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     if not file_system.createNewFile(location):
         raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear, whole, at a path that is not taken yet."""
+    with appearing_at(spark, path) as draft:
+        file_system, location = _resolve(spark, draft)
+        stream = file_system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+@contextmanager
+def appearing_at(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden path to write to, which takes the name ``path`` once the block has ended."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    yield draft
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder, and remove it again unless the block fails."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    yield file_system.makeQualified(location).toString()
+    file_system.delete(location, True)
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """In a folder of files named 1, 2, 3 and so on, find the last without listing them; else 0."""
+    file_system, location = _resolve(spark, folder)
+    present, absent = 0, 1
+    while file_system.exists(location.suffix(f"/{absent}")):
+        present, absent = absent, 2 * absent
+    while absent - present > 1:
+        middle = (present + absent) // 2
+        if file_system.exists(location.suffix(f"/{middle}")):
+            present = middle
+        else:
+            absent = middle
+    return present

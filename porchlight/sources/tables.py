@@ -96,6 +96,11 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return scan_table(spark, path, rows.schema)
 
 
+def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """What is left of ``rows`` after a try that got ``stored`` in. Equal rows all count."""
+    return rows if stored.isEmpty() else rows.exceptAll(stored.select(*rows.columns))
+
+
 def query_as_of(spark: SparkSession, sql: str, run_ts: datetime, **tables: DataFrame) -> DataFrame:
     """Run SQL for a logical run time, bound as ``:run_timestamp`` and ``:run_date``.
 

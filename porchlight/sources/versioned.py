@@ -1,9 +1,10 @@
 """Parquet tables that are replaced or upserted without ever being half written."""
 
+import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,85 +12,112 @@ from porchlight import schemas
 from porchlight.frames import empty_table
 from porchlight.sources import files
 
-_WHOLE = "whole"
-_CHANGES = "changes"
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A table in which every write makes a new numbered folder.
+    """A table in which every write makes a new folder, and then a numbered note that names it.
 
-    Readers ignore folders without Spark's ``_SUCCESS`` marker, so a job that stops leaves the
-    previous state in force. An upsert writes only its own rows; after ``max_changes`` of them
-    the whole table is written again. Nothing is deleted: folders older than the last complete
-    ``*-whole`` one are no longer read and can be expired. There must be one writer at a time.
+    A job that stops leaves the previous note in force. An upsert writes only its own rows, by
+    ``part``: an integer that follows from the key, such as a day or a hash bucket. Once a part has
+    ``max_changes`` folders of one generation, these alone are merged into one of the next. So a row
+    is rewritten a logarithmic number of times, and never because another part changed.
 
-    ``origin`` names a plain Parquet table that, if it exists, holds the rows before any write.
+    Nothing is deleted: folders that the newest note does not name can be expired. There must be
+    one writer at a time. ``origin`` names a plain Parquet table that, if it exists, holds the rows
+    before any write.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...] = ()
-    max_changes: int = 20
+    max_changes: int = 10
     origin: str | None = None
+    part: Column | None = None
+
+    def read(self, parts_of: DataFrame | None = None) -> DataFrame:
+        """Return the current rows. Later writes do not alter the returned DataFrame.
 
-    def read(self) -> DataFrame:
-        """Return the current rows. Later writes do not alter the returned DataFrame."""
-        whole, changes = self._current_folders()
-        if whole is None:
-            rows = empty_table(self.spark, self.schema)
-        else:
+        With ``parts_of``, only the parts in which its keys fall are read.
+        """
+        state = self._state()
+        changes, rows = state["changes"], empty_table(self.spark, self.schema)
+        if whole := self._whole_folder(state):
             rows = self.spark.read.schema(self.schema).parquet(whole)
+        if parts_of is not None and self.part is not None and (whole or changes):
+            wanted = [part for (part,) in parts_of.select(self.part).distinct().collect()]
+            changes = {part: changes[part] for part in map(str, wanted) if part in changes}
+            rows = rows.where(self.part.isin(wanted))
         if not changes:
             return rows
-        versioned = schemas.columns(self.schema, _version=schemas.BIGINT)
-        latest = self.spark.read.schema(versioned).parquet(*changes)
-        if len(changes) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            latest = latest.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        latest = self._latest([(part, name) for part in changes for name, _ in changes[part]])
         untouched = rows.join(latest, list(self.key), "left_anti")
         return untouched.select(*self.schema.names).union(latest.select(*self.schema.names))
 
     def whole_folder(self) -> str | None:
         """Return the last whole version. Without upserts, it is the table as plain Parquet."""
-        return self._current_folders()[0]
+        return self._whole_folder(self._state())
 
-    def replace(self, rows: DataFrame, rows_per_file: int = 0) -> None:
-        """Make ``rows`` the whole table, by default without a limit on the length of a file."""
-        self._write(rows, _WHOLE, rows_per_file)
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        number = self._state()["number"] + 1
+        name = _folder_name(number, "whole")
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/{name}")
+        self._publish({"number": number, "whole": name, "changes": {}})
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, whose keys must be distinct and not null."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by.")
-        self._write(rows, _CHANGES)
-        _, changes = self._current_folders()
-        if len(changes) >= self.max_changes:
-            self.replace(self.read())
-
-    def _current_folders(self) -> tuple[str | None, list[str]]:
-        """Return the last complete whole version and the complete changes made since."""
-        changes = []
-        for name in reversed(self._versions()):
-            folder = f"{self.path}/{name}"
-            if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-                continue
-            if name.endswith(_WHOLE):
-                return folder, changes
-            changes.append(folder)
-        has_origin = self.origin is not None and files.exists(self.spark, self.origin)
-        return self.origin if has_origin else None, changes
-
-    def _versions(self) -> list[str]:
-        names = files.list_names(self.spark, self.path)
-        return [name for name in names if name.endswith((_WHOLE, _CHANGES))]
-
-    def _write(self, rows: DataFrame, kind: str, rows_per_file: int = 0) -> None:
-        number = 1 + max((int(name.split("-")[0]) for name in self._versions()), default=0)
-        (
-            rows.select(*self.schema.names, F.lit(number).cast("long").alias("_version"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .option("maxRecordsPerFile", rows_per_file)
-            .parquet(f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}-{kind}")
+        state, generation = self._state(), 0
+        state["number"] += 1
+        while rows is not None:
+            name, full = _folder_name(state["number"], "changes"), []
+            for part in self._write_changes(rows, name, state["number"]):
+                folders = state["changes"].setdefault(part, [])
+                folders.append([name, generation])
+                peers = [peer for peer, its_generation in folders if its_generation == generation]
+                if len(peers) >= max(2, self.max_changes):
+                    del folders[-len(peers) :]
+                    full += [(part, peer) for peer in peers]
+            rows, generation = self._latest(full) if full else None, generation + 1
+        self._publish(state)
+
+    def _write_changes(self, rows: DataFrame, name: str, number: int) -> list[str]:
+        """Write rows by part, and return the parts that they fell in."""
+        part = F.lit(0) if self.part is None else self.part
+        stamped = rows.select(
+            *self.schema.names, F.lit(number).cast("long").alias("_version"), part.alias("_part")
         )
+        if self.part is not None:
+            stamped = stamped.hint("rebalance", "_part")
+        stamped.write.partitionBy("_part").parquet(f"{self.path}/{name}")
+        written = files.list_names(self.spark, f"{self.path}/{name}")
+        return [entry.removeprefix("_part=") for entry in written if entry.startswith("_part=")]
+
+    def _latest(self, changes: list[tuple[str, str]]) -> DataFrame:
+        """Each key's newest row in the given parts of the given folders."""
+        folders = [f"{self.path}/{name}/_part={part}" for part, name in changes]
+        versioned = schemas.columns(self.schema, _version=schemas.BIGINT)
+        rows = self.spark.read.schema(versioned).parquet(*folders)
+        if len({part for part, _ in changes}) == len(changes):
+            return rows
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+
+    def _whole_folder(self, state: dict) -> str | None:
+        if state["whole"]:
+            return f"{self.path}/{state['whole']}"
+        return self.origin if self.origin and files.exists(self.spark, self.origin) else None
+
+    def _state(self) -> dict:
+        if number := files.last_number(self.spark, f"{self.path}/_notes"):
+            return json.loads(files.read_text(self.spark, f"{self.path}/_notes/{number}"))
+        return {"number": 0, "whole": None, "changes": {}}
+
+    def _publish(self, state: dict) -> None:
+        files.write_text(self.spark, f"{self.path}/_notes/{state['number']}", json.dumps(state))
+
+
+def _folder_name(number: int, kind: str) -> str:
+    return f"{number:010d}-{uuid.uuid4().hex[:8]}-{kind}"
