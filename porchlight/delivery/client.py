@@ -8,6 +8,8 @@ from typing import Any, Protocol
 class RecipientBatch(list):
     """The recipients of one batch, as dicts, with the batch's number as ``batch_no``.
 
+    ``called_at`` is the time of the current call on the sender's clock, in seconds since the epoch.
+
     A recipient has the six audience fields and an ``idempotency_key``. The key is the same
     whenever that renter is sent that campaign on that day, so a provider can drop repeats.
     """
@@ -15,6 +17,7 @@ class RecipientBatch(list):
     def __init__(self, batch_no: int, recipients: Iterable[dict[str, Any]]):
         super().__init__(recipients)
         self.batch_no = batch_no
+        self.called_at: float | None = None
 
 
 class Response(Protocol):

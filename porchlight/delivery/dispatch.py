@@ -1,5 +1,7 @@
 """The Spark job that deals batches out to sending tasks and gathers their outcomes."""
 
+import json
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain, groupby
 from operator import itemgetter
@@ -7,12 +9,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from porchlight.delivery.client import RecipientBatch
+from porchlight.delivery.journal import OUTCOMES, Journal
 from porchlight.delivery.worker import Assignment, TaskReport, Worker
 from porchlight.functions.responses import (
     CIRCUIT_OPEN,
@@ -69,24 +72,39 @@ def deliver_batches(
             return
         task = TaskContext.get().partitionId()
         worker = Worker(assignment, task)
-        for rows in batched(_attempts(worker, chain([first], chunks)), _ATTEMPTS_PER_CHUNK):
+        notes = assignment.journal.section(f"{OUTCOMES}/{task}")
+        for rows in batched(_attempts(worker, notes, chain([first], chunks)), _ATTEMPTS_PER_CHUNK):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        # A task that ended early must still take in the rest of its input.
+        deque(chunks, maxlen=0)
         on_done(task, worker.report())
 
-    return (
-        _deal(batches, assignment)
-        .mapInArrow(send, _ATTEMPTS)
-        .withColumn("reply", accepted_reply())
-        .withColumns(
-            {
-                "size": F.size("renter_ids"),
-                "outcome": F.when(F.col("calls") == 0, CIRCUIT_OPEN).otherwise(batch_outcome()),
-                "skipped": response_field(F.col("reply")),
-                "error_body": F.when(~is_accepted(), F.col("body")),
-                "started_at": F.timestamp_seconds("started"),
-                "finished_at": F.timestamp_seconds("finished"),
-            }
-        )
+    return _judged(_deal(batches, assignment).mapInArrow(send, _ATTEMPTS))
+
+
+def noted_outcomes(spark: SparkSession, journal_path: str) -> DataFrame:
+    """The outcomes in a journal, as :func:`deliver_batches` would have given them."""
+    # Notes give days by their number since the epoch.
+    noted = StructType([field for field in _ATTEMPTS if field.name != "run_dates"])
+    attempts = (
+        spark.read.schema(noted.add("run_dates", ArrayType(INT)))
+        .options(recursiveFileLookup=True, mode="DROPMALFORMED")
+        .json(f"{journal_path}/{OUTCOMES}")
+    )
+    days = F.transform("run_dates", lambda day: F.date_from_unix_date(day))
+    return _judged(attempts.withColumn("run_dates", days))
+
+
+def _judged(attempts: DataFrame) -> DataFrame:
+    return attempts.withColumn("reply", accepted_reply()).withColumns(
+        {
+            "size": F.size("renter_ids"),
+            "outcome": F.when(F.col("calls") == 0, CIRCUIT_OPEN).otherwise(batch_outcome()),
+            "skipped": response_field(F.col("reply")),
+            "error_body": F.when(~is_accepted(), F.col("body")),
+            "started_at": F.timestamp_seconds("started"),
+            "finished_at": F.timestamp_seconds("finished"),
+        }
     )
 
 
@@ -101,25 +119,41 @@ def _deal(batches: Batches, assignment: Assignment) -> DataFrame:
         lane = F.call_function("div", F.col("batch_no"), F.lit(lane_length)) + series
     else:
         lane = F.pmod(F.col("batch_no") + series, F.lit(tasks))
+    rows = batches.rows.withColumns({"lane": lane, "series": series})
+    task = F.pmod("lane", F.lit(tasks)).cast("int")
+    if assignment.resume_at is not None:
+        places = F.from_json(F.lit(json.dumps(assignment.resume_at)), "map<string, array<long>>")
+        rows = rows.where(F.array("lane", "series", "batch_no") >= places[task.cast("string")])
     return (
-        batches.rows.withColumns({"lane": lane, "series": series})
-        .repartitionById(tasks, F.pmod("lane", F.lit(tasks)).cast("int"))
+        rows.repartitionById(tasks, task)
         .sortWithinPartitions("lane", "series", "row_no")
         .withColumn("idempotency_key", idempotency_key(assignment.campaign_id))
         .select("lane", "series", "batch_no", day.alias("day"), *_RECORD)
     )
 
 
-def _attempts(worker: Worker, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-    """Gather dealt rows into their batches, and give an ``_ATTEMPTS`` row for each one handled."""
-    rows = chain.from_iterable(map(_dealt_rows, chunks))
-    for (lane, _, batch_no), members in groupby(rows, itemgetter(0)):
-        _, days, records = zip(*members, strict=True)
-        ids = [record["renter_id"] for record in records]
-        attempt = worker.handle(lane, RecipientBatch(batch_no, records))
-        if attempt:
-            batch = {"lane": lane, "batch_no": batch_no, "renter_ids": ids, "run_dates": days}
-            yield batch | vars(attempt)
+def _attempts(
+    worker: Worker, notes: Journal, chunks: Iterable[pa.RecordBatch]
+) -> Iterator[dict[str, Any]]:
+    """Gather dealt rows into their batches, and give an ``_ATTEMPTS`` row for each one handled.
+
+    A batch that an earlier try of this task has noted is not sent again.
+    """
+    rows, noted = chain.from_iterable(map(_dealt_rows, chunks)), notes.names()
+    for place, members in groupby(rows, itemgetter(0)):
+        lane, series, batch_no = place
+        name = f"batch-{series}-{batch_no}"
+        outcome = notes.read(name) if name in noted else None
+        if outcome is None:
+            _, days, records = zip(*members, strict=True)
+            ids = [record["renter_id"] for record in records]
+            attempt = worker.handle(place, RecipientBatch(batch_no, records))
+            if attempt is None:
+                return
+            outcome = {"lane": lane, "batch_no": batch_no, "renter_ids": ids, "run_dates": days}
+            outcome |= vars(attempt)
+            notes.write(name, outcome)
+        yield outcome
 
 
 def _dealt_rows(chunk: pa.RecordBatch) -> Iterator[tuple[tuple, int, dict[str, Any]]]:

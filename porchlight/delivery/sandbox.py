@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from porchlight.delivery.client import Client, RecipientBatch
 from porchlight.delivery.clocks import VirtualClock
 from porchlight.delivery.settings import RetryPolicy, Sender
-from porchlight.functions.responses import ACCEPTED
+from porchlight.functions.responses import ACCEPTED, FIRST_SERVER_ERROR
 
 SANDBOX_SLOTS = 200
 
@@ -38,6 +38,19 @@ class AcceptingClient:
         return Reply(ACCEPTED)
 
 
+@dataclass(frozen=True)
+class OutageClient:
+    """Accepts every batch, except between two moments on the sender's clock."""
+
+    down_from: datetime
+    down_until: datetime
+
+    def send_batch(self, campaign_id: str, recipients: RecipientBatch) -> Reply:
+        """Answer with a server error during the outage, and with success otherwise."""
+        is_down = self.down_from.timestamp() <= recipients.called_at < self.down_until.timestamp()
+        return Reply(FIRST_SERVER_ERROR if is_down else ACCEPTED)
+
+
 class SandboxClient:
     """Answers from the provider's table of sandbox replies, by slot and call number."""
 

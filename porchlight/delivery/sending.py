@@ -1,26 +1,38 @@
-"""Sending each recipient its message once, with the ledger as the only memory.
+"""Sending each recipient its message once, with the ledger as the memory.
 
-A task that dies after a call and before its wave is committed makes that call again. So the
-provider sees a message at least once, and a repeat always carries the same idempotency key.
+Outcomes reach the ledger through a journal that is written after every batch. Only a task that dies
+between a call and its note makes that one call again. So the provider sees a message at least once,
+and a repeat always carries the same idempotency key.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import date
 
+from pyspark import AccumulatorParam
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from porchlight.delivery.dispatch import deliver_batches, noted_outcomes
+from porchlight.delivery.journal import OUTCOMES, Journal
 from porchlight.delivery.settings import Sender
 from porchlight.delivery.waves import send_in_waves
-from porchlight.frames import empty_table
+from porchlight.delivery.worker import Assignment, TaskReport
+from porchlight.frames import distinct_days, empty_table
 from porchlight.functions.aggregates import total
 from porchlight.functions.responses import CIRCUIT_OPEN, SENT
 from porchlight.operators.batch_log import delivery_totals, elapsed_seconds
 from porchlight.operators.batching import RECIPIENT, Batches, assign_batches, exclude_already_sent
+from porchlight.sources import files
 from porchlight.sources.campaign import Campaign
-from porchlight.sources.ledger import LEDGER, append_delivery_ledger, ledger_batches
+from porchlight.sources.ledger import LEDGER, append_delivery_ledger, ledger_batches, ledger_rows
+from porchlight.sources.tables import append_to, dated_writer
+
+_LABELS = "labels"
+_RECOVERED = "recovered"
 
 
 @dataclass(frozen=True)
@@ -82,6 +94,7 @@ def send_once(
         per_day: Whether each day gets batches of its own, numbered from 0.
         sent_elsewhere: ``run_date`` and ``renter_id`` of messages that the ledger lacks.
     """
+    recover_ledger(campaign)
     reached = campaign.read_ledger(days).where(F.col("outcome") == SENT).select(*RECIPIENT)
     if sent_elsewhere is not None:
         reached = reached.union(sent_elsewhere.select(*RECIPIENT))
@@ -98,10 +111,52 @@ def send_and_record(batches: Batches, campaign: Campaign, sender: Sender, run_id
     """Send all ``batches``, whatever the ledger says. Returns the ``send_id`` of the new rows."""
     send_id = uuid.uuid4().hex
     labels = {"campaign_id": campaign.campaign_id, "run_id": run_id, "send_id": send_id}
-    send_in_waves(
-        batches,
-        campaign.campaign_id,
-        sender,
-        record=lambda outcomes: append_delivery_ledger(outcomes, campaign.ledger_path, **labels),
-    )
+
+    def send_job(due: Batches, assignment: Assignment) -> dict[int, TaskReport]:
+        reports = campaign.spark.sparkContext.accumulator({}, _ByTask())
+        with files.working_folder(campaign.spark, campaign.journal_path) as folder:
+            noting = replace(assignment, journal=Journal.at(folder))
+            noting.journal.write(_LABELS, labels)
+            outcomes = deliver_batches(due, noting, lambda task, one: reports.add({task: one}))
+            append_delivery_ledger(outcomes, campaign.ledger_path, **labels)
+        return reports.value
+
+    try:
+        send_in_waves(batches, campaign.campaign_id, sender, send_job)
+    except Exception:
+        # If this fails too, the next start does it; the first error is the one to report.
+        with suppress(Exception):
+            recover_ledger(campaign, for_good=False)
+        raise
     return send_id
+
+
+def recover_ledger(campaign: Campaign, *, for_good: bool = True) -> None:
+    """Add to the ledger what sends that broke off had only noted in their journals.
+
+    Unless ``for_good``, the journals are read again next time, as dying tasks may yet add to them.
+    """
+    spark = campaign.spark
+    for name in files.list_names(spark, campaign.journal_path):
+        folder = f"{campaign.journal_path}/{name}"
+        held = files.list_names(spark, folder)
+        if _RECOVERED in held or OUTCOMES not in held:
+            continue
+        labels = json.loads(files.read_text(spark, f"{folder}/{_LABELS}"))
+        noted = ledger_rows(noted_outcomes(spark, folder), **labels)
+        stored = campaign.read_ledger(distinct_days(noted))
+        missing = noted.join(stored, ["send_id", *RECIPIENT], "left_anti").select(*LEDGER.names)
+        append_to(dated_writer(missing, "run_date"), campaign.ledger_path)
+        if for_good:
+            files.touch(spark, f"{folder}/{_RECOVERED}")
+
+
+class _ByTask(AccumulatorParam):
+    """Gathers one value per task, so that a task which is run again does not count twice."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, gathered: dict, more: dict) -> dict:
+        gathered.update(more)
+        return gathered

@@ -1,6 +1,5 @@
 """How to send: retries, circuit breaker, concurrency and rate limit."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -8,8 +7,6 @@ from porchlight.delivery.client import Client
 from porchlight.delivery.clocks import Clock
 from porchlight.operators.batching import BATCH_SIZE
 
-_LONGEST_WAVE = 50_000
-
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -31,9 +28,9 @@ class BreakerPolicy:
     A lane then fails its batches unsent, and tries one once over ``recovery_seconds`` have
     passed since the last failure.
 
-    With ``shared``, the results of all lanes also feed one common breaker after every wave.
-    While that is open, the whole send waits and probes with a single batch; after
-    ``max_probes`` failed probes it stops, to be started again later.
+    With ``shared``, all lanes count their failures together and no batch is failed unsent. Once
+    the breaker opens, every lane pauses before its next batch, and the send waits and probes with
+    a single one. After ``max_probes`` failed probes it stops, to be started again later.
     """
 
     threshold: int = 5
@@ -56,8 +53,8 @@ class Sender:
         calls_per_second: A limit on the calls of all tasks together, retries included.
         lane_length: Makes each run of this many consecutive batches a lane, sent in order with
             its own breaker. By default there is one lane per task, and batches are dealt in turn.
-        wave_size: Batches per wave. Outcomes are committed wave by wave, so this bounds what a
-            crash can cause to be handed over again. See :attr:`batches_per_wave` for the default.
+        wave_size: Adds the outcomes to the ledger after every so many batches, so that a long
+            send shows its progress. By default they are added at the end. It changes no outcome.
         should_stop: Asked before each batch, with its number and the number of batches. A yes
             stops the lane; the send records what was done and raises ``SendStopped``.
         allow_speculation: Send even though Spark may run a task twice at once. Only safe with a
@@ -86,16 +83,3 @@ class Sender:
     def shares_breaker(self) -> bool:
         """Tell whether all lanes feed one breaker."""
         return self.breaker is not None and self.breaker.shared
-
-    @property
-    def batches_per_wave(self) -> int:
-        """The ``wave_size``, by default 50,000.
-
-        Under a rate limit and a shared breaker it is at most a minute's calls, so that is how soon
-        all lanes learn of an outage.
-        """
-        if self.wave_size:
-            return self.wave_size
-        if self.shares_breaker and self.calls_per_second:
-            return min(math.ceil(60 * self.calls_per_second), _LONGEST_WAVE)
-        return _LONGEST_WAVE

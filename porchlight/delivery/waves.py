@@ -1,22 +1,22 @@
-"""Sending in waves, each committed to the ledger before the next begins.
+"""Sending in waves, each added to the ledger before the next begins.
 
-All that passes from one wave to the next is one small report per task.
+A wave ends early when the shared breaker opens. All that passes from one Spark job to the next is
+one small report per task, which says where that task has to go on.
 """
 
 import copy
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark import AccumulatorParam
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.delivery.breaker import Breaker
-from porchlight.delivery.dispatch import deliver_batches
 from porchlight.delivery.settings import BreakerPolicy, Sender
 from porchlight.delivery.worker import Assignment, TaskReport
 from porchlight.operators.batching import Batches
-from porchlight.scratch import stage
+
+# Sends batches with one Spark job, stores the outcomes, and returns each task's report by number.
+SendJob = Callable[[Batches, Assignment], dict[int, TaskReport]]
 
 
 class SendStopped(RuntimeError):
@@ -31,14 +31,14 @@ class SharedBreaker(Breaker):
         self._probes = 0
 
     def absorb(self, reports: Sequence[TaskReport]) -> None:
-        """Take in the results of a wave."""
+        """Take in the results of a job."""
         failures = sorted(moment for report in reports for moment in report["failures"])
         healthy = {report["last_healthy"] for report in reports} - {None}
         if healthy:
             self._probes = 0
             self.failures.clear()
             recovered = max(healthy)
-            failures = [moment for moment in failures if moment > recovered]
+            failures = [moment for moment in failures if moment >= recovered]
         self.failures.extend(failures)
 
     def next_probe(self) -> float:
@@ -49,21 +49,8 @@ class SharedBreaker(Breaker):
         return self.open_until
 
 
-class _ByTask(AccumulatorParam):
-    """Gathers one value per task, so that a task which is run again does not count twice."""
-
-    def zero(self, value: dict) -> dict:
-        return {}
-
-    def addInPlace(self, gathered: dict, more: dict) -> dict:
-        gathered.update(more)
-        return gathered
-
-
-def send_in_waves(
-    batches: Batches, campaign_id: str, sender: Sender, record: Callable[[DataFrame], None]
-) -> None:
-    """Send all batches. ``record`` must store the outcomes of a wave with exactly one action."""
+def send_in_waves(batches: Batches, campaign_id: str, sender: Sender, send_job: SendJob) -> None:
+    """Send all batches, waiting out the outages that open a shared breaker."""
     context = batches.rows.sparkSession.sparkContext
     speculates = context.getConf().get("spark.speculation", "false").lower() == "true"
     if speculates and not sender.allow_speculation:
@@ -71,36 +58,26 @@ def send_in_waves(
     clock = copy.copy(sender.clock)
     tasks = sender.concurrency or context.defaultParallelism
     assignment = Assignment(campaign_id, replace(sender, clock=clock), tasks, batches.count)
-    shared = SharedBreaker(sender.breaker) if sender.shares_breaker else None
-    size, batch_no = sender.batches_per_wave, F.col("batch_no")
-    rows = batches.rows.withColumn("wave", F.call_function("div", batch_no, F.lit(size)))
-    if batches.count > size:
-        rows = stage(rows, "wave")
-
-    first = 0
-    while first < batches.count:
-        wave = first // size
-        last = min((wave + 1) * size, batches.count) - 1
-        if shared and shared.is_open:
-            clock.sleep_until(shared.next_probe())
-            last = first
-            # The probe answers for all lanes, so its own lane's breaker must not hold it back.
-            assignment = replace(assignment, lane_failures={})
-        due = rows.where((F.col("wave") == wave) & batch_no.between(first, last))
-        reports = _send_wave(replace(batches, rows=due), assignment, record)
-        if any(report["stopped"] for report in reports):
-            raise SendStopped(f"The send was told to stop within batches {first} to {last}.")
-        clock.sleep_until(max(report["ended"] for report in reports))
-        lanes = {report["lane"]: report["lane_failures"] for report in reports}
-        assignment = replace(assignment, lane_failures={**assignment.lane_failures, **lanes})
-        if shared:
-            shared.absorb(reports)
-        first = last + 1
-
-
-def _send_wave(
-    wave: Batches, assignment: Assignment, record: Callable[[DataFrame], None]
-) -> list[TaskReport]:
-    reports = wave.rows.sparkSession.sparkContext.accumulator({}, _ByTask())
-    record(deliver_batches(wave, assignment, lambda task, report: reports.add({task: report})))
-    return list(reports.value.values())
+    shared = SharedBreaker(sender.breaker or BreakerPolicy())
+    size = sender.wave_size or max(batches.count, 1)
+
+    for first in range(0, batches.count, size):
+        in_wave = F.col("batch_no").between(first, first + size - 1)
+        wave, pending = replace(batches, rows=batches.rows.where(in_wave)), None
+        while pending != {}:
+            part = replace(assignment, resume_at=pending, shared_failures=list(shared.failures))
+            # A wave that begins under an open breaker sends nothing, and so finds out what is due.
+            if shared.is_open and pending:
+                clock.sleep_until(shared.next_probe())
+                prober = min(pending, key=lambda task: pending[task][-1])
+                part = replace(part, resume_at={prober: pending[prober]}, is_probe=True)
+            reports = send_job(wave, part)
+            if any(report["stopped"] for report in reports.values()):
+                raise SendStopped("The send was told to stop.")
+            clock.sleep_until(max(report["ended"] for report in reports.values()))
+            lanes = {report["lane"]: report["lane_failures"] for report in reports.values()}
+            assignment = replace(assignment, lane_failures={**assignment.lane_failures, **lanes})
+            if sender.shares_breaker:
+                shared.absorb(list(reports.values()))
+            places = (pending or {}) | {task: one["paused_at"] for task, one in reports.items()}
+            pending = {task: place for task, place in places.items() if place}

@@ -2,25 +2,39 @@
 
 import math
 import random
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import TypedDict
 
 from porchlight.delivery.breaker import Breaker
 from porchlight.delivery.client import RecipientBatch, body_text
+from porchlight.delivery.journal import Journal
 from porchlight.delivery.settings import BreakerPolicy, Sender
 from porchlight.functions.responses import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
 
+# A batch's lane, series and number. Each task works through its batches in this order.
+Place = tuple[int, int, int]
+
 
 @dataclass(frozen=True)
 class Assignment:
-    """What all tasks of a wave are told. ``lane_failures`` is where the last wave left off."""
+    """What all tasks of a job are told.
+
+    Attributes:
+        lane_failures, shared_failures: The breakers' failures in a row, as the last job left them.
+        resume_at: If given, only these tasks work, each from its place on.
+        is_probe: Whether to send just one batch, although the shared breaker is open.
+    """
 
     campaign_id: str
     sender: Sender
     tasks: int
     batch_count: int
     lane_failures: Mapping[int, list[float]] = field(default_factory=dict)
+    shared_failures: Sequence[float] = ()
+    resume_at: Mapping[int, Place] | None = None
+    is_probe: bool = False
+    journal: Journal = field(default_factory=Journal)
 
 
 @dataclass
@@ -43,7 +57,8 @@ class TaskReport(TypedDict):
 
     ended: float
     stopped: bool
-    lane: int
+    paused_at: Place | None
+    lane: int | None
     lane_failures: list[float]
     last_healthy: float | None
     failures: list[float]
@@ -58,16 +73,19 @@ class Worker:
         self._clock = self._sender.clock
         self._client = self._sender.client_factory()
         self._policy = self._sender.breaker or BreakerPolicy()
-        self._stopped = False
+        self._stopped, self._paused_at = False, None
         self._lane, self._lane_breaker = None, Breaker(self._policy)
         self._last_healthy, self._all_lanes = None, Breaker(self._policy)
 
-    def handle(self, lane: int, recipients: RecipientBatch) -> Attempt | None:
-        """Send one batch unless its lane's breaker is open. Gives None once the send is stopped."""
+    def handle(self, place: Place, recipients: RecipientBatch) -> Attempt | None:
+        """Send one batch unless its lane's breaker is open. Gives None if the task is to end."""
+        lane, _, batch_no = place
         should_stop = self._sender.should_stop
-        if should_stop and not self._stopped:
-            self._stopped = bool(should_stop(recipients.batch_no, self._assignment.batch_count))
-        if self._stopped:
+        if should_stop and should_stop(batch_no, self._assignment.batch_count):
+            self._stopped = True
+            return None
+        if self._sender.shares_breaker and self._must_pause():
+            self._paused_at = place
             return None
         if lane != self._lane:
             earlier = self._assignment.lane_failures.get(lane, ())
@@ -76,17 +94,19 @@ class Worker:
         self._clock.begin_batch(recipients.batch_no)
         now = self._clock.now()
         attempt = Attempt(started=now, finished=now)
-        if not (self._sender.breaker and self._lane_breaker.blocks(now)):
+        has_own_breaker = self._sender.breaker and not self._sender.shares_breaker
+        if not (has_own_breaker and self._lane_breaker.blocks(now)):
             self._call_until_final(recipients, attempt)
             attempt.finished = self._clock.now()
             self._note_health(attempt)
         return attempt
 
     def report(self) -> TaskReport:
-        """Return what the next wave needs to know of this task."""
+        """Return what the next job needs to know of this task."""
         return TaskReport(
             ended=self._clock.now(),
             stopped=self._stopped,
+            paused_at=self._paused_at,
             lane=self._lane,
             lane_failures=list(self._lane_breaker.failures),
             last_healthy=self._last_healthy,
@@ -99,6 +119,24 @@ class Worker:
         self._all_lanes.record(is_down, attempt.finished)
         if not is_down:
             self._last_healthy = attempt.finished
+        if self._sender.shares_breaker:
+            self._tell_other_lanes(is_down, attempt.finished)
+
+    def _tell_other_lanes(self, is_down: bool, at: float) -> None:
+        """Update the common count. There is no lock: a lost update only costs another call."""
+        journal = self._assignment.journal
+        common = Breaker(self._policy, journal.read("failures", self._assignment.shared_failures))
+        if is_down or common.failures:
+            common.record(is_down, at)
+            journal.write("failures", list(common.failures))
+        if common.is_open or self._all_lanes.is_open:
+            journal.write("open", True)
+
+    def _must_pause(self) -> bool:
+        if self._assignment.is_probe:
+            return self._lane is not None
+        was_open = Breaker(self._policy, self._assignment.shared_failures).is_open
+        return was_open or self._all_lanes.is_open or self._assignment.journal.read("open", False)
 
     def _call_until_final(self, recipients: RecipientBatch, attempt: Attempt) -> None:
         retry = self._sender.retry
@@ -117,12 +155,16 @@ class Worker:
         """Make one call, note its result in ``attempt`` and tell whether an answer came."""
         self._wait_for_turn()
         attempt.calls += 1
+        recipients.called_at = self._clock.now()
         try:
             response = self._client.send_batch(self._assignment.campaign_id, recipients)
+            status_code = int(response.status_code)
+            if status_code not in range(1000):
+                raise ValueError(f"{status_code} is no status code")
         except Exception as error:
             attempt.error = repr(error)
             return False
-        attempt.status_code, attempt.body = int(response.status_code), body_text(response)
+        attempt.status_code, attempt.body = status_code, body_text(response)
         attempt.rate_limit_hits += attempt.status_code == TOO_MANY_REQUESTS
         return True
 

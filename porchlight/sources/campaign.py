@@ -42,6 +42,11 @@ class Campaign:
         """The outcome of every hand-over."""
         return f"{self.root}/ledger"
 
+    @property
+    def journal_path(self) -> str:
+        """The notes of the send that is under way, and of those that broke off."""
+        return f"{self.root}/journal"
+
     @property
     def run_log_path(self) -> str:
         """The summaries of finished runs."""
@@ -59,7 +64,7 @@ class Campaign:
 
     @property
     def retry_queue(self) -> VersionedTable:
-        """The renters whose last delivery failed. The daily run sends to them first."""
+        """The renters whose last delivery failed. Each run serves them first, and updates it."""
         return VersionedTable(self.spark, f"{self.root}/retry_queue", RETRY_QUEUE)
 
     @property

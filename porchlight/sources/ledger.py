@@ -1,6 +1,6 @@
 """The delivery ledger: one row per recipient and hand-over, appended in a folder per day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.frames import conform
@@ -36,11 +36,15 @@ LEDGER = columns(
 
 
 def append_delivery_ledger(outcomes: DataFrame, path: str, **labels: str) -> None:
-    """Append batch outcomes, one row per recipient, with ``labels`` as constant columns.
+    """Append the :func:`ledger_rows` of batch outcomes. They appear when the whole job is done.
 
-    There is no shuffle on the way, so a task's rows are safe from the moment it ends: losing
-    its executor afterwards cannot make Spark run it, and so send, again.
+    There is no shuffle on the way, so losing an executor cannot make a finished task run again.
     """
+    append_to(ledger_rows(outcomes, **labels).write.partitionBy("run_date"), path)
+
+
+def ledger_rows(outcomes: DataFrame, **labels: str) -> DataFrame:
+    """Batch outcomes as one row per recipient, with ``labels`` as constant columns."""
     members = F.posexplode(F.arrays_zip("renter_ids", "run_dates")).alias("index", "member")
     rows = outcomes.select("*", members).withColumns(
         {
@@ -49,7 +53,7 @@ def append_delivery_ledger(outcomes: DataFrame, path: str, **labels: str) -> Non
             "position": F.col("index") + 1,
         }
     )
-    append_to(conform(rows, LEDGER, **labels).write.partitionBy("run_date"), path)
+    return conform(rows, LEDGER, **labels)
 
 
 def ledger_batches(ledger: DataFrame) -> DataFrame:
@@ -57,6 +61,11 @@ def ledger_batches(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("position") == 1)
 
 
+def ledger_batch_id() -> Column:
+    """An id for the batch of a ledger row, which no other send shares."""
+    return F.xxhash64("send_id", "run_date", "batch_no")
+
+
 def as_batch_log(ledger: DataFrame) -> DataFrame:
     """The ledger in the form of ``send_batches``, so that every report and audit runs on it.
 
@@ -66,10 +75,9 @@ def as_batch_log(ledger: DataFrame) -> DataFrame:
     skipped = total("skipped", F.col("position") == 1).alias("total_skipped")
     body = F.when(is_accepted(), F.to_json(F.struct(skipped))).otherwise(F.first("error_body"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "renter_id")))
-    batch_id = F.xxhash64("send_id", "run_date", "batch_no").alias("batch_id")
     facts = ["campaign_id", "run_id", "run_date", "started_at", "finished_at", "status_code"]
     return (
         ledger.where(F.isnotnull("batch_no"))
-        .groupBy(batch_id, *facts)
+        .groupBy(ledger_batch_id().alias("batch_id"), *facts)
         .agg(body.alias("body"), in_order["renter_id"].alias("recipients"))
     )

@@ -54,6 +54,8 @@ class Provider:
         answers = self.script.get(recipients.batch_no, [self.default])
         answer = answers[min(self.seen[recipients.batch_no], len(answers) - 1)]
         self.seen[recipients.batch_no] += 1
+        if answer is None:
+            return None
         if answer == RAISE:
             raise TimeoutError("no answer")
         if answer == DIE or (answer == DIE_ONCE and TaskContext.get().attemptNumber() == 0):
