@@ -1,9 +1,12 @@
-"""The snapshot table: one stored audience per day, in folders named ``run_date=YYYY-MM-DD``.
+"""The snapshot table: one stored audience per day, in folders ``_rows/run_date=YYYY-MM-DD``.
 
 Replacing days deletes nothing. Their new rows go to ``version=`` folders of their own, and only
 then does a marker in ``_versions`` put these in force, for all of the days at once. So a stop
 leaves the old days whole, and a send that is reading one is not disturbed. Superseded folders
 are no longer read and can be expired. There must be one writer at a time.
+
+A reader that ignored the markers would see renters who have opted out since. So the rows are hidden
+from Spark's file discovery, and a plain read of the table fails on a notice that says what to do.
 """
 
 import uuid
@@ -18,6 +21,12 @@ from porchlight.schemas import AUDIENCE, DATE, STRING, columns
 from porchlight.sources import files
 from porchlight.sources.tables import append_to, day_folder, scan_partitions
 
+_NOTICE_NAME = "READ_WITH_PORCHLIGHT.txt"
+_NOTICE = (
+    "This table keeps superseded versions. Read it with porchlight.sources.snapshots, whose\n"
+    "folders_in_force names the plain Parquet folders that other tools should read.\n"
+)
+
 
 def replace_days(rows: DataFrame, path: str, first: date, last: date) -> None:
     """Make ``rows`` the content of the days from ``first`` to ``last``, and touch no other day.
@@ -28,7 +37,10 @@ def replace_days(rows: DataFrame, path: str, first: date, last: date) -> None:
     numbers = (int(name.split("-")[0]) for name in files.list_names(spark, markers))
     version = f"{1 + max(numbers, default=0):010d}-{uuid.uuid4().hex[:8]}"
     new = rows.where(F.col("run_date").between(first, last)).withColumn("version", F.lit(version))
-    append_to(new.hint("rebalance", "run_date").write.partitionBy("run_date", "version"), path)
+    if not files.exists(spark, f"{path}/{_NOTICE_NAME}"):
+        files.write_text(spark, f"{path}/{_NOTICE_NAME}", _NOTICE)
+    writer = new.hint("rebalance", "run_date").write.partitionBy("run_date", "version")
+    append_to(writer, _rows_folder(path))
     files.touch(spark, f"{markers}/{version}_{first}_{last}")
 
 
@@ -53,13 +65,18 @@ def folders_in_force(
         version, *span = marker.split("_")
         start, end = map(date.fromisoformat, span)
         newest |= dict.fromkeys(calendar_days(max(first, start), min(last, end)), version)
-    folders = (f"{day_folder(path, day)}/version={version}" for day, version in newest.items())
+    rows = _rows_folder(path)
+    folders = (f"{day_folder(rows, day)}/version={version}" for day, version in newest.items())
     return [folder for folder in folders if files.exists(spark, folder)]
 
 
+def _rows_folder(path: str) -> str:
+    return f"{path}/_rows"
+
+
 def _scan(spark: SparkSession, path: str, schema: StructType, folders: list[str]) -> DataFrame:
     laid_out = columns(schema, run_date=DATE, version=STRING)
-    return scan_partitions(spark, path, laid_out, folders).drop("version")
+    return scan_partitions(spark, _rows_folder(path), laid_out, folders).drop("version")
 
 
 def read_snapshots(spark: SparkSession, path: str, schema: StructType = AUDIENCE) -> DataFrame:

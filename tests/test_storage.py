@@ -2,6 +2,7 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def failing(rows):
 def test_rewriting_a_day_leaves_the_files_of_other_days(spark, tmp_path):
     audience, path = frame(spark, schemas.AUDIENCE, listings(3)), str(tmp_path)
     write_snapshot(audience, path, ago(1).date())
-    untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/*/*")}
+    untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("_rows/*/*/*")}
     write_snapshot(audience, path, TODAY)
 
     purge_suppressed(path, TODAY, frame(spark, schemas.SUPPRESSIONS, [{"renter_id": "r00001"}]))
@@ -63,6 +64,15 @@ def test_a_replacement_counts_only_once_it_is_marked(spark, tmp_path, monkeypatc
     assert first.count() == 3, "a reader of the old version must be able to finish"
 
 
+def test_a_plain_read_fails_instead_of_returning_superseded_rows(spark, tmp_path):
+    for size in (3, 0):
+        write_snapshot(frame(spark, schemas.AUDIENCE, listings(size)), str(tmp_path), TODAY)
+    declared = spark.read.schema(schemas.AUDIENCE).option("recursiveFileLookup", True)
+    for reader in (spark.read, declared):
+        with pytest.raises((Py4JJavaError, PySparkException), match="READ_WITH_PORCHLIGHT"):
+            reader.parquet(str(tmp_path)).collect()
+
+
 def test_a_purge_keeps_the_scores_of_a_scored_day(spark, tmp_path):
     scored = frame(spark, schemas.SCORED_AUDIENCE, [{"renter_id": "a", "score_bucket": "HIGH"}])
     write_snapshot(scored, str(tmp_path), TODAY)
@@ -87,11 +97,35 @@ def test_upserts_and_replacements_across_compaction(spark, tmp_path):
         table.upsert(pairs(spark, changes))
         expected |= changes
         assert values(table.read(), "key", "value") == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-whole"))) == 1
+    assert len({name.split("/")[-3] for name in table.read().inputFiles()}) == 2
     table.replace(pairs(spark, {9: "z"}))
     assert values(table.read(), "key", "value") == [(9, "z")]
 
 
+def test_upserts_cost_what_changed(spark, tmp_path, monkeypatch):
+    part = F.floor(F.col("key") / 1000)
+    table = VersionedTable(spark, str(tmp_path), PAIRS, ("key",), max_changes=4, part=part)
+    table.upsert(pairs(spark, dict.fromkeys(range(500), "cold")))
+    list_names, listed = files.list_names, []
+
+    def watched(*where):
+        listed.append(list_names(*where))
+        return listed[-1]
+
+    monkeypatch.setattr(files, "list_names", watched)
+    for step in range(50):
+        table.upsert(pairs(spark, {1000: str(step), 1001 + step: "new"}).coalesce(1))
+
+    assert set(map(tuple, listed)) == {("_SUCCESS", "_part=1")}, "only the new folder is listed"
+    assert len(list(tmp_path.glob("*/_part=0"))) == 1, "the cold part is never written again"
+    written = spark.read.parquet(*map(str, tmp_path.glob("*/_part=1")))
+    assert written.count() < 3 * 100, "once as a change, and once in each of two merges"
+    warm = table.read(parts_of=pairs(spark, {1000: None}))
+    assert len(warm.inputFiles()) == 3 + 0 + 2, "the digits of 50 in base 4"
+    assert values(warm, "key", "value") == [(1000, "49"), *((1001 + n, "new") for n in range(50))]
+    assert table.read().count() == 551
+
+
 def test_unfinished_versions_are_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, ("key",))
     table.replace(pairs(spark, {1: "old"}))
