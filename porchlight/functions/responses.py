@@ -1,5 +1,7 @@
 """Reading the message provider's answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ FAILED = "FAILED"
 CIRCUIT_OPEN = "CIRCUIT_OPEN"
 SUPPRESSED = "SUPPRESSED"
 
-_END_MARKER = "end of body"
+# The provider's own counts in the body of an answer.
+FIGURES = ("total_sent", "total_failed", "total_skipped")
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_accepted(status_code: str = "status_code") -> Column:
@@ -42,25 +47,32 @@ def batch_outcome(status_code: str = "status_code") -> Column:
     )
 
 
-def parse_body(body: Column) -> Column:
-    """A response body in the form that :func:`response_field` reads.
+def parse_body(body: Column, names: Sequence[str] = FIGURES) -> Column:
+    """The named fields of a body that is one valid JSON object, for :func:`response_field`.
 
     Give the result a column of its own, so that the body is parsed once for all its fields.
     """
-    # Spark's JSON readers stop after the first value. With a marker behind it in an array, a
-    # body that has trailing text no longer parses.
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARKER}"]')))
+    # Spark's JSON readers stop after the first value, so the body goes into an array before a seal.
+    # The seal is the body's own hash, which no text that trails the object can imitate.
+    seal = F.xxhash64(body)
+    sealed = F.concat(F.lit("["), body, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    fields = ", ".join(f"`{name}`: variant" for name in (*names, "_seal"))
+
+    def unseal(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & (F.get(values, 1)["_seal"].try_cast("long") == seal)
+        return F.when(is_whole, F.get(values, 0))
+
+    parsed = F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON)
+    return F.transform(F.array(parsed), unseal)[0]
 
 
 def response_field(reply: Column, name: str = "total_skipped", default: int | None = 0) -> Column:
     """The top-level integer ``name`` of a parsed body, else ``default``.
 
-    The whole body must be valid JSON, and ``"3"`` and ``3.5`` are not integers.
+    ``"3"`` and ``3.5`` are not integers. Of a key that is given twice, the last value counts.
     """
-    is_whole = F.try_variant_get(reply, "$[1]", "string") == _END_MARKER
-    value = F.try_variant_get(reply, f"$[0].{name}", "variant")
-    is_integer = F.schema_of_variant(value) == "BIGINT"
-    return F.when(is_whole & is_integer, value.try_cast("long")).otherwise(default)
+    is_integer = F.schema_of_variant(reply[name]) == "BIGINT"
+    return F.when(is_integer, reply[name].try_cast("long")).otherwise(default)
 
 
 def accepted_reply() -> Column:
