@@ -11,7 +11,9 @@ from porchlight.functions.times import calendar_days, day_of
 from porchlight.operators.audience import (
     DEFAULT_RULES,
     AudienceRules,
+    audience_of,
     exclude_suppressed,
+    qualified_renters,
     select_audience,
     select_past_audiences,
 )
@@ -39,8 +41,10 @@ def snapshot_scored_audience(
     tables: Tables, path: str, run_ts: datetime, rules: AudienceRules = DEFAULT_RULES
 ) -> DataFrame:
     """Like :func:`snapshot_audience`, with each renter's newest score and its bucket."""
-    audience = select_audience(*tables.audience_inputs(), run_ts, rules)
-    scored = attach_scores(audience, latest_scores(tables["renter_send_scores"], run_ts))
+    profiles, activity, suppressions = tables.audience_inputs()
+    renters = qualified_renters(activity, suppressions, run_ts, rules)
+    latest = latest_scores(tables["renter_send_scores"], run_ts)
+    scored = audience_of(profiles, attach_scores(renters, latest, distinct=True), run_ts, rules)
     write_snapshot(scored, path, day_of(run_ts))
     return read_snapshot(tables.spark, path, day_of(run_ts), schemas.SCORED_AUDIENCE)
 

@@ -24,6 +24,7 @@ from porchlight.functions.eligibility import (
 from porchlight.functions.times import day_of, days_before, days_since, instant, utc_date
 from porchlight.operators.activity import SEARCH, count_events, select_events
 from porchlight.operators.joins import join_lookup
+from porchlight.schemas import AUDIENCE
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,32 @@ def project_audience(df: DataFrame, run_date: Column, *leading: str) -> DataFram
     )
 
 
+def qualified_renters(
+    activity: DataFrame,
+    suppressions: DataFrame,
+    run_ts: datetime,
+    rules: AudienceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The ``search_count`` of each renter who has searched enough and is not suppressed."""
+    counts = count_searches(activity, run_ts, rules)
+    searching = counts.where(min_event_count(F.col("search_count"), rules.min_searches))
+    return searching.join(renter_ids(suppressions), "renter_id", "left_anti")
+
+
+def audience_of(
+    profiles: DataFrame, renters: DataFrame, run_ts: datetime, rules: AudienceRules = DEFAULT_RULES
+) -> DataFrame:
+    """The audience rows of :func:`qualified_renters`, then any columns that were added to those.
+
+    Tables with a row per renter share one partitioning. Joining them to each other first means
+    that the wide profile rows are shuffled only once.
+    """
+    members = join_activity_counts(candidate_profiles(profiles, run_ts, rules), renters)
+    added = renters.drop("renter_id", "search_count").columns
+    audience = project_audience(members, F.lit(day_of(run_ts)), *added)
+    return audience.select(*AUDIENCE.names, *added)
+
+
 def select_audience(
     profiles: DataFrame,
     activity: DataFrame,
@@ -120,10 +147,8 @@ def select_audience(
     rules: AudienceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per profile row that passes all seven rules; repeated profiles stay repeated."""
-    counts = count_searches(activity, run_ts, rules)
-    searching = counts.where(min_event_count(F.col("search_count"), rules.min_searches))
-    members = join_activity_counts(candidate_profiles(profiles, run_ts, rules), searching)
-    return project_audience(exclude_suppressed(members, suppressions), F.lit(day_of(run_ts)))
+    renters = qualified_renters(activity, suppressions, run_ts, rules)
+    return audience_of(profiles, renters, run_ts, rules)
 
 
 def select_past_audiences(
@@ -145,12 +170,12 @@ def select_past_audiences(
         .groupBy("renter_id")
         .agg(F.array(*counters).alias("counts"))
         .where(min_event_count(F.array_max("counts"), rules.min_searches))
+        .join(renter_ids(suppressions), "renter_id", "left_anti")
     )
     members = join_activity_counts(profiles.where(_all_of(standing_tests(rules))), counts)
     run_ts = F.get(F.array(*map(instant, run_times)), "run_no")
     daily = (
-        exclude_suppressed(members, suppressions)
-        .select("*", F.posexplode("counts").alias("run_no", "search_count"))
+        members.select("*", F.posexplode("counts").alias("run_no", "search_count"))
         .where(min_event_count(F.col("search_count"), rules.min_searches))
         .where(_all_of(timed_tests(run_ts, rules)))
         .withColumn("run_date", utc_date(run_ts))

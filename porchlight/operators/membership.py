@@ -47,8 +47,8 @@ def daily_changes(snapshots: DataFrame) -> DataFrame:
             total("renters", last_seen < previous_date).alias("came_back"),
         )
     )
-    before = days.select(F.col("run_date").alias("previous_date"), F.col("members").alias("before"))
-    return days.join(before, "previous_date", "left").select(
+    # There is one row per day, so a single window can hold them all.
+    return days.withColumn("before", F.lag("members").over(Window.orderBy("run_date"))).select(
         "run_date",
         "previous_date",
         "members",

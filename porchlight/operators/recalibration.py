@@ -1,11 +1,14 @@
 """Order-keeping maps from each model version's scores to observed lease rates.
 
 The fit is isotonic regression. Pooling adjacent violators gives the same result in any order,
-so ranges of scores are pooled in parallel and only their few remaining steps are merged.
+so ranges of scores are pooled in parallel and only their few remaining steps are merged. A task
+streams through its range and holds one chunk and the steps so far, however long the range is.
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,23 +26,32 @@ CALIBRATION_STEPS = columns(
 _POOLS = columns(
     model_version=STRING, piece=INT, from_probability=DOUBLE, cases=BIGINT, conversions=BIGINT
 )
+_GROUP = ["model_version", "piece"]
 _MERGE_WIDTH = 64
 _LOOKUP_CELLS = 1024
 
 
 def _pool_violators(levels: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring levels until their conversion rates rise strictly."""
-    levels = levels.sort_values("from_probability")
-    pools: list[tuple[float, int, int]] = []
-    measures = ["from_probability", "cases", "conversions"]
-    for start, cases, hits in zip(*(levels[name].tolist() for name in measures), strict=True):
-        while pools and pools[-1][2] * cases >= hits * pools[-1][1]:
-            start, earlier_cases, earlier_hits = pools.pop()
-            cases, hits = cases + earlier_cases, hits + earlier_hits
-        pools.append((start, cases, hits))
-    first = levels.iloc[0]
-    pooled = pd.DataFrame(pools, columns=measures)
-    return pooled.assign(model_version=first["model_version"], piece=first["piece"])
+    """Merge sorted levels with their neighbours until each group's rates rise strictly."""
+    groups = levels.groupby(_GROUP, sort=False, dropna=False).ngroup().to_numpy()
+    cases, hits = levels["cases"].to_numpy(), levels["conversions"].to_numpy()
+    heads = np.arange(len(levels))
+    while True:
+        rises = (np.diff(hits / cases) > 0) | (np.diff(groups[heads]) != 0)
+        if rises.all():
+            return levels.iloc[heads].assign(cases=cases, conversions=hits)
+        kept = np.flatnonzero(np.append(True, rises))
+        heads, cases, hits = heads[kept], np.add.reduceat(cases, kept), np.add.reduceat(hits, kept)
+
+
+def _pool_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    unfinished = []
+    for chunk in filter(len, chunks):
+        pools = _pool_violators(pd.concat([*unfinished, chunk], ignore_index=True))
+        groups = pools.groupby(_GROUP, sort=False, dropna=False).ngroup()
+        yield pools[groups != groups.iloc[-1]]
+        unfinished = [pools[groups == groups.iloc[-1]]]
+    yield from unfinished
 
 
 def fit_calibration(levels: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -51,14 +63,16 @@ def fit_calibration(levels: DataFrame, ranges: int | None = None) -> DataFrame:
     pieces = ranges or int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pool(df: DataFrame) -> DataFrame:
-        return df.groupBy("model_version", "piece").applyInPandas(_pool_violators, _POOLS)
+        in_order = df.select(*_POOLS.names).sortWithinPartitions(*_GROUP, "from_probability")
+        return in_order.mapInPandas(_pool_chunks, _POOLS)
 
     order = ["model_version", "from_probability"]
     steps = levels.withColumnRenamed(PROBABILITY, "from_probability")
     cut = steps.repartitionByRange(ranges, *order) if ranges else steps.repartitionByRange(*order)
-    pools = pool(cut.withColumn("piece", F.spark_partition_id()).repartitionById(pieces, "piece"))
+    pools = pool(cut.withColumn("piece", F.spark_partition_id()))
     while pieces > 1:
-        pools = pool(pools.withColumn("piece", (F.col("piece") / _MERGE_WIDTH).cast("int")))
+        merged = pools.withColumn("piece", (F.col("piece") / _MERGE_WIDTH).cast("int"))
+        pools = pool(merged.repartition(*_GROUP))
         pieces = math.ceil(pieces / _MERGE_WIDTH)
     rate = F.col("conversions") / F.col("cases")
     return pools.select("model_version", "from_probability", rate.alias("calibrated_probability"))

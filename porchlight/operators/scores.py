@@ -44,10 +44,16 @@ def latest_scores(scores: DataFrame, run_ts: datetime, days: int = 7) -> DataFra
     return newest_scores(scores.where(within_lookback(F.col("scored_at"), run_ts, days)))
 
 
-def attach_scores(audience: DataFrame, latest: DataFrame) -> DataFrame:
-    """Add probability, model version and bucket. Unscored renters stay, as ``LOW``."""
+def attach_scores(audience: DataFrame, latest: DataFrame, *, distinct: bool = False) -> DataFrame:
+    """Add probability, model version and bucket. Unscored renters stay, as ``LOW``.
+
+    If the audience has ``distinct`` renters, no key is busy and its partitioning can be kept.
+    """
     lookup = latest.select("renter_id", PROBABILITY, "model_version")
-    scored = join_lookup(audience, lookup, "renter_id", "left")
+    if distinct:
+        scored = audience.join(lookup, "renter_id", "left")
+    else:
+        scored = join_lookup(audience, lookup, "renter_id", "left")
     return scored.withColumn("score_bucket", score_bucket(F.col(PROBABILITY)))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight import schemas
 from porchlight.functions.responses import batch_outcome, is_accepted, parse_body, response_field
-from porchlight.functions.times import day_of, days_since, instant, time_text
+from porchlight.functions.times import DAY, day_of, days_since, instant, time_text
 from porchlight.operators import activity, alerts, audience, batch_log, batching, scores, validation
 from porchlight.plans.defaults import CAMPAIGN_ID, LAST_SNAPSHOT_DATE, RUN_TS, SCORE_CHECK_TIME
 from porchlight.scratch import new_folder
@@ -62,24 +62,35 @@ def exclude_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.exclude_suppressed(tables["audience_stage"], tables["suppression_list"])
 
 
-def _dated_copy(spark: SparkSession, data_dir: str) -> str:
-    path = new_folder(spark, "snapshots")
-    snapshots.import_snapshots(Tables(spark, data_dir)["audience_stage"], path)
+def _dated_copy(spark: SparkSession, data_dir: str, first: date, last: date) -> str:
+    path, stored = new_folder(spark, "snapshots"), Tables(spark, data_dir)["audience_stage"]
+    snapshots.replace_days(stored, path, first, last)
     return path
 
 
 def read_snapshot(
-    spark: SparkSession, data_dir: str, *, run_date: date = LAST_SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = LAST_SNAPSHOT_DATE,
+    snapshots_path: str | None = None,
 ) -> DataFrame:
-    """Lay the snapshots out by day, and read the one day that a send reads."""
-    return snapshots.read_snapshot(spark, _dated_copy(spark, data_dir), run_date)
+    """Read the one day that a send reads, from a snapshot table or else from ``audience_stage``."""
+    path = snapshots_path or _dated_copy(spark, data_dir, run_date, run_date)
+    return snapshots.read_snapshot(spark, path, run_date)
 
 
 def read_snapshot_range(
-    spark: SparkSession, data_dir: str, *, run_date: date = LAST_SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = LAST_SNAPSHOT_DATE,
+    snapshots_path: str | None = None,
 ) -> DataFrame:
-    """Lay the snapshots out by day, and read the 31 days that the size check reads."""
-    return snapshots.read_snapshot_range(spark, _dated_copy(spark, data_dir), run_date)
+    """Read the size check's 31 days, from a snapshot table or else from ``audience_stage``."""
+    days = validation.DEFAULT_GATE.history_days
+    path = snapshots_path or _dated_copy(spark, data_dir, run_date - days * DAY, run_date)
+    return snapshots.read_snapshot_range(spark, path, run_date, days)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_a_lookup_join_lets_spark_split_the_busy_key(spark, configure, capsys):
 
 
 def test_busy_renters_get_the_same_contact_frequency(awkward):
-    spread = contact_frequency(awkward["send_batches"], max_window_rows=3)
+    spread = contact_frequency(awkward["send_batches"])
     assert_same_rows(spread.toArrow(), run_duckdb(duckdb_sql("contact_frequency"), awkward.root))
 
 
