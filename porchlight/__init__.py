@@ -5,14 +5,20 @@ The names here are all that a daily run needs. Reports are in :mod:`porchlight.p
 
 from porchlight.delivery.settings import BreakerPolicy, RetryPolicy, Sender
 from porchlight.delivery.waves import SendStopped
-from porchlight.jobs.campaign import DailyRun, RunResult, run_campaign, run_scored_campaign
+from porchlight.jobs.campaign import (
+    DailyRun,
+    NothingDelivered,
+    RunResult,
+    run_campaign,
+    run_scored_campaign,
+)
 from porchlight.operators.audience import AudienceRules, select_audience
 from porchlight.operators.validation import GateRules
 from porchlight.session import build_session
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.tables import Tables
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "AudienceRules",
@@ -20,6 +26,7 @@ __all__ = [
     "Campaign",
     "DailyRun",
     "GateRules",
+    "NothingDelivered",
     "RetryPolicy",
     "RunResult",
     "SendStopped",

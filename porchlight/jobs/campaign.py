@@ -1,7 +1,8 @@
 """One campaign day from raw tables to report: select, store, check, deliver and log.
 
 A day may be started any number of times. Each start replaces the day's snapshot and sends only
-to those whom the ledger does not show as reached.
+to those whom the ledger does not show as reached. Whom it misses it leaves in the retry queue, for
+the next run to serve first.
 """
 
 import uuid
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from porchlight.delivery.sending import Delivery, send_once
 from porchlight.delivery.settings import Sender
+from porchlight.delivery.waves import SendStopped
 from porchlight.frames import conform, one_row
 from porchlight.functions.responses import SENT, summary_json
 from porchlight.functions.scores import BUCKETS
@@ -22,6 +24,7 @@ from porchlight.jobs.snapshots import snapshot_audience, snapshot_scored_audienc
 from porchlight.operators.audience import DEFAULT_RULES, AudienceRules
 from porchlight.operators.batching import distinct_recipients
 from porchlight.operators.metrics import RUN_COMPLETED, RUN_DURATION, tagged_measures
+from porchlight.operators.retries import carry_over
 from porchlight.operators.scores import MIN_COVERAGE, fresh_scores, score_coverage
 from porchlight.operators.validation import DEFAULT_GATE, GateRules, Verdict, day_verdict
 from porchlight.schemas import METRIC_POINTS
@@ -76,17 +79,28 @@ class RunResult:
     coverage: float | None = None
 
 
+class NothingDelivered(SendStopped):
+    """Every batch of a run failed. Its ``result`` is logged and its recipients are queued."""
+
+    def __init__(self, result: RunResult):
+        held_back = result.delivery.held_back()
+        detail = f" The circuit breaker held back {held_back} recipients." if held_back else ""
+        super().__init__(f"Every batch failed.{detail}")
+        self.result = result
+
+
 def run_campaign(run: DailyRun) -> RunResult:
-    """Run the day. Nothing is sent unless the audience passes the size check."""
+    """Run the day. Nothing is sent unless the audience passes the size check.
+
+    Raises :class:`NothingDelivered` in the end if every batch failed, so that a scheduler retries.
+    """
     started = run.sender.clock.now()
     run.tables.check(*AUDIENCE_INPUTS)
     stored = snapshot_audience(run.tables, run.campaign.snapshots_path, run.run_ts, run.rules)
     snapshot = stored.withColumn("run_date", F.lit(run.run_date))
 
     verdict = _check_size(run, snapshot)
-    delivery = _deliver(run, snapshot, verdict)
-    summary = _report(run, verdict, delivery, started)
-    return RunResult(snapshot, verdict.status, verdict.message, delivery, summary)
+    return _report(run, snapshot, verdict, _deliver(run, snapshot, verdict), started)
 
 
 def run_scored_campaign(run: DailyRun, min_coverage: float = MIN_COVERAGE) -> RunResult:
@@ -105,8 +119,7 @@ def run_scored_campaign(run: DailyRun, min_coverage: float = MIN_COVERAGE) -> Ru
         verdict = replace(verdict, status=LOW_COVERAGE, message=reason)
     bucket_rank = F.array_position(F.lit(list(BUCKETS)), F.col("score_bucket"))
     delivery = _deliver(run, snapshot, verdict, bucket_rank)
-    summary = _report(run, verdict, delivery, started)
-    return RunResult(snapshot, verdict.status, verdict.message, delivery, summary, coverage)
+    return _report(run, snapshot, verdict, delivery, started, coverage)
 
 
 def _check_size(run: DailyRun, snapshot: DataFrame) -> Verdict:
@@ -133,16 +146,24 @@ def _deliver(run: DailyRun, snapshot: DataFrame, verdict: Verdict, *priority: Co
     campaign = run.campaign
     if not verdict.passed:
         return Delivery.none(campaign.spark)
-    queued = campaign.retry_queue.read().select("renter_id", "failures")
-    recipients = distinct_recipients(snapshot).join(queued, "renter_id", "left")
-    order = [*priority, F.desc_nulls_last("failures"), "renter_id"]
-    return send_once(
-        recipients, campaign, run.sender, run.run_id, days=[run.run_date], order_by=order
-    )
-
-
-def _report(run: DailyRun, verdict: Verdict, delivery: Delivery, started: float) -> DataFrame:
-    """Log the run, emit its metrics and announce it. Returns its run log row."""
+    queue, days = campaign.retry_queue.read(), [run.run_date]
+    owed = queue.select("renter_id", "failures")
+    recipients = distinct_recipients(snapshot).join(owed, "renter_id", "left")
+    order = [*priority, F.isnull("failures"), "renter_id"]
+    delivery = send_once(recipients, campaign, run.sender, run.run_id, days=days, order_by=order)
+    campaign.retry_queue.replace(carry_over(queue, campaign.read_ledger(days)))
+    return delivery
+
+
+def _report(
+    run: DailyRun,
+    snapshot: DataFrame,
+    verdict: Verdict,
+    delivery: Delivery,
+    started: float,
+    coverage: float | None = None,
+) -> RunResult:
+    """Log the run, emit its metrics and announce it."""
     summary = append_run_log(
         delivery.totals(),
         run.campaign.run_log_path,
@@ -154,15 +175,20 @@ def _report(run: DailyRun, verdict: Verdict, delivery: Delivery, started: float)
         ratio=verdict.ratio,
         z_score=verdict.z_score,
     )
+    all_failed = (F.col("batches") > 0) & (F.col("total_sent") == 0)
+    text, has_failed = summary.select(summary_json(*summary.columns), all_failed).first()
     now = run.sender.clock.now()
-    # A blocked day gives no heartbeat, so a campaign that stays blocked also shows up as dead.
-    heartbeat = {RUN_COMPLETED: F.lit(1)} if verdict.passed else {}
+    # A blocked or failed day gives no heartbeat, so a campaign that stays so shows up as dead.
+    heartbeat = {RUN_COMPLETED: F.lit(1)} if verdict.passed and not has_failed else {}
     measures = tagged_measures(summary, {RUN_DURATION: F.lit(now - started), **heartbeat})
     points = conform(measures, METRIC_POINTS, ts=datetime.fromtimestamp(now, UTC))
     append_to(points.write, run.campaign.metrics_path)
     if run.notify:
-        run.notify(summary.select(summary_json(*summary.columns)).first()[0])
-    return summary
+        run.notify(text)
+    result = RunResult(snapshot, verdict.status, verdict.message, delivery, summary, coverage)
+    if has_failed:
+        raise NothingDelivered(result)
+    return result
 
 
 def totals_by_bucket(result: RunResult) -> DataFrame:

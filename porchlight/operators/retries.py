@@ -8,17 +8,20 @@ from porchlight.operators.audience import renter_ids
 from porchlight.operators.batch_log import listed_recipients
 from porchlight.operators.joins import join_lookup
 from porchlight.scratch import materialize
+from porchlight.sources.ledger import ledger_batch_id
 
 
-def replay_failed(send_batches: DataFrame, audience: DataFrame) -> DataFrame:
-    """The members of ``audience`` whose last batch failed, with their failures in a row."""
+def replay_failed(send_batches: DataFrame, audience: DataFrame | None = None) -> DataFrame:
+    """The renters whose last batch failed, with their failures in a row.
+
+    With an ``audience``, only its members are given.
+    """
     attempt = F.struct("finished_at", "batch_id", "status_code")
     listed = listed_recipients(send_batches)
-    failed = materialize(
-        join_lookup(listed.where(~is_accepted()), renter_ids(audience), "renter_id", "left_semi")
-        .select("renter_id", attempt.alias("attempt"))
-        .distinct()
-    )
+    missed = listed.where(~is_accepted())
+    if audience is not None:
+        missed = join_lookup(missed, renter_ids(audience), "renter_id", "left_semi")
+    failed = materialize(missed.select("renter_id", attempt.alias("attempt")).distinct())
     reached = (
         join_lookup(listed.where(is_accepted()), renter_ids(failed), "renter_id", "left_semi")
         .groupBy("renter_id")
@@ -37,3 +40,25 @@ def replay_failed(send_batches: DataFrame, audience: DataFrame) -> DataFrame:
             "failures",
         )
     )
+
+
+def carry_over(queue: DataFrame, day_ledger: DataFrame) -> DataFrame:
+    """The retry queue after a day: without those whom it reached, and with those whom it missed.
+
+    Renters that the day did not try stay as they are. Applying a day again changes nothing.
+    """
+    attempts = day_ledger.where(F.isnotnull("batch_no")).withColumn("batch_id", ledger_batch_id())
+    attempt = F.struct(F.col("finished_at").alias("failed_at"), "batch_id", "status_code")
+    queued = F.struct("failed_at", "batch_id", "status_code").alias("queued")
+    # A day is started only a few times, and tries a renter once in each start.
+    tried = attempts.groupBy("renter_id").agg(
+        F.max(is_accepted()).alias("was_reached"), F.collect_list(attempt).alias("attempts")
+    )
+    uncounted = F.filter("attempts", lambda one: F.isnull("queued") | (one > F.col("queued")))
+    return (
+        tried.join(queue.select("renter_id", queued, "failures"), "renter_id", "full")
+        .where(~F.col("was_reached").eqNullSafe(True))
+        .withColumn("last", F.coalesce(F.array_max("attempts"), "queued"))
+        .withColumn("failures", F.zeroifnull("failures") + F.zeroifnull(F.array_size(uncounted)))
+        .select("renter_id", "last.batch_id", "last.status_code", "last.failed_at", "failures")
+    )

@@ -1,34 +1,41 @@
 """Dry runs of the jobs that send: whole campaign days, restarts and backlogs."""
 
 import logging
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.delivery.clocks import TimetableClock
-from porchlight.delivery.sandbox import dry_run_sender, sandbox_clients
+from porchlight.delivery.sandbox import OutageClient, dry_run_sender, sandbox_clients
 from porchlight.delivery.settings import BreakerPolicy, Sender
 from porchlight.delivery.waves import SendStopped
 from porchlight.functions.responses import SENT
-from porchlight.functions.times import day_of
+from porchlight.functions.times import DAY, EPOCH, as_utc, day_of, instant, time_text
 from porchlight.jobs import backlog
 from porchlight.jobs.campaign import (
     DailyRun,
+    NothingDelivered,
+    RunResult,
     new_run_id,
     run_campaign,
     run_scored_campaign,
     totals_by_bucket,
 )
+from porchlight.operators.batch_log import of_campaign
 from porchlight.operators.batching import assign_batches, distinct_recipients, recipient_payloads
+from porchlight.operators.retries import replay_failed
+from porchlight.operators.validation import DEFAULT_GATE
 from porchlight.plans.defaults import CAMPAIGN_ID, LANE_LENGTH, LAST_SNAPSHOT_DATE, RUN_TS
 from porchlight.scratch import new_folder
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.payloads import read_payloads, write_payloads
-from porchlight.sources.snapshots import read_snapshot
+from porchlight.sources.snapshots import import_snapshots, read_snapshot
 from porchlight.sources.tables import Tables
 
 _log = logging.getLogger(__name__)
@@ -49,6 +56,15 @@ def _sandbox_day(tables: Tables, run_ts: datetime, out_dir: str | None) -> Daily
     )
 
 
+def _result_of(job: Callable[[DailyRun], RunResult], run: DailyRun) -> RunResult:
+    """Run a day. One on which every batch failed is a finding here, not an error."""
+    try:
+        return job(run)
+    except NothingDelivered as failure:
+        _log.warning("%s: %s", run.run_date, failure)
+        return failure.result
+
+
 def _send_backlog(
     tables: Tables, sender: Sender, run_ts: datetime, out_dir: str | None
 ) -> DataFrame:
@@ -61,7 +77,8 @@ def daily_campaign_run(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS, out_dir: str | None = None
 ) -> DataFrame:
     """Run one campaign day from raw tables to report, against the provider's sandbox."""
-    return run_campaign(_sandbox_day(Tables(spark, data_dir), run_ts, out_dir)).summary.select(
+    run = _sandbox_day(Tables(spark, data_dir), run_ts, out_dir)
+    return _result_of(run_campaign, run).summary.select(
         "campaign_id",
         "run_date",
         "audience_size",
@@ -79,7 +96,47 @@ def scored_campaign_run(
 ) -> DataFrame:
     """Run one campaign day with model scores, and total what each bucket was sent."""
     run = _sandbox_day(Tables(spark, data_dir), run_ts, out_dir)
-    return totals_by_bucket(run_scored_campaign(run))
+    return totals_by_bucket(_result_of(run_scored_campaign, run))
+
+
+def carry_over_failed_sends(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_ts: datetime = RUN_TS,
+    days: int = 3,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Run several days in a row, and show whom each one still owed a message and what it did.
+
+    The campaign first takes over the stored snapshots and the failures in the batch log. After
+    that the runs share nothing but its folder.
+    """
+    tables, campaign = Tables(spark, data_dir), _campaign(spark, out_dir)
+    is_history = F.col("run_date") >= day_of(run_ts) - DEFAULT_GATE.history_days * DAY
+    import_snapshots(tables["audience_stage"].where(is_history), campaign.snapshots_path)
+    campaign.retry_queue.replace(replay_failed(of_campaign(tables["send_batches"], CAMPAIGN_ID)))
+    clients = sandbox_clients(tables["provider_replies"])
+
+    def run_day(at: datetime) -> DataFrame:
+        owed = campaign.retry_queue.read().select("renter_id", "failures")
+        run = DailyRun(tables, campaign, at, dry_run_sender(at, clients), notify=_log.info)
+        result = _result_of(run_campaign, run)
+        return (
+            result.snapshot.select("renter_id")
+            .distinct()
+            .join(owed, "renter_id", "left")
+            .join(result.delivery.ledger, "renter_id", "left")
+            .select(
+                time_text(instant(at), "day_key").alias("day_key"),
+                "renter_id",
+                F.isnotnull("failures").alias("carried_over"),
+                "batch_no",
+                F.ifnull("outcome", F.lit("BLOCKED" if result.reason else SENT)).alias("outcome"),
+            )
+        )
+
+    return reduce(DataFrame.union, [run_day(run_ts + day * DAY) for day in range(days)])
 
 
 def restart_campaign_run(
@@ -195,13 +252,24 @@ def deliver_within_rate_limit(
 ) -> DataFrame:
     """Send all stored days from every core under one rate limit and one breaker.
 
-    Gives each batch with its lane and the time of its last call.
+    The provider goes down for half a minute after the tenth call. So all lanes pause, one batch
+    probes, and the rest follow; a second send then takes the few batches that met the outage. Gives
+    each batch with its send, its lane and the time of its last call.
     """
-    breaker = BreakerPolicy(shared=True)
-    sender = dry_run_sender(run_ts, calls_per_second=calls_per_second, breaker=breaker)
-    return _send_backlog(Tables(spark, data_dir), sender, run_ts, out_dir).select(
-        "batch_no", "lane", "recipients", "calls", "status_code", "outcome", "finished_at"
-    )
+    tables, folder = Tables(spark, data_dir), out_dir or new_folder(spark, "campaign")
+    down_from = as_utc(run_ts) + timedelta(seconds=10.5 / calls_per_second)
+    client = OutageClient(down_from, down_from + timedelta(seconds=30))
+    limits = {"calls_per_second": calls_per_second, "breaker": BreakerPolicy(shared=True)}
+    shown = ("batch_no", "lane", "recipients", "calls", "status_code", "outcome", "finished_at")
+
+    def send(send_no: int, start: datetime) -> DataFrame:
+        sender = dry_run_sender(start, lambda: client, **limits)
+        batches = _send_backlog(tables, sender, run_ts, folder)
+        return batches.select(F.lit(send_no).alias("send_no"), *shown)
+
+    first = send(1, run_ts)
+    (ended,) = first.agg(F.unix_micros(F.ifnull(F.max("finished_at"), instant(run_ts)))).first()
+    return first.union(send(2, max(client.down_until, EPOCH + timedelta(microseconds=ended))))
 
 
 def retry_failed_recipients(

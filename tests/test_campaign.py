@@ -11,7 +11,7 @@ from porchlight import schemas
 from porchlight.delivery.clocks import VirtualClock
 from porchlight.delivery.waves import SendStopped
 from porchlight.jobs import backlog
-from porchlight.jobs.campaign import DailyRun, run_campaign, run_scored_campaign
+from porchlight.jobs.campaign import DailyRun, NothingDelivered, run_campaign, run_scored_campaign
 from porchlight.operators.alerts import alert_episodes, missing_heartbeats
 from porchlight.operators.batch_log import run_summaries
 from porchlight.operators.metrics import collapse_metrics
@@ -155,12 +155,25 @@ def test_own_failures_are_audited_queued_and_served_first(make_tables, campaign,
     figures = ("run_id", "batches", "total_sent", "total_failed", "total_skipped")
     assert values(run_summaries(batch_log), *figures) == values(first.summary, *figures)
 
-    backlog.queue_failed_recipients(tables, campaign, batch_log, NOW)
     provider = Provider(tmp_path)
     run_campaign(DailyRun(tables, campaign, NOW, provider.sender()))
     assert [row["renter_id"] for row in provider.recipients()] == ids(5)[3:] + ids(3)
 
 
+def test_a_run_that_reaches_nobody_queues_everyone_and_then_fails(make_tables, campaign, tmp_path):
+    def run(size, run_ts, status):
+        sender = Provider(tmp_path, default=status).sender(clock=VirtualClock(run_ts))
+        run_campaign(DailyRun(make_tables(**eligible_renters(size)), campaign, run_ts, sender))
+
+    for run_ts in (ago(1), ago(1, minutes=-5)):
+        with pytest.raises(NothingDelivered):
+            run(3, run_ts, 503)
+    assert values(campaign.retry_queue.read(), "status_code", "failures") == [(503, 2)] * 3
+    assert values(run_log(campaign), "total_failed") == [(3,), (3,)]
+    run(2, NOW, 200)
+    assert values(campaign.retry_queue.read(), "renter_id", "failures") == [("r00002", 2)]
+
+
 def test_runs_report_the_metrics_that_the_monitors_read(make_tables, campaign, tmp_path):
     for run_ts, size in ((ago(1), 4), (NOW, 9)):
         sender = Provider(tmp_path, {0: [429, 200]}).sender(clock=VirtualClock(run_ts))

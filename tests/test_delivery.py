@@ -1,5 +1,6 @@
 from dataclasses import replace
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,6 +9,8 @@ from pyspark.errors import PySparkException
 from porchlight import schemas
 from porchlight.delivery import sending
 from porchlight.delivery.clocks import Clock, TimetableClock
+from porchlight.delivery.journal import Journal
+from porchlight.delivery.sandbox import OutageClient, dry_run_sender
 from porchlight.delivery.settings import BreakerPolicy, RetryPolicy
 from porchlight.delivery.waves import SendStopped
 from porchlight.jobs import backlog
@@ -78,11 +81,18 @@ def test_a_second_send_takes_only_those_who_were_not_reached(campaign, tmp_path)
     assert values(delivery.totals(), "total_sent", "already_sent", "total_skipped") == [(10, 20, 1)]
 
 
-def test_a_lost_task_repeats_only_its_wave_under_the_same_keys(campaign, tmp_path):
+def test_an_unreadable_answer_fails_only_its_own_batch(campaign, tmp_path):
+    provider = Provider(tmp_path, {0: [None], 1: ["fine"], 2: [None, 200], 3: [2**40]})
+    delivery = send(campaign, provider.sender(batch_size=1), 5)
+    assert outcomes(delivery) == ["FAILED", "FAILED", "SENT", "FAILED", "SENT"]
+
+
+def test_a_lost_task_repeats_only_its_last_call_under_the_same_keys(campaign, tmp_path):
     provider = Provider(tmp_path, {3: [DIE_ONCE]})
-    delivery = send(campaign, provider.sender(batch_size=1, concurrency=1, wave_size=2), 5)
+    delivery = send(campaign, provider.sender(batch_size=1, concurrency=1), 5)
 
-    assert [call["batch_no"] for call in provider.calls()] == [0, 1, 2, 3, 2, 3, 4]
+    assert [call["batch_no"] for call in provider.calls()] == [0, 1, 2, 3, 3, 4]
+    assert list(Path(campaign.journal_path).iterdir()) == []
     assert len({row["idempotency_key"] for row in provider.recipients()}) == 5
     assert values(delivery.ledger, "renter_id", "outcome") == [(name, "SENT") for name in ids(5)]
 
@@ -103,13 +113,33 @@ def test_losing_all_shuffle_output_between_waves_repeats_nothing(campaign, tmp_p
     assert provider.renter_ids() == ids(9)
 
 
-def test_committed_waves_survive_a_crash(campaign, tmp_path):
-    crashing = Provider(tmp_path, {2: [DIE]}).sender(batch_size=1, concurrency=1, wave_size=2)
-    with pytest.raises((Py4JJavaError, PySparkException)):
-        send(campaign, crashing, 5)
+@pytest.mark.parametrize("application_dies", [False, True])
+def test_a_restart_after_a_crash_repeats_only_the_calls_under_way(
+    campaign, tmp_path, monkeypatch, application_dies
+):
+    crashing = Provider(tmp_path, {38: [DIE]})
+    with monkeypatch.context() as patch, pytest.raises((Py4JJavaError, PySparkException)):
+        if application_dies:
+            patch.setattr(sending, "recover_ledger", lambda *_, **__: None)
+        send(campaign, crashing.sender(), 6000)
+    assert campaign.read_ledger().isEmpty() == application_dies
+    [notes] = Path(campaign.journal_path).glob("*/outcomes/2")
+    (notes / "batch-0-38").write_text('{"lane": 2, "batch_no": 38, "renter_ids": ["r03800"], "ru')
+
     provider = Provider(tmp_path)
-    send(campaign, provider.sender(), 5)
-    assert provider.renter_ids() == ids(5)[2:]
+    for _ in range(2):
+        send(campaign, provider.sender(), 6000)
+    repeated = set(crashing.renter_ids()) & set(provider.renter_ids())
+    assert set(ids(6000)[3800:3900]) <= repeated and len(repeated) <= 4 * 100, "a batch per lane"
+    recorded = values(campaign.read_ledger(), "renter_id", "outcome")
+    assert recorded == [(renter_id, "SENT") for renter_id in ids(6000)]
+
+
+def test_a_store_that_python_cannot_reach_gets_no_journal(caplog):
+    journal = Journal.at("unknown://store/folder").section("notes")
+    journal.write("note", 1)
+    assert (journal.read("note"), journal.names()) == (None, set())
+    assert "No journal" in caplog.text
 
 
 def test_the_breaker_blocks_probes_and_closes(campaign, tmp_path):
@@ -175,6 +205,21 @@ def test_failures_of_different_lanes_open_the_shared_breaker(campaign, tmp_path)
     assert [start.total_seconds() for start in starts] == [0, 0, 0, 0, 60, 120, 120, 120]
 
 
+@pytest.mark.parametrize("wave_size", [None, 150])
+def test_all_lanes_pause_probe_once_and_go_on_within_the_limit(campaign, wave_size):
+    client = OutageClient(NOW, ago(seconds=-45))
+    limits = {"calls_per_second": 10, "breaker": BreakerPolicy(shared=True), "concurrency": 8}
+    sender = dry_run_sender(NOW, lambda: client, batch_size=1, wave_size=wave_size, **limits)
+    batches = records(send(campaign, sender, 400).batches, "finished_at")
+
+    failed = sum(batch["outcome"] != "SENT" for batch in batches)
+    assert 5 <= failed <= 5 + 2 * 8, "the threshold, and the calls that were under way"
+    assert [one["outcome"] for one in batches] == ["FAILED"] * failed + ["SENT"] * (400 - failed)
+    pauses = [(b["finished_at"] - a["finished_at"]).total_seconds() for a, b in pairwise(batches)]
+    assert min(pauses) >= 0.0999
+    assert [place for place, pause in enumerate(pauses, 1) if pause >= 60] == [failed]
+
+
 def test_the_shared_breaker_gives_up_after_its_probes(campaign, tmp_path):
     provider = Provider(tmp_path, default=503)
     with pytest.raises(SendStopped, match="still down"):
@@ -206,10 +251,13 @@ def test_the_breaker_plan_matches_its_sql_where_batches_get_blocked(spark, large
     assert_same_rows(campaigns.deliver_with_breaker(spark, larger_sample.root).toArrow(), expected)
 
 
-def test_the_rate_limit_plan_sends_everyone_within_the_limit(spark, awkward):
-    sent = campaigns.deliver_within_rate_limit(spark, awkward.root, calls_per_second=2)
+@pytest.mark.parametrize("name", ["awkward", "sample"])
+def test_the_rate_limit_plan_sends_everyone_within_the_limit(spark, request, name):
+    tables = request.getfixturevalue(name)
+    sent = campaigns.deliver_within_rate_limit(spark, tables.root, calls_per_second=2)
     batches = records(sent, "finished_at")
-    pairs = {(row["run_date"], row["renter_id"]) for row in records(awkward["audience_stage"])}
+    pairs = {(row["run_date"], row["renter_id"]) for row in records(tables["audience_stage"])}
+    assert len(batches) <= 10 or 500 in {batch["status_code"] for batch in batches}
     assert sum(batch["recipients"] for batch in batches if batch["outcome"] == "SENT") == len(pairs)
     for earlier, later in pairwise(batches):
         assert (later["finished_at"] - earlier["finished_at"]).total_seconds() >= 0.5
