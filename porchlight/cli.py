@@ -13,17 +13,19 @@ from porchlight.delivery.waves import SendStopped
 from porchlight.jobs.backlog import queue_failed_recipients
 from porchlight.jobs.campaign import DailyRun, new_run_id, run_campaign, run_scored_campaign
 from porchlight.jobs.loads import load_feeds
+from porchlight.jobs.reports import refresh_search_counts
 from porchlight.jobs.snapshots import backfill_snapshots
 from porchlight.operators.scores import MIN_COVERAGE
 from porchlight.operators.validation import AudienceRejected, require_passing_day
 from porchlight.plans.catalog import PLANS
 from porchlight.session import build_session
 from porchlight.sources.campaign import Campaign
+from porchlight.sources.events import convert_events, read_events
 from porchlight.sources.snapshots import read_snapshot_range
-from porchlight.sources.tables import Tables
+from porchlight.sources.tables import Tables, check_schema, scan_table
 from porchlight.sources.text_files import read_export_files
 from porchlight.streaming import gauges, ingest, watchdog
-from porchlight.streaming.runner import await_all, read_stream
+from porchlight.streaming.runner import read_stream
 
 # Exit codes. A blocked day needs a person; a stopped send only needs to be started again.
 BLOCKED = 3
@@ -71,6 +73,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--exports", required=True, metavar="DIR", help="holds a folder per feed")
     load.add_argument("--data", **data)
 
+    convert = add("convert", _convert)
+    convert.add_argument("--activity", required=True, metavar="PATH", help="an undated table")
+    convert.add_argument("--data", **data)
+
+    count = add("count", _count)
+    count.add_argument("--data", **data)
+    count.add_argument("--run-ts", required=True, **moment)
+
     run, requeue = add("run", _run), add("requeue", _requeue)
     for sub in (run, requeue):
         sub.add_argument("--campaign", required=True)
@@ -84,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--min-coverage", type=float, default=MIN_COVERAGE, help="with --scored")
     run.add_argument("--concurrency", type=int, help="most batches under way at once")
     run.add_argument("--calls-per-second", type=float, help="limit for all tasks together")
-    run.add_argument("--wave-size", type=int, help="batches per commit")
+    run.add_argument("--wave-size", type=int, help="batches per append to the ledger")
     run.add_argument("--breaker", choices=["lane", "shared"], help="use a circuit breaker")
 
     backfill = add("backfill", _backfill)
@@ -103,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", required=True, metavar="DIR", help="the job's own folder")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--data", metavar="DIR", help="for events: append to these input tables")
 
     add("plans", _plans)
 
@@ -129,6 +140,21 @@ def _load(args: argparse.Namespace) -> None:
     load_feeds(read_export_files(spark, args.exports), Tables(spark, args.data))
 
 
+def _convert(args: argparse.Namespace) -> None:
+    """Copy an existing activity table into the dated one that loads and the stream append to."""
+    spark = build_session()
+    check_schema(spark, args.activity, schemas.ACTIVITY)
+    undated = scan_table(spark, args.activity, schemas.ACTIVITY)
+    convert_events(undated, Tables(spark, args.data).path("renter_activity"))
+
+
+def _count(args: argparse.Namespace) -> None:
+    """Advance the stored search counts, taking in the events that have landed since."""
+    spark = build_session()
+    activity = read_events(spark, Tables(spark, args.data).path("renter_activity"))
+    refresh_search_counts(activity, f"{args.data}/search_counts", args.run_ts)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one campaign day: select, store, check, deliver and log."""
     spark = build_session()
@@ -155,7 +181,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _requeue(args: argparse.Namespace) -> None:
-    """Queue the renters whose last delivery failed, for the next run to serve first."""
+    """Rebuild the retry queue from the whole ledger, with the renters who qualify now."""
     spark = build_session()
     tables, campaign = Tables(spark, args.data), Campaign(spark, args.campaign, args.store)
     queue = queue_failed_recipients(tables, campaign, campaign.read_batch_log(), args.run_ts)
@@ -177,9 +203,12 @@ def _check(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job, by default until it has worked off what has arrived."""
     job, schema = _STREAMS[args.name]
-    arriving = read_stream(build_session(), args.inbox, schema, args.files_per_batch)
-    started = job(arriving, args.store, args.every)
-    await_all(started if isinstance(started, list) else [started])
+    if args.data and args.name != "events":
+        args.fail(f"{args.name} takes no --data")
+    spark = build_session()
+    target = {"table_path": Tables(spark, args.data).path("renter_activity")} if args.data else {}
+    arriving = read_stream(spark, args.inbox, schema, args.files_per_batch)
+    job(arriving, args.store, args.every, **target).awaitTermination()
 
 
 def _plans(args: argparse.Namespace) -> None:

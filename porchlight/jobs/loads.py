@@ -1,19 +1,20 @@
 """Jobs that load exports and logs into stored tables, and quarantine what does not fit."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight import schemas
 from porchlight.frames import conform, distinct_days
-from porchlight.functions.times import utc_date
 from porchlight.operators.batch_log import HANDOVERS, handovers
 from porchlight.operators.joins import join_lookup
 from porchlight.operators.merges import apply_profile_changes, merge_suppressions, profile_changes
-from porchlight.schemas import BIGINT, BOOLEAN, DATE, STRING, columns
+from porchlight.schemas import BIGINT, BOOLEAN, STRING, columns
 from porchlight.scratch import materialize
 from porchlight.sources import files
+from porchlight.sources.events import append_events, scan_events
 from porchlight.sources.exports import LOADED, parse_exports
 from porchlight.sources.send_log import (
     ENTRY_STARTS,
@@ -21,20 +22,13 @@ from porchlight.sources.send_log import (
     parse_send_log,
     recovered_recipients,
 )
-from porchlight.sources.tables import (
-    Tables,
-    append_new,
-    append_to,
-    dated_writer,
-    scan_days,
-    scan_or_empty,
-)
+from porchlight.sources.tables import Tables, append_new, append_to, scan_days, scan_or_empty
 from porchlight.sources.versioned import VersionedTable
 
 LINE = ["file_name", "line_no"]
 
-# Events that came from an export name their line.
-DATED_ACTIVITY = columns(schemas.ACTIVITY, file_name=STRING, line_no=BIGINT, event_date=DATE)
+# A profile that came from an export names its line.
+_MERGED_PROFILES = columns(schemas.PROFILES, file_name=STRING, line_no=BIGINT)
 
 _LOADED_FILES = columns(file_name=STRING, finished=BOOLEAN)
 
@@ -80,28 +74,19 @@ def merge_suppression_feed(
 def merge_profile_feed(
     export_lines: DataFrame, table: VersionedTable, quarantine_path: str
 ) -> DataFrame:
-    """Upsert exported profiles. Returns the new table, with the ``action`` that each row met."""
+    """Upsert exported profiles. Returns the new table, with the ``action`` that each row met.
+
+    A stored profile gives way only to its own line or a later one, whenever that is loaded, so an
+    old export cannot bring back a consent that has been withdrawn.
+    """
+    table = replace(table, schema=_MERGED_PROFILES)
     exported = _keyed_records(export_lines, "profiles", quarantine_path)
     stored = table.read()
     changes = materialize(profile_changes(stored, exported))
     table.replace(apply_profile_changes(stored, changes))
     actions = changes.select("renter_id", "action")
-    return join_lookup(table.read(), actions, "renter_id", "left").fillna({"action": "KEPT"})
-
-
-def append_events(events: DataFrame, path: str) -> None:
-    """Append events to the activity table, each under its own UTC date."""
-    # Spark cannot read a folder that mixes dated and undated files, or a stream's and a batch's.
-    own_names = ("event_date=", "_SUCCESS", "_temporary", ".")
-    if not all(name.startswith(own_names) for name in files.list_names(events.sparkSession, path)):
-        raise ValueError(f"{path} was not made by append_events; copy it through that first.")
-    dated = conform(events.withColumn("event_date", utc_date("event_timestamp")), DATED_ACTIVITY)
-    append_to(dated_writer(dated, "event_date"), path)
-
-
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """The activity table that :func:`append_events` keeps."""
-    return scan_or_empty(spark, path, DATED_ACTIVITY)
+    merged = join_lookup(table.read().drop(*LINE), actions, "renter_id", "left")
+    return merged.fillna({"action": "KEPT"})
 
 
 def load_activity_feed(
@@ -133,7 +118,7 @@ def load_activity_feed(
     lines = materialize(parse_exports(join_lookup(offered, due, "file_name", "semi"), "activity"))
     events = _loaded(lines)
     if broken_off:
-        landed = join_lookup(read_events(spark, path).select(*LINE), due, "file_name", "semi")
+        landed = join_lookup(scan_events(spark, path).select(*LINE), due, "file_name", "semi")
         events = events.join(landed, LINE, "left_anti")
     append_events(events, path)
     quarantine(lines, quarantine_path)
@@ -144,8 +129,8 @@ def load_feeds(export_lines: DataFrame, tables: Tables) -> None:
     """Bring the audience inputs up to date. A table whose feed has no lines is left alone.
 
     Opt-outs go first, so that a load which breaks off errs on the side of not messaging.
-    Rejected lines are kept by feed in the folder ``quarantine``. Offering files again is harmless,
-    except that an old profile export must not be offered without the later ones.
+    Rejected lines are kept by feed in the folder ``quarantine``. Offering files again, or out of
+    order, is harmless.
     """
 
     def offered(feed: str) -> bool:

@@ -40,24 +40,36 @@ def refresh_reach_sketches(send_batches: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_search_counts(
-    activity: DataFrame, path: str, as_of: datetime, days: int = 90
+    activity: DataFrame,
+    path: str,
+    as_of: datetime,
+    days: int = 90,
+    arrived: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the stored search counts to ``as_of`` and return them.
 
-    The first call counts from scratch; later ones read only the entering and expiring events.
+    The first call counts from scratch; later ones read only the entering, late and expiring events.
+    The table of :func:`porchlight.sources.events.read_events` tells its late events by itself. For
+    any other that can get late events, pass the rows that have ``arrived`` since the last call.
     """
     table = VersionedTable(activity.sparkSession, path, SEARCH_COUNTS)
     as_of = as_utc(as_of)
     stored = table.read()
-    stamp = stored.select(F.unix_micros("as_of")).first()
-    stands_for = stamp and EPOCH + timedelta(microseconds=stamp[0])
+    stamp, counted = stored.select(F.unix_micros("as_of"), "landing_no").first() or (None, 0)
+    stands_for = None if stamp is None else EPOCH + timedelta(microseconds=stamp)
     if stands_for and as_of < stands_for:
         raise ValueError(f"The counts stand for {stands_for} and cannot go back to {as_of}.")
-    if stands_for != as_of:
+    if "landing_no" in activity.columns:
+        arrived = activity.where(F.col("landing_no") > counted)
+        counted = arrived.agg(F.max("landing_no")).first()[0] or counted
+    elif arrived is None:
+        arrived = activity.limit(0)
+    if stands_for != as_of or not arrived.isEmpty():
         if stands_for:
-            counts = advance_counts(stored, activity, stands_for, as_of, days)
+            counts = advance_counts(stored, activity, arrived, stands_for, as_of, days)
         else:
             counts = start_counts(activity, as_of, days)
         # A row without a renter keeps the time on record even when there is nothing to count.
-        table.replace(counts.union(conform(one_row(table.spark), SEARCH_COUNTS, as_of=as_of)))
+        counts = counts.unionByName(one_row(table.spark), allowMissingColumns=True)
+        table.replace(conform(counts, SEARCH_COUNTS, as_of=as_of, landing_no=counted))
     return table.read().where(F.isnotnull("renter_id"))

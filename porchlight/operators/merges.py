@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from porchlight import schemas
 from porchlight.functions.aggregates import least_row
-from porchlight.operators.audience import renter_ids
 from porchlight.operators.joins import join_lookup
 
 
@@ -31,15 +30,20 @@ def merge_suppressions(stored: DataFrame, exported: DataFrame) -> DataFrame:
 def profile_changes(stored: DataFrame, exported: DataFrame) -> DataFrame:
     """Each renter's last exported profile, with its ``action``: ``UPDATED`` or ``INSERTED``.
 
-    Last means by file name, then line number.
+    Last means by file name, then line number. A profile is left out if the stored one came from a
+    later line than that.
     """
-    last = F.max_by(F.struct(*schemas.PROFILES.names), F.struct("file_name", "line_no"))
-    known = renter_ids(stored).withColumn("action", F.lit("UPDATED"))
+    line = F.struct("file_name", "line_no")
+    last = F.max_by(F.struct(*stored.columns), line)
+    known = stored.groupBy("renter_id").agg(
+        F.max(line).alias("stored_line"), F.lit("UPDATED").alias("action")
+    )
     return (
         exported.where(F.isnotnull("renter_id"))
         .groupBy("renter_id")
-        .agg(last.alias("profile"))
+        .agg(last.alias("profile"), F.max(line).alias("line"))
         .join(known, "renter_id", "left")
+        .where(F.isnull("stored_line") | (F.col("line") >= F.col("stored_line")))
         .select("profile.*", F.coalesce("action", F.lit("INSERTED")).alias("action"))
     )
 
@@ -47,4 +51,4 @@ def profile_changes(stored: DataFrame, exported: DataFrame) -> DataFrame:
 def apply_profile_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Let each change replace every stored row of its renter; all other rows stay as they are."""
     kept = join_lookup(stored, changes.select("renter_id"), "renter_id", "left_anti")
-    return kept.select(*schemas.PROFILES.names).union(changes.select(*schemas.PROFILES.names))
+    return kept.unionByName(changes.drop("action"))

@@ -1,8 +1,4 @@
-"""Rolling search counts that move on by reading two thin slices of activity, not the look-back.
-
-Advancing trusts that no event older than the stored time has arrived since. Start afresh now
-and then where events come late.
-"""
+"""Rolling search counts that move on by reading thin slices of activity, not the look-back."""
 
 from datetime import datetime
 
@@ -15,7 +11,7 @@ from porchlight.operators.activity import SEARCH, select_events
 from porchlight.schemas import BIGINT, STRING, TIMESTAMP, columns
 
 # ``ahead`` is the part of ``search_count`` at or after ``as_of``. The next advance reads those
-# searches again, so it takes them off first.
+# searches again, so it takes them off first. ``landing_no`` is the last landing that was counted.
 SEARCH_COUNTS = columns(
     renter_id=STRING,
     previous_count=BIGINT,
@@ -25,6 +21,7 @@ SEARCH_COUNTS = columns(
     ahead=BIGINT,
     last_event_at=TIMESTAMP,
     as_of=TIMESTAMP,
+    landing_no=BIGINT,
 )
 
 
@@ -48,10 +45,16 @@ def start_counts(activity: DataFrame, as_of: datetime, days: int = 90) -> DataFr
 
 
 def advance_counts(
-    counts: DataFrame, activity: DataFrame, as_of: datetime, to: datetime, days: int = 90
+    counts: DataFrame,
+    activity: DataFrame,
+    arrived: DataFrame,
+    as_of: datetime,
+    to: datetime,
+    days: int = 90,
 ) -> DataFrame:
     """Move counts that stand for ``as_of`` on to ``to``: add new searches, drop expired ones.
 
+    ``arrived`` are the rows that ``activity`` has gained since; those that came late enter too.
     Renters whose last event had already left the look-back at ``as_of`` leave the table.
     """
     at, is_search = F.col("event_timestamp"), F.col("event_type") == SEARCH
@@ -61,7 +64,10 @@ def advance_counts(
         (F.col("search_count") - F.col("ahead")).alias("previous_count"),
         "last_event_at",
     )
-    entering = select_events(activity, since=as_of).select(
+    needed = ("renter_id", "event_type", "event_timestamp")
+    late = select_events(arrived, since=old_start, before=as_of).select(*needed)
+    uncounted = select_events(activity, since=as_of).select(*needed).union(late)
+    entering = uncounted.select(
         "renter_id",
         is_search.cast("long").alias("added"),
         (is_search & (at >= instant(to))).cast("long").alias("ahead"),
@@ -79,5 +85,4 @@ def advance_counts(
             instant(to).alias("as_of"),
         )
         .withColumn("search_count", F.col("previous_count") + F.col("added") - F.col("expired"))
-        .select(*SEARCH_COUNTS.names)
     )

@@ -7,27 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight import schemas
+from porchlight.functions.times import DAY
 from porchlight.jobs import loads
+from porchlight.jobs.reports import refresh_search_counts
 from porchlight.operators.activity import SEARCH
-from porchlight.operators.audience import select_audience
+from porchlight.operators.audience import renter_ids, select_audience
 from porchlight.operators.input_quality import TIME_COLUMNS, column_profile, input_quality
 from porchlight.plans.defaults import RUN_TS
 from porchlight.scratch import new_folder
-from porchlight.sources import files
+from porchlight.sources import events, files
 from porchlight.sources.csv_files import csv_round_trip
 from porchlight.sources.exports import LOADED
 from porchlight.sources.tables import AUDIENCE_INPUTS, Tables
+from porchlight.streaming.ingest import ingest_events
+from porchlight.streaming.runner import replay_table
+
+_APP_CHANNELS = ("ios", "android")
 
 
 def _stored_copy(tables: Tables, out_dir: str | None, *names: str) -> Tables:
     """Copies of the named tables for a load to change. Those that ``out_dir`` has are kept."""
     copy = Tables(tables.spark, out_dir or new_folder(tables.spark, "tables"))
     for name in names:
-        if files.exists(copy.spark, f"{copy.path(name)}/_SUCCESS"):
-            continue
         if name == "renter_activity":
-            loads.append_events(tables[name], copy.path(name))
-        else:
+            events.convert_events(tables[name], copy.path(name))
+        elif not copy.versions(name).whole_folder():
             copy.versions(name).replace(tables[name])
     return copy
 
@@ -59,7 +63,7 @@ def load_activity_exports(
             tables["export_lines"], path, f"{copy.root}/quarantine", f"{copy.root}/loaded_files"
         )
     return (
-        loads.read_events(spark, path)
+        events.read_events(spark, path)
         .groupBy("event_date")
         .agg(
             F.count_if(F.isnull("line_no")).alias("rows_before"),
@@ -71,6 +75,44 @@ def load_activity_exports(
     )
 
 
+def unify_activity_feeds(
+    spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS, out_dir: str | None = None
+) -> DataFrame:
+    """Gather existing, streamed and exported events in one table, and count and select from it.
+
+    The apps' events arrive as a stream, after the search counts of the day before were stored, so
+    nearly all of them are late. Gives each renter's rows by writer, count and membership.
+    """
+    tables, folder = Tables(spark, data_dir), out_dir or new_folder(spark, "tables")
+    profiles, activity, suppressions = tables.audience_inputs()
+    unified = Tables(spark, folder)
+    path, counts_path = unified.path("renter_activity"), f"{folder}/search_counts"
+    from_apps = F.col("channel").isin(*_APP_CHANNELS).eqNullSafe(True)
+
+    events.convert_events(activity.where(~from_apps), path)
+    if not files.exists(spark, counts_path):
+        refresh_search_counts(events.read_events(spark, path), counts_path, run_ts - DAY)
+    stream = replay_table(spark, tables.path("renter_activity"), schemas.ACTIVITY, folder)
+    ingest_events(stream.where(from_apps), f"{folder}/stream", table_path=path).awaitTermination()
+    loads.load_feeds(tables["export_lines"].where(F.col("feed") == "activity"), unified)
+
+    landed = events.read_events(spark, path)
+    counts = refresh_search_counts(landed, counts_path, run_ts)
+    audience = select_audience(profiles, unified["renter_activity"], suppressions, run_ts)
+    writer = F.when(F.isnull("line_no"), F.col("file_name"))
+    return (
+        landed.groupBy("renter_id")
+        .agg(
+            F.count_if(writer.startswith(events.CONVERTED)).alias("converted_rows"),
+            F.count_if(writer.startswith(events.STREAMED)).alias("streamed_rows"),
+            F.count("line_no").alias("loaded_rows"),
+        )
+        .join(counts.select("renter_id", "search_count"), "renter_id", "left")
+        .join(renter_ids(audience).withColumn("in_audience", F.lit(True)), "renter_id", "left")
+        .fillna({"search_count": 0, "in_audience": False})
+    )
+
+
 def merge_suppression_exports(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,9 @@
-SELECT dag_id, coalesce(max(ts) FILTER (metric = 'dagrun.completed'), min(ts)) AS silent_since,
-       bool_or(metric = 'dagrun.completed') AS ever_completed
-FROM {{tagged_points}}
-GROUP BY ALL HAVING silent_since < '2026-04-29 04:00:00'
+WITH points AS (SELECT * FROM {{tagged_points}} WHERE ts <= '2026-04-29 05:00:00'),
+starts AS (
+    SELECT dag_id, min(ts) AS silent_since, false AS ever_completed FROM points GROUP BY dag_id
+    UNION SELECT dag_id, ts, true FROM points WHERE metric = 'dagrun.completed'
+)
+SELECT *, lead(silent_since) OVER (PARTITION BY dag_id ORDER BY silent_since, ever_completed)
+              AS silent_until
+FROM starts
+QUALIFY coalesce(silent_until, '2026-04-29 05:00:00') > silent_since + INTERVAL 1 HOUR

@@ -13,14 +13,13 @@ from pyspark.sql.types import StructType
 from porchlight import schemas
 from porchlight.delivery.sandbox import dry_run_sender
 from porchlight.functions.responses import SENT
-from porchlight.functions.times import DAY
 from porchlight.operators.alerts import windowed_alerts
 from porchlight.plans.defaults import CAMPAIGN_ID, LANE_LENGTH, RUN_TS
 from porchlight.scratch import new_folder
 from porchlight.sources.campaign import Campaign
 from porchlight.sources.tables import Tables
 from porchlight.streaming import audience, delivery, gauges, ingest, watchdog
-from porchlight.streaming.runner import await_all, replay_table
+from porchlight.streaming.runner import replay_table
 
 
 def _replay(tables: Tables, name: str, folder: str, *columns: str) -> DataFrame:
@@ -36,11 +35,11 @@ def stream_activity_ingest(
     """Land the events in a dated table or the quarantine, and count both by day and verdict."""
     folder = out_dir or new_folder(spark, "stream")
     events = _replay(Tables(spark, data_dir), "renter_activity", folder)
-    await_all(ingest.ingest_events(events, folder))
+    ingest.ingest_events(events, folder).awaitTermination()
     return (
         ingest.landed_events(spark, folder)
         .withColumn("verdict", F.lit(ingest.STORED))
-        .unionByName(ingest.quarantined_events(spark, folder))
+        .unionByName(ingest.quarantined_events(spark, folder), allowMissingColumns=True)
         .groupBy("event_date", "verdict")
         .agg(F.count("*").alias("events"), F.count_distinct("renter_id").alias("renters"))
     )
@@ -112,14 +111,15 @@ def stream_deliver_once(
 def stream_dead_run_alerts(
     spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS, out_dir: str | None = None
 ) -> DataFrame:
-    """Give the dead-run alerts that are open at ``run_ts``, by when the stream has gone silent.
+    """Give the dead-run alerts raised up to ``run_ts``, those that ended and those still open.
 
-    The points arrive while the watchdog's clock shows the day before. Its last check has no new
-    point to go by, only the clock.
+    The watchdog's clock moves on with the points as they arrive. Its last check has no new point
+    to go by, only the clock.
     """
     folder = out_dir or new_folder(spark, "stream")
     points = _replay(Tables(spark, data_dir), "metric_points", folder, "metric", "ts", "tags")
-    for clock in (lambda: run_ts - DAY, lambda: run_ts):
-        watchdog.watch_for_dead_runs(points, folder, clock=clock).awaitTermination()
-    still_open = watchdog.dead_run_table(spark, folder).read().where(F.isnull("closed_at"))
-    return still_open.select("dag_id", "silent_since", "ever_completed", "raised_at")
+    for catching_up in (True, False):
+        watchdog.watch_for_dead_runs(
+            points, folder, clock=lambda: run_ts, catching_up=catching_up
+        ).awaitTermination()
+    return watchdog.dead_run_table(spark, folder).read().where("NOT withdrawn").drop("withdrawn")

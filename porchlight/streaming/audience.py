@@ -31,10 +31,12 @@ SEARCH_PROGRESS = columns(
     earliest=ArrayType(TIMESTAMP),
     batch_id=BIGINT,
 )
+_BUCKETS = 16
 
 
 def _progress_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, SEARCH_PROGRESS, ("renter_id",))
+    bucket = F.pmod(F.xxhash64("renter_id"), F.lit(_BUCKETS))
+    return VersionedTable(spark, folder, SEARCH_PROGRESS, ("renter_id",), part=bucket)
 
 
 def live_audience(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +68,7 @@ def track_audience(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         summary = _summarize(batch, rules.min_searches).join(candidates, "renter_id", "left_semi")
         news = materialize(summary.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        stored = table.read().drop("qualified_at").join(news, "renter_id", "left_semi")
+        stored = table.read(news).drop("qualified_at").join(news, "renter_id", "left_semi")
         table.upsert(_combine(news.unionByName(stored), batch_id, rules.min_searches))
 
     return for_each_batch(searches, absorb, folder, interval)

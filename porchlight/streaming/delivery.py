@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from porchlight.delivery.sending import send_and_record
+from porchlight.delivery.sending import recover_ledger, send_and_record
 from porchlight.delivery.settings import Sender
 from porchlight.frames import conform, distinct_days
 from porchlight.functions.responses import SENT, SUPPRESSED
@@ -47,4 +47,5 @@ def deliver_arrivals(
         batches = assign_batches(allowed, sender.batch_size, per_day=True)
         send_and_record(batches, campaign, sender, run_id)
 
+    recover_ledger(campaign)
     return for_each_batch(snapshot_rows, deliver, f"{campaign.root}/stream", interval)

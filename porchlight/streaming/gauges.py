@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.functions.responses import is_rate_limited
+from porchlight.functions.times import DAY, time_slot
 from porchlight.operators.alerts import DEFAULT_ALERTS, AlertRule, evaluate_rules
 from porchlight.operators.batch_log import delivery_totals, error_rate, sized_batches
 from porchlight.operators.scores import newest_scores
 from porchlight.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, SCORES, STRING, TIMESTAMP, columns
+from porchlight.scratch import materialize
 from porchlight.sources.versioned import VersionedTable
-from porchlight.streaming.runner import keep_current
+from porchlight.streaming.runner import for_each_batch, keep_current
 
 LIVE_SCORES = columns(SCORES, score_bucket=STRING, scores_seen=BIGINT)
 
@@ -56,7 +58,8 @@ def track_scores(scores: DataFrame, folder: str, interval: str | None = None) ->
 
 def gauge_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The delivery totals of each campaign day."""
-    return VersionedTable(spark, folder, DELIVERY_GAUGES, ("campaign_id", "run_date"))
+    key = ("campaign_id", "run_date")
+    return VersionedTable(spark, folder, DELIVERY_GAUGES, key, part=F.unix_date("run_date"))
 
 
 def track_deliveries(
@@ -83,8 +86,9 @@ def track_deliveries(
 
 
 def alert_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """Each rule's verdict on each window. An alert that late points undo stops ``firing``."""
-    return VersionedTable(spark, folder, LIVE_ALERTS, ("dag_id", "rule", "window_start"))
+    """The windows in which a rule has fired. An alert that late points undo stops ``firing``."""
+    key = ("dag_id", "rule", "window_start")
+    return VersionedTable(spark, folder, LIVE_ALERTS, key, part=time_slot("window_start", DAY))
 
 
 def track_alerts(
@@ -102,4 +106,11 @@ def track_alerts(
     table = alert_table(points.sparkSession, folder)
     if max_lateness:
         points = points.withWatermark("ts", max_lateness)
-    return keep_current(evaluate_rules(points, rules), table, interval)
+
+    def store(batch: DataFrame, _: int) -> None:
+        verdicts = materialize(batch.select(*LIVE_ALERTS.names))
+        raised = table.read(verdicts).where("firing")
+        undone = verdicts.where("NOT firing").join(raised, list(table.key), "left_semi")
+        table.upsert(verdicts.where("firing").unionByName(undone))
+
+    return for_each_batch(evaluate_rules(points, rules), store, folder, interval)

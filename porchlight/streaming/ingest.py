@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from porchlight import schemas
 from porchlight.functions.times import utc_date
-from porchlight.sources.tables import scan_or_empty
-from porchlight.streaming.runner import start
+from porchlight.sources.events import STREAMED, append_events, read_events, scan_events
+from porchlight.sources.tables import append_to, not_yet_stored, scan_or_empty
+from porchlight.streaming.runner import for_each_batch
 
 STORED = "STORED"
 
-LANDED_EVENTS = schemas.columns(schemas.ACTIVITY, event_date=schemas.DATE)
-QUARANTINED_EVENTS = schemas.columns(LANDED_EVENTS, verdict=schemas.STRING)
+QUARANTINED_EVENTS = schemas.columns(
+    schemas.ACTIVITY, file_name=schemas.STRING, event_date=schemas.DATE, verdict=schemas.STRING
+)
 
 
 def event_verdict() -> Column:
@@ -26,34 +28,43 @@ def event_verdict() -> Column:
 
 
 def ingest_events(
-    events: DataFrame, folder: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Start the two queries that fill the event table and its quarantine.
+    events: DataFrame, folder: str, interval: str | None = None, *, table_path: str | None = None
+) -> StreamingQuery:
+    """Append usable events to the activity table, and the others to a quarantine in ``folder``.
 
-    Spark's file sink logs the files of each finished batch, and readers see only those.
+    ``table_path`` may be the table that exports are loaded into; by default it lies in ``folder``.
+    Every row names its micro-batch. Only the first one after a start can have been begun before,
+    and it appends just what is still missing.
     """
-    judged = events.withColumns(
-        {"event_date": utc_date("event_timestamp"), "verdict": event_verdict()}
-    )
-    usable = F.col("verdict") == STORED
-    landed = judged.where(usable).select(*LANDED_EVENTS.names).hint("rebalance", "event_date")
-    writers = {
-        "events": landed.writeStream.partitionBy("event_date"),
-        "quarantine": judged.where(~usable).select(*QUARANTINED_EVENTS.names).writeStream,
-    }
-    return [
-        start(
-            writer.format("parquet").option("path", f"{folder}/{name}"),
-            f"{folder}/checkpoint/{name}",
-            interval,
-        )
-        for name, writer in writers.items()
-    ]
+    spark, table_path = events.sparkSession, table_path or f"{folder}/events"
+    may_repeat = True
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_repeat
+        origin = F.lit(f"{STREAMED}{folder.rstrip('/')}#{batch_id}")
+        judged = batch.withColumns(
+            {
+                "file_name": origin,
+                "event_date": utc_date("event_timestamp"),
+                "verdict": event_verdict(),
+            }
+        ).select(*QUARANTINED_EVENTS.names)
+        usable = judged.where(F.col("verdict") == STORED).drop("verdict")
+        unusable = judged.where(F.col("verdict") != STORED)
+        if may_repeat:
+            own = F.col("file_name") == origin
+            usable = not_yet_stored(usable, scan_events(spark, table_path).where(own))
+            unusable = not_yet_stored(unusable, quarantined_events(spark, folder).where(own))
+        append_events(usable, table_path)
+        append_to(unusable.write, f"{folder}/quarantine")
+        may_repeat = False
+
+    return for_each_batch(events, land, folder, interval)
 
 
 def landed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The event table, laid out by ``event_date``."""
-    return scan_or_empty(spark, f"{folder}/events", LANDED_EVENTS)
+    """The event table of a stream that was not given another."""
+    return read_events(spark, f"{folder}/events")
 
 
 def quarantined_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Starting streams, and feeding them stored tables."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from porchlight.sources import files
 from porchlight.sources.tables import scan_table
 from porchlight.sources.versioned import VersionedTable
 
@@ -27,40 +29,37 @@ def read_stream(
 def replay_table(
     spark: SparkSession, path: str, schema: StructType, folder: str, portions: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of about ``portions`` micro-batches.
+    """A stored table as a stream, which takes what is new in about ``portions`` micro-batches.
 
-    A stream takes whole files, so a table is read in place only if it has enough of them. Any
-    other is cut into smaller files below ``folder``, where a restarted replay finds them again.
+    A stream takes whole files, and a table may be a single one. So each call cuts the files that no
+    earlier call has taken into smaller ones below ``folder``, and the stream reads those. Where
+    portions do not matter, :func:`read_stream` follows a folder without copying it.
     """
-    table = scan_table(spark, path, schema)
-    if len(table.inputFiles()) < portions:
-        pieces = VersionedTable(spark, f"{folder}/replayed", schema)
-        if not pieces.whole_folder():
-            file_count = portions * _FILES_PER_PORTION
-            pieces.replace(table, rows_per_file=math.ceil(table.count() / file_count))
-        path = pieces.whole_folder()
-        table = pieces.read()
-    return read_stream(spark, path, schema, math.ceil(len(table.inputFiles()) / portions))
-
-
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that fires every ``interval``, or else ends when its input is used up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended, and raise as soon as one of them fails."""
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+    pieces = f"{folder}/replayed"
+    takes = [f"{pieces}/{name}" for name in files.list_names(spark, pieces) if name[0].isdigit()]
+    fresh = scan_table(spark, path, schema).select(*schema.names, "_metadata.file_path")
+    if takes:
+        taken = spark.read.parquet(*takes).select("file_path").distinct().collect()
+        fresh = fresh.where(~F.col("file_path").isin([name for (name,) in taken]))
+    if rows := fresh.count():
+        takes.append(f"{pieces}/{len(takes):010d}")
+        rows_per_file = math.ceil(rows / (portions * _FILES_PER_PORTION))
+        with files.appearing_at(spark, takes[-1]) as draft:
+            fresh.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+    file_count = len(scan_table(spark, takes[-1], schema).inputFiles()) if takes else 0
+    return read_stream(spark, f"{pieces}/[0-9]*", schema, math.ceil(file_count / portions))
 
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to ``handle``, at least once."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return start(writer, f"{folder}/checkpoint", interval)
+    """Hand each micro-batch's new or changed rows to ``handle``, at least once.
+
+    The query fires every ``interval``, or else ends when its input is used up.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
 def keep_current(totals: DataFrame, table: VersionedTable, interval: str | None) -> StreamingQuery:

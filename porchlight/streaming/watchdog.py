@@ -1,7 +1,8 @@
 """Alerting, while it happens, that a campaign has stopped completing runs.
 
 Event time cannot do this: when all metrics stop, so does the watermark. The watchdog therefore
-reads a clock, and merges a ticker into the stream so that every trigger makes a micro-batch.
+reads a clock, and merges a ticker into the stream so that every trigger makes a micro-batch. A
+check judges and rewrites only the campaigns that sent a point or whose ``due_at`` has come.
 """
 
 from collections.abc import Callable
@@ -10,24 +11,32 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from porchlight.functions.times import HOUR, as_utc, instant
+from porchlight.functions.times import EPOCH, HOUR, as_utc, instant, micros, time_slot
 from porchlight.operators.alerts import heartbeat_time
 from porchlight.operators.metrics import with_tags
-from porchlight.schemas import BOOLEAN, STRING, TIMESTAMP, columns
+from porchlight.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, columns
 from porchlight.scratch import materialize
 from porchlight.sources.versioned import VersionedTable
 from porchlight.streaming.runner import for_each_batch
 
-_LAST_SEEN = columns(dag_id=STRING, first_seen_at=TIMESTAMP, last_completed_at=TIMESTAMP)
+# Times are microseconds. Heartbeats in one slot as long as the allowed gap cannot be too far apart,
+# so ``beats`` has only the first and the last of each. ``due_at`` is the next moment at which the
+# mere passing of time changes something.
+_CAMPAIGNS = columns(dag_id=STRING, first_seen=BIGINT, beats=ArrayType(BIGINT), due_at=BIGINT)
 
 # A silence begins with a completed run or, if there was none, with the campaign's first point.
+# ``raised_at`` and ``closed_at`` tell when the watchdog noticed. An alert is ``withdrawn`` if
+# points that came late show that there was no such silence.
 DEAD_RUN_ALERTS = columns(
     dag_id=STRING,
     silent_since=TIMESTAMP,
+    silent_until=TIMESTAMP,
     ever_completed=BOOLEAN,
     raised_at=TIMESTAMP,
     closed_at=TIMESTAMP,
+    withdrawn=BOOLEAN,
 )
 
 
@@ -43,59 +52,111 @@ def watch_for_dead_runs(
     *,
     gap: timedelta = HOUR,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+    catching_up: bool = False,
     notify: Callable[[DataFrame], object] | None = None,
 ) -> StreamingQuery:
-    """Keep the :func:`dead_run_table` current.
+    """Keep the :func:`dead_run_table` current. A heartbeat counts once the clock has reached it.
 
-    ``notify`` is handed the alerts that a check raised or closed, each at least once.
+    While ``catching_up`` on a backlog, a check goes no further than the newest point that it has,
+    so that points still waiting are not taken for silence. ``notify`` is handed the alerts that a
+    check raised, closed or corrected, each at least once.
     """
     spark = points.sparkSession
-    last_seen = VersionedTable(spark, f"{folder}/last_seen", _LAST_SEEN)
+    campaigns = VersionedTable(spark, f"{folder}/campaigns", _CAMPAIGNS, ("dag_id",))
     alerts = dead_run_table(spark, folder)
-    sightings = with_tags(points, "dag_id").select(
-        "dag_id", F.col("ts").alias("first_seen_at"), heartbeat_time().alias("last_completed_at")
-    )
+    sightings = with_tags(points, "dag_id").select("dag_id", "ts", heartbeat_time().alias("beat"))
     ticker = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
 
     def check(batch: DataFrame, _: int) -> None:
-        news = batch.where(F.isnotnull("dag_id"))
-        if not news.isEmpty():
-            last_seen.replace(_latest_sightings(news.unionByName(last_seen.read())))
-        changes = materialize(_alert_changes(last_seen.read(), alerts.read(), clock(), gap))
+        news = materialize(_by_slot(batch.where(F.isnotnull("dag_id")), gap))
+        now = as_utc(clock())
+        if catching_up:
+            (newest,) = news.agg(F.unix_micros(F.max("last_ts"))).first()
+            if newest is None:
+                return
+            now = min(now, EPOCH + timedelta(microseconds=newest))
+        affected = materialize(_affected(campaigns.read(), news, now, gap))
+        if affected.isEmpty():
+            return
+        known = alerts.read().join(affected, "dag_id", "left_semi")
+        changes = materialize(_alert_changes(_silences(affected, now, gap), known, now))
         if not changes.isEmpty():
             if notify:
                 notify(changes)
             alerts.upsert(changes)
+        campaigns.upsert(affected)
 
     ticking = sightings.unionByName(ticker.select(), allowMissingColumns=True)
     return for_each_batch(ticking, check, folder, interval)
 
 
-def _latest_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("dag_id").agg(
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_completed_at").alias("last_completed_at"),
+def _by_slot(sightings: DataFrame, gap: timedelta) -> DataFrame:
+    return sightings.groupBy("dag_id", time_slot("beat", gap).alias("slot")).agg(
+        F.min("ts").alias("ts"),
+        F.max("ts").alias("last_ts"),
+        F.array(F.min(F.unix_micros("beat")), F.max(F.unix_micros("beat"))).alias("beats"),
+    )
+
+
+def _affected(stored: DataFrame, news: DataFrame, now: datetime, gap: timedelta) -> DataFrame:
+    """The new rows of the campaigns that have news or are due."""
+    moment = micros(now - EPOCH)
+    heard_from = news.select("dag_id", F.lit(True).alias("has_news")).distinct()
+    earlier = (
+        stored.join(heard_from, "dag_id", "left")
+        .where(F.col("has_news") | (F.col("due_at") <= moment))
+        .select("dag_id", F.timestamp_micros("first_seen").alias("ts"), "beats")
+    )
+    sightings = (
+        earlier.unionByName(news.select(*earlier.columns))
+        .select("dag_id", "ts", F.explode_outer("beats").alias("beat"))
+        .withColumn("beat", F.timestamp_micros("beat"))
+    )
+    starts = F.array_prepend("beats", F.col("first_seen"))
+    turning_points = F.concat("beats", F.transform(starts, lambda start: start + micros(gap) + 1))
+    beats = F.array_distinct(F.array_compact(F.flatten(F.collect_list("beats"))))
+    return (
+        _by_slot(sightings, gap)
+        .groupBy("dag_id")
+        .agg(F.unix_micros(F.min("ts")).alias("first_seen"), F.sort_array(beats).alias("beats"))
+        .withColumn("due_at", F.array_min(F.filter(turning_points, lambda at: at > moment)))
+    )
+
+
+def _silences(campaigns: DataFrame, now: datetime, gap: timedelta) -> DataFrame:
+    """The spans longer than ``gap`` without a heartbeat, as far as ``now``."""
+    moment = micros(now - EPOCH)
+    starts = F.array_prepend("past", F.col("first_seen"))
+    return (
+        campaigns.withColumn("past", F.filter("beats", lambda beat: beat <= moment))
+        .select("dag_id", "past", F.posexplode(starts).alias("beats_before", "start"))
+        .withColumn("end", F.get("past", "beats_before"))
+        .where(F.coalesce("end", F.lit(moment)) - F.col("start") > micros(gap))
+        .select(
+            "dag_id",
+            F.timestamp_micros("start").alias("silent_since"),
+            F.timestamp_micros("end").alias("ended_at"),
+            (F.col("beats_before") > 0).alias("has_completed"),
+        )
     )
 
 
-def _alert_changes(
-    last_seen: DataFrame, alerts: DataFrame, now: datetime, gap: timedelta
-) -> DataFrame:
-    """Alerts for the overlong silences that have none open, and closures for those that ended."""
-    silences = last_seen.select(
-        "dag_id",
-        F.coalesce("last_completed_at", "first_seen_at").alias("silent_since"),
-        F.isnotnull("last_completed_at").alias("has_completed"),
-    ).where(F.col("silent_since") < instant(as_utc(now) - gap))
-    is_new, has_ended = F.isnull("raised_at"), F.isnull("has_completed")
+def _alert_changes(silences: DataFrame, alerts: DataFrame, now: datetime) -> DataFrame:
+    """The alerts that are new, or that no longer say what is known of their silence."""
+    is_gone = F.isnull("has_completed")
+    as_stored = F.struct("silent_until", "ever_completed", "withdrawn")
+    differs = as_stored != F.struct("ended_at", "has_completed", F.lit(False))
+    is_over = is_gone | F.isnotnull("ended_at")
     return (
-        silences.join(alerts.where(F.isnull("closed_at")), ["dag_id", "silent_since"], "full")
-        .where(is_new | ~F.col("has_completed").eqNullSafe(F.col("ever_completed")))
+        silences.join(alerts, ["dag_id", "silent_since"], "full")
+        .where(F.when(is_gone, ~F.col("withdrawn")).otherwise(differs))
         .select(
             "dag_id",
             "silent_since",
+            F.col("ended_at").alias("silent_until"),
             F.coalesce("has_completed", "ever_completed").alias("ever_completed"),
             F.coalesce("raised_at", instant(now)).alias("raised_at"),
-            F.when(has_ended, instant(now)).alias("closed_at"),
+            F.when(is_over, F.coalesce("closed_at", instant(now))).alias("closed_at"),
+            is_gone.alias("withdrawn"),
         )
     )

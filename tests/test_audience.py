@@ -105,6 +105,6 @@ def test_search_counts_stay_right_over_many_advances(awkward, tmp_path):
             for counts in (advanced, fresh)
         )
         assert advanced == fresh
-    assert len(list(tmp_path.iterdir())) == 4, "advancing to the same time should write nothing"
+    assert len(list(tmp_path.glob("*-whole"))) == 4, "the same time again should write nothing"
     with pytest.raises(ValueError, match="cannot go back"):
         refresh_search_counts(activity, str(tmp_path), ago(1))

@@ -77,6 +77,29 @@ def test_a_stream_works_off_its_inbox_and_ends(spark, command, tmp_path):
     assert landed_events(spark, f"{tmp_path}/job").count() == 1
 
 
+def test_one_run_sees_converted_streamed_and_loaded_events(spark, command, tmp_path):
+    # The exported person is made up for the test.
+    exports = {
+        "profiles": "r1,,+15550100,2026-01-01T00:00:00,churned,True,,,",
+        "activity": "r1,search,2026-04-01T00:00:00,,,",
+        "suppressions": "other,unsubscribed,",
+    }
+    for feed, line in exports.items():
+        (tmp_path / "exports" / feed).mkdir(parents=True)
+        (tmp_path / "exports" / feed / "1.csv").write_text(f"header\n{line}")
+    frame(spark, schemas.ACTIVITY, [event()]).write.parquet(f"{tmp_path}/one")
+    data = f"--data {tmp_path}/data"
+    command(f"convert --activity {tmp_path}/one {data}")
+    command(f"stream events --inbox {tmp_path}/one --store {tmp_path}/job {data}")
+    command(f"load --exports {tmp_path}/exports {data}")
+
+    command(f"count {data} --run-ts 2026-04-29")
+    counts = spark.read.parquet(f"{tmp_path}/data/search_counts/*-whole")
+    assert counts.where("renter_id = 'r1'").first().search_count == 3
+    run = f"run --campaign c --store {tmp_path}/store {data} --run-ts 2026-04-29 --client {CLIENT}"
+    assert json.loads(command(run)[1].out)["total_sent"] == 1
+
+
 def test_plans_are_listed_and_saved(spark, command, sample, tmp_path):
     assert len(command("plans")[1].out.splitlines()) == len(PLANS)
     plan = f"plan validate_audience --data {sample.root} --run-date 2026-04-17"

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from porchlight import schemas
 from porchlight.functions.records import is_record, record_fields
 from porchlight.jobs import loads
+from porchlight.jobs.reports import refresh_search_counts
+from porchlight.sources import files
+from porchlight.sources.events import append_events, convert_events, read_events
 from porchlight.sources.exports import parse_exports
 from porchlight.sources.tables import Tables
 from porchlight.sources.text_files import read_lines
 from porchlight.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows
-from tests.rows import event, frame, records, values
+from tests.rows import ago, event, frame, records, values
 
 
 def lines_of(spark, lines, feed=None, file_name="a"):
@@ -85,7 +88,7 @@ def test_an_activity_load_that_broke_off_is_completed(spark, tmp_path, monkeypat
     for _ in range(2):
         loads.load_activity_feed(both, *paths)
 
-    loaded = values(loads.read_events(spark, paths[0]), *loads.LINE)
+    loaded = values(read_events(spark, paths[0]), *loads.LINE)
     assert loaded == [("a", 2), ("a", 3), ("a", 4), ("b", 2)]
     assert (tmp_path / "events" / "event_date=2026-04-01").is_dir()
     assert values(spark.read.parquet(paths[1]), *loads.LINE, "line") == [("a", 5, "damaged")]
@@ -93,11 +96,11 @@ def test_an_activity_load_that_broke_off_is_completed(spark, tmp_path, monkeypat
 
 def test_what_a_killed_load_left_pending_is_not_published_by_the_next(spark, tmp_path):
     events, path = frame(spark, schemas.ACTIVITY, [event()]), f"{tmp_path}/events"
-    loads.append_events(events, f"{path}/_temporary/0/task_202604290500_0001_m_000000")
+    append_events(events, f"{path}/_temporary/0/task_202604290500_0001_m_000000")
 
-    loads.append_events(events, path)
+    append_events(events, path)
 
-    assert loads.read_events(spark, path).count() == 1
+    assert read_events(spark, path).count() == 1
 
 
 @pytest.mark.parametrize(
@@ -121,6 +124,40 @@ def test_merging_again_changes_nothing(spark, awkward, tmp_path, name, merge):
     assert set(set_aside["verdict"].to_pylist()) == {"BAD_SHAPE", "BAD_VALUE", "NO_ID"}
 
 
+def test_an_older_export_cannot_restore_a_withdrawn_consent(spark, make_tables):
+    tables, consents = make_tables(renter_profiles=[{"renter_id": "r1"}]), []
+    for name, consent in (("p1", True), ("p2", False), ("p1", True), ("p3", True)):
+        loads.load_feeds(lines_of(spark, [f"r1,,,,,{consent},,,"], "profiles", name), tables)
+        consents += values(tables["renter_profiles"], "sms_consent")
+    assert consents == [(True,), (False,), (False,), (True,)]
+
+
+def test_a_conversion_that_broke_off_is_completed(spark, tmp_path, monkeypatch):
+    undated = frame(spark, schemas.ACTIVITY, [event(), event(), {"renter_id": "timeless"}, {}])
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "touch", lambda *_: None)
+        convert_events(frame(spark, schemas.ACTIVITY, [event()]), str(tmp_path))
+    assert read_events(spark, str(tmp_path)).isEmpty()
+    for _ in range(2):
+        convert_events(undated, str(tmp_path))
+    stored = read_events(spark, str(tmp_path)).select(*undated.columns)
+    assert_same_rows(stored.toArrow(), undated.toArrow())
+
+
+def test_late_searches_enter_the_stored_counts_and_expire_from_them(spark, tmp_path):
+    def count_after_landing(as_of, *ages):
+        path = f"{tmp_path}/events"
+        append_events(frame(spark, schemas.ACTIVITY, [event(at=ago(age)) for age in ages]), path)
+        counts = refresh_search_counts(read_events(spark, path), f"{tmp_path}/counts", as_of)
+        return counts.first().search_count
+
+    assert count_after_landing(ago(1), 10, 10, 20) == 3
+    assert count_after_landing(ago(0), 5, 30, 90.5, 200) == 5
+    assert count_after_landing(ago(0), 2, -1) == 7
+    assert count_after_landing(ago(-75)) == 5
+    assert count_after_landing(ago(-100)) == 0
+
+
 def test_the_send_log_sets_aside_what_belongs_to_no_entry(spark, tmp_path):
     log = [
         "Batch failed: [{'renter_id': 'a'}]",

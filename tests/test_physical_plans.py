@@ -1,11 +1,15 @@
 """What the core queries ask of Spark: pruned scans, no Python and no pairing of all rows."""
 
+import re
+
 import pytest
 
 from porchlight import schemas
-from porchlight.jobs.loads import append_events, read_events
+from porchlight.jobs import snapshots
 from porchlight.operators.audience import count_searches, select_audience
 from porchlight.plans.catalog import PLANS
+from porchlight.sources import files
+from porchlight.sources.events import append_events, read_events
 from porchlight.sources.snapshots import import_snapshots, read_snapshot_range
 from tests.rows import NOW, TODAY, ago, event, frame, listing
 
@@ -33,6 +37,23 @@ def test_the_audience_rules_reach_the_scans(sample, explain):
     assert "ReadSchema: struct<renter_id:string>" in plan
 
 
+def test_profiles_are_shuffled_once(sample, tmp_path, explain, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+    monkeypatch.setattr(snapshots, "write_snapshot", lambda rows, *_: plans.append(explain(rows)))
+    snapshots.snapshot_audience(sample, str(tmp_path), NOW)
+    snapshots.snapshot_scored_audience(sample, str(tmp_path), NOW)
+    for plan, exchanges in zip(plans, (4, 5), strict=True):
+        shuffled = re.findall(r"\(\d+\) Exchange\nInput .*", plan)
+        assert (len(shuffled), sum("phone" in columns for columns in shuffled)) == (exchanges, 1)
+
+
+def test_reading_one_day_copies_no_other(spark, sample):
+    [file] = PLANS["read_snapshot"](spark, sample.root).inputFiles()
+    stored = files.list_names(spark, file.split("/run_date=")[0])
+    assert [name for name in stored if "=" in name] == ["run_date=2026-04-28"]
+
+
 def test_dated_events_are_pruned_by_folder(spark, tmp_path, explain):
     append_events(frame(spark, schemas.ACTIVITY, [event()]), str(tmp_path))
     plan = explain(count_searches(read_events(spark, str(tmp_path)), NOW))

@@ -7,16 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from porchlight import schemas
-from porchlight.jobs.loads import append_events
-from porchlight.operators.alerts import windowed_alerts
+from porchlight.operators.alerts import missing_heartbeats, windowed_alerts
 from porchlight.plans import streams
 from porchlight.plans.catalog import duckdb_sql
 from porchlight.sources.versioned import VersionedTable
 from porchlight.streaming import audience, delivery, gauges, ingest, watchdog
-from porchlight.streaming.runner import await_all, for_each_batch, read_stream, replay_table
+from porchlight.streaming.runner import for_each_batch, read_stream, replay_table
 from tests.clients import Provider
 from tests.comparing import assert_same_rows, run_duckdb
-from tests.rows import NOW, ago, batch, event, frame, listing, point, profile, score, values
+from tests.rows import NOW, ago, batch, event, frame, ids, listing, point, profile, score, values
 
 
 class Inbox:
@@ -24,7 +23,7 @@ class Inbox:
         self.spark, self.path, self.schema = spark, f"{folder}/inbox", schema
 
     def add(self, *rows):
-        frame(self.spark, self.schema, rows).write.mode("append").parquet(self.path)
+        frame(self.spark, self.schema, rows).coalesce(1).write.mode("append").parquet(self.path)
         return read_stream(self.spark, self.path, self.schema)
 
 
@@ -79,6 +78,9 @@ def test_a_late_point_can_undo_an_alert(spark, tmp_path):
         firing.append(windowed_alerts(gauges.alert_table(spark, folder).read()).count())
     assert firing == [5, 0]
 
+    gauges.track_alerts(inbox.add(point("dagrun.duration", ago(3), 5.0)), folder).awaitTermination()
+    assert gauges.alert_table(spark, folder).read().count() == 5, "quiet windows are not stored"
+
 
 def test_a_limit_on_lateness_lets_old_state_go(spark, tmp_path):
     jobs = {
@@ -104,23 +106,31 @@ def test_a_stopped_replay_goes_on_from_its_checkpoint(spark, sample, tmp_path, m
     assert_same_rows(replay().toArrow(), expected)
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
-    events = frame(spark, schemas.ACTIVITY, [event(at=ago(days)) for days in range(6)])
-    append_events(events, f"{tmp_path}/table")
-    folder, sizes = f"{tmp_path}/job", []
+def test_a_replayed_table_may_grow_between_restarts(spark, tmp_path):
+    table, folder, portions = Inbox(spark, tmp_path, schemas.ACTIVITY), f"{tmp_path}/job", []
+    unused = iter(ids(4 * 6))
+
+    def take(rows, _):
+        portions.append([row.renter_id for row in rows.collect()])
 
-    stream = replay_table(spark, f"{tmp_path}/table", schemas.ACTIVITY, folder)
-    await_all([for_each_batch(stream, lambda rows, _: sizes.append(rows.count()), folder, None)])
+    table.add()
+    for new_files in (0, 1, 1, 2, 0):
+        for _ in range(new_files):
+            table.add(*(event(next(unused)) for _ in range(6)))
+        stream = replay_table(spark, table.path, schemas.ACTIVITY, folder)
+        for_each_batch(stream, take, folder, None).awaitTermination()
 
-    assert sizes == [2, 2, 2]
-    assert [path.name for path in (tmp_path / "job").iterdir()] == ["checkpoint"]
+    assert [len(portion) for portion in portions] == [2, 2, 2, 2, 2, 2, 4, 4, 4]
+    assert sorted(renter_id for portion in portions for renter_id in portion) == ids(4 * 6)
 
 
-def test_ingest_lands_events_once_under_their_own_date(spark, tmp_path):
+@pytest.mark.parametrize("last_write", ["append_events", "append_to"])
+def test_ingest_lands_events_once_under_their_own_date(spark, tmp_path, monkeypatch, last_write):
     inbox, folder = Inbox(spark, tmp_path, schemas.ACTIVITY), f"{tmp_path}/job"
-    for rows in ([event(at=NOW), event(None)], [], [event(at=NOW), event(at=ago(300))]):
-        for query in ingest.ingest_events(inbox.add(*rows), folder):
-            query.awaitTermination()
+    stream = inbox.add(event(at=NOW), event(None))
+    crash_after(monkeypatch, ingest, last_write, lambda: ingest.ingest_events(stream, folder))
+    for rows in ([], [event(at=NOW), event(at=ago(300))]):
+        ingest.ingest_events(inbox.add(*rows), folder).awaitTermination()
     days = [ago(300).date(), NOW.date(), NOW.date()]
     assert values(ingest.landed_events(spark, folder), "event_date") == [(day,) for day in days]
     assert all((tmp_path / "job" / "events" / f"event_date={day}").is_dir() for day in days)
@@ -181,3 +191,33 @@ def test_the_watchdog_alerts_on_a_silent_stream_and_closes_the_alert(spark, tmp_
     finally:
         query.stop()
     assert notes == [(NOW, None), (NOW, later)]
+
+
+def test_a_heartbeat_counts_once_it_is_due_and_a_late_one_withdraws_an_alert(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, schemas.METRIC_POINTS), f"{tmp_path}/job"
+
+    def alerts_at(minute, *beats):
+        stream = inbox.add(*(point("dagrun.completed", ago(minutes=-beat)) for beat in beats))
+        now = ago(minutes=-minute)
+        watchdog.watch_for_dead_runs(stream, folder, clock=lambda: now).awaitTermination()
+        alerts = watchdog.dead_run_table(spark, folder).read()
+        return [
+            (*(at and (at - NOW) // timedelta(minutes=1) for at in times), withdrawn)
+            for *times, withdrawn in values(alerts, "silent_since", "closed_at", "withdrawn")
+        ]
+
+    assert alerts_at(90, 0, 200) == [(0, None, False)]
+    assert alerts_at(270) == [(0, 270, False), (200, None, False)]
+    assert alerts_at(280, 250) == [(0, 270, False), (200, 280, True)]
+
+
+@pytest.mark.parametrize("run_ts", [ago(14, hours=1), ago(20, hours=-2)])
+def test_the_watchdog_agrees_with_the_batch_report_at_any_time(spark, larger_sample, run_ts):
+    alerts = streams.stream_dead_run_alerts(spark, larger_sample.root, run_ts=run_ts).selectExpr(
+        "dag_id",
+        "if(ever_completed, silent_since, NULL) AS gap_start",
+        "closed_at IS NULL AS still_open",
+    )
+    expected = values(missing_heartbeats(larger_sample["metric_points"], run_ts), *alerts.columns)
+    assert values(alerts.where("still_open OR gap_start IS NOT NULL"), *alerts.columns) == expected
+    assert {still_open for _, _, still_open in expected} == {False, True}
