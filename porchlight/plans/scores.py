@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from porchlight.functions.times import days_before
 from porchlight.jobs import models
 from porchlight.jobs.snapshots import snapshot_scored_audience
-from porchlight.operators import conversions, drift, score_quality, scores
+from porchlight.operators import conversions, drift, effects, score_quality, scores
 from porchlight.operators.audience import select_audience
 from porchlight.plans.defaults import RUN_TS, SCORE_CHECK_TIME
 from porchlight.scratch import new_folder
@@ -84,6 +84,18 @@ def score_ranking_quality(
     return score_quality.ranking_quality(_cases(Tables(spark, data_dir), run_ts))
 
 
+def message_lift(spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Compare the lease rates of the renters whom each campaign reached and those it missed."""
+    tables = Tables(spark, data_dir)
+    return effects.message_lift(tables["send_batches"], tables["renter_activity"], run_ts)
+
+
+def time_to_lease(spark: SparkSession, data_dir: str, *, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Trace what share of each campaign's renters has signed by each day after a first message."""
+    tables = Tables(spark, data_dir)
+    return effects.time_to_lease(tables["send_batches"], tables["renter_activity"], run_ts)
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each version's daily scores moved from those of the week before."""
     return drift.score_drift(Tables(spark, data_dir)["renter_send_scores"])
