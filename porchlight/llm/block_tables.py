@@ -5,12 +5,16 @@ are cut into ``radius + key_blocks`` blocks. Fingerprints within the radius agre
 ``key_blocks`` of them, so there is a table for each such choice, sorted with those blocks in front.
 A *bucket* is a table's run of rows with equal front blocks.
 
-Near copies can fill a bucket beyond any one task. It is then cut into chunks, and each pair of
-chunks becomes a *tile* of its own. No pair of fingerprints is lost, and none is ever a Spark row.
+Near copies can fill a bucket beyond any one task. The same argument then cuts its remaining bits
+into blocks, for finer tables that hold its rows alone, until no bucket has more than a few chunks
+of rows. Each pair of chunks is a *tile*, the unit of work. No pair of fingerprints within the
+radius is lost, and none is ever a Spark row.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
@@ -24,9 +28,26 @@ from porchlight.llm.documents import settle
 from porchlight.session import ship_code_with_tasks
 
 BITS = 64
+_MAX_CHUNKS = 8
 _TILE = ("table", "front", "low_chunk", "high_chunk")
 
 
+class _Table(NamedTuple):
+    """The bits of a table's front, and of the fronts that have the first claim on a pair."""
+
+    mask: int
+    prior_masks: tuple[int, ...]
+
+    def finer(self, radius: int, key_blocks: int) -> list["_Table"]:
+        """Tables that between them keep together all of a bucket's pairs within the radius."""
+        free = [1 << bit for bit in range(BITS) if not self.mask >> bit & 1]
+        count = radius + key_blocks
+        edges = [len(free) * block // count for block in range(count + 1)]
+        blocks = [sum(free[low:high]) for low, high in pairwise(edges)]
+        masks = [self.mask + sum(front) for front in combinations(blocks, key_blocks)]
+        return [_Table(mask, (*self.prior_masks, *masks[:n])) for n, mask in enumerate(masks)]
+
+
 class Tiles(NamedTuple):
     """Some whole tiles. Row ``r`` is to be compared with rows ``low[r]`` up to ``high[r]``."""
 
@@ -34,6 +55,12 @@ class Tiles(NamedTuple):
     fingerprints: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    prior_masks: np.ndarray
+
+    def meet_first_here(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A pair of rows may meet in several tables; this is true for it in exactly one."""
+        differing = self.fingerprints[left] ^ self.fingerprints[right]
+        return (differing[:, None] & self.prior_masks[left] != 0).all(axis=1)
 
 
 @dataclass(frozen=True)
@@ -52,41 +79,64 @@ class BlockTables:
         if self.radius < 0 or self.chunk_rows < 1 or not 1 <= self.key_blocks <= BITS - self.radius:
             raise ValueError(f"Impossible block tables: {self}")
 
-    def masks(self) -> np.ndarray:
-        """For each table, the bits of its front blocks."""
-        count = self.radius + self.key_blocks
-        edges = [BITS * block // count for block in range(count + 1)]
-        blocks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
-        return np.array([sum(front) for front in combinations(blocks, self.key_blocks)], np.uint64)
-
     def scan(
         self, distinct: DataFrame, compare: Callable[[Tiles], pa.RecordBatch], schema: str
     ) -> DataFrame:
         """Run ``compare`` over all tiles of a table with one row per ``fingerprint``."""
         ship_code_with_tasks()
-        masks = self.masks().view(np.int64).tolist()
-        fronts = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
-        entries = distinct.select("*", F.posexplode(fronts).alias("table", "front"))
-        buckets = settle(
-            entries.groupBy("table", "front")
-            .count()
-            .where("count > 1")
-            .select("table", "front", F.ceil(F.col("count") / self.chunk_rows).alias("chunks"))
-        )
-        tiled = (
-            entries.join(buckets, ["table", "front"])
+        entries, tables = self._fill_buckets(distinct)
+        # Padding with all bits is harmless, since no two of the fingerprints agree on them all.
+        width = max(len(table.prior_masks) for table in tables)
+        prior_masks = np.full((len(tables), width), (1 << BITS) - 1, np.uint64)
+        for row, table in zip(prior_masks, tables):
+            row[: len(table.prior_masks)] = table.prior_masks
+
+        def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (compare(_pair_up(rows, prior_masks)) for rows in _whole_tiles(batches))
+
+        return (
+            entries.withColumn("chunks", F.ceil(F.col("count") / self.chunk_rows))
             .withColumn("chunk", F.pmod(F.xxhash64("fingerprint"), "chunks"))
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .withColumn("low_chunk", F.least("chunk", "partner"))
             .withColumn("high_chunk", F.greatest("chunk", "partner"))
             .select(*distinct.columns, *_TILE, "chunk")
-        )
-        return (
-            tiled.repartition(*_TILE)
+            .repartition(*_TILE)
             .sortWithinPartitions(*_TILE, "chunk")
-            .mapInArrow(lambda batches: map(compare, map(_pair_up, _whole_tiles(batches))), schema)
+            .mapInArrow(compare_all, schema)
         )
 
+    def _fill_buckets(self, distinct: DataFrame) -> tuple[DataFrame, list[_Table]]:
+        """The rows of all buckets that have several but not too many, and the tables by number.
+
+        Only the numbers of tables are collected, and the 64 bits limit how many there can be.
+        """
+        too_many = F.col("count") > max(_MAX_CHUNKS * self.chunk_rows, 2.0**self.radius)
+        tables, filled = [_Table(0, ())], []
+        rows, crowded, key_blocks = distinct.withColumn("table", F.lit(0)), [0], self.key_blocks
+        while True:
+            finer = {}
+            for parent in crowded:
+                added = tables[parent].finer(self.radius, key_blocks)
+                masks = np.array([table.mask for table in added], np.uint64).view(np.int64)
+                finer[parent] = list(enumerate(masks.tolist(), len(tables)))
+                tables += added
+            by_parent = F.from_json(F.lit(json.dumps(finer)), "map<string, array<array<long>>>")
+            entries = rows.withColumn("finer", F.explode(by_parent[F.col("table").cast("string")]))
+            entries = entries.select(
+                *distinct.columns,
+                F.col("finer")[0].alias("table"),
+                F.col("fingerprint").bitwiseAND(F.col("finer")[1]).alias("front"),
+            )
+            buckets = settle(entries.groupBy("table", "front").count().where("count > 1"))
+            filled.append(entries.join(buckets.where(~too_many), ["table", "front"]))
+            overfull = buckets.where(too_many)
+            crowded = [number for (number,) in overfull.select("table").distinct().collect()]
+            if not crowded:
+                return reduce(DataFrame.union, filled), tables
+            rows = settle(entries.join(overfull, ["table", "front"], "left_semi"))
+            key_blocks = 1
+
 
 def _runs(rows: pa.RecordBatch, *names: str) -> np.ndarray:
     return arrays.run_bounds(*(rows[name].to_numpy() for name in names))
@@ -104,7 +154,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _pair_up(rows: pa.RecordBatch) -> Tiles:
+def _pair_up(rows: pa.RecordBatch, prior_masks: np.ndarray) -> Tiles:
     """In a tile of one chunk a row meets the rows after it; otherwise those of the next chunk."""
     tile_end, chunk_end = (
         np.repeat(runs[1:], np.diff(runs))
@@ -112,4 +162,5 @@ def _pair_up(rows: pa.RecordBatch) -> Tiles:
     )
     one_chunk = rows["low_chunk"].to_numpy() == rows["high_chunk"].to_numpy()
     low = np.where(one_chunk, np.arange(len(rows)) + 1, chunk_end)
-    return Tiles(rows, rows["fingerprint"].to_numpy().view(np.uint64), low, tile_end)
+    fingerprints = rows["fingerprint"].to_numpy().view(np.uint64)
+    return Tiles(rows, fingerprints, low, tile_end, prior_masks[rows["table"].to_numpy()])

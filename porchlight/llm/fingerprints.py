@@ -73,7 +73,7 @@ def count_neighbours(rows: DataFrame, tables: BlockTables = BlockTables()) -> Da
     )
     nearby = tables.scan(
         distinct,
-        partial(_tally_tiles, tables.radius, tables.masks()),
+        partial(_tally_tiles, tables.radius),
         "fingerprint long, holders long, first_id long",
     )
     totals = settle(
@@ -107,10 +107,10 @@ def _fingerprints(term_words: int, texts: pa.Array) -> tuple[np.ndarray]:
     return (vote(term_hashes, np.searchsorted(keys, text_keys), weights),)
 
 
-def _tally_tiles(radius: int, masks: np.ndarray, tiles: Tiles) -> pa.RecordBatch:
+def _tally_tiles(radius: int, tiles: Tiles) -> pa.RecordBatch:
     """Sum up each row's neighbours. A pair counts in the first table that brings it together."""
     no_id = np.iinfo(np.int64).max
-    table, holders = tiles.rows["table"].to_numpy(), tiles.rows["holders"].to_numpy()
+    holders = tiles.rows["holders"].to_numpy()
     first_ids = tiles.rows["first_id"].fill_null(no_id).to_numpy()
     near_holders, near_first = np.zeros_like(holders), np.full_like(first_ids, no_id)
     sizes = tiles.high - tiles.low
@@ -119,8 +119,7 @@ def _tally_tiles(radius: int, masks: np.ndarray, tiles: Tiles) -> pa.RecordBatch
         right = arrays.ranges(tiles.low[part], sizes[part])
         differing = tiles.fingerprints[left] ^ tiles.fingerprints[right]
         near = np.flatnonzero(np.bitwise_count(differing) <= radius)
-        first_table = (differing[near, None] & masks == 0).argmax(axis=1)
-        near = near[first_table == table[left[near]]]
+        near = near[tiles.meet_first_here(left[near], right[near])]
         for one, other in ((left[near], right[near]), (right[near], left[near])):
             np.add.at(near_holders, one, holders[other])
             np.minimum.at(near_first, one, first_ids[other])

@@ -75,7 +75,7 @@ def test_bit_planes_agree_with_counting_bits(radius):
     ]
 
 
-@pytest.mark.parametrize("tables", [BlockTables(), BlockTables(5, key_blocks=1, chunk_rows=16)])
+@pytest.mark.parametrize("tables", [BlockTables(), BlockTables(5, key_blocks=1, chunk_rows=5)])
 def test_neighbours_and_components_equal_brute_force(spark, configure, tables):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     prints = dict(enumerate(clustered(400)))
@@ -87,6 +87,16 @@ def test_neighbours_and_components_equal_brute_force(spark, configure, tables):
     assert dict(fingerprint_components(table, tables).collect()) == expected
 
 
+def test_a_dense_cluster_is_cut_up_without_losing_or_doubling_a_pair(spark):
+    # All 2,048 values of 11 scattered bits: each has 11 + 55 + 165 others within three bits.
+    spread = sum(F.shiftleft(F.col("id").bitwiseAND(1 << bit), 5 * bit) for bit in range(11))
+    cube = spark.range(2048).select(F.col("id").alias("doc_id"), spread.alias("fingerprint"))
+    found = count_neighbours(cube, BlockTables(key_blocks=1, chunk_rows=8))
+    assert sorted(found.select("doc_id", "n_neighbours", "first_match_id").collect()) == [
+        (n, 231, int(f"{n:b}".replace("1", "0", 3), 2)) for n in range(2048)
+    ]
+
+
 def test_neighbours_of_odd_rows(spark):
     rows = [(1, None), (2, 8), (2, 8), (None, 9), (None, -1)]
     table = with_clashes(spark.createDataFrame(rows, "doc_id long, fingerprint long"), "holders")
