@@ -101,7 +101,12 @@ def find_overlaps(
     The benchmark may be of any size: it is joined, not broadcast. Only an 8 MB Bloom filter of its
     seeds goes to every task, so that seeds which cannot match are never shuffled.
     """
-    items = settle(_seeds(benchmark.select("item_id", "text").distinct(), seeds, None))
+    # A repetitive item offers each context once, or it would meet a repetitive text at every shift.
+    items = settle(
+        _seeds(benchmark.select("item_id", "text"), seeds, None)
+        .groupBy("item_id", "seed", "n_tokens", "context")
+        .agg(F.min("position").alias("position"))
+    )
     texts = packed(docs).select(*IDENTITY, "row.text")
     hits = _seeds(texts, seeds, _bloom_filter(items)).join(
         items.select("seed", F.struct("*").alias("item")), "seed"
