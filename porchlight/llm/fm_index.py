@@ -97,16 +97,23 @@ class FMIndex:
     ) -> np.ndarray:
         """Intervals that cover all matches of at least ``least`` symbols in each pattern.
 
-        The result has the rows pattern, start and end. Patterns are walked from the right, and
-        ends whose last ``least`` symbols lie inside a reported match are passed over.
+        The result has the rows pattern, start and end. The ends still in question are narrowed from
+        both sides. From the right, a long match settles all ends whose last ``least`` symbols it
+        holds. From the left, a short one rules out all that would hold the symbol that stopped it.
         """
         found = [np.zeros((3, 0), np.int64)]
-        patterns = np.arange(len(ends))
-        while (room := ends - starts[patterns] >= least).any():
-            patterns, ends = patterns[room], ends[room]
-            lengths = self.matching_statistics(stream, starts[patterns], ends, ages[patterns])
-            found.append(np.stack([patterns, ends - lengths, ends])[:, lengths >= least])
-            ends = ends - 1 - np.maximum(lengths - least, 0)
+        lowest, highest = starts + least, ends.copy()
+        matches_at_lowest = np.zeros(len(ends), bool)
+        while len(asked := np.flatnonzero(lowest <= highest)):
+            at = highest[asked]
+            lengths = self.matching_statistics(stream, starts[asked], at, ages[asked])
+            found.append(np.stack([asked, at - lengths, at])[:, lengths >= least])
+            highest[asked] -= 1 + np.maximum(lengths - least, 0)
+
+            asked = np.flatnonzero((lowest <= highest) & ~matches_at_lowest)
+            lengths = self.matching_statistics(stream, starts[asked], lowest[asked], ages[asked])
+            matches_at_lowest[asked] = lengths >= least
+            lowest[asked] += np.maximum(least - lengths, 0)
         return np.concatenate(found, axis=1)
 
 

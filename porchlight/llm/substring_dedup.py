@@ -31,9 +31,9 @@ from porchlight.llm.fm_index import FMIndex
 from porchlight.llm.texts import Words, distinct, from_bytes, slices
 from porchlight.session import ship_code_with_tasks
 
-_MAX_PASSAGE_WINDOWS = 64
+_MAX_PASSAGE_WINDOWS = 16
 _TEXT_BYTES_PER_BUCKET = 16 << 20
-_PATTERNS_AT_ONCE = 8192
+_PATTERNS_AT_ONCE = 1 << 14
 # A use of an anchor. Within its bucket 32 bits name it; a collision only sends a passage in vain.
 _USE = np.dtype([("key", "<u4"), ("start", "<i4"), ("doc_id", "<i8")])
 _KNOWN_SHARED = 0
