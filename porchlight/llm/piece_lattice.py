@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ class PieceVocabulary:
 
     Step ``s`` of the trie leads to node ``s + 1``, and ``trie_steps[s]`` is 256 times the node it
     leaves plus the byte it reads. ``trie_pieces[s]`` is the piece that ends there, or -1.
+    ``seams[a + 256 * b]`` tells that no piece or character has the byte ``a`` right before ``b``.
     """
 
     surfaces: pa.LargeBinaryArray
@@ -34,15 +36,15 @@ class PieceVocabulary:
     byte_pieces: np.ndarray
     trie_steps: pd.Index
     trie_pieces: np.ndarray
+    seams: np.ndarray
     prefix: bytes
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceVocabulary":
         """Read a model file, by default :data:`DEFAULT_MODEL` in the folder ``TOKENIZER_DIR``.
 
-        The model must fall back to bytes, and no piece may span two words. A unigram model's
-        scores are log probabilities already. A BPE model has only merge ranks, which Zipf's law
-        turns into probabilities.
+        The model must fall back to bytes. A unigram model's scores are log probabilities already.
+        A BPE model has only merge ranks, which Zipf's law turns into probabilities.
         """
         model = sentencepiece.SentencePieceProcessor(
             model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
@@ -55,8 +57,8 @@ class PieceVocabulary:
             for piece in ids
             if not any(is_special(piece) for is_special in special)
         }
-        if len(byte_pieces) != 256 or any(b" " in text.lstrip(b" ") for text in pieces.values()):
-            raise ValueError("The model needs byte fallback, and pieces that stay within a word")
+        if len(byte_pieces) != 256:
+            raise ValueError("The model has no byte fallback, so it cannot spell every text")
 
         scores = np.array([model.get_score(piece) for piece in ids])
         if np.array_equal(scores, np.rint(scores)):
@@ -64,12 +66,14 @@ class PieceVocabulary:
             scores[list(pieces)] = np.log(frequencies / frequencies.sum())
         scores[byte_pieces] = scores[list(pieces)].min()
 
-        steps, ending = {}, {}
+        steps, ending, seams = {}, {}, np.repeat(_CHARACTER_BYTES > 0, 256)
         for piece, text in pieces.items():
             node = 0
             for byte in text:
                 node = steps.setdefault(node * 256 + byte, len(steps) + 1)
             ending[node] = piece
+            for before, after in pairwise(text):
+                seams[before + 256 * after] = False
         surfaces = {model.unk_id(): _REPLACEMENT, **pieces}
         surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(byte_pieces)}
         has_prefix = model.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
@@ -80,6 +84,7 @@ class PieceVocabulary:
             np.array(byte_pieces, np.int32),
             pd.Index(list(steps)),
             np.array([ending.get(node, -1) for node in steps.values()], np.int32),
+            seams,
             b" " * has_prefix,
         )
 
@@ -150,7 +155,7 @@ class Lattice:
 
     def _weigh(self, scores: np.ndarray, levels: np.ndarray) -> None:
         onward = np.zeros(self.end + 1)
-        for low, high in zip(levels.tolist(), levels[1:].tolist()):
+        for low, high in pairwise(levels.tolist()):
             edges = slice(self.first_edge[low], self.first_edge[high])
             scores[edges] += onward[self.target[edges]]
             heads = self.first_edge[low:high] - edges.start

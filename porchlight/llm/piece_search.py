@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from porchlight.llm import arrays
 from porchlight.llm.piece_lattice import COST_UNIT, Lattice, PieceVocabulary
-from porchlight.llm.texts import SPACE, distinct, from_bytes, to_bytes
+from porchlight.llm.texts import distinct, from_bytes, to_bytes
 
 # Branches this many nats less likely than the prefix they are passed on are not put on the agenda.
 # The chance that one of them belongs in the sample is below the precision of a double.
@@ -78,13 +78,16 @@ def gumbel_top_k(
 
 
 class _Search:
-    """The words of some texts on their shared lattice, and the trail of all paths found so far."""
+    """The words of some texts on their shared lattice, and the trail of all paths found so far.
+
+    A word here is what lies between two seams. No piece crosses those, so words are independent and
+    each different one needs its lattice only once.
+    """
 
     def __init__(self, vocabulary: PieceVocabulary, texts: pa.Array, alpha: float):
         data, text_bounds = to_bytes(texts, before=vocabulary.prefix)
-        is_space = data == SPACE
         begins_word = np.ones(len(data) + 1, bool)
-        begins_word[1:-1] = is_space[1:] > is_space[:-1]
+        begins_word[1:-1] = vocabulary.seams.take(data[:-1] + 256 * data[1:].astype(np.uint16))
         begins_word[text_bounds] = True
         offsets = np.flatnonzero(begins_word)
         words, codes = distinct(from_bytes(data, offsets))

@@ -74,7 +74,7 @@ def test_draws_follow_sampling_without_replacement(library, vocabulary):
 
 
 def test_odd_texts_round_trip_exactly(documents, library, vocabulary):
-    texts = [*odd_texts(), "  two  spaces  ", " ", "<s> <0x41>"]
+    texts = [*odd_texts(), "  two  spaces  ", " ", "<s> <0x41>", "word" + "没有空格的文字" * 9000]
     docs = with_clashes(documents(enumerate(texts)), "seed", "piece_ids")
     found = (
         sample_segmentations(docs, vocabulary)
