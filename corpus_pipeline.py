@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.llm.decontamination import drop_contaminated
-from porchlight.llm.documents import settle
+from porchlight.llm.documents import settle, use_small_batches
 from porchlight.llm.line_dedup import remove_repeated_lines
 from porchlight.llm.near_dedup import drop_near_duplicates
 from porchlight.llm.piece_lattice import PieceVocabulary
@@ -21,6 +21,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on ``labels``, takes for bad."""
+    use_small_batches(spark)
     model = train_quality(docs, read_table(spark, sf_dir, "labels"))
     return keep_good_documents(docs.select(*COLUMNS), model)
 
@@ -37,16 +38,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHashes are linked within three bits."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of ``benchmark``."""
+    use_small_batches(spark)
     return drop_contaminated(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw different SentencePiece segmentations of every document."""
+    use_small_batches(spark)
     return sample_segmentations(docs, PieceVocabulary.load())
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from porchlight.scratch import new_folder
 from porchlight.session import ship_code_with_tasks
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What tells documents apart: the id and, should two texts claim one id, a hash of the text.
 IDENTITY = ("doc_id", "text_hash")
@@ -74,6 +75,15 @@ def per_text(
     return F.arrow_udf(over_slices, schema)(F.make_valid_utf8(text), *others)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python a few slices at a time. No result depends on it.
+
+    Both sides keep buffers as large as the largest batch they saw. That counts where one
+    application alternates between Python steps and shuffles that fill the heap.
+    """
+    spark.conf.set(_ARROW_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, evaluating it once."""
     rows = docs.select(F.struct("*").alias("row"), struct.alias("added"))
