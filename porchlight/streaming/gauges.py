@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.functions.responses import is_rate_limited
-from porchlight.functions.times import DAY, time_slot
+from porchlight.functions.times import WEEK, time_slot
 from porchlight.operators.alerts import DEFAULT_ALERTS, AlertRule, evaluate_rules
 from porchlight.operators.batch_log import delivery_totals, error_rate, sized_batches
 from porchlight.operators.scores import newest_scores
 from porchlight.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, SCORES, STRING, TIMESTAMP, columns
-from porchlight.scratch import materialize
 from porchlight.sources.versioned import VersionedTable
 from porchlight.streaming.runner import for_each_batch, keep_current
 
@@ -88,7 +87,7 @@ def track_deliveries(
 def alert_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The windows in which a rule has fired. An alert that late points undo stops ``firing``."""
     key = ("dag_id", "rule", "window_start")
-    return VersionedTable(spark, folder, LIVE_ALERTS, key, part=time_slot("window_start", DAY))
+    return VersionedTable(spark, folder, LIVE_ALERTS, key, part=time_slot("window_start", WEEK))
 
 
 def track_alerts(
@@ -108,9 +107,11 @@ def track_alerts(
         points = points.withWatermark("ts", max_lateness)
 
     def store(batch: DataFrame, _: int) -> None:
-        verdicts = materialize(batch.select(*LIVE_ALERTS.names))
-        raised = table.read(verdicts).where("firing")
-        undone = verdicts.where("NOT firing").join(raised, list(table.key), "left_semi")
-        table.upsert(verdicts.where("firing").unionByName(undone))
+        verdicts = batch.select(*LIVE_ALERTS.names).persist()
+        try:
+            raised = table.read(verdicts).selectExpr(*table.key, "firing AS was_firing")
+            table.upsert(verdicts.join(raised, [*table.key], "left").where("firing OR was_firing"))
+        finally:
+            verdicts.unpersist()
 
     return for_each_batch(evaluate_rules(points, rules), store, folder, interval)
