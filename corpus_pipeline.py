@@ -15,6 +15,8 @@ from porchlight.llm.piece_lattice import PieceVocabulary
 from porchlight.llm.pieces import sample_segmentations
 from porchlight.llm.quality import keep_good_documents, train_quality
 from porchlight.llm.tables import read_table
+from porchlight.scratch import new_folder
+from porchlight.sources import files
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,9 +65,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result as Parquet for the next.
+
+    A result appears under its stage's name in ``out_dir`` once it is whole. A run that is started
+    again with that folder goes on after the last finished stage, so new input needs a new folder.
+    """
+    folder = out_dir or new_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{folder}/{name}"
+        if not files.exists(spark, path):
+            with files.appearing_at(spark, path) as draft:
+                settle(stage(spark, docs, sf_dir), draft)
+        docs = spark.read.parquet(path)
     return docs

@@ -91,14 +91,15 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return unpacked(rows, **{name: F.col("added")[name] for name in names})
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder, give back the disk that its shuffles took, and reread it.
+def settle(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder, give back the disk that its shuffles took, and reread it.
 
     What follows starts from the table, so it neither repeats this work nor loses it with an
     executor, and a job's scratch space is that of its largest step instead of the sum of all.
+    Without a ``path``, the table goes below the shared folder.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "corpus")
+    path = path or new_folder(spark, "corpus")
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

@@ -7,6 +7,7 @@ insult still resembles the plain one. Nyström landmarks (Williams and Seeger, 2
 linear. After training they fold into one vector, so scoring costs the same however many there are.
 """
 
+import re
 import string
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 from porchlight.llm import arrays
 from porchlight.llm.documents import per_text, with_fields
 from porchlight.llm.subsequence_kernel import CELLS, SubsequenceKernel
-from porchlight.llm.texts import Words, distinct, from_bytes
+from porchlight.llm.texts import Words, distinct, from_bytes, to_bytes
 from porchlight.llm.training import Calibration, Sample, balanced_sample, minimise
 
 _SLICE_BYTES = 8 << 20
 _SENTENCE_END = r"[.!?]\s+|\n"
+_STRETCHED = re.compile(r"([^ ])\1\1++")
 _TOXIC_SENTENCES_PER_TEXT = 3
+_TELLTALE_USES = 4
+_TELLTALE_RATIO = 10
 _PASSES = 3
 _HARD_WORDS_PER_PASS = 1200
 _MAX_WITNESSES = 1500
@@ -87,6 +91,7 @@ def fit_toxicity(sample: Sample, kernel: SubsequenceKernel, landmarks: int) -> T
     if toxic_uses.any() and clean_uses.any():
         margins = _suspicion(kernel, tokens.vocabulary, toxic_uses, clean_uses)
         toxic = in_toxic_text & _worst_sentences(tokens, margins, text_bounds)
+        telltale = _telltale_uses(toxic_uses, clean_uses)
         random = np.random.default_rng(0)
         clean = np.flatnonzero(clean_uses)
         negatives = np.union1d(_top(clean, clean_uses, 500), random.permutation(clean)[:1000])
@@ -94,6 +99,7 @@ def fit_toxicity(sample: Sample, kernel: SubsequenceKernel, landmarks: int) -> T
             # Only clean words near the boundary can be support vectors; each pass adds the worst.
             negatives = np.union1d(negatives, _top(clean, margins, _HARD_WORDS_PER_PASS))
             witnessed = np.bincount(tokens.worst_words(margins)[toxic], minlength=len(margins))
+            witnessed = np.maximum(witnessed, telltale)
             positives = _top(np.flatnonzero(witnessed), witnessed, _MAX_WITNESSES)
             chosen = positives[: landmarks // 2]
             chosen = np.union1d(chosen, _top(negatives, margins, landmarks - len(chosen)))
@@ -132,7 +138,7 @@ class _Tokens(NamedTuple):
         plain = pc.replace_substring_regex(
             pc.utf8_lower(pc.ascii_rtrim(spellings, " .,")), r"[^\pL\pM\pN]+", ""
         )
-        vocabulary, recoded = distinct(plain)
+        vocabulary, recoded = distinct(_unstretched(plain))
         return cls(vocabulary, recoded[codes], np.searchsorted(heads, words.bounds))
 
     def uses(self, chosen_texts: np.ndarray) -> np.ndarray:
@@ -148,6 +154,12 @@ class _Tokens(NamedTuple):
         return order[arrays.fold_groups(np.maximum, np.argsort(order)[self.codes], self.bounds)]
 
 
+def _unstretched(words: pa.Array) -> pa.Array:
+    """Shorten each run of three or more equal characters to one, as in "nooooo"."""
+    spaced = to_bytes(words, b"", b" ")[0].tobytes().decode()
+    return pa.array(_STRETCHED.sub(r"\1", spaced).split(" ")[:-1], words.type)
+
+
 def _suspicion(
     kernel: SubsequenceKernel, vocabulary: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndarray
 ) -> np.ndarray:
@@ -160,6 +172,15 @@ def _suspicion(
     return kernel.project(vocabulary, np.maximum(np.log((toxic + 0.3) / (expected + 0.3)) - 1, 0))
 
 
+def _telltale_uses(toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
+    """The toxic uses of the words that clean texts all but avoid; 0 for the others.
+
+    Such a word is a witness too. Else an insult that keeps worse company would never be learned.
+    """
+    expected = (clean_uses + 1) * (toxic_uses.sum() / clean_uses.sum())
+    return toxic_uses * (toxic_uses >= np.maximum(_TELLTALE_USES, _TELLTALE_RATIO * expected))
+
+
 def _worst_sentences(tokens: _Tokens, suspicion: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Mark the sentences to blame if their text is toxic: the most suspicious and its rivals."""
     worst = arrays.fold_groups(np.maximum, suspicion[tokens.codes], tokens.bounds, empty=-1)

@@ -9,9 +9,10 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
-from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +21,25 @@ from porchlight.session import ship_code_with_tasks
 CRLF = "\r\n"
 _EMPTY_LINE = CRLF * 2
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s", re.IGNORECASE | re.MULTILINE)
-_RECORDS_AT_ONCE = 64
+_BYTES_AT_ONCE = 4 << 20
+_LISTED_PATH = re.compile(r"([^:/]+):(?://([^/]*))?(/.*)", re.DOTALL)
 _URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]+)([^?#]*)\??([^#]*)"
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, *, streamed: bool = True) -> DataFrame:
     """The ``path`` and ``record`` of every record in plain or gzipped archives, a task per file.
 
-    A file is held in memory while it is unpacked, which suits the customary size of 1 GB. Bytes
-    between records are skipped, and a file that breaks off gives the records before the break.
+    Spark lists the files and tasks stream them through PyArrow, so memory follows the largest
+    record and not the file. For a store that only Spark can open, turn ``streamed`` off: each file
+    is then held whole, and may have 2 GB at most.
+
+    Bytes between records are skipped, and a file that breaks off gives the records before the
+    break. A store that fails does fail the task.
     """
     ship_code_with_tasks()
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "path string, record binary")
+    files = spark.read.format("binaryFile").load(path)
+    wanted = files.select("path") if streamed else files.select("path", "content")
+    return wanted.mapInArrow(_split_files, "path string, record binary")
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -123,13 +130,35 @@ def _unfolded(head: str, begins: str) -> Column:
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for records in batched(_records(content.as_buffer()), _RECORDS_AT_ONCE):
-                yield pa.record_batch({"path": [path] * len(records), "record": list(records)})
-
-
-def _records(content: pa.Buffer) -> Iterator[bytes]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+        for row, path in enumerate(batch["path"].to_pylist()):
+            held = "content" in batch.column_names
+            with pa.BufferReader(batch["content"][row].as_buffer()) if held else _open(path) as file:
+                for records in _portions(_records(file)):
+                    yield pa.record_batch({"path": [path] * len(records), "record": records})
+
+
+def _open(path: str) -> pa.NativeFile:
+    """Open a file by its path as Spark lists it, which is not percent-encoded."""
+    scheme, authority, name = _LISTED_PATH.fullmatch(path).groups("")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    store, inside = FileSystem.from_uri(f"{scheme}://{authority}{quote(name)}")
+    return store.open_input_stream(inside, compression=None)
+
+
+def _portions(records: Iterator[bytes]) -> Iterator[list[bytes]]:
+    portion, size = [], 0
+    for record in records:
+        portion.append(record)
+        size += len(record)
+        if size >= _BYTES_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _records(file: pa.NativeFile) -> Iterator[bytes]:
+    stream = io.BufferedReader(file, _BYTES_AT_ONCE)
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream, mode="rb")
     with suppress(EOFError, gzip.BadGzipFile, zlib.error):

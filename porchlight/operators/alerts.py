@@ -31,6 +31,11 @@ class AlertRule:
     below: bool = False
     absolute: bool = False
 
+    def is_reached_by(self, value: Column) -> Column:
+        """Whether a value is at the limit or past it. No mean fires without such a value."""
+        reading = F.abs(value) if self.absolute else value
+        return reading <= self.limit if self.below else reading >= self.limit
+
     def judge(self, mean: Column) -> Column:
         """A struct of the rule, the ``reading`` that it tests and whether it is ``firing``."""
         reading = F.abs(mean) if self.absolute else mean
@@ -63,7 +68,12 @@ def evaluate_rules(
     return (
         with_tags(finite_points(points, *(rule.metric for rule in rules)), "dag_id")
         .groupBy("dag_id", "metric", F.window("ts", window, slide))
-        .agg(F.count("*").alias("points"), F.avg("value").alias("mean_value"))
+        .agg(
+            F.count("*").alias("points"),
+            F.avg("value").alias("mean_value"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
         .select("*", F.inline(F.array(*(rule.judge(F.col("mean_value")) for rule in rules))))
         .where(F.col("metric") == F.col("rule_metric"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -71,6 +81,15 @@ def evaluate_rules(
     )
 
 
+def may_have_fired(rules: Sequence[AlertRule]) -> Column:
+    """False for the rows of :func:`evaluate_rules` that were quiet however their points arrived."""
+    possible = F.col("firing")
+    for rule in rules:
+        reached = rule.is_reached_by(F.col("lowest")) | rule.is_reached_by(F.col("highest"))
+        possible |= (F.col("rule") == rule.name) & reached
+    return possible
+
+
 def windowed_alerts(evaluations: DataFrame) -> DataFrame:
     """The firing rows of :func:`evaluate_rules`."""
     return evaluations.where("firing").select(

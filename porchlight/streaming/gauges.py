@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.functions.responses import is_rate_limited
 from porchlight.functions.times import WEEK, time_slot
-from porchlight.operators.alerts import DEFAULT_ALERTS, AlertRule, evaluate_rules
+from porchlight.operators.alerts import DEFAULT_ALERTS, AlertRule, evaluate_rules, may_have_fired
 from porchlight.operators.batch_log import delivery_totals, error_rate, sized_batches
 from porchlight.operators.scores import newest_scores
 from porchlight.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, SCORES, STRING, TIMESTAMP, columns
@@ -98,7 +98,7 @@ def track_alerts(
     rules: Sequence[AlertRule] = DEFAULT_ALERTS,
     max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep the :func:`alert_table` current.
+    """Keep the :func:`alert_table` current. It is read only where an alert may have been undone.
 
     With ``max_lateness``, such as ``"10 minutes"``, older windows are final and leave the state.
     """
@@ -109,9 +109,11 @@ def track_alerts(
     def store(batch: DataFrame, _: int) -> None:
         verdicts = batch.select(*LIVE_ALERTS.names).persist()
         try:
-            raised = table.read(verdicts).selectExpr(*table.key, "firing AS was_firing")
-            table.upsert(verdicts.join(raised, [*table.key], "left").where("firing OR was_firing"))
+            quiet = verdicts.where("NOT firing")
+            undone = quiet.join(table.read(quiet).where("firing"), [*table.key], "left_semi")
+            table.upsert(verdicts.where("firing").unionByName(undone))
         finally:
             verdicts.unpersist()
 
-    return for_each_batch(evaluate_rules(points, rules), store, folder, interval)
+    evaluations = evaluate_rules(points, rules).where(may_have_fired(rules))
+    return for_each_batch(evaluations, store, folder, interval)
