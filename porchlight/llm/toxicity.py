@@ -28,8 +28,8 @@ _SLICE_BYTES = 8 << 20
 _SENTENCE_END = r"[.!?]\s+|\n"
 _STRETCHED = re.compile(r"([^ ])\1\1++")
 _TOXIC_SENTENCES_PER_TEXT = 3
-_TELLTALE_USES = 4
 _TELLTALE_RATIO = 10
+_TELLTALE_CHANCE = 0.05
 _PASSES = 3
 _HARD_WORDS_PER_PASS = 1200
 _MAX_WITNESSES = 1500
@@ -176,9 +176,17 @@ def _telltale_uses(toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray
     """The toxic uses of the words that clean texts all but avoid; 0 for the others.
 
     Such a word is a witness too. Else an insult that keeps worse company would never be learned.
+    In a large vocabulary some harmless words lean that way by chance, so the lean must also be too
+    unlikely, by the Chernoff bound, to befall any of them.
     """
+    uses = toxic_uses + clean_uses
+    surprise = sum(
+        seen * np.log(np.maximum(seen, 1) / (np.maximum(uses, 1) * seen.sum() / uses.sum()))
+        for seen in (toxic_uses, clean_uses)
+    )
     expected = (clean_uses + 1) * (toxic_uses.sum() / clean_uses.sum())
-    return toxic_uses * (toxic_uses >= np.maximum(_TELLTALE_USES, _TELLTALE_RATIO * expected))
+    leans = toxic_uses >= _TELLTALE_RATIO * expected
+    return toxic_uses * (leans & (surprise >= np.log(len(uses) / _TELLTALE_CHANCE)))
 
 
 def _worst_sentences(tokens: _Tokens, suspicion: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -15,8 +15,8 @@ from porchlight.llm.language import identify_language, train_language_id
 from porchlight.llm.quality import keep_good_documents, score_quality, train_quality
 from porchlight.llm.subsequence_kernel import SubsequenceKernel
 from porchlight.llm.tables import read_table
-from porchlight.llm.toxicity import score_toxicity, train_toxicity
-from porchlight.llm.training import balanced_sample
+from porchlight.llm.toxicity import fit_toxicity, score_toxicity, train_toxicity
+from porchlight.llm.training import Sample, balanced_sample
 from tests.llm.made_up import odd_texts, with_clashes
 
 
@@ -59,11 +59,30 @@ def test_disguised_insults_are_caught_after_training_on_plain_sentences(spark, d
     rows = [(n, sentence(*[draw.choice(insults)] * (n % 3 == 0))) for n in range(600)]
     labels = spark.range(600).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic")
     model = train_toxicity(documents(rows), labels, landmarks=128)
-    disguised = ["BLOCKHEAD!", "blockxhead", "nincoompoop"]
+    disguised = ["BLOCKHEAD!", "blockxhead", "nincoompoop", "bloooooockheeeead"]
     disguised += ["d.u.n.d.e.r.p.a.t.e", "b l o c k h e a d"]
     texts = [*map(sentence, disguised), *(sentence() for _ in range(50))]
     scores, counts = model.score(pa.array(texts))
-    assert list(scores >= 0.5) == list(counts > 0) == [True] * 5 + [False] * 50
+    assert list(scores >= 0.5) == list(counts > 0) == [True] * 6 + [False] * 50
+
+
+def test_an_insult_in_worse_company_is_learned_and_a_chance_companion_is_not():
+    # The texts, and the insults in them, are made up for this test.
+    draw = random.Random(0)
+    letters = "abcdefghiklmnoprstu"
+    plain = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(3000)]
+
+    def sentence(*extra):
+        words = [*draw.choices(plain, k=9), *extra]
+        return " ".join(draw.sample(words, len(words))) + "."
+
+    company = [["zwyvex"]] * 40 + [["quijjy"]] * 14 + [[]] * 446
+    texts = [sentence("blockhead", *others) for others in company]
+    texts += [sentence("a") for _ in company]
+    sample = Sample(pa.array(texts), np.repeat([1, 0], len(company)), np.ones(len(texts)))
+    model = fit_toxicity(sample, SubsequenceKernel(), landmarks=128)
+    _, insults = model.score(pa.array(["blockhead", "zwyvex", "quijjy"]))
+    assert list(insults) == [1, 1, 0]
 
 
 def test_marginals_equal_summing_over_all_labellings():
