@@ -31,10 +31,11 @@ class AlertRule:
     below: bool = False
     absolute: bool = False
 
-    def is_reached_by(self, value: Column) -> Column:
-        """Whether a value is at the limit or past it. No mean fires without such a value."""
-        reading = F.abs(value) if self.absolute else value
-        return reading <= self.limit if self.below else reading >= self.limit
+    def is_reached_between(self, low: Column, high: Column) -> Column:
+        """Whether some mean from ``low`` to ``high`` would be at the limit or past it."""
+        if self.absolute:
+            low, high = F.greatest(low, -high, F.lit(0.0)), F.greatest(-low, high)
+        return low <= self.limit if self.below else high >= self.limit
 
     def judge(self, mean: Column) -> Column:
         """A struct of the rule, the ``reading`` that it tests and whether it is ``firing``."""
@@ -85,7 +86,7 @@ def may_have_fired(rules: Sequence[AlertRule]) -> Column:
     """False for the rows of :func:`evaluate_rules` that were quiet however their points arrived."""
     possible = F.col("firing")
     for rule in rules:
-        reached = rule.is_reached_by(F.col("lowest")) | rule.is_reached_by(F.col("highest"))
+        reached = rule.is_reached_between(F.col("lowest"), F.col("highest"))
         possible |= (F.col("rule") == rule.name) & reached
     return possible
 

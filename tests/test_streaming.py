@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from porchlight import schemas
-from porchlight.operators.alerts import missing_heartbeats, windowed_alerts
+from porchlight.operators.alerts import AlertRule, missing_heartbeats, windowed_alerts
 from porchlight.plans import streams
 from porchlight.plans.catalog import duckdb_sql
 from porchlight.sources.versioned import VersionedTable
@@ -82,6 +82,16 @@ def test_a_late_point_can_undo_an_alert(spark, tmp_path):
     assert gauges.alert_table(spark, folder).read().count() == 5, "quiet windows are not stored"
 
 
+def test_an_alert_is_undone_even_if_no_single_point_was_past_its_limit(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, schemas.METRIC_POINTS), f"{tmp_path}/job"
+    rules, firing = [AlertRule("stalled", "growth", 1, below=True, absolute=True)], []
+    for readings in ([-5.0, 5.0], [90.0]):
+        stream = inbox.add(*(point("growth", ago(9), reading) for reading in readings))
+        gauges.track_alerts(stream, folder, rules=rules).awaitTermination()
+        firing.append(windowed_alerts(gauges.alert_table(spark, folder).read()).count())
+    assert firing == [5, 0]
+
+
 def test_a_limit_on_lateness_lets_old_state_go(spark, tmp_path):
     jobs = {
         gauges.track_alerts: (schemas.METRIC_POINTS, lambda _, at: point("dagrun.duration", at), 5),
