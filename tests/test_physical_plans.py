@@ -48,6 +48,12 @@ def test_profiles_are_shuffled_once(sample, tmp_path, explain, configure, monkey
         assert (len(shuffled), sum("phone" in columns for columns in shuffled)) == (exchanges, 1)
 
 
+def test_double_sends_shuffles_the_recipients_once(spark, sample, explain):
+    plan = explain(PLANS["double_sends"](spark, sample.root))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput .*", plan)
+    assert sum("renter_id" in columns for columns in shuffled) == 1
+
+
 def test_reading_one_day_copies_no_other(spark, sample):
     [file] = PLANS["read_snapshot"](spark, sample.root).inputFiles()
     stored = files.list_names(spark, file.split("/run_date=")[0])
