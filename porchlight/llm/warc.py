@@ -130,9 +130,10 @@ def _unfolded(head: str, begins: str) -> Column:
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        held = "content" in batch.column_names
         for row, path in enumerate(batch["path"].to_pylist()):
-            held = "content" in batch.column_names
-            with pa.BufferReader(batch["content"][row].as_buffer()) if held else _open(path) as file:
+            file = pa.BufferReader(batch["content"][row].as_buffer()) if held else _open(path)
+            with file:
                 for records in _portions(_records(file)):
                     yield pa.record_batch({"path": [path] * len(records), "record": records})
 
@@ -162,7 +163,7 @@ def _records(file: pa.NativeFile) -> Iterator[bytes]:
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream, mode="rb")
     with suppress(EOFError, gzip.BadGzipFile, zlib.error):
-        while head := stream.readline():
+        while head := stream.readline(_BYTES_AT_ONCE):
             if not head.startswith(b"WARC/"):
                 continue
             while (line := stream.readline()).strip():

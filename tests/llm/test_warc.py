@@ -4,6 +4,8 @@ import gzip
 import random
 from datetime import UTC, datetime
 
+import pytest
+
 from porchlight.llm.revisits import resolve_revisits
 from porchlight.llm.warc import canonical_url, read_warc, write_warc
 from tests.llm.made_up import with_clashes
@@ -137,3 +139,15 @@ def test_files_round_trip_and_damaged_ones_give_what_they_can(spark, tmp_path):
     (damaged / "b.warc.gz").write_bytes(b"".join(members)[:-30])
     found = sorted(row.record for row in read_warc(spark, str(damaged)).collect())
     assert found == records[:2] + records[3:5]
+
+
+@pytest.mark.parametrize("streamed", [True, False])
+def test_large_files_with_odd_names_are_read_whole(spark, tmp_path, streamed):
+    bodies = [random.Random(n).randbytes(3 << 20) for n in range(3)]
+    records = [response(n, "http://a.example/", n, body=body) for n, body in enumerate(bodies)]
+    content = bytes(9 << 20) + b"\r\n" + b"\r\n\r\n".join(records)
+    (tmp_path / "a b%20c#1.warc").write_bytes(content)
+    (tmp_path / "d+e.warc.gz").write_bytes(gzip.compress(content, 1))
+    (tmp_path / "empty.warc").touch()
+    found = read_warc(spark, str(tmp_path), streamed=streamed).collect()
+    assert sorted(row.record for row in found) == sorted(records * 2)
