@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from porchlight.llm import arrays
 from porchlight.llm.piece_lattice import DEFAULT_MODEL, PieceVocabulary
@@ -73,6 +74,29 @@ def test_draws_follow_sampling_without_replacement(library, vocabulary):
     assert estimate / times == pytest.approx(mean_pieces, rel=0.02)
 
 
+def test_a_unigram_model_gives_the_distribution_of_its_own_library(tmp_path):
+    # The pieces and their log probabilities are made up for this test.
+    scores = {"▁": -2.5, "a": -3.25, "b": -3.5, "▁a": -2.75, "ab": -4.5, "ba": -4.25, "▁ab": -5.5}
+    kinds, model = ModelProto.SentencePiece, ModelProto()
+    model.trainer_spec.byte_fallback = True
+    model.pieces.add(piece="<unk>", type=kinds.UNKNOWN)
+    for byte in range(256):
+        model.pieces.add(piece=f"<0x{byte:02X}>", type=kinds.BYTE)
+    for piece, score in scores.items():
+        model.pieces.add(piece=piece, score=score)
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    library, text = sentencepiece.SentencePieceProcessor(model_file=str(path)), "abab aba"
+
+    drawn = [one for one in draw(PieceVocabulary.load(str(path)), text, 99, 1) if len(one.text)]
+    found = {tuple(one.piece_ids[0].as_py()): one.log_probability[0] for one in drawn}
+    assert set(found) == set(map(tuple, library.nbest_encode_as_ids(text, 99)))
+    assert max(found, key=found.get) == tuple(library.encode(text))
+    sampled = library.encode([text] * 40_000, enable_sampling=True, alpha=ALPHA, nbest_size=-1)
+    shares = {ids: count / len(sampled) for ids, count in Counter(map(tuple, sampled)).items()}
+    assert {ids: math.exp(log) for ids, log in found.items()} == pytest.approx(shares, abs=0.008)
+
+
 def test_odd_texts_round_trip_exactly(documents, library, vocabulary):
     texts = [*odd_texts(), "  two  spaces  ", " ", "<s> <0x41>", "word" + "没有空格的文字" * 9000]
     docs = with_clashes(documents(enumerate(texts)), "seed", "piece_ids")

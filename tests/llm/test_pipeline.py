@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from porchlight.llm.documents import settle
 from porchlight.llm.piece_lattice import PieceVocabulary
@@ -40,3 +43,27 @@ def test_every_stage_copes_with_odd_rows_and_with_none(spark, corpus_dir):
     assert counts["line_dedup"] == counts["benchmark_decontamination"] == len(rows)
     # The null, the empty and the blank text share the fingerprint 0.
     assert counts["simhash_near_dedup"] == len(rows) - 4
+
+
+def test_a_run_that_broke_off_goes_on_after_its_last_finished_stage(
+    spark, corpus_dir, corpus, tmp_path, monkeypatch
+):
+    started = []
+
+    def stage(name, text):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.withColumn("text", text)
+
+        return name, apply
+
+    def run(second_text):
+        stages = [stage("first", F.lit("a")), stage("second", second_text)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, corpus_dir, out_dir=str(tmp_path))
+
+    with pytest.raises(Exception, match="broke off"):
+        run(F.when(F.col("doc_id") == max(corpus), F.raise_error("broke off")).otherwise("half"))
+    result = run(F.concat("text", F.lit("b")))
+    assert started == ["first", "second", "second"]
+    assert sorted(result.select("doc_id", "text").collect()) == [(n, "ab") for n in sorted(corpus)]
