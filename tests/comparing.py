@@ -8,10 +8,10 @@ import pyarrow as pa
 from porchlight import schemas
 
 
-def run_duckdb(sql: str, data_dir: str) -> pa.Table:
+def run_duckdb(sql: str, data_dir: str, *other_tables: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
+        for name in (*schemas.TABLES, *other_tables):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
