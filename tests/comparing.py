@@ -26,11 +26,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _kinds(table: pa.Table) -> list[str]:
-    return ["timestamp" if pa.types.is_timestamp(t) else str(t) for t in table.schema.types]
+    return [_kind(column_type) for column_type in table.schema.types]
+
+
+def _kind(column_type: pa.DataType) -> str:
+    if pa.types.is_list(column_type):
+        return f"list of {_kind(column_type.value_type)}"
+    return "timestamp" if pa.types.is_timestamp(column_type) else str(column_type)
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = (field for field in table.schema if not pa.types.is_list(field.type))
+    doubles_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in doubles_last]).to_pylist()
 
 
