@@ -36,13 +36,24 @@ WITH texts AS (
 ), covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
     FROM judged
+), removed AS (
+    SELECT doc_id, place, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run
+    FROM covered
+    WHERE goes
+), runs AS (
+    SELECT doc_id, {'start': min(place) - 1, 'end': max(place)} AS span
+    FROM removed
+    GROUP BY doc_id, run
+), spans AS (
+    SELECT doc_id, list(span ORDER BY span) AS spans FROM runs GROUP BY doc_id
 )
 SELECT
     doc_id,
     count(word) AS n_words,
     count(word) FILTER (goes) AS n_removed,
-    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
-FROM documents LEFT JOIN covered USING (doc_id)
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256,
+    coalesce(any_value(spans.spans), []) AS removed_spans
+FROM documents LEFT JOIN covered USING (doc_id) LEFT JOIN spans USING (doc_id)
 GROUP BY doc_id
 """
 

@@ -116,6 +116,6 @@ def test_plan_equals_its_sql(spark, corpus_dir):
     database = duckdb.connect()
     database.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
     expected = database.sql(plans.REPEATED_WORDS_SQL).fetchall()
-    found = plans.substring_dedup(spark, corpus_dir).drop("removed_spans").collect()
-    assert sorted(map(tuple, found)) == sorted(expected)
+    found = plans.substring_dedup(spark, corpus_dir).collect()
+    assert sorted(tuple(row.asDict(recursive=True).values()) for row in found) == sorted(expected)
     assert hashlib.sha256(b"").hexdigest() in {row.kept_sha256 for row in found}
