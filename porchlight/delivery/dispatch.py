@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from porchlight.delivery.client import RecipientBatch
 from porchlight.delivery.journal import OUTCOMES, Journal
+from porchlight.delivery.lanes import place_in_lanes
 from porchlight.delivery.worker import Assignment, TaskReport, Worker
 from porchlight.functions.responses import (
     CIRCUIT_OPEN,
@@ -110,22 +111,14 @@ def _judged(attempts: DataFrame) -> DataFrame:
 
 def _deal(batches: Batches, assignment: Assignment) -> DataFrame:
     """Move the recipients to the tasks that will send them, in sending order, in one shuffle."""
-    tasks, lane_length = assignment.tasks, assignment.sender.lane_length
-    day = F.unix_date("run_date")
-    # Where each day is numbered from 0, the day tells batches of one number apart, and keeps
-    # short days from crowding the first tasks.
-    series = day if "run_date" in batches.key else F.lit(0)
-    if lane_length:
-        lane = F.call_function("div", F.col("batch_no"), F.lit(lane_length)) + series
-    else:
-        lane = F.pmod(F.col("batch_no") + series, F.lit(tasks))
-    rows = batches.rows.withColumns({"lane": lane, "series": series})
-    task = F.pmod("lane", F.lit(tasks)).cast("int")
+    rows, task, day = place_in_lanes(batches, assignment), F.col("task"), F.unix_date("run_date")
+    if assignment.stopped:
+        rows = rows.where(~task.isin(*assignment.stopped))
     if assignment.resume_at is not None:
         places = F.from_json(F.lit(json.dumps(assignment.resume_at)), "map<string, array<long>>")
         rows = rows.where(F.array("lane", "series", "batch_no") >= places[task.cast("string")])
     return (
-        rows.repartitionById(tasks, task)
+        rows.repartitionById(assignment.tasks, task)
         .sortWithinPartitions("lane", "series", "row_no")
         .withColumn("idempotency_key", idempotency_key(assignment.campaign_id))
         .select("lane", "series", "batch_no", day.alias("day"), *_RECORD)

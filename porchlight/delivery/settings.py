@@ -54,11 +54,13 @@ class Sender:
         lane_length: Makes each run of this many consecutive batches a lane, sent in order with
             its own breaker. By default there is one lane per task, and batches are dealt in turn.
         wave_size: Adds the outcomes to the ledger after every so many batches, so that a long
-            send shows its progress. By default they are added at the end. It changes no outcome.
+            send shows its progress. By default each Spark job adds its own. It changes no outcome.
         should_stop: Asked before each batch, with its number and the number of batches. A yes
             stops the lane; the send records what was done and raises ``SendStopped``.
         allow_speculation: Send even though Spark may run a task twice at once. Only safe with a
             provider that honours idempotency keys.
+        recipients_per_task: About how many recipients a task takes on in one Spark job, which
+            bounds its memory. A larger send takes several jobs, with the same lanes and order.
     """
 
     client_factory: Callable[[], Client]
@@ -72,9 +74,11 @@ class Sender:
     clock: Clock = field(default_factory=Clock)
     should_stop: Callable[[int, int], bool] | None = None
     allow_speculation: bool = False
+    recipients_per_task: int = 250_000
 
     def __post_init__(self):
-        for name in ("batch_size", "concurrency", "calls_per_second", "lane_length", "wave_size"):
+        sizes = ("batch_size", "lane_length", "wave_size", "recipients_per_task")
+        for name in (*sizes, "concurrency", "calls_per_second"):
             value = getattr(self, name)
             if value is not None and value <= 0:
                 raise ValueError(f"{name} must be positive.")

@@ -1,7 +1,7 @@
 """Sending in waves, each added to the ledger before the next begins.
 
-A wave ends early when the shared breaker opens. All that passes from one Spark job to the next is
-one small report per task, which says where that task has to go on.
+A large wave takes several Spark jobs, and a job ends early when the shared breaker opens. All that
+passes from one to the next is one small report per task, which says where that task has to go on.
 """
 
 import copy
@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from porchlight.delivery.breaker import Breaker
+from porchlight.delivery.lanes import cut_into_legs
 from porchlight.delivery.settings import BreakerPolicy, Sender
 from porchlight.delivery.worker import Assignment, TaskReport
 from porchlight.operators.batching import Batches
@@ -63,21 +64,36 @@ def send_in_waves(batches: Batches, campaign_id: str, sender: Sender, send_job:
 
     for first in range(0, batches.count, size):
         in_wave = F.col("batch_no").between(first, first + size - 1)
-        wave, pending = replace(batches, rows=batches.rows.where(in_wave)), None
-        while pending != {}:
-            part = replace(assignment, resume_at=pending, shared_failures=list(shared.failures))
-            # A wave that begins under an open breaker sends nothing, and so finds out what is due.
-            if shared.is_open and pending:
-                clock.sleep_until(shared.next_probe())
-                prober = min(pending, key=lambda task: pending[task][-1])
-                part = replace(part, resume_at={prober: pending[prober]}, is_probe=True)
-            reports = send_job(wave, part)
-            if any(report["stopped"] for report in reports.values()):
-                raise SendStopped("The send was told to stop.")
+        for leg in cut_into_legs(replace(batches, rows=batches.rows.where(in_wave)), assignment):
+            assignment = _send_leg(leg, assignment, shared, send_job)
+        if assignment.stopped:
+            raise SendStopped("The send was told to stop.")
+
+
+def _send_leg(
+    leg: Batches, assignment: Assignment, shared: SharedBreaker, send_job: SendJob
+) -> Assignment:
+    """Send one leg of a wave, and return what the tasks are to be told for the next."""
+    clock, pending = assignment.sender.clock, None
+    while pending != {} and len(assignment.stopped) < assignment.tasks:
+        part = replace(assignment, resume_at=pending, shared_failures=list(shared.failures))
+        # A leg that begins under an open breaker sends nothing, and so finds out what is due.
+        if shared.is_open and pending:
+            clock.sleep_until(shared.next_probe())
+            prober = min(pending, key=lambda task: pending[task][-1])
+            part = replace(part, resume_at={prober: pending[prober]}, is_probe=True)
+        reports = send_job(leg, part)
+        if reports:
             clock.sleep_until(max(report["ended"] for report in reports.values()))
-            lanes = {report["lane"]: report["lane_failures"] for report in reports.values()}
-            assignment = replace(assignment, lane_failures={**assignment.lane_failures, **lanes})
-            if sender.shares_breaker:
-                shared.absorb(list(reports.values()))
-            places = (pending or {}) | {task: one["paused_at"] for task, one in reports.items()}
-            pending = {task: place for task, place in places.items() if place}
+        lanes = {report["lane"]: report["lane_failures"] for report in reports.values()}
+        if assignment.sender.shares_breaker:
+            shared.absorb(list(reports.values()))
+        places = (pending or {}) | {task: one["paused_at"] for task, one in reports.items()}
+        pending = {task: place for task, place in places.items() if place}
+        stopped = assignment.stopped | {task for task, one in reports.items() if one["stopped"]}
+        # A send that is stopping does not wait out an outage.
+        if stopped and pending:
+            stopped = frozenset(range(assignment.tasks))
+        failures = {**assignment.lane_failures, **lanes}
+        assignment = replace(assignment, lane_failures=failures, stopped=stopped)
+    return assignment

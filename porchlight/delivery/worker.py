@@ -24,6 +24,7 @@ class Assignment:
         lane_failures, shared_failures: The breakers' failures in a row, as the last job left them.
         resume_at: If given, only these tasks work, each from its place on.
         is_probe: Whether to send just one batch, although the shared breaker is open.
+        stopped: The tasks that were told to stop in an earlier job, and get no more batches.
     """
 
     campaign_id: str
@@ -35,6 +36,7 @@ class Assignment:
     resume_at: Mapping[int, Place] | None = None
     is_probe: bool = False
     journal: Journal = field(default_factory=Journal)
+    stopped: frozenset[int] = frozenset()
 
 
 @dataclass

@@ -1,6 +1,8 @@
 """Builders for test rows. All names, addresses and phone numbers are made up for the tests."""
 
+from collections import Counter
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -115,3 +117,11 @@ def records(df, *order_by):
 def values(df, *names):
     """The named columns as tuples, in their order with nulls last."""
     return [tuple(row.values()) for row in records(df.select(*names), *names)]
+
+
+def rows_per_task(path):
+    """How many rows each task wrote to a dated table. Its files have one name in all folders."""
+    written = Counter()
+    for file in Path(path).glob("*/part-*.parquet"):
+        written[file.name] += pq.read_metadata(file).num_rows
+    return list(written.values())

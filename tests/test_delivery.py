@@ -16,9 +16,22 @@ from porchlight.delivery.waves import SendStopped
 from porchlight.jobs import backlog
 from porchlight.plans import campaigns
 from porchlight.plans.catalog import duckdb_sql
+from porchlight.scratch import shared_folder
+from porchlight.sources import files
 from tests.clients import DIE, DIE_ONCE, RAISE, Provider
 from tests.comparing import assert_same_rows, run_duckdb
-from tests.rows import NOW, TODAY, ago, frame, ids, listing, listings, records, values
+from tests.rows import (
+    NOW,
+    TODAY,
+    ago,
+    frame,
+    ids,
+    listing,
+    listings,
+    records,
+    rows_per_task,
+    values,
+)
 
 
 def send(campaign, sender, size):
@@ -171,6 +184,39 @@ def test_an_open_breaker_stays_open_into_the_next_wave(campaign, tmp_path, lane_
     assert outcomes(delivery) == ["FAILED"] * 3 + ["CIRCUIT_OPEN"] * 3
 
 
+def test_a_large_send_keeps_tasks_small_and_breakers_going(spark, campaign, tmp_path):
+    provider = Provider(tmp_path, {number: [500] for number in range(48) if number % 16 < 10})
+    lanes = {"lane_length": 16, "breaker": BreakerPolicy(), "clock": TimetableClock(NOW, 15)}
+    sender = provider.sender(batch_size=2, concurrency=2, recipients_per_task=14, **lanes)
+    scratch_before = set(files.list_names(spark, shared_folder(spark)))
+    delivery = send(campaign, sender, 96)
+
+    blocked = ["CIRCUIT_OPEN"] * 4
+    lane = ["FAILED"] * 5 + blocked + ["FAILED"] + blocked + ["SENT"] * 2
+    assert outcomes(delivery) == lane * 3
+    assert len(provider.calls()) == 8 * 3
+    assert max(rows_per_task(campaign.ledger_path)) == 14
+    left = set(files.list_names(spark, shared_folder(spark))) - scratch_before
+    assert all(name.startswith("rdd-") for name in left), "only checkpoints stay"
+
+
+def test_a_task_is_bounded_without_any_setting(spark, campaign):
+    template = frame(spark, schemas.SNAPSHOTS, listings(1)).drop("renter_id")
+    snapshot = spark.range(300_000).selectExpr("string(id) AS renter_id").crossJoin(template)
+    sender = dry_run_sender(NOW, batch_size=1000, concurrency=1)
+    backlog.deliver_day(snapshot, campaign, sender, "run", TODAY)
+    assert sorted(rows_per_task(campaign.ledger_path)) == [50_000, 250_000]
+
+
+def test_a_stopped_task_stays_stopped_while_the_others_finish_their_legs(campaign, tmp_path):
+    provider = Provider(tmp_path)
+    sender = provider.sender(batch_size=1, concurrency=2, recipients_per_task=2)
+    with pytest.raises(SendStopped, match="told to stop"):
+        send(campaign, replace(sender, should_stop=lambda batch_no, _: batch_no == 2), 9)
+    assert sorted(call["batch_no"] for call in provider.calls()) == [0, 1, 3, 5, 7]
+    assert campaign.read_ledger().count() == 5
+
+
 def test_tasks_keep_to_one_rate_limit_in_real_time(campaign, tmp_path):
     provider = Provider(tmp_path, {0: [429, 429, 200]})
     sender = provider.sender(
@@ -205,6 +251,16 @@ def test_failures_of_different_lanes_open_the_shared_breaker(campaign, tmp_path)
     assert [start.total_seconds() for start in starts] == [0, 0, 0, 0, 60, 120, 120, 120]
 
 
+def test_the_shared_breaker_stays_open_into_the_next_leg(campaign, tmp_path):
+    provider = Provider(tmp_path, {number: [503] for number in range(5)})
+    sender = replace(shared_breaker_sender(provider), wave_size=None, recipients_per_task=1)
+    delivery = send(campaign, sender, 8)
+
+    assert outcomes(delivery) == ["FAILED"] * 5 + ["SENT"] * 3
+    starts = [batch["started_at"] - NOW for batch in records(delivery.batches, "batch_no")]
+    assert [start.total_seconds() for start in starts] == [0, 0, 0, 0, 60, 120, 120, 120]
+
+
 @pytest.mark.parametrize("wave_size", [None, 150])
 def test_all_lanes_pause_probe_once_and_go_on_within_the_limit(campaign, wave_size):
     client = OutageClient(NOW, ago(seconds=-45))
