@@ -86,6 +86,21 @@ def test_retries_waits_and_totals(campaign, tmp_path):
     assert len(provider.calls()) == 21, "reading the results must not send again"
 
 
+def test_a_large_backlog_retries_in_small_tasks_within_the_cap(spark, campaign, tmp_path):
+    provider = Provider(tmp_path, {1: [429, 200], 7: [RAISE], 11: [429, RAISE, 500]})
+    sender = provider.sender(batch_size=5, concurrency=2, lane_length=2, recipients_per_task=15)
+    days = frame(spark, schemas.SNAPSHOTS, listings(31, ago(1).date()) + listings(27))
+    delivery = backlog.deliver_backlog(days, campaign, sender, "run", TODAY)
+
+    retried = {1: (5, 2, "SENT", 1), 7: (5, 5, "FAILED", 30), 11: (3, 3, "FAILED", 1 + 4)}
+    shown = values(delivery.batches, "batch_no", "size", "calls", "outcome", "base_wait_seconds")
+    assert shown == [(number, *retried.get(number, (5, 1, "SENT", 0))) for number in range(12)]
+    assert values(campaign.undelivered.read(), "batch_no") == [(7,)] * 5 + [(11,)] * 3
+    assert len(provider.calls()) == 19
+    assert all(call["task"] == call["batch_no"] // 2 % 2 for call in provider.calls())
+    assert sorted(rows_per_task(campaign.ledger_path)) == [13, 15, 15, 15]
+
+
 def test_a_second_send_takes_only_those_who_were_not_reached(campaign, tmp_path):
     send(campaign, Provider(tmp_path, {1: [503]}).sender(batch_size=10), 30)
     provider = Provider(tmp_path)
