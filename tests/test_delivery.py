@@ -18,6 +18,7 @@ from porchlight.plans import campaigns
 from porchlight.plans.catalog import duckdb_sql
 from porchlight.scratch import shared_folder
 from porchlight.sources import files
+from porchlight.sources.campaign import Campaign
 from tests.clients import DIE, DIE_ONCE, RAISE, Provider
 from tests.comparing import assert_same_rows, run_duckdb
 from tests.rows import (
@@ -215,6 +216,29 @@ def test_a_large_send_keeps_tasks_small_and_breakers_going(spark, campaign, tmp_
     assert all(name.startswith("rdd-") for name in left), "only checkpoints stay"
 
 
+@pytest.mark.parametrize("lane_length", [None, 2])
+def test_many_short_days_go_in_small_tasks_with_the_same_outcomes(spark, tmp_path, lane_length):
+    sizes = [4, 4, 4, 40, 4, 4]
+    rows = [row for day, size in enumerate(sizes) for row in listings(size, ago(6 - day).date())]
+    snapshots = frame(spark, schemas.SNAPSHOTS, rows)
+    lanes = {"concurrency": 2, "lane_length": lane_length, "breaker": BreakerPolicy(threshold=3)}
+
+    def deliver(limit):
+        campaign = Campaign(spark, "winback", f"{tmp_path}/{limit}")
+        provider = Provider(tmp_path, {1: [200]}, default=500)
+        sender = provider.sender(batch_size=1, recipients_per_task=limit, **lanes)
+        days = backlog.deliver_checked_days(snapshots, campaign, sender, "run")
+        ledger = values(campaign.read_ledger(), "run_date", "batch_no", "lane", "outcome")
+        return (records(days, "run_date"), ledger), max(rows_per_task(campaign.ledger_path))
+
+    (at_once, whole_share), (in_legs, leg_share) = deliver(1000), deliver(5)
+    days, ledger = in_legs
+    assert [day["batches"] for day in days] == [4, 4, 4, 0, 4, 4]
+    assert {row[-1] for row in ledger} == {"SENT", "FAILED", "CIRCUIT_OPEN"}
+    assert in_legs == at_once
+    assert leg_share == 5 < whole_share
+
+
 def test_a_task_is_bounded_without_any_setting(spark, campaign):
     template = frame(spark, schemas.SNAPSHOTS, listings(1)).drop("renter_id")
     snapshot = spark.range(300_000).selectExpr("string(id) AS renter_id").crossJoin(template)
