@@ -11,6 +11,7 @@ from porchlight.frames import conform, distinct_days
 from porchlight.operators.batch_log import HANDOVERS, handovers
 from porchlight.operators.joins import join_lookup
 from porchlight.operators.merges import apply_profile_changes, merge_suppressions, profile_changes
+from porchlight.operators.spreading import TASK_BYTES
 from porchlight.schemas import BIGINT, BOOLEAN, STRING, columns
 from porchlight.scratch import materialize
 from porchlight.sources import files
@@ -159,12 +160,18 @@ def load_send_log(
     return append_new(recovered_recipients(parsed), path, [*LINE, "position"])
 
 
-def load_batch_log(send_batches: DataFrame, provider_calls: DataFrame, path: str) -> DataFrame:
-    """Add the batches that are not stored yet to a table of hand-overs, and return that table."""
+def load_batch_log(
+    send_batches: DataFrame, provider_calls: DataFrame, path: str, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """Add the batches that are not stored yet to a table of hand-overs, and return that table.
+
+    Each writing task holds about ``task_bytes`` of hand-overs or less.
+    """
     spark = send_batches.sparkSession
     if files.exists(spark, path):
         stored = scan_days(spark, path, HANDOVERS, distinct_days(send_batches))
         known = stored.where(F.col("position") == 1).select("batch_id")
         send_batches = join_lookup(send_batches, known, "batch_id", "left_anti")
-    append_to(handovers(send_batches, provider_calls).write.partitionBy("run_date"), path)
+    rows = handovers(send_batches, provider_calls, task_bytes)
+    append_to(rows.write.partitionBy("run_date"), path)
     return scan_or_empty(spark, path, HANDOVERS)

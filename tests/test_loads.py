@@ -20,7 +20,7 @@ from porchlight.sources.tables import Tables
 from porchlight.sources.text_files import read_lines
 from porchlight.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows
-from tests.rows import ago, event, frame, records, values
+from tests.rows import ago, batch, event, frame, ids, records, rows_per_task, values
 
 
 def lines_of(spark, lines, feed=None, file_name="a"):
@@ -182,6 +182,23 @@ def test_loading_overlapping_batch_logs_stores_each_batch_once(awkward, tmp_path
     assert_same_rows(in_steps.toArrow(), at_once.toArrow())
 
 
+@pytest.mark.parametrize(("status_code", "most_rows"), [(200, 6000), (500, 1500)])
+def test_handovers_are_written_in_tasks_sized_by_their_fan_out(
+    spark, tmp_path, status_code, most_rows
+):
+    busy_day = [batch(n, ids(20), status_code=status_code, body="x" * 800) for n in range(1000)]
+    quiet_days = [batch(-age, ["a", None], ago(age)) for age in range(1, 4)]
+    odd_days = [batch(-8, [], ago(8)), batch(-9, ["a"], run_date=None)]
+    batches = frame(spark, schemas.SEND_BATCHES, busy_day + quiet_days * 2 + odd_days)
+    calls = frame(spark, schemas.TABLES["provider_calls"], [])
+    for log in (batches, batches.where(F.isnotnull("run_date"))):
+        stored = loads.load_batch_log(log, calls, f"{tmp_path}/t", task_bytes=1_000_000)
+
+    written = rows_per_task(f"{tmp_path}/t")
+    assert sum(written) == stored.select("batch_id", "position").distinct().count() == 20_007
+    assert max(written) <= most_rows
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
     content = {"long.csv": ["é" * (n % 17) for n in range(300)], "short.csv": ["only", "", "three"]}
