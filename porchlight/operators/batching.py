@@ -36,11 +36,16 @@ class Batches:
 
 
 def distinct_recipients(snapshots: DataFrame) -> DataFrame:
-    """One row per day and renter: that with the latest login, then the most searches."""
+    """One row per day and renter: that with the latest login, then the most searches.
+
+    Choosing a row takes a sort, so the rows are shuffled first. Otherwise each reading task would
+    sort its whole input split, many times larger in memory than on disk, to drop a few repeats.
+    """
     preferred = ["last_login", "search_count"]
     others = [name for name in snapshots.columns if name not in RECIPIENT + preferred]
     best = F.max(F.struct(*preferred, *others))
-    return snapshots.groupBy(*RECIPIENT).agg(best.alias("best")).select(*RECIPIENT, "best.*")
+    by_recipient = snapshots.repartition(*RECIPIENT).groupBy(*RECIPIENT)
+    return by_recipient.agg(best.alias("best")).select(*RECIPIENT, "best.*")
 
 
 def exclude_already_sent(recipients: DataFrame, reached: DataFrame) -> DataFrame:

@@ -5,13 +5,16 @@ import re
 import pytest
 
 from porchlight import schemas
-from porchlight.jobs import snapshots
+from porchlight.delivery import sending
+from porchlight.delivery.sandbox import dry_run_sender
+from porchlight.jobs import backlog, snapshots
 from porchlight.operators.audience import count_searches, select_audience
+from porchlight.operators.batching import assign_batches
 from porchlight.plans.catalog import PLANS
 from porchlight.sources import files
 from porchlight.sources.events import append_events, read_events
 from porchlight.sources.snapshots import import_snapshots, read_snapshot_range
-from tests.rows import NOW, TODAY, ago, event, frame, listing
+from tests.rows import NOW, TODAY, ago, event, frame, listing, listings, values
 
 
 @pytest.fixture
@@ -23,6 +26,19 @@ def explain(capsys):
     return text_of
 
 
+@pytest.fixture
+def steps_before_batching(explain, monkeypatch):
+    """Gathers the shuffles and sorts that a send's recipients go through, from the scan on."""
+    steps = []
+
+    def note_and_assign(recipients, *args, **options):
+        steps.extend(re.findall(r"\(\d+\) (Exchange|Sort)\n", explain(recipients)))
+        return assign_batches(recipients, *args, **options)
+
+    monkeypatch.setattr(sending, "assign_batches", note_and_assign)
+    return steps
+
+
 def test_the_audience_rules_reach_the_scans(sample, explain):
     plan = explain(select_audience(*sample.audience_inputs(), NOW))
     for pushed in (
@@ -54,6 +70,14 @@ def test_double_sends_shuffles_the_recipients_once(spark, sample, explain):
     assert sum("renter_id" in columns for columns in shuffled) == 1
 
 
+def test_a_backlog_sorts_no_whole_input_split(make_tables, campaign, steps_before_batching):
+    rows = listings(3, ago(1).date()) * 2 + listings(2) * 3
+    days, sender = make_tables(audience_stage=rows)["audience_stage"], dry_run_sender(NOW)
+    delivery = backlog.deliver_backlog(days, campaign, sender, "run", TODAY)
+    assert values(delivery.totals(), "batches", "total_sent") == [(1, 3 + 2)]
+    assert steps_before_batching == ["Exchange", "Sort"]
+
+
 def test_reading_one_day_copies_no_other(spark, sample):
     [file] = PLANS["read_snapshot"](spark, sample.root).inputFiles()
     stored = files.list_names(spark, file.split("/run_date=")[0])
