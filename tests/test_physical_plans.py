@@ -78,6 +78,15 @@ def test_a_backlog_sorts_no_whole_input_split(make_tables, campaign, steps_befor
     assert steps_before_batching == ["Exchange", "Sort"]
 
 
+def test_checked_days_sort_no_whole_input_split(make_tables, campaign, steps_before_batching):
+    rows = listings(2, ago(2).date()) * 2 + listings(3, ago(1).date()) * 3 + listings(3) * 2
+    days, sender = make_tables(audience_stage=rows)["audience_stage"], dry_run_sender(NOW)
+    report = backlog.deliver_checked_days(days, campaign, sender, "run")
+    shown = values(report, "audience_size", "gate_status", "total_sent")
+    assert shown == [(4, "OK", 2), (6, "OK", 3), (9, "ANOMALY_RATIO", 0)]
+    assert steps_before_batching == ["Exchange", "Sort"]
+
+
 def test_reading_one_day_copies_no_other(spark, sample):
     [file] = PLANS["read_snapshot"](spark, sample.root).inputFiles()
     stored = files.list_names(spark, file.split("/run_date=")[0])
