@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight import schemas
 from porchlight.operators.ordering import number_rows
+from porchlight.operators.spreading import tasks_to_sort
 
 BATCH_SIZE = 100
 
@@ -40,12 +41,14 @@ def distinct_recipients(snapshots: DataFrame) -> DataFrame:
 
     Choosing a row takes a sort, so the rows are shuffled first. Otherwise each reading task would
     sort its whole input split, many times larger in memory than on disk, to drop a few repeats.
+    A table is counted beforehand, so that a large one gets more tasks and not larger ones.
     """
     preferred = ["last_login", "search_count"]
     others = [name for name in snapshots.columns if name not in RECIPIENT + preferred]
     best = F.max(F.struct(*preferred, *others))
-    by_recipient = snapshots.repartition(*RECIPIENT).groupBy(*RECIPIENT)
-    return by_recipient.agg(best.alias("best")).select(*RECIPIENT, "best.*")
+    tasks = None if snapshots.isStreaming else tasks_to_sort(snapshots)
+    dealt = snapshots.repartition(tasks, *RECIPIENT) if tasks else snapshots.repartition(*RECIPIENT)
+    return dealt.groupBy(*RECIPIENT).agg(best.alias("best")).select(*RECIPIENT, "best.*")
 
 
 def exclude_already_sent(recipients: DataFrame, reached: DataFrame) -> DataFrame:
@@ -62,9 +65,11 @@ def assign_batches(
 ) -> Batches:
     """Cut the recipients, in order, into batches numbered from 0; only the last may be short.
 
-    With ``per_day``, each ``run_date`` is cut and numbered on its own.
+    With ``per_day``, each ``run_date`` is cut and numbered on its own. The recipients are counted
+    first, to bound the share of each task that sorts them or later reads the batches.
     """
-    rows, length = number_rows(recipients, order_by, per_day="run_date" if per_day else None)
+    day = "run_date" if per_day else None
+    rows, length = number_rows(recipients, order_by, per_day=day, ranges=tasks_to_sort(recipients))
     return Batches(
         rows=rows.withColumn("batch_no", F.call_function("div", F.col("row_no"), F.lit(size))),
         key=("run_date", "batch_no") if per_day else ("batch_no",),

@@ -26,16 +26,26 @@ class NumberedRows(NamedTuple):
 
 
 def number_rows(
-    df: DataFrame, order_by: Sequence[Column | str], *, per_day: str | None = None
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    *,
+    per_day: str | None = None,
+    ranges: int | None = None,
 ) -> NumberedRows:
     """Number the rows from 0 in the given order, without gaps.
 
     ``per_day`` names a date column without nulls, for each value of which the numbers start
     again. One row per range and day is collected and broadcast, however large the table is.
+    ``ranges`` is the number of tasks that sort; by default Spark chooses it.
     """
     days = [per_day] if per_day else []
+    order = [*days, *order_by]
+    if ranges:
+        ordered = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    else:
+        ordered = df.orderBy(*order)
     placed = materialize(
-        df.orderBy(*days, *order_by).withColumns(
+        ordered.withColumns(
             {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )

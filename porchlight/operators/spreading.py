@@ -12,6 +12,20 @@ TASK_BYTES = 128 * 2**20
 # Less than this is not worth a task and a file of its own, even if cores are idle.
 _LEAST_TASK_BYTES = 8 * 2**20
 
+# Sorting this many snapshot rows takes about 200 MB.
+TASK_ROWS = 1_000_000
+
+
+def tasks_to_sort(rows: DataFrame) -> int | None:
+    """Count ``rows``, and tell how many tasks it takes for each to get about ``TASK_ROWS`` or less.
+
+    Gives None if the session's shuffle partitions are enough, so that adaptive execution stays
+    free to merge small ones. It never splits the large ones of a sort or an aggregate.
+    """
+    tasks = math.ceil(rows.count() / TASK_ROWS)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks > partitions else None
+
 
 def spread_by_day(
     rows: DataFrame, key: str, day_sizes: DataFrame, task_bytes: int = TASK_BYTES

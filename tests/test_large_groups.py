@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from porchlight.operators.batching import assign_batches, distinct_recipients
 from porchlight.operators.breaker_replay import replay_breaker
 from porchlight.operators.components import connected_components
 from porchlight.operators.drift import score_drift
@@ -42,6 +43,49 @@ def test_row_numbers_equal_those_of_a_window(skewed, per_day):
     assert length == max(expected["row_no"].to_pylist()) + 1
 
 
+@pytest.mark.parametrize("per_day", [None, "day"])
+def test_row_numbers_are_the_same_in_any_number_of_ranges(skewed, per_day):
+    expected = number_rows(skewed, [F.desc("order")], per_day=per_day)
+    rows, length = number_rows(skewed, [F.desc("order")], per_day=per_day, ranges=30)
+    assert_same_rows(rows.toArrow(), expected.rows.toArrow())
+    assert (length, rows.rdd.getNumPartitions()) == (expected.length, 30)
+
+
+@pytest.fixture
+def crowded(spark, configure):
+    """Two days of 550,000 renters each, in a session with too few shuffle partitions for them."""
+    configure({"spark.sql.shuffle.partitions": "1"})
+    number = F.col("id")
+    return spark.range(1_100_000).select(
+        F.date_add(F.lit(TODAY), (number % 2).cast("int")).alias("run_date"),
+        F.floor(number / 2).alias("renter_id"),
+        F.timestamp_seconds(number).alias("last_login"),
+        F.lit(3).alias("search_count"),
+    )
+
+
+def task_shares(rows, is_right):
+    """How many rows each task holds, once every row has been found to be right."""
+    tasks = rows.select(F.spark_partition_id().alias("task"), is_right.alias("is_right"))
+    counted = tasks.groupBy("task", "is_right").count().collect()
+    assert all(row["is_right"] for row in counted)
+    return [row["count"] for row in counted]
+
+
+def test_repeats_are_dropped_in_small_tasks_however_few_the_partitions(crowded):
+    repeats = crowded.where(F.col("renter_id") % 10 == 0).withColumn("search_count", F.lit(1))
+    shares = task_shares(distinct_recipients(repeats.union(crowded)), F.col("search_count") == 3)
+    assert sum(shares) == 1_100_000
+    assert max(shares) <= 1_000_000
+
+
+def test_batches_are_cut_in_small_tasks_however_few_the_partitions(crowded):
+    batches = assign_batches(crowded, per_day=True)
+    shares = task_shares(batches.rows, F.col("batch_no") == F.floor(F.col("renter_id") / 100))
+    assert (batches.count, sum(shares)) == (5_500, 1_100_000)
+    assert max(shares) <= 1_000_000
+
+
 def test_running_aggregates_equal_a_window_without_its_large_task(skewed):
     whole = Window.partitionBy("group").orderBy("order")
     expected = skewed.withColumns(
